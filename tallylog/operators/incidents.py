@@ -1,28 +1,17 @@
-"""What recorded incidents touched, and which traffic accounts for them.
+"""What recorded incidents touched.
 
 ``incidents`` has ``incident_id``, ``started_at``, ``ended_at`` (null while open) and ``url_prefix``
 (null for the whole site).
 """
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.functions.clients import NONE, agent_family, client_network
 from tallylog.functions.numbers import is_server_error
 from tallylog.functions.times import HOUR, from_micros, period_number, period_start
-from tallylog.functions.urls import route, section
-from tallylog.operators.filters import having
-from tallylog.operators.joins import join_lookup, splittable
-from tallylog.operators.ranking import top_per_group
 from tallylog.operators.series import explode_range
 from tallylog.scratch import materialize
 
-_DIMENSIONS = ["section", "route", "method", "network", "software"]
-_CASE = ["incident_id", "symptom"]
-
 
 def during_incidents(rows: DataFrame, incidents: DataFrame, how: str = "inner") -> DataFrame:
     """Join each row to the incidents that were open at its ``time``.
@@ -30,10 +19,10 @@ def during_incidents(rows: DataFrame, incidents: DataFrame, how: str = "inner")
     Each incident is listed once for every hour that it shares with the rows, which turns the range
     join into an equi-join. Rows without a time are dropped.
     """
-    span = having(rows, "time").agg(F.struct(F.min("time").alias("start"), F.max("time").alias("end")))
-    clipped = incidents.withColumn("_span", span.scalar())
+    span = rows.agg(F.struct(F.min("time").alias("start"), F.max("time").alias("end")))
+    clipped = incidents.withColumn("_span", span.scalar()).where(F.col("_span.end").isNotNull())
     first = period_number(F.greatest("started_at", "_span.start"), HOUR)
-    last = period_number(F.when(F.col("_span.end").isNotNull(), F.least("ended_at", "_span.end")), HOUR)
+    last = period_number(F.least("ended_at", "_span.end"), HOUR)
     hours = materialize(
         explode_range(clipped, first, last, "_open_hour")
         .withColumn("_open_hour", from_micros(F.col("_open_hour") * HOUR))
@@ -51,8 +40,8 @@ def during_incidents(rows: DataFrame, incidents: DataFrame, how: str = "inner")
 
 def incident_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     """Each incident's requests, server errors, clients that saw one, and mean latency."""
-    prefix = F.col("url_prefix")
-    touched = during_incidents(logs, incidents).where(prefix.isNull() | F.col("url").startswith(prefix))
+    affected = F.col("url_prefix").isNull() | F.col("url").startswith(F.col("url_prefix"))
+    touched = during_incidents(logs, incidents).where(affected)
     totals = touched.groupBy("incident_id").agg(
         F.count("*").alias("requests"),
         F.count_if(is_server_error()).alias("server_errors"),
@@ -61,159 +50,3 @@ def incident_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     every_incident = incidents.select("incident_id").join(totals, "incident_id", "left")
     return every_incident.fillna(0, ["requests", "server_errors", "hosts_hit"])
-
-
-def explain_incidents(
-    logs: DataFrame,
-    incidents: DataFrame,
-    max_findings: int = 3,
-    min_share: float = 0.1,
-    min_z_score: float = 3.0,
-) -> DataFrame:
-    """The few slices of traffic that best account for each incident's excess, per ``symptom``.
-
-    The symptoms are ``server_errors`` and ``slow_requests``. A request's excess is whether it shows
-    the symptom, less how often its route does outside of incidents. A slice fixes any of section,
-    route, method, client network and software; null means any. The ticket's own URL prefix isn't
-    used, so a finding can confirm or correct it.
-
-    Slices are picked one at a time, each from the requests that the earlier ones left. A finding
-    must hold ``min_share`` of the incident's excess and stand ``min_z_score`` standard deviations
-    above normal, so a false alarm gets none.
-    """
-    cells = materialize(_symptom_cells(logs, incidents))
-    totals = cells.groupBy(*_CASE).agg(F.sum(_excess()).alias("incident_excess"))
-    findings = []
-    for position in range(1, max_findings + 1):
-        slices = _score_slices(cells).join(splittable(totals), _CASE)
-        slices = slices.withColumn("excess_share", F.try_divide(_excess(), "incident_excess"))
-        notable = slices.where(
-            (F.col("z_score") >= min_z_score) & (F.col("excess_share") >= min_share)
-        )
-        order = [F.desc("evidence"), "conditions", *_DIMENSIONS]
-        best = materialize(top_per_group(notable, _CASE, order, 1))
-        findings.append(best.withColumn("position", F.lit(position).cast("bigint")))
-        cells = _outside(cells, best)
-    return reduce(DataFrame.unionByName, findings).select(
-        *_CASE, "position", *_DIMENSIONS, "requests", "observed", "expected", "excess_share", "z_score"
-    )
-
-
-def _symptom_cells(logs: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Observed and expected symptoms per incident and finest combination of the dimensions."""
-    url, latency = F.col("url"), F.col("latency")
-    requests = logs.select(
-        "time",
-        F.coalesce(section(url), F.lit(NONE)).alias("section"),
-        F.coalesce(route(url), F.lit(NONE)).alias("route"),
-        F.coalesce("method", F.lit(NONE)).alias("method"),
-        client_network(F.col("host")).alias("network"),
-        agent_family(F.col("useragent")).alias("software"),
-        is_server_error().alias("failed"),
-        F.when(latency > 0, F.log(latency)).alias("log_latency"),
-    )
-    labelled = during_incidents(requests, incidents, "left")
-    calm = labelled.where(F.col("incident_id").isNull())
-    norms, site = _norms(calm)
-    compared = join_lookup(having(labelled, "incident_id"), norms, ["route"], "left").fillna(site)
-    slow = F.col("log_latency") > F.col("slow_above")
-    cells = compared.groupBy("incident_id", *_DIMENSIONS).agg(
-        F.struct(
-            F.lit("server_errors").alias("symptom"),
-            F.count("*").alias("requests"),
-            F.count_if("failed").alias("observed"),
-            F.sum("failure_rate").alias("expected"),
-        ).alias("errors"),
-        F.struct(
-            F.lit("slow_requests").alias("symptom"),
-            F.count("log_latency").alias("requests"),
-            F.count_if(slow).alias("observed"),
-            (F.count("log_latency") * _SLOW_RATE).alias("expected"),
-        ).alias("slowness"),
-    )
-    both = cells.select("incident_id", *_DIMENSIONS, F.inline(F.array("errors", "slowness")))
-    return both.where(F.col("requests") > 0)
-
-
-# A request is slow beyond the 95th percentile of its route, taking latency to be log-normal.
-_SLOW_RATE = 0.05
-_SLOW_DEVIATIONS = 1.645
-
-# A route's own figures outweigh those of the whole site once it has more requests than this.
-_PRIOR_REQUESTS = 5
-
-
-def _norms(calm: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Each route's normal ``failure_rate`` and ``slow_above``, and the same for the whole site."""
-    level = F.col("log_latency")
-    routes = materialize(
-        calm.groupBy("route").agg(
-            F.count("*").alias("requests"),
-            F.count_if("failed").alias("failures"),
-            F.count(level).alias("timed"),
-            F.zeroifnull(F.sum(level)).alias("levels"),
-            F.zeroifnull(F.sum(level * level)).alias("squares"),
-        )
-    )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in routes.columns[1:]]
-    total = routes.agg(*sums).first()
-    rate = (total.failures + 0.5) / (total.requests + 1)
-    mean, square = (value / max(total.timed, 1) for value in (total.levels, total.squares))
-
-    def blended(name: str, count: str, prior: float) -> Column:
-        return (F.col(name) + _PRIOR_REQUESTS * prior) / (F.col(count) + _PRIOR_REQUESTS)
-
-    own_mean = blended("levels", "timed", mean)
-    own_spread = F.sqrt(F.greatest(blended("squares", "timed", square) - own_mean**2, F.lit(0.0)))
-    norms = routes.select(
-        "route",
-        blended("failures", "requests", rate).alias("failure_rate"),
-        (own_mean + _SLOW_DEVIATIONS * own_spread).alias("slow_above"),
-    )
-    spread = max(square - mean**2, 0.0) ** 0.5
-    return norms, {"failure_rate": rate, "slow_above": mean + _SLOW_DEVIATIONS * spread}
-
-
-def _score_slices(cells: DataFrame) -> DataFrame:
-    """Every slice, with the ``evidence`` that its symptom rate is above normal.
-
-    That is the log likelihood ratio of a Poisson scan statistic, less a charge for each condition,
-    so that a condition which only trims noise isn't worth adding.
-    """
-    places = [[], ["section"], ["section", "route"]]
-    clients = [[], ["network"], ["software"], ["network", "software"]]
-    sets = [
-        [*_CASE, *place, *method, *client]
-        for place in places
-        for method in ([], ["method"])
-        for client in clients
-    ]
-    slices = cells.groupingSets(sets, *_CASE, *_DIMENSIONS).agg(
-        *[F.sum(name).alias(name) for name in ("requests", "observed", "expected")]
-    )
-    observed, expected = F.col("observed"), F.col("expected")
-    conditions = sum(F.col(name).isNotNull().cast("int") for name in _DIMENSIONS)
-    ratio = observed * F.log(observed / expected) - _excess()
-    return slices.where(observed > expected).withColumns(
-        {
-            "conditions": conditions,
-            "evidence": F.round(ratio - _CONDITION_CHARGE * conditions, 6),
-            "z_score": F.sqrt(2 * F.greatest(ratio - _CONDITION_CHARGE * conditions, F.lit(0.0))),
-        }
-    )
-
-
-_CONDITION_CHARGE = 3.0
-
-
-def _outside(cells: DataFrame, slices: DataFrame) -> DataFrame:
-    """The cells that lie outside the slice picked for their case; none where no slice was."""
-    picked = slices.select(*_CASE, F.struct(*_DIMENSIONS).alias("picked"))
-    inside = reduce(
-        and_, (F.coalesce(F.col("picked")[name] == F.col(name), F.lit(True)) for name in _DIMENSIONS)
-    )
-    return cells.join(picked, _CASE).where(~inside).drop("picked")
-
-
-def _excess() -> Column:
-    return F.col("observed") - F.col("expected")

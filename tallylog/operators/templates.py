@@ -1,84 +1,62 @@
 """URL templates learned from the log, so that panels can count endpoints and not addresses."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylog.functions.clients import ascii_lower
 from tallylog.functions.numbers import is_error
 from tallylog.functions.urls import path_segments, url_path
 from tallylog.operators.filters import having
 from tallylog.operators.joins import join_lookup, splittable
 from tallylog.scratch import materialize, release
 
+IDENTIFIER = "{id}"
+NUMBER = "{n}"
 VARIABLE = "{*}"
 
 # Numbers, UUIDs and long hexadecimal tokens are identifiers however few of them occur.
-_IDENTIFIER = r"\A(?:\d+|\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,})\z"
+_IDENTIFIER = (
+    r"(?<![^/])(?:\d++|\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}+)(?![^/])"
+)
 
 
-def learn_templates(paths: DataFrame, min_values: int = 8, landmark_share: float = 0.01) -> DataFrame:
+def learn_templates(
+    paths: DataFrame, min_values: int = 5, landmark_share: float = 0.01
+) -> DataFrame:
     """Add a ``template`` to distinct ``(path, requests)`` rows.
 
-    Paths that differ in a single segment are siblings. Where ``min_values`` or more siblings exist,
-    that segment is a variable. Merging siblings can make new ones, so this repeats until nothing
-    changes, with each path giving up at most one segment per pass: the one with the most siblings.
+    Case, extra slashes and blanks around a segment are ignored. Three kinds of variable are found:
 
-    Landmarks stay literal among their siblings: top folders that hold ``landmark_share`` of all
-    requests, since a site's sections differ in kind however many stray paths lie beside them.
+    - ``{id}``: a segment that looks like an identifier.
+    - ``{n}``: the digits in a top folder that comes in ``min_values`` numberings, as ``/shop{n}``.
+    - ``{*}``: a segment that takes ``min_values`` values among the paths of one length in one
+      folder. Merging folders gives their contents new siblings, so this repeats until nothing
+      changes.
+
+    Top folders and single pages that hold ``landmark_share`` of all requests are landmarks. They
+    stay literal, however many stray paths lie beside them.
     """
-    segments = F.transform(
-        path_segments(F.col("path")), lambda text: F.when(text.rlike(_IDENTIFIER), "{id}").otherwise(text)
+    tidy = F.regexp_replace(ascii_lower(F.col("path")), r"(?<![^/]) ++|(?<! ) ++(?![^/])", "")
+    spelled = materialize(
+        paths.withColumn("shape", path_segments(F.regexp_replace(tidy, _IDENTIFIER, IDENTIFIER)))
     )
-    state = materialize(paths.withColumn("segments", segments))
-    tops = state.groupBy(F.get("segments", 0).alias("top")).agg(F.sum("requests").alias("requests"))
-    large = F.col("requests") >= landmark_share * state.agg(F.sum("requests")).scalar()
-    # At most 1 / landmark_share folders can be this large.
-    landmarks = [row.top for row in having(tops, "top").where(large).collect()]
-
-    while True:
-        merges = materialize(_merges(state.select("segments").distinct(), min_values, landmarks))
-        if merges.isEmpty():
-            template = F.concat(F.lit("/"), F.array_join("segments", "/"))
-            return state.withColumn("template", template).drop("segments")
+    # The passes below work on the distinct shapes, which are far fewer than the paths.
+    shapes = spelled.groupBy("shape").agg(F.sum("requests").alias("requests"))
+    state = materialize(_mark_top_folders(shapes, min_values, landmark_share))
+    while not (merges := materialize(_merges(state, min_values))).isEmpty():
         masked = F.transform(
-            "segments", lambda text, index: F.when(index == F.col("place"), VARIABLE).otherwise(text)
+            "segments",
+            lambda text, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(text),
         )
-        merged = state.join(merges, "segments", "left").withColumn("segments", masked).drop("place")
-        previous, state = state, materialize(merged)
+        merged = state.join(merges, ["segments", "fixed"], "left").withColumn("segments", masked)
+        previous, state = state, materialize(merged.drop("places"))
         release(previous)
         release(merges)
+    template = F.concat(F.lit("/"), F.array_join("segments", "/")).alias("template")
+    return spelled.join(state.select("shape", template), "shape").drop("shape")
 
 
-def _merges(shapes: DataFrame, min_values: int, landmarks: list[str]) -> DataFrame:
-    """``(segments, place)``: the segment of each shape that becomes a variable in this pass."""
-    # Siblings share the hash of all their other segments. As an XOR, it costs the same to get for
-    # every place of a path as for one.
-    whole = F.aggregate(
-        F.transform("segments", lambda text, index: F.xxhash64(index, text)),
-        F.xxhash64(F.size("segments")),
-        lambda combined, one: combined.bitwiseXOR(one),
-    )
-    places = (
-        shapes.withColumn("whole", whole)
-        .select("segments", "whole", F.posexplode("segments").alias("place", "text"))
-        .where((F.col("place") > 0) | ~F.col("text").isin(landmarks))
-        .withColumn("siblings", F.col("whole").bitwiseXOR(F.xxhash64("place", "text")))
-    )
-    # Siblings of an existing variable join it, however few they are.
-    weight = F.when(F.col("text") == VARIABLE, min_values).otherwise(1)
-    variables = (
-        places.groupBy("siblings", "place")
-        .agg(F.sum(weight).alias("values"))
-        .where(F.col("values") >= min_values)
-    )
-    return (
-        places.where(~F.col("text").isin(VARIABLE, "{id}"))
-        .join(splittable(variables), ["siblings", "place"])
-        .groupBy("segments")
-        .agg(F.max(F.struct("values", "place"))["place"].alias("place"))
-    )
-
-
-def with_template(logs: DataFrame, min_values: int = 8) -> DataFrame:
+def with_template(logs: DataFrame, min_values: int = 5) -> DataFrame:
     """Add to each request the ``template`` learned for its URL from these same requests."""
     requests = logs.withColumn("path", url_path(F.col("url")))
     paths = having(requests, "url").groupBy("path").agg(F.count("*").alias("requests"))
@@ -86,8 +64,8 @@ def with_template(logs: DataFrame, min_values: int = 8) -> DataFrame:
     return join_lookup(requests, templates, ["path"], "left").drop("path")
 
 
-def url_templates(logs: DataFrame, min_values: int = 8) -> DataFrame:
-    """Each learned template with its variables, paths, busiest path, requests, errors and latency."""
+def url_templates(logs: DataFrame, min_values: int = 5) -> DataFrame:
+    """Each learned template with its paths, its busiest path and the figures of its requests."""
     paths = (
         having(logs, "url")
         .groupBy(url_path(F.col("url")).alias("path"))
@@ -103,7 +81,7 @@ def url_templates(logs: DataFrame, min_values: int = 8) -> DataFrame:
         learn_templates(paths, min_values)
         .groupBy("template")
         .agg(
-            F.regexp_count("template", F.lit(r"/\{(?:id|\*)\}(?![^/])")).alias("variables"),
+            F.regexp_count("template", F.lit(r"\{(?:id|n|\*)\}")).alias("variables"),
             F.count("*").alias("paths"),
             busiest.alias("example_path"),
             F.sum("requests").alias("requests"),
@@ -111,3 +89,44 @@ def url_templates(logs: DataFrame, min_values: int = 8) -> DataFrame:
             F.try_divide(F.sum("latency_sum"), F.sum("latency_count")).alias("avg_latency"),
         )
     )
+
+
+def _mark_top_folders(shapes: DataFrame, min_values: int, landmark_share: float) -> DataFrame:
+    """Each shape's ``segments`` with ``{n}`` put in, and how many leading ones are ``fixed``."""
+    large = F.col("requests") >= landmark_share * shapes.agg(F.sum("requests")).scalar()
+    shapes = shapes.withColumn("top", F.get("shape", 0))
+    tops = shapes.groupBy("top").agg(F.sum("requests").alias("requests"))
+    tops = tops.select(
+        "top", large.alias("landmark"), F.regexp_replace("top", "[0-9]+", NUMBER).alias("family")
+    )
+    families = tops.groupBy("family").agg(F.count("*").alias("members"))
+    numbered = (F.col("members") >= min_values) & ~F.col("landmark")
+    renamed = F.array_prepend(F.slice("shape", 2, F.size("shape")), F.col("family"))
+    is_page = ~F.array_join("shape", "/").rlike(r"\{id\}|\.\w+\z")
+    fixed = F.when(large & is_page, F.size("shape")).when(F.col("landmark"), 1).otherwise(0)
+    return shapes.join(tops.join(splittable(families), "family"), "top", "left").select(
+        "shape",
+        F.when(numbered, renamed).otherwise(F.col("shape")).alias("segments"),
+        fixed.alias("fixed"),
+    )
+
+
+def _merges(state: DataFrame, min_values: int) -> DataFrame:
+    """``(segments, fixed, places)``: the segments that become variables in this pass."""
+    folder = F.xxhash64(F.size("segments"), F.slice("segments", 1, F.col("place")))
+    places = (
+        state.select("segments", "fixed")
+        .distinct()
+        .select("*", F.posexplode("segments").alias("place", "text"))
+        .where(F.col("place") >= F.col("fixed"))
+        .withColumn("folder", folder)
+    )
+    # Siblings of an existing variable join it, however few they are.
+    varies = (F.count_distinct("text") >= min_values) | F.bool_or(F.col("text") == VARIABLE)
+    variables = places.groupBy("folder").agg(varies.alias("varies")).where("varies")
+    return (
+        places.where(~F.col("text").isin(VARIABLE, IDENTIFIER))
+        .join(splittable(variables), "folder")
+        .groupBy("segments", "fixed")
+        .agg(F.collect_list("place").alias("places"))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylog.operators import change_points, errors, estimates, incidents, latency
+from tallylog.operators import change_points, errors, estimates, explanations, incidents, latency
 from tallylog.sources.dataset import access_logs, incident_labels
 
 
@@ -70,4 +70,4 @@ def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_spike_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few slices of traffic that account for each incident's excess errors and slowness."""
     logs, tickets = access_logs(spark, data_dir), incident_labels(spark, data_dir)
-    return incidents.explain_incidents(logs, tickets)
+    return explanations.explain_incidents(logs, tickets)
