@@ -30,6 +30,11 @@ def duration(microseconds: Column | int) -> Column:
     return F.expr("INTERVAL '0.000001' SECOND") * microseconds
 
 
+def seconds(interval: Column) -> Column:
+    """The difference of two times in seconds, with fractions."""
+    return interval.cast("decimal(19, 6)").cast("double")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in microseconds."""
     return ((end - start).cast("decimal(19, 6)") * SECOND).cast("bigint")

@@ -17,6 +17,7 @@ from tallylog.functions.times import (
 )
 from tallylog.functions.urls import section
 from tallylog.models.linear import fit_classifier, numeric
+from tallylog.operators.fences import shared
 from tallylog.operators.incidents import during_incidents
 from tallylog.operators.series import explode_range, with_trailing
 from tallylog.scratch import materialize
@@ -35,7 +36,7 @@ def traffic_forecast(logs: DataFrame, day: date, lookback_days: int = 28) -> Dat
     median follows the daily rhythm and ignores a single outage or rush.
     """
     midnight = time_literal(datetime.combine(day, time.min))
-    hours = materialize(
+    hours = shared(
         logs.where(F.col("time") < midnight + duration(DAY))
         .groupBy(period_start(HOUR).alias("time_hour"))
         .agg(F.count("*").alias("requests"))

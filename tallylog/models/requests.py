@@ -1,13 +1,13 @@
 """What to expect of a single request: how long it takes, and how likely it is to fail.
 
-Both models learn from requests that Spark has first grouped by their features, so the passes of
-training cost as much as the number of distinct kinds of request, not of requests.
+Requests are grouped by their traits first, so the passes of training and the calls of a model cost
+as much as the number of distinct kinds of request, not of requests.
 """
 
 from datetime import datetime
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.functions.clients import agent_family, device_kind, referer_site
@@ -15,25 +15,30 @@ from tallylog.functions.numbers import is_error
 from tallylog.functions.urls import route, section
 from tallylog.models.linear import Scorer, fit_classifier, fit_regression, hashed
 from tallylog.operators.filters import filter_before, filter_since
+from tallylog.operators.joins import join_null_safe
+from tallylog.scratch import materialize
+
+_LATENCY_TRAITS = ["route", "method", "size_band", "day_part"]
+_RISK_TRAITS = ["route", "method", "software", "device", "came_from"]
+_COARSE_VIEWS = ["folder", "area", "extension", "method_in_area"]
 
 _LONGEST_LATENCY = 2**31
 
 
 def fit_latency_model(logs: DataFrame) -> Scorer:
-    """Learn the logarithm of latency from route, method, response size and hour of day."""
-    features = _latency_features()
+    """Learn the logarithm of latency from route, method, response size and time of day."""
     kinds = (
-        logs.where(F.col("latency") > 0)
-        .withColumns(features)
-        .groupBy(*features)
+        _with_latency_traits(logs.where(F.col("latency") > 0))
+        .groupBy(*_LATENCY_TRAITS)
         .agg(F.avg(F.log("latency")).alias("label"), F.count("*").alias("weight"))
     )
-    return fit_regression(kinds, hashed(list(features)), prior_rows=2)
+    encoder = hashed([*_LATENCY_TRAITS, *_COARSE_VIEWS])
+    return fit_regression(_with_coarse_views(kinds), encoder, prior_rows=2)
 
 
 def predict_latency(model: Scorer, logs: DataFrame) -> DataFrame:
     """Add ``predicted_latency``: the typical milliseconds for a request like this one."""
-    scored = model.score(logs.withColumns(_latency_features()), "log_latency")
+    scored = _score(model, _with_latency_traits(logs), _LATENCY_TRAITS, "log_latency")
     bounded = F.least(F.greatest("log_latency", F.lit(0.0)), F.lit(log(_LONGEST_LATENCY)))
     return scored.select(*logs.columns, F.exp(bounded).alias("predicted_latency"))
 
@@ -47,18 +52,19 @@ def latency_model(logs: DataFrame, cutoff: datetime) -> DataFrame:
 
 def fit_error_model(logs: DataFrame) -> Scorer:
     """Learn the probability of an error from route, method, referring site and client software."""
-    features = _risk_features()
     kinds = (
-        logs.withColumns(features)
-        .groupBy(*features, is_error().alias("label"))
+        _with_risk_traits(logs)
+        .groupBy(*_RISK_TRAITS, is_error().alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    return fit_classifier(kinds, hashed(list(features)), prior_rows=10)
+    encoder = hashed([*_RISK_TRAITS, *_COARSE_VIEWS])
+    return fit_classifier(_with_coarse_views(kinds), encoder, prior_rows=10)
 
 
 def predict_error_risk(model: Scorer, logs: DataFrame) -> DataFrame:
     """Add ``risk``: the probability that a request like this one fails."""
-    return model.score(logs.withColumns(_risk_features()), "risk").select(*logs.columns, "risk")
+    scored = _score(model, _with_risk_traits(logs), _RISK_TRAITS, "risk")
+    return scored.select(*logs.columns, "risk")
 
 
 def error_risk_model(logs: DataFrame, cutoff: datetime) -> DataFrame:
@@ -68,37 +74,40 @@ def error_risk_model(logs: DataFrame, cutoff: datetime) -> DataFrame:
     return scored.select("host", "time", "method", "url", is_error().alias("is_error"), "risk")
 
 
-def _endpoint_features() -> dict[str, Column]:
-    """The route, and coarser views of it that still apply to a route never seen in training."""
-    url = F.col("url")
-    area = F.regexp_replace(section(url), "[0-9]+", "0")
-    return {
-        "route": route(url),
-        "folder": F.substring_index(route(url), "/", 3),
-        "area": area,
-        "extension": F.regexp_extract(route(url), r"\.(\w+)\z", 1),
-        "method": F.col("method"),
-        "method_in_area": F.concat_ws(" ", "method", area),
-    }
-
-
-def _latency_features() -> dict[str, Column]:
-    size = F.when(F.col("bytes") >= 0, F.log2(F.col("bytes") + 1.0))
-    return {
-        **_endpoint_features(),
-        "size_band": F.floor(size).cast("string"),
-        "day_part": F.floor(F.hour("time") / 4).cast("string"),
-    }
-
-
-def _risk_features() -> dict[str, Column]:
-    software = agent_family(F.col("useragent"))
-    came_from = referer_site(F.col("referer"))
-    endpoint = _endpoint_features()
-    return {
-        **endpoint,
-        "software": software,
-        "device": device_kind(F.col("useragent")),
-        "came_from": came_from,
-        "approach": F.concat_ws(" ", endpoint["method_in_area"], came_from),
-    }
+def _score(model: Scorer, requests: DataFrame, traits: list[str], name: str) -> DataFrame:
+    kinds = model.score(_with_coarse_views(requests.select(*traits).distinct()), name)
+    return join_null_safe(requests, materialize(kinds.select(*traits, name)), traits, "left")
+
+
+def _with_latency_traits(logs: DataFrame) -> DataFrame:
+    return logs.withColumns(
+        {
+            "route": route(F.col("url")),
+            "size_band": F.floor(F.log2(F.col("bytes") + 1.0)).cast("string"),
+            "day_part": F.floor(F.hour("time") / 4).cast("string"),
+        }
+    )
+
+
+def _with_risk_traits(logs: DataFrame) -> DataFrame:
+    return logs.withColumns(
+        {
+            "route": route(F.col("url")),
+            "software": agent_family(F.col("useragent")),
+            "device": device_kind(F.col("useragent")),
+            "came_from": referer_site(F.col("referer")),
+        }
+    )
+
+
+def _with_coarse_views(rows: DataFrame) -> DataFrame:
+    """Add what can still be said of a route that training never saw."""
+    area = F.regexp_replace(section(F.col("route")), "[0-9]+", "0")
+    return rows.withColumns(
+        {
+            "folder": F.substring_index("route", "/", 3),
+            "area": area,
+            "extension": F.regexp_extract("route", r"\.(\w+)\z", 1),
+            "method_in_area": F.concat_ws(" ", "method", area),
+        }
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallylog.functions.csv_text import field_text, split_fields
 from tallylog.functions.numbers import coerce_numeric, parse_int
 from tallylog.functions.times import minute_bucket, parse_time
+from tallylog.operators.fences import compute_once
 from tallylog.operators.joins import join_lookup
-from tallylog.operators.parsing import compute_once
 from tallylog.schema import LOG_COLUMNS
 
 # The minute bucket is always derived from the time, even where a file has one.

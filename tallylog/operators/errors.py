@@ -7,13 +7,11 @@ from tallylog.functions.numbers import is_error, is_server_error, is_success
 from tallylog.functions.times import MINUTE, micros_between, period_number, period_start
 from tallylog.operators.filters import having
 from tallylog.operators.ordered import (
-    CHUNK,
     greatest_before,
     least_after,
     running,
+    running_along_series,
     total_so_far,
-    with_chunks,
-    with_day_chunks,
 )
 from tallylog.operators.series import with_trailing
 
@@ -39,9 +37,7 @@ def error_bursts(logs: DataFrame, min_rate: float = 0.2) -> DataFrame:
         .withColumn("rate", F.col("server_errors") / F.col("requests"))
         .where(F.col("rate") >= min_rate)
     )
-    counted = running(
-        with_day_chunks(bad, "time_minute"), [], ["time_minute"], so_far=total_so_far(F.lit(1))
-    )
+    counted = running_along_series(bad, "time_minute", so_far=total_so_far(F.lit(1)))
     # Within a run, the minute and the count of bad minutes go up in step.
     run = period_number(F.col("time_minute"), MINUTE) - F.col("so_far")
     return (
@@ -61,15 +57,10 @@ def error_bursts(logs: DataFrame, min_rate: float = 0.2) -> DataFrame:
 def traffic_gaps(logs: DataFrame, longer_than: int = MINUTE) -> DataFrame:
     """Silences between neighbouring requests of more than ``longer_than`` microseconds."""
     # No such gap fits inside a slot of that length, so only each slot's two ends matter.
-    slots = logs.groupBy(period_start(longer_than)).agg(
+    slots = logs.groupBy(period_start(longer_than).alias("slot")).agg(
         F.min("time").alias("next_seen"), F.max("time").alias("slot_end")
     )
-    pairs = running(
-        with_day_chunks(slots.select("next_seen", "slot_end"), "next_seen"),
-        [],
-        ["next_seen"],
-        last_seen=greatest_before(F.col("slot_end")),
-    )
+    pairs = running_along_series(slots, "next_seen", last_seen=greatest_before(F.col("slot_end")))
     last_seen, next_seen = F.col("last_seen"), F.col("next_seen")
     minutes_apart = period_number(next_seen, MINUTE) - period_number(last_seen, MINUTE)
     return pairs.select(
@@ -83,21 +74,18 @@ def traffic_gaps(logs: DataFrame, longer_than: int = MINUTE) -> DataFrame:
 def error_recovery(logs: DataFrame) -> DataFrame:
     """For each moment at which a URL gave a server error, its nearest success before and after."""
     outcomes = having(logs, "url", "time").select(
-        "url", "time", is_server_error().alias("failed"), is_success().alias("worked")
-    )
-    moments = (
-        with_chunks(outcomes, ["url"])
-        .groupBy("url", CHUNK, "time")
-        .agg(F.count_if("failed").alias("failures"), F.bool_or("worked").alias("worked"))
-        .where((F.col("failures") > 0) | F.col("worked"))
+        "url",
+        "time",
+        is_server_error().cast("int").alias("failures"),
+        F.when(is_success(), F.col("time")).alias("worked_at"),
     )
-    worked_at = F.when(F.col("worked"), F.col("time"))
     placed = running(
-        moments,
+        outcomes,
         ["url"],
         ["time"],
-        last_ok_at=greatest_before(worked_at),
-        next_ok_at=least_after(worked_at),
+        merge_ties=[F.sum("failures").alias("failures"), F.max("worked_at").alias("worked_at")],
+        last_ok_at=greatest_before(F.col("worked_at")),
+        next_ok_at=least_after(F.col("worked_at")),
     )
     return placed.where(F.col("failures") > 0).select(
         "url",

@@ -12,77 +12,6 @@ from pyspark.sql import functions as F
 from tallylog.operators.joins import splittable
 from tallylog.scratch import materialize, release, scratch_path
 
-_EDGES_PER_SHARD = 100_000
-_STEPS_PER_PASS = 8
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """``(node, score)`` from distinct ``(source, target, weight)`` edges.
-
-    The scores sum to 1, and each is within ``tolerance`` of its limit, relative to its own size.
-
-    Every node starts with one unit of visits, and each step hands ``damping`` of what a node last
-    received on along its edges. The total received is proportional to PageRank with uniform jumps,
-    also from dead ends. If no node has more than ``e`` left to hand on, no total is off by more
-    than a factor of ``e``, which is the stopping rule.
-    """
-    nodes, links = _sharded_links(edges, damping)
-    state = nodes.select("node", "shards", F.lit(0.0).alias("total"), F.lit(1.0).alias("pending"))
-    while True:
-        advanced = state
-        for _ in range(_STEPS_PER_PASS):
-            advanced = _hand_on(advanced, links)
-        previous, state = state, materialize(advanced)
-        release(previous)
-        pending, total = state.agg(F.max("pending"), F.sum("total")).first()
-        if pending is None or pending <= tolerance / 2:
-            release(links)
-            release(nodes)
-            return state.select("node", (F.col("total") / total).alias("score"))
-
-
-def _sharded_links(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The nodes, and the edges with the part of their source's visits that each carries.
-
-    The edges of a hub are dealt into shards, so that the join of each step has no hot key.
-    """
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("incoming", "node"), "weight")
-    outgoing = F.col("incoming") == 0
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            F.sum(F.when(outgoing, F.col("weight"))).alias("out_weight"),
-            (F.floor(F.count_if(outgoing) / _EDGES_PER_SHARD) + 1).cast("int").alias("shards"),
-        )
-    )
-    links = (
-        edges.join(nodes.withColumnRenamed("node", "source"), "source")
-        .select(
-            F.col("source").alias("node"),
-            F.pmod(F.hash("target"), F.col("shards")).alias("shard"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("part"),
-        )
-        .join(nodes.select(F.col("node").alias("target"), F.col("shards").alias("target_shards")), "target")
-    )
-    # A link from each node to itself, without a part, takes the node's total to the next step.
-    own = nodes.select(
-        "node", F.lit(0).alias("shard"), F.col("node").alias("target"), F.col("shards").alias("target_shards")
-    )
-    return nodes, materialize(links.unionByName(own, allowMissingColumns=True))
-
-
-def _hand_on(state: DataFrame, links: DataFrame) -> DataFrame:
-    senders = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    kept = F.when(F.col("part").isNull(), F.col("total") + F.col("pending"))
-    return (
-        senders.join(links, ["node", "shard"])
-        .groupBy(F.col("target").alias("node"), F.col("target_shards").alias("shards"))
-        .agg(
-            F.sum(kept).alias("total"),
-            F.zeroifnull(F.sum(F.col("part") * F.col("pending"))).alias("pending"),
-        )
-    )
-
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """``(node, depth, via)`` for ``start`` and all it reaches over ``(source, target)`` edges.

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tallylog.functions.numbers import is_error
 from tallylog.functions.times import HOUR, MINUTE, period_number, period_start, utc_date
 from tallylog.functions.urls import route
+from tallylog.operators.fences import shared
 from tallylog.operators.filters import having
 from tallylog.operators.percentiles import exact_percentiles, histogram
 from tallylog.operators.ranking import top_per_group
 from tallylog.operators.series import with_trailing
-from tallylog.scratch import materialize
 
 
 def endpoint_scorecard(logs: DataFrame) -> DataFrame:
     """Volume, error rate, bytes, and mean and exact percentiles of latency by method and route."""
     keys = ["method", "route"]
-    counts = materialize(
+    counts = shared(
         _with_route(having(logs, "method", "url"))
         .groupBy(*keys, "latency")
         .agg(
@@ -125,7 +125,7 @@ def smoothed_latency_trend(logs: DataFrame, weight: float = 0.1) -> DataFrame:
     keep = 1 - weight
     # Short enough for keep ** -minutes to stay far inside the range of a double.
     block_minutes = min(24 * 60, int(500 / -log(keep)))
-    minutes = (
+    minutes = shared(
         having(logs, "method")
         .where(F.col("latency") > 0)
         .groupBy("method", period_start(MINUTE).alias("time_minute"))
@@ -133,10 +133,9 @@ def smoothed_latency_trend(logs: DataFrame, weight: float = 0.1) -> DataFrame:
         .withColumn("block", period_number(F.col("time_minute"), block_minutes * MINUTE))
     )
     in_block = Window.partitionBy("method", "block").orderBy("time_minute")
-    fade = F.col("fade")
-    local = minutes.withColumn("fade", F.pow(F.lit(keep), F.row_number().over(in_block))).withColumn(
-        "own", weight * fade * F.sum(F.col("avg_latency") / fade).over(in_block)
-    )
+    mean, fade = F.col("avg_latency"), F.col("fade")
+    local = minutes.withColumn("fade", F.pow(F.lit(keep), F.row_number().over(in_block)))
+    local = local.withColumn("own", weight * fade * F.sum(mean / fade).over(in_block))
 
     blocks = local.groupBy("method", "block").agg(
         F.min_by("avg_latency", "time_minute").alias("first"),

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.functions.times import SECOND, duration, micros_between
+from tallylog.functions.times import duration, seconds
 from tallylog.functions.urls import route, url_path
+from tallylog.operators.fences import shared
 from tallylog.operators.filters import having
-from tallylog.operators.graphs import find_roots, page_rank, shortest_paths
+from tallylog.operators.graphs import find_roots, shortest_paths
 from tallylog.operators.joins import splittable
-from tallylog.operators.ordered import greatest_before, running, with_chunks
+from tallylog.operators.ordered import greatest_before, running
+from tallylog.operators.page_rank import page_rank
 from tallylog.operators.visitors import IDLE_LIMIT
 from tallylog.scratch import materialize
 
@@ -16,19 +18,16 @@ from tallylog.scratch import materialize
 def route_transitions(logs: DataFrame, idle: int = IDLE_LIMIT) -> DataFrame:
     """How often each route directly follows another within a visit, and after how long."""
     requests = having(logs, "host", "time", "url").select("host", "time", "url")
-    steps = running(
-        with_chunks(requests, ["host"]).distinct(),
-        ["host"],
-        ["time", "url"],
-        previous=greatest_before(F.struct("time", "url")),
+    previous = greatest_before(F.struct("time", "url"))
+    steps = running(requests, ["host"], ["time", "url"], merge_ties=[], previous=previous).select(
+        route(F.col("previous.url")).alias("from_route"),
+        route(F.col("url")).alias("to_route"),
+        (F.col("time") - F.col("previous.time")).alias("gap"),
     )
-    pairs = materialize(
-        steps.where(F.col("time") - F.col("previous.time") <= duration(idle))
-        .groupBy(route(F.col("previous.url")).alias("from_route"), route(F.col("url")).alias("to_route"))
-        .agg(
-            F.count("*").alias("transitions"),
-            F.avg(micros_between(F.col("previous.time"), F.col("time"))).alias("gap"),
-        )
+    pairs = shared(
+        steps.where(F.col("gap") <= duration(idle))
+        .groupBy("from_route", "to_route")
+        .agg(F.count("*").alias("transitions"), F.avg(seconds(F.col("gap"))).alias("gap"))
     )
     leaving = pairs.groupBy("from_route").agg(F.sum("transitions").alias("leaving"))
     return pairs.join(splittable(leaving), "from_route").select(
@@ -36,7 +35,7 @@ def route_transitions(logs: DataFrame, idle: int = IDLE_LIMIT) -> DataFrame:
         "to_route",
         "transitions",
         (F.col("transitions") / F.col("leaving")).alias("share"),
-        (F.col("gap") / SECOND).alias("avg_gap_seconds"),
+        F.col("gap").alias("avg_gap_seconds"),
     )
 
 
@@ -82,23 +81,36 @@ def entry_source_attribution(logs: DataFrame, site: str, idle: int = IDLE_LIMIT)
         .agg(F.min("referer").alias("source"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = find_roots(_parent_views(views, site, idle))
-    entry = F.when(F.col("root").isNull(), F.struct("host", "time", "url", "source"))
-    return (
-        views.join(roots, "node", "left")
-        .groupBy(F.coalesce("root", "node"))
+    parents = materialize(_parent_views(views, site, idle))
+    entries = views.join(parents, "node", "left_anti")
+
+    # Most views lead nowhere. Counted with their parent first, they needn't climb to the entry.
+    families = parents.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("children"), F.max("time").alias("last_seen")
+    )
+    roots = find_roots(parents.join(families, "node", "left_semi"))
+    trees = (
+        families.join(roots, "node", "left")
+        .groupBy(F.coalesce("root", "node").alias("node"))
         .agg(
-            F.first(entry, ignorenulls=True).alias("entry"),
-            F.count("*").alias("views"),
-            F.zeroifnull(F.max("depth")).alias("max_depth"),
-            F.max("time").alias("last_seen"),
+            F.sum("children").alias("descendants"),
+            F.max(F.zeroifnull("depth") + 1).alias("max_depth"),
+            F.max("last_seen").alias("last_seen"),
         )
-        .select("entry.*", "views", "max_depth", "last_seen")
+    )
+    return entries.join(trees, "node", "left").select(
+        "host",
+        "time",
+        "url",
+        "source",
+        (F.zeroifnull("descendants") + 1).alias("views"),
+        F.zeroifnull("max_depth").alias("max_depth"),
+        F.coalesce("last_seen", "time").alias("last_seen"),
     )
 
 
 def _parent_views(views: DataFrame, site: str, idle: int) -> DataFrame:
-    """``(node, parent)``: an as-of join of the views with themselves, on host and page."""
+    """``(node, time, parent)``: an as-of join of the views with themselves, on host and page."""
     source = F.col("source")
     referring_page = F.when(source.startswith(site), F.substr(source, F.lit(len(site) + 1)))
     # A view first asks for its referring page and then offers its own, so that it can't be the
@@ -106,16 +118,16 @@ def _parent_views(views: DataFrame, site: str, idle: int) -> DataFrame:
     roles = F.posexplode(F.array(referring_page, "url")).alias("offers", "page")
     events = having(views.select("host", "time", "node", roles), "page")
     offer = F.when(F.col("offers") == 1, F.struct("time", "node"))
-    keys = ["host", "page"]
-    matched = running(with_chunks(events, keys), keys, ["time", "offers"], parent=greatest_before(offer))
+    matched = running(events, ["host", "page"], ["time", "offers"], parent=greatest_before(offer))
     recent = F.col("time") - F.col("parent.time") <= duration(idle)
     return matched.where((F.col("offers") == 0) & recent).select(
-        "node", F.col("parent.node").alias("parent")
+        "node", "time", F.col("parent.node").alias("parent")
     )
 
 
 def _pages(clicks: DataFrame) -> DataFrame:
-    ends = clicks.select(F.posexplode(F.array("source", "target")).alias("incoming", "page"), "weight")
+    both = F.posexplode(F.array("source", "target")).alias("incoming", "page")
+    ends = clicks.select(both, "weight")
     return ends.groupBy("page").agg(
         F.sum(F.col("weight") * F.col("incoming")).alias("clicks_in"),
         F.sum(F.col("weight") * (1 - F.col("incoming"))).alias("clicks_out"),

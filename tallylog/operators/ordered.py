@@ -1,8 +1,8 @@
 """Running totals and neighbours along each key's rows, for keys too large for one task.
 
 A plain ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here the rows of a busy
-key are cut into consecutive chunks. The window runs within each chunk, and one summary row per
-chunk carries the result across, so the answer is exact wherever the cuts fall.
+key are cut into consecutive chunks of time. The window runs within each chunk, and one summary row
+per chunk carries the result across, so the answer is exact wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,39 +15,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import micros, utc_date
+from tallylog.operators.fences import shared
 from tallylog.session import shuffle_partitions
 
 CHUNK = "_chunk"
 
+# The part of the rows that is looked at to place the cuts. All rows are then processed.
+PROBE_FRACTION = 0.02
+
 # The chunk number of a key that stays in one piece.
 _WHOLE = -(2**31)
 _CHUNKS_PER_TASK = 4
-_MAX_CHUNKS = 8192
-
-
-def with_chunks(rows: DataFrame, keys: Sequence[str], time: str = "time") -> DataFrame:
-    """Add `CHUNK`, cutting the busy keys by time so that no chunk outweighs an average task.
-
-    One pass estimates quantiles of the time and of a hash of the key. A hash that fills two
-    neighbouring quantiles belongs to a busy key, and the time quantiles are its cuts. Rows with
-    the same key and time share a chunk.
-    """
-    count = min(_CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_CHUNKS)
-    probed = rows.withColumns({"_key": F.hash(*keys), "_at": micros(F.col(time))})
-    hashes, cuts = probed.approxQuantile(
-        ["_key", "_at"], [step / count for step in range(count + 1)], 0.25 / count
-    )
-    busy = sorted({int(low) for low, high in pairwise(hashes) if low == high})
-    if not busy:
-        return rows.withColumn(CHUNK, F.lit(_WHOLE))
-    buckets = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol="_at", outputCol="_cut")
-    chunk = F.when(F.col("_key").isin(busy), F.col("_cut").cast("int")).otherwise(_WHOLE)
-    return buckets.transform(probed).select(*rows.columns, chunk.alias(CHUNK))
-
-
-def with_day_chunks(series: DataFrame, time: str) -> DataFrame:
-    """Add `CHUNK` to a series that is already down to about a row per minute: one chunk a day."""
-    return series.withColumn(CHUNK, F.unix_date(utc_date(time)))
+_MAX_CHUNKS = 16_384
 
 
 class Scan(NamedTuple):
@@ -56,64 +35,105 @@ class Scan(NamedTuple):
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     value: Column
-    includes_own_row: bool
-    looks_ahead: bool
+    includes_own_row: bool = False
+    looks_ahead: bool = False
 
 
 def total_so_far(value: Column) -> Scan:
     """The sum over this row and all earlier ones."""
-    return Scan(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), value, True, False)
+    return Scan(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), value, includes_own_row=True)
 
 
 def greatest_before(value: Column) -> Scan:
     """The greatest non-null value of all earlier rows; for a time, the nearest one."""
-    return Scan(F.max, F.greatest, value, False, False)
+    return Scan(F.max, F.greatest, value)
 
 
 def least_after(value: Column) -> Scan:
     """The least non-null value of all later rows; for a time, the nearest one."""
-    return Scan(F.min, F.least, value, False, True)
+    return Scan(F.min, F.least, value, looks_ahead=True)
 
 
 def running(
-    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    merge_ties: Sequence[Column] | None = None,
+    **scans: Scan,
 ) -> DataFrame:
-    """Add one column for each scan along the rows of each key, and drop `CHUNK`.
+    """Add one column for each scan along the rows of each key. ``order`` begins with a time.
+
+    With ``merge_ties``, rows that are equal in keys and order first become one row with those
+    aggregates. They must leave the scans' results unchanged, as a sum does for a running total.
 
-    Keys must not be null, and ``order`` must begin with the time that the chunks were cut by.
+    Keys and time must not be null. The rows are read three times, so they should be cheap to get.
     """
-    chunk_keys = [*keys, CHUNK]
-    summaries = (
-        chunked.where(F.col(CHUNK) != _WHOLE)
-        .groupBy(*chunk_keys)
-        .agg(*[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()])
-    )
-    carried = summaries.select(
-        *chunk_keys,
-        *[
-            scan.aggregate(F.col(name)).over(_frame(keys, [CHUNK], scan, -1)).alias(f"_far_{name}")
-            for name, scan in scans.items()
-        ],
-    )
-    local = chunked.withColumns(
-        {
-            f"_near_{name}": scan.aggregate(scan.value).over(
-                _frame(chunk_keys, order, scan, 0 if scan.includes_own_row else -1)
-            )
-            for name, scan in scans.items()
-        }
-    )
-    return local.join(carried, chunk_keys, "left").select(
-        *[name for name in chunked.columns if name != CHUNK],
-        *[
-            scan.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
-            for name, scan in scans.items()
-        ],
+    chunked, crowded = _cut(rows, keys, order[0])
+    merged = chunked
+    if merge_ties is not None:
+        # One shuffle can serve both the merge and the window, but then ties travel unmerged.
+        placed = chunked if crowded else chunked.repartition(*keys, CHUNK)
+        merged = placed.groupBy(*keys, CHUNK, *order).agg(F.count("*").alias("_tied"), *merge_ties)
+    return _scan(merged.drop("_tied"), chunked, keys, order, scans)
+
+
+def running_along_series(series: DataFrame, time: str, **scans: Scan) -> DataFrame:
+    """Like `running`, for one aggregated series of about a row per minute, a day at a time."""
+    chunked = shared(series).withColumn(CHUNK, F.unix_date(utc_date(time)))
+    return _scan(chunked, chunked, [], [time], scans)
+
+
+def with_chunks(rows: DataFrame, keys: Sequence[str], time: str = "time") -> DataFrame:
+    """Add `CHUNK`, which rises with time within a key, for work that `running` can't express."""
+    return _cut(rows, keys, time)[0]
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, bool]:
+    """The rows with `CHUNK`, and whether some single instant is as large as a chunk should be.
+
+    As for a range partitioning, quantiles are estimated first: of the time, and of a hash of the
+    key. A hash that fills two neighbouring quantiles belongs to a busy key, and the time quantiles
+    are its cuts. Every other key is smaller than an average task.
+    """
+    count = min(_CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_CHUNKS)
+    probes = {"_key": F.hash(*keys) if keys else F.lit(0), "_at": micros(F.col(time))}
+    hashes, cuts = (
+        rows.sample(PROBE_FRACTION, seed=0)
+        .withColumns(probes)
+        .approxQuantile(list(probes), [step / count for step in range(count + 1)], 0.25 / count)
     )
+    busy = sorted({int(low) for low, high in pairwise(hashes) if low == high})
+    if not busy:
+        return rows.withColumn(CHUNK, F.lit(_WHOLE)), False
+    buckets = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol="_at", outputCol="_cut")
+    chunk = F.when(F.col("_key").isin(busy), F.col("_cut").cast("int")).otherwise(_WHOLE)
+    chunked = buckets.transform(rows.withColumns(probes)).select(*rows.columns, chunk.alias(CHUNK))
+    return chunked, len(set(cuts)) < len(cuts)
+
+
+def _scan(
+    rows: DataFrame,
+    unmerged: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scans: dict[str, Scan],
+) -> DataFrame:
+    chunk_keys = [*keys, CHUNK]
+    totals, far, near, results = [], [], {}, []
+    for name, scan in scans.items():
+        other_chunks = _frame(keys, [CHUNK], scan._replace(includes_own_row=False))
+        totals.append(scan.aggregate(scan.value).alias(name))
+        far.append(scan.aggregate(F.col(name)).over(other_chunks).alias(f"_far_{name}"))
+        near[f"_near_{name}"] = scan.aggregate(scan.value).over(_frame(chunk_keys, order, scan))
+        results.append(scan.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name))
+
+    summaries = unmerged.where(F.col(CHUNK) != _WHOLE).groupBy(*chunk_keys).agg(*totals)
+    joined = rows.withColumns(near).join(summaries.select(*chunk_keys, *far), chunk_keys, "left")
+    return joined.select(*rows.drop(CHUNK).columns, *results)
 
 
-def _frame(keys: Sequence[str], order: Sequence[str], scan: Scan, end: int) -> WindowSpec:
+def _frame(keys: Sequence[str], order: Sequence[str], scan: Scan) -> WindowSpec:
     # Looking ahead reverses the order, since Spark recomputes an open-ended frame for every row.
     direction = F.desc if scan.looks_ahead else F.asc
     window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, end)
+    return window.rowsBetween(Window.unboundedPreceding, 0 if scan.includes_own_row else -1)

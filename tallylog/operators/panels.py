@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import MINUTE, floor_minute, period_start
+from tallylog.operators.fences import shared
 from tallylog.operators.filters import filter_errors, having
 from tallylog.operators.ranking import top, with_position
 from tallylog.operators.series import fill_periods
@@ -22,7 +23,8 @@ def requests_per_minute(logs: DataFrame) -> DataFrame:
 
 def method_counts(logs: DataFrame) -> DataFrame:
     """``(method, count, position)``, the most used method first."""
-    return with_position(_count_by(logs, "method"), most_frequent_first("method"))
+    counts = materialize(_count_by(logs, "method"))
+    return with_position(counts, most_frequent_first("method"), counts.count())
 
 
 def url_counts(logs: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def rank_errors(response_counts: DataFrame, at_most: int | None = None) -> DataF
 def latency_per_minute(logs: DataFrame) -> DataFrame:
     """``(time_minute, avg_latency)`` from the first minute to the last, null in empty ones."""
     minutes = logs.groupBy(period_start(MINUTE).alias("time_minute"))
-    means = materialize(minutes.agg(F.avg("latency").alias("avg_latency")))
+    means = shared(minutes.agg(F.avg("latency").alias("avg_latency")))
     return fill_periods(means, "time_minute", MINUTE)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallylog.functions.numbers import parse_int
 from tallylog.functions.times import minute_bucket, parse_time
 from tallylog.functions.wire import decode_payload, encode_record, parse_record, unquoted_int
+from tallylog.operators.fences import compute_once
 from tallylog.schema import LOG_COLUMNS
 
 
@@ -68,14 +69,3 @@ def parse_requests(messages: DataFrame) -> DataFrame:
 def encode_requests(logs: DataFrame) -> DataFrame:
     """One payload, ``value``, for each request: the inverse of `parse_requests`."""
     return logs.select(encode_record(F.struct(*LOG_COLUMNS)).alias("value"))
-
-
-def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep later filters on costly columns from computing them again.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse every payload once per condition. It can't push one below the generator whose
-    output it tests, so the columns pass through a generator of exactly one row.
-    """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns))))

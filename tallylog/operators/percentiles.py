@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylog.functions.numbers import floor_div
+from tallylog.operators.fences import shared
 from tallylog.operators.filters import having
 
 _BAND_BITS = 16
@@ -13,7 +14,7 @@ _BAND_BITS = 16
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``count`` of each non-null value in each group."""
-    return having(rows, value).groupBy(*keys, value).count()
+    return shared(having(rows, value).groupBy(*keys, value).count())
 
 
 def exact_percentiles(

@@ -18,9 +18,10 @@ from tallylog.functions.times import (
     utc_date,
 )
 from tallylog.functions.wire import TEXT_KEYS, decode_payload, member_types
+from tallylog.operators.fences import compute_once, shared
 from tallylog.operators.filters import having
 from tallylog.operators.joins import splittable
-from tallylog.operators.parsing import compute_once, parse_requests
+from tallylog.operators.parsing import parse_requests
 from tallylog.operators.percentiles import exact_percentiles
 from tallylog.schema import LOG_COLUMNS, REQUEST_KEY
 from tallylog.scratch import materialize
@@ -95,9 +96,10 @@ def reconcile_topic_and_table(messages: DataFrame, logs: DataFrame) -> DataFrame
 def arrival_lag_report(messages: DataFrame) -> DataFrame:
     """Per hour of request time, how late messages arrived and how many missed their live minute."""
     time, arrived_at = F.col("time"), F.col("arrived_at")
-    counts = materialize(
+    lag = micros_between(time, arrived_at).alias("lag")
+    counts = shared(
         parse_requests(messages)
-        .groupBy(period_start(HOUR).alias("time_hour"), micros_between(time, arrived_at).alias("lag"))
+        .groupBy(period_start(HOUR).alias("time_hour"), lag)
         .agg(
             F.count("*").alias("count"),
             F.count_if(arrived_at >= floor_minute(time) + duration(MINUTE)).alias("missed_live"),

@@ -58,10 +58,11 @@ def stratified_sample(logs: DataFrame, fraction: float = 0.01, seed: int = 0) ->
 
 def _with_tickets(logs: DataFrame, seed: int) -> DataFrame:
     """Add a 64-bit ``ticket``. Equal rows are numbered first, so that each is drawn by itself."""
-    counted = logs.groupBy(*LOG_COLUMNS).count()
-    first_copies = counted.where(F.col("count") >= 1).withColumn("copy", F.lit(1).cast("bigint"))
-    further_copies = explode_range(counted, F.lit(2).cast("bigint"), F.col("count"), "copy")
     # The hash passes over nulls, so it is also told which columns are null.
     nulls = [F.col(name).isNull() for name in LOG_COLUMNS]
-    ticket = F.xxhash64(F.lit(seed), *LOG_COLUMNS, *nulls, "copy")
-    return first_copies.unionByName(further_copies).select(*LOG_COLUMNS, ticket.alias("ticket"))
+    content = F.xxhash64(F.lit(seed), *LOG_COLUMNS, *nulls)
+    counted = materialize(logs.groupBy(*LOG_COLUMNS).count().withColumn("content", content))
+    first_copies = counted.withColumn("copy", F.lit(1).cast("bigint"))
+    further_copies = explode_range(counted, F.lit(2).cast("bigint"), F.col("count"), "copy")
+    ticket = F.xxhash64("content", "copy").alias("ticket")
+    return first_copies.unionByName(further_copies).select(*LOG_COLUMNS, ticket)

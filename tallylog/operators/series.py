@@ -30,7 +30,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
 def fill_periods(series: DataFrame, time: str, length: int) -> DataFrame:
     """Give a series a row for every period from its first to its last, with nulls in new rows.
 
-    The series is read twice, so pass one that is cheap or materialized.
+    The series is read twice, so pass one that is cheap or `shared`.
     """
     bounds = series.agg(
         period_number(F.min(time), length).alias("first"),

@@ -1,24 +1,15 @@
 """How much traffic there is, where it goes and where it comes from."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.functions.clients import agent_family, device_kind, referer_site
-from tallylog.functions.numbers import floor_div, is_error, status
-from tallylog.functions.times import (
-    MILLISECOND,
-    MINUTE,
-    SECOND,
-    from_micros,
-    micros,
-    period_start,
-    utc_date,
-)
+from tallylog.functions.numbers import is_error, status
+from tallylog.functions.times import MINUTE, period_start, utc_date
 from tallylog.functions.urls import path_segments, url_path
+from tallylog.operators.fences import shared
 from tallylog.operators.filters import having
-from tallylog.operators.ordered import greatest_before, running, total_so_far, with_day_chunks
 from tallylog.operators.ranking import top_per_group
-from tallylog.scratch import materialize
 
 
 def top_urls_per_minute(logs: DataFrame, k: int = 10) -> DataFrame:
@@ -35,9 +26,7 @@ def top_urls_per_minute(logs: DataFrame, k: int = 10) -> DataFrame:
 
 def daily_url_movers(logs: DataFrame, k: int = 10) -> DataFrame:
     """Each date's ``k`` URLs whose requests changed most since the day before, if it had any."""
-    counts = materialize(
-        having(logs, "time", "url").groupBy(utc_date().alias("day"), "url").count()
-    )
+    counts = shared(having(logs, "time", "url").groupBy(utc_date().alias("day"), "url").count())
     # Each count serves twice: as today's figure, and as the previous one for tomorrow.
     roles = counts.withColumn("days_later", F.explode(F.array(F.lit(0), F.lit(1))))
     compared = roles.groupBy(F.date_add("day", "days_later").alias("log_date"), "url").agg(
@@ -124,65 +113,3 @@ def useragent_breakdown(logs: DataFrame) -> DataFrame:
         (F.count_if(is_error()) / F.count("*")).alias("error_rate"),
         F.avg("latency").alias("avg_latency"),
     )
-
-
-def peak_concurrency(logs: DataFrame) -> DataFrame:
-    """For each minute, the greatest number of requests in flight at once and when it was reached.
-
-    A request adds one at its start and takes one away at its end. These steps are summed up per
-    instant, then per second, then per minute, so no task sees more than a second's instants.
-    """
-    start = micros(F.col("time"))
-    end = start + F.col("latency").cast("bigint") * MILLISECOND
-    steps = having(logs, "time").where(F.col("latency") > 0).select(F.array(start, end).alias("ends"))
-    instants = (
-        steps.select(F.posexplode("ends").alias("is_end", "first_at"))
-        .groupBy("first_at")
-        .agg(F.sum(1 - 2 * F.col("is_end")).alias("net"), F.sum(1 - F.col("is_end")).alias("started"))
-        .withColumns({"rise": F.col("net"), "rise_at": F.col("first_at")})
-    )
-    minutes = _join_stretches(_join_stretches(instants, SECOND), MINUTE)
-    minutes = running(
-        with_day_chunks(minutes.withColumn("at", from_micros(F.col("first_at"))), "at"),
-        [],
-        ["period"],
-        closing=total_so_far(F.col("net")),
-        previous=greatest_before(F.col("period")),
-    ).withColumn("opening", F.col("closing") - F.col("net"))
-
-    # Requests in flight when a minute opens also fill the eventless minutes before it.
-    opening, period, minute = F.col("opening"), F.col("period"), F.col("minute")
-    first_covered = F.when(opening > 0, F.col("previous") + 1).otherwise(period)
-    covered = minutes.withColumn("minute", F.explode(F.sequence(first_covered, period)))
-    opening_holds = (F.col("first_at") > period * MINUTE) & (F.col("rise") <= 0)
-    peak_at_start = (minute < period) | opening_holds
-    peak_at = F.when(peak_at_start, minute * MINUTE).otherwise(F.col("rise_at"))
-    return covered.select(
-        from_micros(minute * MINUTE).alias("time_minute"),
-        F.when(minute == period, F.col("started")).otherwise(0).alias("started"),
-        F.when(peak_at_start, opening).otherwise(opening + F.col("rise")).alias("peak"),
-        from_micros(peak_at).alias("peak_at"),
-    ).where(F.col("peak") > 0)
-
-
-def _join_stretches(stretches: DataFrame, length: int) -> DataFrame:
-    """Combine consecutive stretches of time into periods of the given length.
-
-    A stretch has its first step at ``first_at`` and changes the level by ``net``. The highest
-    level after any of its steps is ``rise`` above the opening one, first reached at ``rise_at``.
-    """
-    in_order = Window.partitionBy("period").orderBy("first_at")
-    rise = F.sum("net").over(in_order) - F.col("net") + F.col("rise")
-    highest = F.max(F.struct("rise", (-F.col("rise_at")).alias("earliness")))
-    return (
-        stretches.withColumn("period", floor_div(F.col("first_at"), length))
-        .withColumn("rise", rise)
-        .groupBy("period")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.sum("net").alias("net"),
-            F.sum("started").alias("started"),
-            highest["rise"].alias("rise"),
-            (-highest["earliness"]).alias("rise_at"),
-        )
-    )

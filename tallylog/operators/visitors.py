@@ -1,4 +1,4 @@
-"""What each client does: visits, return visits, sign-ups and request rates.
+"""What each client does: visits, return visits and sign-ups.
 
 Every exact host text is one client. A gateway or a bot may send a large part of all requests, so
 nothing here gathers all requests of a host in one task.
@@ -13,7 +13,7 @@ from tallylog.functions.numbers import is_error, is_success
 from tallylog.functions.times import MINUTE, duration, period_start, utc_date
 from tallylog.operators.filters import having
 from tallylog.operators.joins import join_lookup
-from tallylog.operators.ordered import CHUNK, running, total_so_far, with_chunks
+from tallylog.operators.ordered import CHUNK, with_chunks
 
 # A visit ends when its client has been idle for longer than this.
 IDLE_LIMIT = 30 * MINUTE
@@ -78,38 +78,6 @@ def host_retention(logs: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("hosts") / cohort_size)
 
 
-def host_rate_peaks(logs: DataFrame, limit: int = 20, window: int = MINUTE) -> DataFrame:
-    """Each client's greatest load in a sliding window, and its requests above a rate ``limit``.
-
-    A request's load is the number of its host's requests in the window that ends with it: a
-    running total to which a request adds one on arrival, and takes it back a window later.
-    """
-    time = F.col("time")
-    steps = having(logs, "host", "time").select(
-        "host", F.posexplode(F.array(time, time + duration(window))).alias("expiry", "time")
-    )
-    moments = (
-        with_chunks(steps, ["host"])
-        .groupBy("host", CHUNK, "time")
-        .agg(
-            F.sum(1 - F.col("expiry")).alias("arrivals"),
-            F.sum(1 - 2 * F.col("expiry")).alias("net"),
-        )
-    )
-    loads = running(moments, ["host"], ["time"], load=total_so_far(F.col("net")))
-    peak = F.min(F.struct((-F.col("load")).alias("lightness"), "time"))
-    return (
-        loads.where(F.col("arrivals") > 0)
-        .groupBy("host")
-        .agg(
-            F.sum("arrivals").alias("requests"),
-            (-peak["lightness"]).alias("peak"),
-            peak["time"].alias("peak_at"),
-            F.sum(F.when(F.col("load") > limit, F.col("arrivals")).otherwise(0)).alias("over_limit"),
-        )
-    )
-
-
 def signup_funnel(logs: DataFrame, steps: Sequence[str] = SIGNUP_STEPS) -> DataFrame:
     """How many clients got through each step, by the date on which they took the first.
 

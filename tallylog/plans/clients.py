@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylog.operators import navigation, scanners, visitors
+from tallylog.operators import load, navigation, scanners, visitors
 from tallylog.plans.defaults import SITE
 from tallylog.sources.dataset import access_logs
 
@@ -19,7 +19,7 @@ def signup_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's busiest sixty seconds, and how often it would exceed a limit of 20."""
-    return visitors.host_rate_peaks(access_logs(spark, data_dir))
+    return load.host_rate_peaks(access_logs(spark, data_dir))
 
 
 def host_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylog.operators import estimates, templates, traffic
+from tallylog.operators import estimates, load, templates, traffic
 from tallylog.scratch import scratch_path
 from tallylog.sources.dataset import access_logs
 
@@ -34,7 +34,7 @@ def url_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most requests in flight at once in each minute, for capacity planning."""
-    return traffic.peak_concurrency(access_logs(spark, data_dir))
+    return load.peak_concurrency(access_logs(spark, data_dir))
 
 
 def referer_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylog.functions.numbers import is_server_error, is_success, status
 from tallylog.functions.urls import route
 from tallylog.operators.filters import having
-from tallylog.operators.ordered import greatest_before, running, with_chunks
+from tallylog.operators.ordered import greatest_before, running
 from tallylog.operators.parsing import parse_requests
 from tallylog.operators.ranking import top_per_group
 from tallylog.schema import ARRIVAL_ORDER, MESSAGE_ID, MESSAGE_ID_SCHEMA
@@ -139,12 +139,8 @@ def _streaks(attempts: DataFrame, open_streaks: DataFrame, length: int) -> DataF
     batch continues the host's open streak. ``refusals`` is exact up to ``length``.
     """
     success = F.when(F.col("accepted"), F.struct(*ARRIVAL_ORDER))
-    marked = running(
-        with_chunks(attempts, ["host"], "arrived_at"),
-        ["host"],
-        ARRIVAL_ORDER,
-        opened_by=greatest_before(success),
-    ).withColumn("opened_by", F.coalesce(success, F.col("opened_by")))
+    marked = running(attempts, ["host"], ARRIVAL_ORDER, opened_by=greatest_before(success))
+    marked = marked.withColumn("opened_by", F.coalesce(success, F.col("opened_by")))
 
     # Nothing after the opening success and the first `length` refusals can change the outcome.
     heads = top_per_group(marked, ["host", "opened_by"], ARRIVAL_ORDER, length + 1)

@@ -8,7 +8,7 @@ from tallylog.functions.numbers import is_server_error, is_success
 from tallylog.functions.times import MINUTE, duration, period_number
 from tallylog.operators.filters import having
 from tallylog.operators.joins import splittable
-from tallylog.operators.ordered import least_after, running, with_chunks
+from tallylog.operators.ordered import least_after, running
 from tallylog.operators.parsing import parse_requests
 from tallylog.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tallylog.scratch import materialize, scratch_scope
@@ -83,9 +83,7 @@ def _in_slots_of(rows: DataFrame, others: DataFrame, length: int, step: int) ->
 def _next_calls(calls: DataFrame, within: int) -> DataFrame:
     """For each moment of a call that is repeated soon enough, the next moment as ``retry``."""
     moments = materialize(calls.groupBy(*_CALL, "time").agg(F.bool_or("worked").alias("worked")))
-    following = running(
-        with_chunks(moments, _CALL), _CALL, ["time"], retry=least_after(F.struct("time", "worked"))
-    )
+    following = running(moments, _CALL, ["time"], retry=least_after(F.struct("time", "worked")))
     soon = F.col("retry.time") - F.col("time") <= duration(within)
     return following.where(soon).select(*_CALL, "time", "retry")
 
