@@ -1,29 +1,26 @@
-"""Single CSV lines with any number of fields.
+"""Single CSV lines.
 
 Commas separate, double quotes enclose, a doubled quote is one quote and backslashes are ordinary.
-``from_csv`` needs the columns up front, but here each file names its own.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on, or null if a quote is never closed."""
-    terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(F.octet_length(F.array_join(fields, ",")) == F.octet_length(line), fields)
+def has_unclosed_quote(line: Column) -> Column:
+    """Whether a quoted field runs on to the end of the line, which Spark's parser lets pass."""
+    return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def field_text(field: Column) -> Column:
-    """One of `split_fields` without its quoting; null if it is empty."""
-    quoted = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2)))
-        .otherwise(field)
-    )
+def most_fields(line: Column) -> Column:
+    """An upper bound on the number of fields."""
+    return F.regexp_count(line, F.lit(",")) + 1
+
+
+def split_fields(line: Column, width: int) -> Column:
+    """An array of the first ``width`` fields, with null for those that are empty or missing."""
+    names = [f"field_{place}" for place in range(width)]
+    fields = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    return F.array(*[fields[name] for name in names])

@@ -61,13 +61,17 @@ def encode_record(request: Column) -> Column:
     return F.to_json(message, {"ignoreNullFields": "false"})
 
 
-def member_types(text: Column) -> Column:
-    """The ``(field, json_type)`` pairs of an object's top level in order; null for other text."""
+def parse_members(text: Column) -> Column:
+    """All members of a JSON object, known or not, for `member_types`; null for other text."""
     # Read as text, the number 7 and the string "7" look alike. So every string, key or value,
     # first gets a leading "s", which no other JSON value starts with.
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1')
+    return _parse_object(F.regexp_replace(text, _JSON_STRING, '"s$1'), "map<string, string>")
+
+
+def member_types(members: Column) -> Column:
+    """The ``(field, json_type)`` pairs of `parse_members`, in order and with repeated keys."""
     return F.transform(
-        F.map_entries(_parse_object(marked, "map<string, string>")),
+        F.map_entries(members),
         lambda member: F.struct(
             F.substr(member["key"], F.lit(2)).alias("field"),
             _json_type(F.left(member["value"], F.lit(1))).alias("json_type"),

@@ -1,64 +1,71 @@
 """From lines of CSV exports to typed requests. Each export has a column order of its own."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.functions.csv_text import field_text, split_fields
+from tallylog.functions.csv_text import has_unclosed_quote, most_fields, split_fields
 from tallylog.functions.numbers import coerce_numeric, parse_int
 from tallylog.functions.times import minute_bucket, parse_time
 from tallylog.operators.fences import compute_once
-from tallylog.operators.joins import join_lookup
 from tallylog.schema import LOG_COLUMNS
+from tallylog.scratch import materialize
 
 # The minute bucket is always derived from the time, even where a file has one.
 _READ_COLUMNS = [name for name in LOG_COLUMNS if name != "time_bucket"]
 
 
-def column_places(header_line: Column) -> Column:
-    """A struct with the zero-based place of each request column in a header, -1 if absent."""
-    names = F.transform(split_fields(header_line), field_text)
-    return F.struct(
-        *[(F.array_position(names, name) - 1).cast("int").alias(name) for name in _READ_COLUMNS]
-    )
+def headers_and_bodies(export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``(export_id, header)`` of each export, and the lines after the headers."""
+    first = F.col("line_no") == 1
+    headers = export_lines.where(first).select("export_id", F.col("line").alias("header"))
+    return headers, export_lines.where(~first)
+
+
+def export_fields(export_lines: DataFrame) -> DataFrame:
+    """`pick_fields` for exports that are kept as ``(export_id, line_no, line)`` rows."""
+    headers, lines = headers_and_bodies(export_lines)
+    return pick_fields(lines, headers, ["export_id"])
 
 
-def attach_headers(
-    export_lines: DataFrame, read_header: Callable[[Column], Column] = column_places
-) -> DataFrame:
-    """The lines after each export's first, with ``header`` read from that first line."""
-    headers = export_lines.where(F.col("line_no") == 1).select(
-        "export_id", read_header(F.col("line")).alias("header")
+def pick_fields(lines: DataFrame, headers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each ``line`` the text of each request column, found by the name in its ``header``.
+
+    Absent columns, missing fields and empty fields give null, and surplus fields are ignored.
+    """
+    headers = materialize(headers)
+    width = headers.agg(F.max(most_fields(F.col("header")))).first()[0] or 1
+    places = F.struct(
+        *[(F.array_position("header", name) - 1).cast("int").alias(name) for name in _READ_COLUMNS]
+    )
+    located = headers.withColumn("header", split_fields(F.col("header"), width))
+    header = F.col("header")
+    return (
+        lines.join(located.withColumn("header", places), list(keys), "left")
+        .withColumn("_fields", split_fields(F.col("line"), width))
+        .withColumns({name: F.get("_fields", header[name]) for name in _READ_COLUMNS})
+        .withColumn("has_time_column", (header["time"] >= 0).eqNullSafe(True))
+        .drop("header", "_fields")
     )
-    return join_lookup(export_lines.where(F.col("line_no") > 1), headers, ["export_id"], "left")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the ten request columns to each ``line``, and the ``reason`` if it can't be stored.
+def parse_fields(fields: DataFrame) -> DataFrame:
+    """Type the result of `pick_fields`, and add the ``reason`` if a line can't be stored.
 
-    ``header`` holds the `column_places` of the line's file. Absent columns, missing fields, empty
-    fields and unreadable numbers become null. A latency with a fraction is cut toward zero.
+    Unreadable numbers become null. A latency with a fraction is cut toward zero.
     """
-    header, fields = F.col("header"), F.col("_fields")
     typed = {
         "time": parse_time(F.col("time")),
         "bytes": parse_int(F.col("bytes")),
         "latency": coerce_numeric(F.col("latency")).try_cast("int"),
     }
     reason = (
-        F.when(F.col("time").isNotNull(), None)
-        .when(header["time"].isNull() | (header["time"] < 0), "no_time_column")
-        .when(fields.isNull(), "unclosed_quote")
-        .otherwise("bad_time")
-    )
-    parsed = (
-        lines.withColumn("_fields", split_fields(F.col("line")))
-        .withColumns({name: field_text(F.get(fields, header[name])) for name in _READ_COLUMNS})
-        .withColumns(typed)
-        .withColumn("reason", reason)
-        .drop("header", "_fields")
+        F.when(~F.col("has_time_column"), "no_time_column")
+        .when(has_unclosed_quote(F.col("line")), "unclosed_quote")
+        .when(F.col("time").isNull(), "bad_time")
     )
+    parsed = fields.withColumns(typed).withColumn("reason", reason).drop("has_time_column")
     return compute_once(parsed, *_READ_COLUMNS, "reason").withColumn(
         "time_bucket", minute_bucket(F.col("time"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallylog.scratch import materialize, release
 
 _EDGES_PER_SHARD = 50_000
-_STEPS_PER_PASS = 10
+_STEPS_PER_PASS = 7
 _STEPS_TO_EXTRAPOLATE = 3
 
 
@@ -81,8 +81,7 @@ def _hand_on(state: DataFrame, links: DataFrame) -> DataFrame:
     received = F.zeroifnull(F.sum(F.col("part") * _pending(0)))
     earlier = [F.sum(F.when(is_loop, _pending(age))) for age in range(_STEPS_TO_EXTRAPOLATE)]
     return (
-        senders.hint("shuffle_hash")
-        .join(links, ["id", "shard"])
+        senders.join(links, ["id", "shard"])
         .groupBy(F.col("target_id").alias("id"), F.col("target_shards").alias("shards"))
         .agg(
             F.sum(F.when(is_loop, F.col("total") + _pending(0))).alias("total"),

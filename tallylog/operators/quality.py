@@ -17,7 +17,7 @@ from tallylog.functions.times import (
     period_start,
     utc_date,
 )
-from tallylog.functions.wire import TEXT_KEYS, decode_payload, member_types
+from tallylog.functions.wire import TEXT_KEYS, decode_payload, member_types, parse_members
 from tallylog.operators.fences import compute_once, shared
 from tallylog.operators.filters import having
 from tallylog.operators.joins import splittable
@@ -156,17 +156,17 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """Per arrival date, the top-level keys and JSON types that producers really sent."""
     objects = messages.select(
         utc_date("arrived_at").alias("log_date"),
-        member_types(decode_payload(F.col("value"))).alias("members"),
+        parse_members(decode_payload(F.col("value"))).alias("members"),
     )
     # Producers send few shapes of object, so they are counted before they are taken apart.
     shapes = materialize(
         having(compute_once(objects, "members"), "members")
-        .groupBy("log_date", "members")
+        .groupBy("log_date", member_types(F.col("members")).alias("members"))
         .count()
         .withColumn("shape", F.monotonically_increasing_id())
     )
     fields = (
-        shapes.select("log_date", "shape", "count", F.posexplode("members").alias("place", "member"))
+        shapes.select("*", F.posexplode("members").alias("place", "member"))
         .groupBy("log_date", "shape", "count", F.col("member.field").alias("field"))
         .agg(F.max_by("member.json_type", "place").alias("json_type"))
         .groupBy("log_date", "field", "json_type")

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylog.functions.times import current_bucket, utc_date
 from tallylog.functions.wire import TEXT_KEYS, decode_payload, parse_record, unquoted_int
-from tallylog.operators.csv_lines import attach_headers
+from tallylog.operators.csv_lines import export_fields
 from tallylog.plans import defaults
 from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA, MESSAGE_ID_SCHEMA, column_names
 from tallylog.scratch import scratch_path
 from tallylog.sources import archive, exports, stores
-from tallylog.sources.dataset import TABLE_SCHEMAS, access_logs, export_lines, log_messages
+from tallylog.sources.dataset import TABLE_SCHEMAS, access_logs, export_lines, log_messages, spread
 from tallylog.sources.tables import FileTable
 from tallylog.sources.topics import FolderTopic
 from tallylog.streaming import ingest
@@ -149,7 +149,7 @@ def read_table(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS
 def publish_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests published to a topic and read back, each with its decoded members."""
     topic = FolderTopic(spark, scratch_path(spark, "topics"))
-    ingest.publish(access_logs(spark, data_dir), topic)
+    ingest.publish(spread(access_logs(spark, data_dir)), topic)
     texts = topic.read().select(decode_payload(F.col("value")).alias("value"))
     return texts.withColumn("record", parse_record(F.col("value"))).select(
         "value",
@@ -165,11 +165,11 @@ def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = FileTable(
         spark, scratch_path(spark, "quarantine"), f"{TABLE_SCHEMAS['export_lines']}, reason string"
     )
-    exports.import_lines(attach_headers(export_lines(spark, data_dir)), table, quarantine)
+    exports.import_lines(export_fields(spread(export_lines(spark, data_dir))), table, quarantine)
     return table.read().drop("log_date")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests exported as CSV files and read back."""
     folder = scratch_path(spark, "export")
-    return exports.export_csv(access_logs(spark, data_dir), folder).read()
+    return exports.export_csv(spread(access_logs(spark, data_dir)), folder).read()

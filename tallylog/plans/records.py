@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.functions import numbers, times, wire
-from tallylog.functions.csv_text import field_text, split_fields
+from tallylog.functions.csv_text import has_unclosed_quote
 from tallylog.operators import ranking
-from tallylog.operators.csv_lines import attach_headers
+from tallylog.operators.csv_lines import export_fields
 from tallylog.operators.parsing import encode_requests, parse_messages, parse_requests
 from tallylog.schema import ARRIVAL_ORDER, LOG_COLUMNS, MESSAGE_ID, REQUEST_KEY
 from tallylog.sources.dataset import access_logs, export_lines, log_messages
@@ -53,11 +53,9 @@ def parse_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export line's latency as it was written, and as a number if it is one."""
-    lines = attach_headers(export_lines(spark, data_dir))
-    field = F.get(split_fields(F.col("line")), F.col("header.latency"))
-    fields = lines.select("export_id", "line_no", field.alias("written"))
-    written = fields.withColumn("written", field_text(F.col("written")))
+    """Each complete export line's latency as it was written, and as a number if it is one."""
+    fields = export_fields(export_lines(spark, data_dir)).where(~has_unclosed_quote(F.col("line")))
+    written = fields.select("export_id", "line_no", F.col("latency").alias("written"))
     return written.withColumn("latency", numbers.coerce_numeric(F.col("written")))
 
 

@@ -22,7 +22,7 @@ def access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recording of the log topic, as a consumer got it."""
-    return _read(spark, data_dir, "log_messages")
+    return spread(_read(spark, data_dir, "log_messages"))
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +40,14 @@ def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "incident_labels")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is too small to have as many splits.
+
+    A few compressed megabytes can hold seconds of parsing. A large scan is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores // 2 else rows
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylog.operators.csv_lines import attach_headers, column_places, parse_lines
+from tallylog.operators.csv_lines import headers_and_bodies, parse_fields, pick_fields
 from tallylog.operators.joins import join_lookup
 from tallylog.operators.parsing import accepted, rejected
 from tallylog.operators.ranking import index_in_task
@@ -49,7 +49,7 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     export = csv_table(spark, folder)
     if export.version().folders:
         return export.read()
-    return accepted(parse_lines(read_lines(spark, folder))).select(*LOG_COLUMNS)
+    return accepted(parse_fields(folder_fields(spark, folder))).select(*LOG_COLUMNS)
 
 
 def history_of_exports(spark: SparkSession, folder: str, since: datetime | None = None) -> Report:
@@ -57,9 +57,16 @@ def history_of_exports(spark: SparkSession, folder: str, since: datetime | None
     return history_report(read_csv(spark, folder), since)
 
 
-def import_lines(lines: DataFrame, table: Table, quarantine: Table) -> None:
-    """Type lines that carry their header, storing the good ones and quarantining the others."""
-    parsed = parse_lines(lines).persist()
+def line_quarantine_table(spark: SparkSession, path: str) -> FileTable:
+    """The refused lines of `folder_fields`, with their text and the reason."""
+    return FileTable(spark, path, "file string, line_no bigint, line string, reason string")
+
+
+def import_lines(fields: DataFrame, table: Table, quarantine: Table) -> None:
+    """Type `folder_fields` or `export_fields`, storing good lines and quarantining the others."""
+    parsed = parse_fields(fields)
+    text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    parsed = parsed.withColumn("line", text).persist()
     try:
         quarantine.append(rejected(parsed))
         table.append(accepted(parsed))
@@ -67,13 +74,14 @@ def import_lines(lines: DataFrame, table: Table, quarantine: Table) -> None:
         parsed.unpersist()
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file``, ``line_no``, ``line`` and ``header`` of every line after a file's first.
+def folder_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """`pick_fields` for a folder of CSV files, with each line's ``file`` and ``line_no``.
 
     Large files are still read in parallel blocks. A first pass counts the lines of each block and
     takes the header from a file's first block.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    present = [f"{folder}/{name}" for name in csv_table(spark, folder).version().folders]
+    text = spark.read.text(present or folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         index_in_task().alias("index"),
@@ -91,11 +99,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "block",
         (lines_before + 1 - F.col("first_index")).alias("shift"),
         F.first("first_line").over(so_far).alias("header"),
-    ).withColumn("header", column_places(F.col("header")))
+    )
     return (
-        join_lookup(text, starts, ["file", "block"])
-        .select("file", (F.col("index") + F.col("shift")).alias("line_no"), "line", "header")
+        pick_fields(text, starts, ["file", "block"])
+        .withColumn("line_no", F.col("index") + F.col("shift"))
         .where(F.col("line_no") > 1)
+        .drop("block", "index", "shift")
     )
 
 
@@ -105,9 +114,8 @@ def unpack_exports(export_lines: DataFrame, folder: str) -> None:
     Every task writes its own share of an export, under a copy of the header, so that a large
     export doesn't pass through one task. Exports without a header are left out.
     """
-    body = attach_headers(export_lines, lambda header: header).withColumn(
-        "share", F.spark_partition_id()
-    )
+    headers, lines = headers_and_bodies(export_lines)
+    body = join_lookup(lines.withColumn("share", F.spark_partition_id()), headers, ["export_id"])
     place = F.row_number().over(Window.partitionBy("export_id", "share").orderBy("line_no"))
     text = F.when(place == 1, F.concat_ws("\r\n", "header", "line")).otherwise(F.col("line"))
     ordered = body.withColumn("text", text).sortWithinPartitions("export_id", "share", "line_no")

@@ -1,12 +1,14 @@
 """The stores of typed requests: the serving table, read by minute, and the lake, read by date."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylog.functions.times import current_bucket
 from tallylog.operators.filters import filter_bucket
+from tallylog.operators.reports import Report, live_report
 from tallylog.schema import ARRIVAL_ORDER, LOG_COLUMNS, LOG_SCHEMA, MESSAGE_ID_SCHEMA
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import ConnectorTable, FileTable, Layout, Table, by_date
@@ -86,6 +88,12 @@ def read_bucket(table: Table | KeyedTable, bucket: str) -> DataFrame:
     return filter_bucket(rows, bucket).select(*LOG_COLUMNS)
 
 
+def live_report_of(table: Table | KeyedTable, as_of: datetime | None = None) -> Report:
+    """The live dashboard's panels from a serving table, by default for the present minute."""
+    moment = as_of or datetime.now(UTC)
+    return live_report(read_bucket(table, current_bucket(moment)), moment)
+
+
 def read_dates(lake: FileTable, start: date = date.min, end: date = date.max) -> DataFrame:
     """The requests of a `lake_table` from ``start`` to ``end``, both included."""
     days = lake.version().partitions()

@@ -18,6 +18,9 @@ from tallylog.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 DEFAULT_TOPIC = "logs"
 
+# Payloads are costly to parse, and small row groups let several tasks share one file.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 class Topic(Protocol):
     def read(self) -> DataFrame:
@@ -118,7 +121,8 @@ class FolderTopic:
 
     def deliver(self, messages: DataFrame) -> None:
         """Add recorded messages, keeping their partitions, offsets and arrival times."""
-        messages.select(*MESSAGE_COLUMNS).write.mode("append").parquet(self.path)
+        writer = messages.select(*MESSAGE_COLUMNS).write.mode("append")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.path)
 
     def _end(self) -> dict | None:
         """When the newest files were written, and their names; None for an empty topic."""

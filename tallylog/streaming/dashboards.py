@@ -21,11 +21,10 @@ from tallylog.operators.reports import (
     TOTALS_SCHEMA,
     Report,
     history_from_totals,
-    live_report,
     panel_totals,
 )
 from tallylog.scratch import scratch_scope
-from tallylog.sources.stores import read_bucket
+from tallylog.sources.stores import live_report_of
 from tallylog.sources.tables import Batch, FileTable, Table
 from tallylog.streaming.ingest import parse_for_storage, store_batch
 from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, side_by_side
@@ -63,7 +62,7 @@ def refresh_live_panels(
     moment = as_of or datetime.now(UTC)
     bucket = current_bucket(moment)
     with scratch_scope():
-        report = live_report(read_bucket(table, bucket), moment)
+        report = live_report_of(table, moment)
         named = {name: rows.withColumn("bucket", F.lit(bucket)) for name, rows in report.items()}
         replace_panels(panels, named)
 
