@@ -6,6 +6,9 @@ Commas separate, double quotes enclose, a doubled quote is one quote and backsla
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options for Spark's CSV reader and writer. Without the second, NUL acts as an escape and is lost.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 
 
@@ -22,5 +25,5 @@ def most_fields(line: Column) -> Column:
 def split_fields(line: Column, width: int) -> Column:
     """An array of the first ``width`` fields, with null for those that are empty or missing."""
     names = [f"field_{place}" for place in range(width)]
-    fields = F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    fields = F.from_csv(line, ", ".join(f"{name} string" for name in names), QUOTING)
     return F.array(*[fields[name] for name in names])

@@ -18,9 +18,10 @@ TEXT_KEYS = [
     "useragent",
 ]
 
-# These types take any JSON value, so one mistyped field can't spoil its record. The variant
-# remembers whether the latency was quoted.
-RECORD_SCHEMA = f"struct<{', '.join(f'{key}: string' for key in TEXT_KEYS)}, latency: variant>"
+# Text takes any JSON value, so one mistyped field can't spoil its record. The variant remembers
+# whether the latency was quoted, and takes anything but an object with a repeated key.
+_TEXT_FIELDS = ", ".join(f"{key}: string" for key in TEXT_KEYS)
+RECORD_SCHEMA = f"struct<{_TEXT_FIELDS}, latency: variant>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -37,7 +38,9 @@ def decode_payload(value: Column) -> Column:
 
 def parse_record(text: Column) -> Column:
     """A `RECORD_SCHEMA` struct, or null unless the text is exactly one JSON object."""
-    return _parse_object(text, RECORD_SCHEMA)
+    # The second parse is reached only by refused text, and rescues it if its latency was at fault.
+    as_text = _parse_object(text, f"struct<{_TEXT_FIELDS}, latency: string>")
+    return F.coalesce(_parse_object(text, RECORD_SCHEMA), as_text.cast(RECORD_SCHEMA))
 
 
 def unquoted_int(value: Column) -> Column:
@@ -98,5 +101,8 @@ def _parse_object(text: Column, schema: str) -> Column:
         f"items array<{schema}>, complete boolean, broken string",
         _STRICT_JSON,
     )
-    intact = envelope["complete"] & envelope["broken"].isNull() & (F.size(envelope["items"]) == 1)
-    return F.when(intact, F.get(envelope["items"], 0))
+    intact = F.filter(
+        F.array(envelope),
+        lambda parsed: parsed.complete & parsed.broken.isNull() & (F.size(parsed["items"]) == 1),
+    )
+    return F.get(F.get(intact, 0)["items"], 0)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallylog.functions.csv_text import QUOTING
 from tallylog.operators.csv_lines import headers_and_bodies, parse_fields, pick_fields
 from tallylog.operators.joins import join_lookup
 from tallylog.operators.parsing import accepted, rejected
@@ -15,8 +16,8 @@ from tallylog.sources.tables import FileTable, Table
 
 # Standard quoting, and nothing trimmed, so that any text survives the round trip.
 _CSV_OPTIONS = {
+    **QUOTING,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -108,14 +108,19 @@ class FileTable:
         self._options = dict(options or {})
         self._files = Files(spark, path)
         self._written: set[str] = set()
-        self._retired_at: dict[str, float] = {}
+        self._unused_since: dict[str, float] = {}
 
     def version(self) -> Version:
         """The present state of the table; an empty one if nothing was written yet."""
         names = self._files.names(f"{self.path}/_versions")
         if not names:
             return Version()
-        return Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
+        version = Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
+        # With another layout, reading by partition would silently find nothing.
+        divided_by = {folder.rpartition("=")[0] for folder in version.folders}
+        if divided_by - {self.layout.column if self.layout else ""}:
+            raise ValueError(f"{self.path} is divided by {divided_by.pop() or 'nothing'}")
+        return version
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of some, with the partition column."""
@@ -165,12 +170,14 @@ class FileTable:
         return rows.withColumn(column, self.layout.value).hint("rebalance", column)
 
     def vacuum(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
-        """Delete what this object itself wrote and has since replaced. Every change calls this."""
-        now = time.monotonic()
-        for name, retired_at in list(self._retired_at.items()):
-            if now - retired_at >= grace_seconds:
+        """Delete what this object itself wrote and is out of use. Every change calls this."""
+        version, now = self.version(), time.monotonic()
+        unused = self._written - {*version.folders, _version_file(version)}
+        self._unused_since = {name: self._unused_since.get(name, now) for name in unused}
+        for name, since in self._unused_since.items():
+            if now - since >= grace_seconds:
                 self._files.remove(f"{self.path}/{name}")
-                del self._retired_at[name]
+                self._written.remove(name)
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the present version, which may be deleted while no job runs.
@@ -203,17 +210,19 @@ class FileTable:
         rows = rows.select(*column_names(self.schema))
         if not self.layout:
             rows.write.save(f"{self.path}/{change}", self._format, **self._options)
+            self._written.add(change)
             return [change]
         column, staging = self.layout.column, f"{self.path}/_staging/{change}"
         rows = rows.withColumn(column, self.layout.value)
         rows.sortWithinPartitions(column, self.layout.sort_by).write.save(
             staging, self._format, partitionBy=column, **self._options
         )
-        partitions = self._files.names(staging)
-        for partition in partitions:
-            self._files.move(f"{staging}/{partition}", f"{self.path}/{partition}/{change}")
+        folders = {name: f"{name}/{change}" for name in self._files.names(staging)}
+        for name, folder in folders.items():
+            self._files.move(f"{staging}/{name}", f"{self.path}/{folder}")
+            self._written.add(folder)
         self._files.remove(staging)
-        return [f"{partition}/{change}" for partition in partitions]
+        return list(folders.values())
 
     def _commit(self, added: list[str], removed: list[str] | None, batch: Batch | None) -> None:
         """Publish the next version. ``removed`` is None to drop every earlier folder."""
@@ -235,9 +244,7 @@ class FileTable:
                 break
             except FileExistsError:
                 continue
-        retired = self._written & {*gone, _version_file(current)}
-        self._written = (self._written - retired) | {*added, _version_file(following)}
-        self._retired_at |= dict.fromkeys(retired, time.monotonic())
+        self._written.add(_version_file(following))
         self.vacuum()
 
 

@@ -33,11 +33,17 @@ def request(seconds: float | None = 0, **changes) -> Request:
 
 def payload(sent: Request) -> bytes:
     """The request as a producer would send it."""
-    record = sent._asdict()
-    del record["time_bucket"]
-    record["time"] = sent.time and f"{sent.time.isoformat()}+00:00"
-    record["bytes"] = None if sent.bytes is None else str(sent.bytes)
-    record["referrer"] = record.pop("referer")
+    record = {
+        "host": sent.host,
+        "time": sent.time and f"{sent.time.isoformat()}+00:00",
+        "method": sent.method,
+        "url": sent.url,
+        "response": sent.response,
+        "bytes": None if sent.bytes is None else str(sent.bytes),
+        "referrer": sent.referer,
+        "useragent": sent.useragent,
+        "latency": sent.latency,
+    }
     return json.dumps(record).encode()
 
 
