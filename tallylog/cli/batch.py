@@ -93,6 +93,13 @@ def repair_buckets(spark: SparkSession, args: Namespace) -> None:
     maintenance.repair_time_buckets(stores.serving_table(spark, args.table, args.grain))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a Parquet serving table, and print the folders now out of use."""
+    table = stores.serving_table(spark, args.table, args.grain)
+    table.compact()
+    print(*table.unused_folders(), sep="\n")
+
+
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Drop the lake's old dates, compact the others, and print the folders now out of use."""
     lake = stores.lake_table(spark, args.lake)
@@ -120,6 +127,7 @@ def _deliver_report(report: Report, output: str | None) -> None:
 
 _OUTPUT = argument("--output", "a new folder for the result as Parquet; else its top is printed")
 _EXPORTS = required("--exports", "the folder of CSV files")
+_PARQUET_TABLE = [required("--table", "the serving table's path"), shared.GRAIN]
 _RETENTION = [
     required("--keep-from", "the oldest date to keep", type=date.fromisoformat),
     argument("--compact", "compact only these dates", type=date.fromisoformat, nargs="*"),
@@ -135,7 +143,8 @@ COMMANDS = {
     export_csv: [*shared.SERVING_TABLE, _EXPORTS],
     backfill: [shared.LAKE, *shared.ARCHIVE_RANGE],
     restore_referers: [shared.LAKE, *shared.ARCHIVE_RANGE],
-    repair_buckets: [required("--table", "the serving table's path"), shared.GRAIN],
+    repair_buckets: _PARQUET_TABLE,
+    compact: _PARQUET_TABLE,
     expire: [shared.LAKE, *_RETENTION, _OUTPUT],
     run: [_PLAN, argument("dataset", "the folder of Parquet tables"), _OUTPUT],
 }

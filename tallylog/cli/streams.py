@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylog.cli import arguments as shared
 from tallylog.cli.arguments import argument, open_serving_table, required, subscribe
 from tallylog.operators.latency import latency_thresholds
-from tallylog.scratch import materialize
 from tallylog.sources import stores
 from tallylog.sources.archive import archive_stream
 from tallylog.streaming import alerts, dashboards, retries, sessions, windows
@@ -82,7 +81,7 @@ def monitor(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def flag_slow(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Store the topic's requests that are slower than their route's 95th percentile in the lake."""
-    thresholds = materialize(latency_thresholds(stores.lake_table(spark, args.lake).read()))
+    thresholds = latency_thresholds(stores.lake_table(spark, args.lake).read())
     messages, table = subscribe(spark, args), alerts.slow_request_table(spark, args.table)
     return alerts.flag_slow_requests(messages, thresholds, table, args.checkpoint, args.trigger)
 

@@ -15,8 +15,7 @@ from tallylog.functions.numbers import is_error
 from tallylog.functions.urls import route, section
 from tallylog.models.linear import Scorer, fit_classifier, fit_regression, hashed
 from tallylog.operators.filters import filter_before, filter_since
-from tallylog.operators.joins import join_null_safe
-from tallylog.scratch import materialize
+from tallylog.operators.joins import join_lookup
 
 _LATENCY_TRAITS = ["route", "method", "size_band", "day_part"]
 _RISK_TRAITS = ["route", "method", "software", "device", "came_from"]
@@ -76,7 +75,7 @@ def error_risk_model(logs: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _score(model: Scorer, requests: DataFrame, traits: list[str], name: str) -> DataFrame:
     kinds = model.score(_with_coarse_views(requests.select(*traits).distinct()), name)
-    return join_null_safe(requests, materialize(kinds.select(*traits, name)), traits, "left")
+    return join_lookup(requests, kinds.select(*traits, name), traits, "left")
 
 
 def _with_latency_traits(logs: DataFrame) -> DataFrame:

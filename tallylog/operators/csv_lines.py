@@ -9,6 +9,7 @@ from tallylog.functions.csv_text import has_unclosed_quote, most_fields, split_f
 from tallylog.functions.numbers import coerce_numeric, parse_int
 from tallylog.functions.times import minute_bucket, parse_time
 from tallylog.operators.fences import compute_once
+from tallylog.operators.joins import join_lookup
 from tallylog.schema import LOG_COLUMNS
 from tallylog.scratch import materialize
 
@@ -42,7 +43,7 @@ def pick_fields(lines: DataFrame, headers: DataFrame, keys: Sequence[str]) -> Da
     located = headers.withColumn("header", split_fields(F.col("header"), width))
     header = F.col("header")
     return (
-        lines.join(located.withColumn("header", places), list(keys), "left")
+        join_lookup(lines, located.withColumn("header", places), keys, "left")
         .withColumn("_fields", split_fields(F.col("line"), width))
         .withColumns({name: F.get("_fields", header[name]) for name in _READ_COLUMNS})
         .withColumn("has_time_column", (header["time"] >= 0).eqNullSafe(True))

@@ -11,6 +11,7 @@ from tallylog.functions.clients import NONE, agent_family, client_network
 from tallylog.functions.numbers import is_server_error
 from tallylog.functions.urls import route, section
 from tallylog.operators.incidents import during_incidents
+from tallylog.operators.joins import join_lookup
 from tallylog.operators.ranking import top_per_group
 from tallylog.scratch import materialize
 
@@ -91,7 +92,7 @@ def _symptom_cells(logs: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     calm = F.col("incident_id").isNull()
     route_norms, site_norms = _norms(requests.where(calm))
-    compared = requests.where(~calm).join(route_norms, "route", "left").fillna(site_norms)
+    compared = join_lookup(requests.where(~calm), route_norms, ["route"], "left").fillna(site_norms)
     errors = F.struct(
         F.lit("server_errors").alias("symptom"),
         F.count("*").alias("requests"),

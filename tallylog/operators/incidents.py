@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.numbers import is_server_error
 from tallylog.functions.times import HOUR, from_micros, period_number, period_start
+from tallylog.operators.joins import join_lookup
 from tallylog.operators.series import explode_range
-from tallylog.scratch import materialize
 
 
 def during_incidents(rows: DataFrame, incidents: DataFrame, how: str = "inner") -> DataFrame:
@@ -23,19 +23,13 @@ def during_incidents(rows: DataFrame, incidents: DataFrame, how: str = "inner")
     clipped = incidents.withColumn("_span", span.scalar()).where(F.col("_span.end").isNotNull())
     first = period_number(F.greatest("started_at", "_span.start"), HOUR)
     last = period_number(F.least("ended_at", "_span.end"), HOUR)
-    hours = materialize(
-        explode_range(clipped, first, last, "_open_hour")
-        .withColumn("_open_hour", from_micros(F.col("_open_hour") * HOUR))
-        .drop("_span")
-    )
+    hours = explode_range(clipped, first, last, "_hour").drop("_span")
+    hours = hours.withColumn("_hour", from_micros(F.col("_hour") * HOUR))
+
     time, ended_at = F.col("time"), F.col("ended_at")
-    within = (
-        (F.col("_hour") == F.col("_open_hour"))
-        & (time >= F.col("started_at"))
-        & (ended_at.isNull() | (time < ended_at))
-    )
+    within = (time >= F.col("started_at")) & (ended_at.isNull() | (time < ended_at))
     binned = rows.withColumn("_hour", period_start(HOUR))
-    return binned.join(hours, within, how).drop("_hour", "_open_hour")
+    return join_lookup(binned, hours, ["_hour"], how, within).drop("_hour")
 
 
 def incident_impact(logs: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -1,39 +1,71 @@
-"""Many-to-one joins in which one key may hold a large part of the rows.
-
-Nothing here forces a broadcast. Spark broadcasts a side that it knows to be under
-``spark.sql.autoBroadcastJoinThreshold``. Beyond that, adaptive execution splits the partitions of
-hot keys, but only if both sides come straight from a shuffle, which an aggregate on the join key
-doesn't.
-"""
+"""Many-to-one joins in which one key may hold a large part of the rows."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.scratch import materialize
+from tallylog.operators.skew import busy_values, even_cuts, key_hash
+from tallylog.scratch import materialize, stored_bytes
+
+# The largest lookup that is broadcast, in bytes of Parquet.
+BROADCAST_BYTES = 10 * 2**20
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join a much smaller ``lookup`` to ``rows``.
+    """`join_null_safe` for a ``lookup`` that has few rows per key; an inner or any left join.
 
-    The lookup is written out first, so its true size is known before ``rows`` is shuffled, and if
-    it is small, ``rows`` isn't shuffled at all.
+    The lookup is written out and measured. A small one is broadcast, unless the session forbids
+    that. Otherwise the busy keys of ``rows`` are salted: their rows are dealt over several tasks,
+    and their lookup rows are copied to each.
     """
-    return rows.join(materialize(lookup), list(keys), how)
+    lookup = as_lookup(lookup)
+    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if not forbidden and stored_bytes(lookup) <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how, also)
+
+    salts = _salts_per_key(rows, keys)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how, also).drop("_salt")
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Write a lookup out unless it already is, so that several joins can share it."""
+    return materialize(rows) if stored_bytes(rows) is None else rows
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
+) -> DataFrame:
+    """Join on keys in which null equals null, and on ``also``. The keys of ``left`` are kept."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = reduce(and_, conditions if also is None else [*conditions, also])
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
-    """Let Spark split hot keys in a join with this aggregate, without writing it out."""
+    """Let adaptive execution split hot keys in a join with this aggregate.
+
+    It does so only if both sides come straight from a shuffle, which an aggregate on the join key
+    doesn't. This suits two sides that are both aggregated already, such as the edges of a graph.
+    """
     return aggregate.hint("rebalance")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys in which null equals null. The result has the key columns of ``left``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    busy = busy_values(even_cuts(rows, key_hash(keys))[0])
+    tiers = [
+        F.when(key_hash(keys).isin([key for key in busy if busy[key] == parts]), parts)
+        for parts in sorted(set(busy.values()))
+    ]
+    return F.coalesce(*tiers, F.lit(1))

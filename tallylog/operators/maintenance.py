@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallylog.functions.numbers import is_error
 from tallylog.functions.times import MINUTE, minute_bucket, period_start
 from tallylog.operators.filters import having
-from tallylog.operators.joins import join_null_safe
+from tallylog.operators.joins import join_lookup, join_null_safe
 from tallylog.operators.parsing import parse_requests
 from tallylog.operators.ranking import latest_by_key
 from tallylog.schema import ARRIVAL_ORDER, REQUEST_KEY
@@ -44,20 +44,17 @@ def restore_lost_referers(table: FileTable, messages: DataFrame) -> None:
     Audit column: ``restored``.
     """
     lost = F.col("referer").isNull()
-    sent = having(parse_requests(messages), "referer").select(*REQUEST_KEY, *ARRIVAL_ORDER, "referer")
-    known = materialize(
-        latest_by_key(sent, REQUEST_KEY, ARRIVAL_ORDER).select(
-            *REQUEST_KEY, F.col("referer").alias("found")
-        )
-    )
+    sent = having(parse_requests(messages), "referer")
+    last = latest_by_key(sent, REQUEST_KEY, ARRIVAL_ORDER)
+    known = materialize(last.select(*REQUEST_KEY, F.col("referer").alias("found")))
 
     def restore(rows: DataFrame) -> DataFrame:
-        filled = join_null_safe(rows.where(lost), known, REQUEST_KEY, "left").withColumns(
+        filled = join_lookup(rows.where(lost), known, REQUEST_KEY, "left").withColumns(
             {"referer": F.col("found"), "restored": F.col("found").isNotNull()}
         )
         return rows.where(~lost).unionByName(filled.select(*rows.columns))
 
-    curable = join_null_safe(_stored_near(table, known).where(lost), known, REQUEST_KEY, "left_semi")
+    curable = join_lookup(_stored_near(table, known).where(lost), known, REQUEST_KEY, "left_semi")
     table.rewrite(table.partitions_of(curable), restore)
     release(known)
 

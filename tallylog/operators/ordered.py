@@ -6,7 +6,6 @@ per chunk carries the result across, so the answer is exact wherever the cuts fa
 """
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
@@ -16,17 +15,12 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.times import micros, utc_date
 from tallylog.operators.fences import shared
-from tallylog.session import shuffle_partitions
+from tallylog.operators.skew import busy_values, even_cuts, key_hash
 
 CHUNK = "_chunk"
 
-# The part of the rows that is looked at to place the cuts. All rows are then processed.
-PROBE_FRACTION = 0.02
-
 # The chunk number of a key that stays in one piece.
 _WHOLE = -(2**31)
-_CHUNKS_PER_TASK = 4
-_MAX_CHUNKS = 16_384
 
 
 class Scan(NamedTuple):
@@ -89,26 +83,16 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], time: str = "time") -> Dat
 
 
 def _cut(rows: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, bool]:
-    """The rows with `CHUNK`, and whether some single instant is as large as a chunk should be.
-
-    As for a range partitioning, quantiles are estimated first: of the time, and of a hash of the
-    key. A hash that fills two neighbouring quantiles belongs to a busy key, and the time quantiles
-    are its cuts. Every other key is smaller than an average task.
-    """
-    count = min(_CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_CHUNKS)
-    probes = {"_key": F.hash(*keys) if keys else F.lit(0), "_at": micros(F.col(time))}
-    hashes, cuts = (
-        rows.sample(PROBE_FRACTION, seed=0)
-        .withColumns(probes)
-        .approxQuantile(list(probes), [step / count for step in range(count + 1)], 0.25 / count)
-    )
-    busy = sorted({int(low) for low, high in pairwise(hashes) if low == high})
+    """The rows with `CHUNK`, and whether some single instant is as large as a chunk should be."""
+    moment = micros(F.col(time))
+    hashes, cuts = even_cuts(rows, key_hash(keys), moment)
+    busy = sorted(busy_values(hashes))
     if not busy:
         return rows.withColumn(CHUNK, F.lit(_WHOLE)), False
     buckets = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol="_at", outputCol="_cut")
-    chunk = F.when(F.col("_key").isin(busy), F.col("_cut").cast("int")).otherwise(_WHOLE)
-    chunked = buckets.transform(rows.withColumns(probes)).select(*rows.columns, chunk.alias(CHUNK))
-    return chunked, len(set(cuts)) < len(cuts)
+    chunk = F.when(key_hash(keys).isin(busy), F.col("_cut").cast("int")).otherwise(_WHOLE)
+    bucketed = buckets.transform(rows.withColumn("_at", moment))
+    return bucketed.select(*rows.columns, chunk.alias(CHUNK)), bool(busy_values(cuts))
 
 
 def _scan(

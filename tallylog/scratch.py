@@ -45,6 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the files behind a result of `materialize`; None for any other DataFrame."""
+    path = _own_tables.get(rows)
+    return Files(rows.sparkSession, path).size(path) if path else None
+
+
 def release(rows: DataFrame) -> None:
     """Free the files behind a result of `materialize`. Any other DataFrame is left alone."""
     if path := _own_tables.pop(rows, None):

@@ -61,10 +61,7 @@ class KeyedTable:
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         changes = rows.withColumns({"_change": number, "_deleted": deleted})
         self._changes.append(self._changes.balance(changes), batch)
-
-        partitions = self._changes.version().partitions()
-        crowded = [value for value in partitions if len(partitions[value]) > self._max_changes]
-        self._changes.rewrite(crowded, self._present)
+        self._changes.compact(self._max_changes, self._present)
 
     def _present(self, changes: DataFrame) -> DataFrame:
         return latest_by_key(changes, self.keys, self._order_by).where(~F.col("_deleted"))

@@ -157,6 +157,13 @@ class FileTable:
             old = version.folders_of(partitions)
             self._commit(self._write(self.balance(change(self._load(old)))), old, batch)
 
+    def compact(
+        self, max_folders: int = 1, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """`rewrite` the partitions that appends have left with more than ``max_folders``."""
+        folders = self.version().partitions()
+        self.rewrite([value for value in folders if len(folders[value]) > max_folders], change)
+
     def drop(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table. See `vacuum` and `unused_folders` for their files."""
         if old := self.version().folders_of(partitions):

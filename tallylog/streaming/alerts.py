@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallylog.functions.numbers import is_server_error, is_success, status
 from tallylog.functions.urls import route
 from tallylog.operators.filters import having
+from tallylog.operators.joins import as_lookup, join_lookup
 from tallylog.operators.ordered import greatest_before, running
 from tallylog.operators.parsing import parse_requests
 from tallylog.operators.ranking import top_per_group
@@ -73,12 +74,13 @@ def flag_slow_requests(
 ) -> StreamingQuery:
     """Append to a `slow_request_table` the requests slower than their route's threshold.
 
-    ``thresholds`` holds ``(route, threshold)``, as `latency_thresholds` gives them. Every batch
-    reads it, so pass a stored table.
+    ``thresholds`` holds ``(route, threshold)``, as `latency_thresholds` gives them. It is computed
+    once, when the job starts.
     """
+    baseline = as_lookup(thresholds)
 
     def flag(requests: DataFrame, batch: Batch) -> None:
-        compared = requests.join(thresholds, "route")
+        compared = join_lookup(requests, baseline, ["route"])
         table.append(compared.where(F.col("latency") > F.col("threshold")), batch)
 
     requests = having(parse_requests(messages), "url", "latency").select(

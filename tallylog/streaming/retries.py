@@ -1,13 +1,13 @@
 """Server errors matched with the client's retry, to see which failures healed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylog.functions.numbers import is_server_error, is_success
 from tallylog.functions.times import MINUTE, duration, period_number
 from tallylog.operators.filters import having
-from tallylog.operators.joins import splittable
+from tallylog.operators.joins import join_lookup
 from tallylog.operators.ordered import least_after, running
 from tallylog.operators.parsing import parse_requests
 from tallylog.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA
@@ -18,6 +18,7 @@ from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
 
 _CALL = ["host", "method", "url"]
 _CALL_SCHEMA = "host string, method string, url string, time timestamp_ntz"
+_MAX_CALL_FOLDERS = 360
 
 
 def retry_outcome_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -41,18 +42,18 @@ def track_retry_outcomes(
     lateness is too great, the moments of all calls are kept, by date, in the checkpoint folder. A
     batch revisits only the failures that one of its requests could be the retry of.
     """
-    calls = FileTable(
-        messages.sparkSession, f"{checkpoint}/calls", f"{_CALL_SCHEMA}, worked boolean", by_date("time")
-    )
+    schema = f"{_CALL_SCHEMA}, worked boolean"
+    calls = FileTable(messages.sparkSession, f"{checkpoint}/calls", schema, by_date("time"))
 
     def match(requests: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
             return
         calls.append(requests, batch)
+        calls.compact(_MAX_CALL_FOLDERS)
         days = _days_within_reach(requests, within)
         failed = requests.where("failed").select(*MESSAGE_ID, *_CALL, "time")
-        reopened = _in_slots_of(table.read(days), requests, within, -1)
         with scratch_scope():
+            reopened = _in_slots_of(table.read(days), requests, within, -1)
             failures = materialize(reopened.unionByName(failed, allowMissingColumns=True))
             retries = _next_calls(_in_slots_of(calls.read(days), failures, within, +1), within)
             table.upsert(_changed_outcomes(failures, retries), batch)
@@ -77,7 +78,7 @@ def _in_slots_of(rows: DataFrame, others: DataFrame, length: int, step: int) ->
         "slot", F.explode(F.array(F.col("slot"), F.col("slot") + step))
     )
     slotted = rows.withColumn("slot", slot)
-    return slotted.join(splittable(wanted.distinct()), [*_CALL, "slot"], "left_semi").drop("slot")
+    return join_lookup(slotted, wanted.distinct(), [*_CALL, "slot"], "left_semi").drop("slot")
 
 
 def _next_calls(calls: DataFrame, within: int) -> DataFrame:
@@ -89,14 +90,15 @@ def _next_calls(calls: DataFrame, within: int) -> DataFrame:
 
 
 def _changed_outcomes(failures: DataFrame, retries: DataFrame) -> DataFrame:
-    retry = F.col("retry")
-    same = F.col("retry_at").eqNullSafe(retry["time"]) & F.col("outcome").eqNullSafe(_outcome(retry))
+    retry_at = F.col("retry.time")
+    outcome = (
+        F.when(retry_at.isNull(), "no_retry")
+        .when(F.col("retry.worked"), "recovered")
+        .otherwise("failed_again")
+    )
+    same = F.col("retry_at").eqNullSafe(retry_at) & F.col("outcome").eqNullSafe(outcome)
     return (
-        failures.join(retries, [*_CALL, "time"], "left")
+        join_lookup(failures, retries, [*_CALL, "time"], "left")
         .where(~same)
-        .withColumns({"retry_at": retry["time"], "outcome": _outcome(retry)})
+        .withColumns({"retry_at": retry_at, "outcome": outcome})
     )
-
-
-def _outcome(retry: Column) -> Column:
-    return F.when(retry.isNull(), "no_retry").when(retry["worked"], "recovered").otherwise("failed_again")

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallylog.operators import ordered
+from tallylog.operators import skew
 from tallylog.session import get_session
 
 
@@ -48,4 +48,4 @@ def configure(spark):
 @pytest.fixture
 def many_chunks(monkeypatch):
     """Cut even a handful of rows into chunks, so that results must be carried across the cuts."""
-    monkeypatch.setattr(ordered, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)

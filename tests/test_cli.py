@@ -29,6 +29,7 @@ def test_from_topic_to_both_dashboards_and_back(spark, run, tmp_path):
     run("history --exports @csv --since 2025-01-23 --output @history")
     run("import-csv --exports @csv --table @copy --quarantine @bad-lines")
     run("repair-buckets --table @copy")
+    run("compact --table @copy")
     run("publish --table @copy --topic-folder @topics --topic again")
     run(f"ingest-distinct {STREAM} --topic again --checkpoint @c2 --table @last")
 

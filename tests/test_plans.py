@@ -26,7 +26,9 @@ def test_plan_matches_its_sql(spark, small_data, name):
 
 
 @pytest.mark.parametrize("name", defined_plans())
-def test_plan_matches_its_sql_on_odd_rows(spark, odd_data, many_chunks, name):
+def test_plan_matches_its_sql_on_odd_rows(spark, odd_data, many_chunks, configure, name):
+    # Without broadcasts, the joins take the path that they take on large tables.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(PLANS[name](spark, odd_data), odd_data, sql_for(name))
 
 

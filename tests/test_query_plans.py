@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallylog.operators import errors, filters, latency, panels, parsing, quality, traffic
+from tallylog.operators import errors, filters, joins, latency, panels, parsing, quality, traffic
 from tallylog.operators.joins import join_lookup, splittable
 from tallylog.plans import defaults, ingestion
 from tallylog.sources import dataset
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -70,15 +71,7 @@ def test_reports_scan_the_requests_once(logs, report):
     assert final_plan(report(logs)).count("FileScan") == 1
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        lambda rows, totals: rows.join(splittable(totals), "key"),
-        lambda rows, totals: join_lookup(rows, totals, ["key"]),
-    ],
-    ids=["splittable", "join_lookup"],
-)
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure, join):
+def test_spark_can_split_a_hot_key_in_a_join_with_a_splittable_aggregate(spark, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -90,4 +83,26 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 90_000, numPartitions=8).select(key.alias("key"), F.rand(0))
-    assert "skew=true" in final_plan(join(rows, rows.groupBy("key").count()))
+    assert "skew=true" in final_plan(rows.join(splittable(rows.groupBy("key").count()), "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark, configure, monkeypatch, how):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    hot_null_key = F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key")
+    rows = spark.range(0, 30_000, numPartitions=16).select(hot_null_key)
+    lookup = rows.where(~(F.col("key") % 2).eqNullSafe(1)).groupBy("key").count()
+    broadcast = join_lookup(rows, lookup, ["key"], how)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    salted = join_lookup(rows, lookup, ["key"], how)
+
+    assert "Broadcast" in final_plan(broadcast) and "Broadcast" not in final_plan(salted)
+    assert_same_rows(salted, broadcast.collect())
+    largest_task = salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest_task < 30_000 / 9
