@@ -47,7 +47,7 @@ STREAM = [
     *TOPIC,
     required("--checkpoint", "this job's own checkpoint folder"),
     argument("--trigger", f"the batch interval, or {AVAILABLE_NOW}", default=DEFAULT_TRIGGER),
-    argument("--starting", "where a new job begins", choices=["latest", "earliest"], default="latest"),
+    argument("--starting", "a new job's start", choices=["latest", "earliest"], default="latest"),
 ]
 GRAIN = argument("--grain", "the table's folders", choices=["day", "hour", "minute"], default="day")
 SERVING_TABLE = [
@@ -62,7 +62,7 @@ ARCHIVE_RANGE = [
 ]
 LAKE = required("--lake", "the typed lake")
 QUARANTINE = required("--quarantine", "the table for input that can't be stored")
-AS_OF = argument("--as-of", "show this moment's minute, not the present", type=datetime.fromisoformat)
+AS_OF = argument("--as-of", "show this moment's minute, not now", type=datetime.fromisoformat)
 SINCE = argument("--since", "leave out earlier requests", type=datetime.fromisoformat)
 
 

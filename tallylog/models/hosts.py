@@ -98,7 +98,9 @@ def host_clusters(logs: DataFrame, k: int = 5, starts: int = 3) -> DataFrame:
     scales = hosts.agg(
         *[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
     ).first()
-    scaled = [(axis - mean) / spread for axis, (mean, spread, varies) in zip(axes, scales) if varies]
+    scaled = [
+        (axis - mean) / spread for axis, (mean, spread, varies) in zip(axes, scales) if varies
+    ]
     if not scaled:
         return hosts.withColumn("cluster", F.lit(0))
 

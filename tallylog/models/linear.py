@@ -70,7 +70,8 @@ def _fit(
 ) -> Scorer:
     examples = materialize(examples.withColumn("label", F.col("label").cast("double")))
     try:
-        least, greatest, rows = examples.agg(F.min("label"), F.max("label"), F.sum("weight")).first()
+        overview = examples.agg(F.min("label"), F.max("label"), F.sum("weight"))
+        least, greatest, rows = overview.first()
         if least == greatest:
             return Scorer(encoder, None, without_examples if least is None else least)
         estimator = learner(

@@ -106,7 +106,7 @@ def incident_detector(logs: DataFrame, incidents: DataFrame, test_from: datetime
     A slot counts as ``in_incident`` if any ticket was open at its midpoint.
     """
     slots = materialize(slot_health(logs))
-    midpoints = slots.select("slot_start", (F.col("slot_start") + duration(SLOT // 2)).alias("time"))
+    midpoints = slots.withColumn("time", F.col("slot_start") + duration(SLOT // 2))
     troubled = during_incidents(midpoints, incidents).select("slot_start").distinct()
     split = F.when(F.col("slot_start") < time_literal(test_from), "train").otherwise("test")
     labelled = (
@@ -117,5 +117,6 @@ def incident_detector(logs: DataFrame, incidents: DataFrame, test_from: datetime
     examples = labelled.where(F.col("split") == "train").select(
         *_SLOT_FEATURES, F.col("in_incident").alias("label"), F.lit(1).alias("weight")
     )
-    scored = fit_classifier(examples, numeric(_SLOT_FEATURES), prior_rows=10).score(labelled, "score")
+    model = fit_classifier(examples, numeric(_SLOT_FEATURES), prior_rows=10)
+    scored = model.score(labelled, "score")
     return scored.select("slot_start", "requests", "in_incident", "split", "score")

@@ -116,7 +116,7 @@ def approx_heavy_hitters(
         F.count("*").alias("total"),
     )
     merged = sketches.groupBy("field").agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top"),
         F.sum("total").alias("total"),
     )
     items = merged.select("field", F.inline("top").alias("item", "approx_count"), "total")

@@ -36,7 +36,7 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     for depth in count():
         level.withColumn("depth", F.lit(depth)).write.parquet(f"{levels}/{depth}")
         reached = reader.parquet(levels)
-        frontier = reader.parquet(f"{levels}/{depth}").select(F.col("node").alias("source"), "depth")
+        frontier = reader.parquet(f"{levels}/{depth}").selectExpr("node AS source", "depth")
         if frontier.isEmpty():
             return reached
         if depth and depth % _LEVELS_BETWEEN_PRUNING == 0:
@@ -52,7 +52,7 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
 
 
 def _follow_tail(edges: DataFrame) -> DataFrame:
-    """Search on through edges to unreached nodes; those that leave the frontier have a ``depth``."""
+    """Search on along edges to unreached nodes; those that leave the frontier have a ``depth``."""
 
     def search(tail: pd.DataFrame) -> pd.DataFrame:
         targets = defaultdict(list)

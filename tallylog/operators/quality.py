@@ -42,7 +42,9 @@ def daily_quality_report(logs: DataFrame) -> DataFrame:
         "wrong_bucket": F.col("time_bucket").eqNullSafe(minute_bucket(F.col("time"))),
     }
     copies = F.col("count")
-    failures = [F.sum(F.when(passes, 0).otherwise(copies)).alias(name) for name, passes in checks.items()]
+    failures = [
+        F.sum(F.when(passes, 0).otherwise(copies)).alias(name) for name, passes in checks.items()
+    ]
     return (
         logs.groupBy(*LOG_COLUMNS)
         .count()

@@ -24,7 +24,8 @@ def with_position(rows: DataFrame, order: Order, at_most: int | None = None) ->
         return top(rows, order, at_most)
 
     # With the task of origin as the last key, a large set of equal rows can span several ranges.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(*order, "_origin")
     # Range bounds are sampled anew by every job, so the numbering is written out to fix it.
     numbered = materialize(
         ranges.sortWithinPartitions(*order).select(

@@ -110,6 +110,7 @@ def _counting_panels(totals: DataFrame, urls: int) -> Report:
     size = totals.where(F.col("counted_by") != "url").count()
     minutes = having(_counted_by(totals, "minute"), "method")
     methods = minutes.groupBy("method").agg(F.sum("count").alias("count"))
+    url_counts = having(_counted_by(totals, "url"), "url")
     responses = having(_counted_by(totals, "response"), "response").select("response", "count")
     return {
         "requests_per_minute": with_position(
@@ -118,7 +119,7 @@ def _counting_panels(totals: DataFrame, urls: int) -> Report:
             size,
         ),
         "method_counts": with_position(methods, most_frequent_first("method"), size),
-        "top_urls": top(having(_counted_by(totals, "url"), "url"), most_frequent_first("url"), urls),
+        "top_urls": top(url_counts, most_frequent_first("url"), urls),
         "error_distribution": rank_errors(responses, size),
     }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylog.functions.numbers import floor_div
 from tallylog.functions.times import utc_date
 from tallylog.operators.filters import having
-from tallylog.operators.joins import join_null_safe
+from tallylog.operators.joins import join_lookup
 from tallylog.operators.series import explode_range
 from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA
 from tallylog.scratch import materialize
@@ -46,11 +46,10 @@ def stratified_sample(logs: DataFrame, fraction: float = 0.01, seed: int = 0) ->
             (quota - F.sum("count").over(stratum.orderBy("band")) + F.col("count")).alias("places"),
         )
     )
-    winning = materialize(bands.where(F.col("places") > 0))
-    place = F.row_number().over(Window.partitionBy(*_STRATUM, "band").orderBy("ticket", *LOG_COLUMNS))
+    in_band = Window.partitionBy(*_STRATUM, "band").orderBy("ticket", *LOG_COLUMNS)
     return (
-        join_null_safe(tickets, winning, [*_STRATUM, "band"], "inner")
-        .withColumn("place", place)
+        join_lookup(tickets, bands.where(F.col("places") > 0), [*_STRATUM, "band"])
+        .withColumn("place", F.row_number().over(in_band))
         .where(F.col("place") <= F.col("places"))
         .select(*LOG_COLUMNS, "weight")
     )

@@ -14,8 +14,8 @@ def dead_url_probes(logs: DataFrame) -> DataFrame:
     """``(host, url, probes)``: the 404 answers for URLs that never worked for anyone."""
     alive = logs.where(is_success()).select("url").distinct()
     missed = having(logs, "host", "url").where(status() == 404)
-    probes = missed.join(splittable(alive), "url", "left_anti")
-    return probes.groupBy("host", "url").agg(F.count("*").alias("probes"))
+    probes = missed.groupBy("host", "url").agg(F.count("*").alias("probes"))
+    return probes.join(splittable(alive), "url", "left_anti")
 
 
 def scanner_groups(logs: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def signup_funnel(logs: DataFrame, steps: Sequence[str] = SIGNUP_STEPS) -> DataF
         F.min("started_at").cast("date").alias("start_date"), reached.alias("reached")
     )
     through = [F.count_if(F.col("reached") > step) for step in range(len(steps))]
-    dates = having(hosts, "start_date").groupBy("start_date").agg(F.array(*through).alias("through"))
+    started = having(hosts, "start_date")
+    dates = started.groupBy("start_date").agg(F.array(*through).alias("through"))
     return dates.select("*", F.posexplode("through").alias("index", "hosts")).select(
         "start_date",
         (F.col("index") + 1).alias("step"),

@@ -128,12 +128,16 @@ def recent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.recent_logs(access_logs(spark, data_dir))
 
 
-def filter_bucket(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def filter_bucket(
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
     """The requests behind the live dashboard: those stored under the minute of ``as_of``."""
     return filters.filter_bucket(access_logs(spark, data_dir), current_bucket(as_of))
 
 
-def filter_since(spark: SparkSession, data_dir: str, since: datetime = defaults.CUTOFF) -> DataFrame:
+def filter_since(
+    spark: SparkSession, data_dir: str, since: datetime = defaults.CUTOFF
+) -> DataFrame:
     """The requests behind the history dashboard: those from ``since`` on."""
     return filters.filter_since(access_logs(spark, data_dir), since)
 

@@ -208,7 +208,8 @@ class FileTable:
             schema += f", {self.layout.column} {self.layout.type}"
             reader = reader.option("basePath", self.path)
         if not folders:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+            no_rows = F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))
+            return self.spark.range(0).select(no_rows).limit(0)
         return reader.schema(schema).load([f"{self.path}/{folder}" for folder in folders])
 
     def _write(self, rows: DataFrame) -> list[str]:

@@ -41,7 +41,8 @@ def live_panel_tables(spark: SparkSession, folder: str) -> dict[str, FileTable]:
 def history_panel_tables(spark: SparkSession, folder: str) -> dict[str, FileTable]:
     """One table per history panel."""
     return {
-        name: FileTable(spark, f"{folder}/{name}", schema) for name, schema in HISTORY_PANELS.items()
+        name: FileTable(spark, f"{folder}/{name}", schema)
+        for name, schema in HISTORY_PANELS.items()
     }
 
 

@@ -55,7 +55,8 @@ def parse_for_storage(messages: DataFrame) -> DataFrame:
 def store_batch(parsed: DataFrame, batch: Batch, targets: list[Table], quarantine: Table) -> None:
     """Write one batch everywhere. After a stop between the writes, a replay completes the rest."""
     writes = [partial(target.append, accepted(parsed), batch) for target in targets]
-    side_by_side(parsed.sparkSession, [*writes, partial(quarantine.append, rejected(parsed), batch)])
+    writes.append(partial(quarantine.append, rejected(parsed), batch))
+    side_by_side(parsed.sparkSession, writes)
 
 
 def upsert_requests(
@@ -79,7 +80,7 @@ def ingest_without_resends(
 ) -> StreamingQuery:
     """Append each distinct request once, however much later it is sent again.
 
-    That promise takes one state entry per request, for good, so run this on the RocksDB state store.
+    That promise takes one state entry per request, for good, so use the RocksDB state store.
     """
     # dropDuplicates would shuffle every copy of a flooding record to one task; an aggregate merges
     # them first. In a stream, current_timestamp is the batch's, and the same again on replay, so a

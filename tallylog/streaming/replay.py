@@ -15,7 +15,7 @@ from tallylog.streaming.runner import AVAILABLE_NOW
 
 
 class Replay:
-    """A topic that fills from a recording as told, and a folder for a job's tables and checkpoint."""
+    """A topic that fills from a recording, and a folder for a job's tables and checkpoint."""
 
     def __init__(self, recording: DataFrame):
         self._recording = recording

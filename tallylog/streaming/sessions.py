@@ -59,7 +59,7 @@ def track_sessions(
 
 
 def _revised_sessions(stored: DataFrame, spans: DataFrame, idle: int) -> DataFrame:
-    """The visits that new spans make or change, and a ``replaced`` row for each that they absorb."""
+    """The visits that new spans make or change, and a ``replaced`` row for each they absorb."""
     parts = stored.withColumn("old_end", F.col("ended_at")).unionByName(
         spans, allowMissingColumns=True
     )

@@ -42,8 +42,9 @@ def minute_window_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_minute_windows(
     messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Keep a `minute_window_table` of requests and mean latency by method, however late rows are."""
-    return upsert_to(minute_windows(parse_requests(messages), ["method"]), table, checkpoint, trigger)
+    """Keep a `minute_window_table` of requests and mean latency by method, dropping no late row."""
+    windows = minute_windows(parse_requests(messages), ["method"])
+    return upsert_to(windows, table, checkpoint, trigger)
 
 
 def closed_minute_table(spark: SparkSession, path: str) -> FileTable:

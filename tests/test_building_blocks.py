@@ -79,13 +79,14 @@ def test_percentiles_across_many_bands(spark):
 
 def test_long_empty_and_reversed_ranges(spark):
     ranges = [(-5, 25_000), (3, 3), (4, 3), (None, 1)]
-    exploded = explode_range(frame(spark, ranges, "a bigint, b bigint"), F.col("a"), F.col("b"), "n")
+    bounds = frame(spark, ranges, "a bigint, b bigint")
+    exploded = explode_range(bounds, F.col("a"), F.col("b"), "n")
     assert Counter(row.n for row in exploded.collect()) == Counter([*range(-5, 25_001), 3])
 
 
 def test_trailing_windows_reach_into_the_block_before(spark):
     minutes = sorted(random.Random(5).sample(range(200), 120))
-    series = frame(spark, [(at(60 * minute), minute) for minute in minutes], "t timestamp_ntz, m int")
+    series = frame(spark, [(at(60 * m), m) for m in minutes], "t timestamp_ntz, m int")
     summed = with_trailing(
         series, "t", MINUTE, 3, lambda window: {"sum": F.sum("m").over(window.rangeBetween(-3, 0))}
     )

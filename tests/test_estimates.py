@@ -88,7 +88,8 @@ def test_latency_percentiles(logs, table):
 
 def test_heavy_hitters(logs, table):
     rows = estimates.approx_heavy_hitters(logs).collect()
-    assert {row[:2] for row in rows} == {("host", ""), ("referer", "-"), ("url", "/at-the-threshold")}
+    expected = {("host", ""), ("referer", "-"), ("url", "/at-the-threshold")}
+    assert {row[:2] for row in rows} == expected
     for row in rows:
         values = table[row.field]
         assert row.total == values.count()

@@ -83,7 +83,8 @@ def test_times_survive_the_hour_that_the_session_zone_skips(check):
 
 def test_current_bucket_is_in_utc():
     india = timezone(timedelta(hours=5, minutes=30))
-    assert times.current_bucket(datetime(2025, 1, 24, 2, 30, 45, tzinfo=india)) == "2025-01-23-21-00"
+    next_morning = datetime(2025, 1, 24, 2, 30, 45, tzinfo=india)
+    assert times.current_bucket(next_morning) == "2025-01-23-21-00"
     before = times.current_bucket(datetime.now(UTC))
     assert before <= times.current_bucket() <= times.current_bucket(datetime.now(UTC))
 
@@ -126,5 +127,6 @@ def test_user_agents(check):
 
 
 def test_client_network(check):
-    cases = {"10.2.3.4": "10.2.0.0/16", "2001:DB8::1": "2001:db8::/32", "x": "(other)", "": "(none)"}
+    cases = {"10.2.3.4": "10.2.0.0/16", "2001:DB8::1": "2001:db8::/32"}
+    cases |= {"x": "(other)", "": "(none)"}
     check(clients.client_network, cases)

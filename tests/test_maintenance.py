@@ -41,7 +41,8 @@ def test_backfill(spark, table):
 
 
 def test_restore_referers(spark, table):
-    lost, kept = request(0, url=None, referer=None), [request(1, referer=""), request(2, referer=None)]
+    lost = request(0, url=None, referer=None)
+    kept = [request(1, referer=""), request(2, referer=None)]
     table.append(logs_of(spark, [BYSTANDER, lost, lost, *kept]))
     sent = [lost._replace(referer="first"), lost._replace(referer="last"), lost, request(1)]
     assert_corrected_once(

@@ -41,7 +41,8 @@ def test_latency_model(logs):
     assert len(scored) == (everything.time >= defaults.CUTOFF).sum()
     assert (np.isfinite(scored.predicted_latency) & (scored.predicted_latency > 0)).all()
 
-    median = everything.latency[(everything.time < defaults.CUTOFF) & (everything.latency > 0)].median()
+    training = everything[(everything.time < defaults.CUTOFF) & (everything.latency > 0)]
+    median = training.latency.median()
     timed = scored[scored.latency > 0]
     error = np.log(timed.predicted_latency / timed.latency).abs().mean()
     assert error < 0.8 * np.log(median / timed.latency).abs().mean()
@@ -115,7 +116,8 @@ def test_traffic_forecast(logs):
     times = logs.toPandas().time
     mean = (times < midnight).sum() / ((midnight - times.min().floor("h")) / pd.Timedelta(hours=1))
     assert hours.requests.sum() == (times.dt.date == defaults.FORECAST_DATE).sum()
-    assert (hours.forecast - hours.requests).abs().mean() < 0.85 * (mean - hours.requests).abs().mean()
+    error = (hours.forecast - hours.requests).abs().mean()
+    assert error < 0.85 * (mean - hours.requests).abs().mean()
 
 
 def test_the_forecast_counts_empty_hours_and_ignores_the_day_itself(spark):

@@ -34,11 +34,12 @@ def test_reasons_for_refusal(spark):
     not_objects += [f"{{{TIME},}}", f'{{{TIME}, "x": NaN}}', f"{{{TIME}, 'x': 1}}"]
     not_objects += [f'{{"url": "a\\q, {TIME}}}', f'{{{TIME}, "url": "a\tb"}}']
     not_objects += [b"\x1f\x8b\x08\xff", f'{{{TIME}, "url": "é"}}'.encode("latin-1")]
+    timeless = ["{}", '{"time": null}', valid.title(), f'{{"x": {valid}}}']
     cases = {
         **dict.fromkeys([valid, f" {valid}\n", f'{{"time": 1, {TIME}}}']),
         **dict.fromkeys([None, ""], "empty"),
         **dict.fromkeys(not_objects, "not_json_object"),
-        **dict.fromkeys(["{}", '{"time": null}', valid.title(), f'{{"x": {valid}}}'], "missing_time"),
+        **dict.fromkeys(timeless, "missing_time"),
         **dict.fromkeys(['{"time": 1737700000}', '{"time": ""}', '{"time": {}}'], "bad_time"),
     }
     assert dict(zip(cases, (row.reason for row in parse_each(spark, cases)))) == cases
@@ -98,7 +99,8 @@ def test_schema_drift_reads_types_and_takes_the_last_of_repeated_keys(spark):
         b'{"cut": "off',
     ]
     drift = payload_schema_drift(messages_of(spark, values))
-    expected = [("a", "number"), ('"', "string"), ("", "object"), ("url", "null"), ("long", "string")]
+    expected = [("a", "number"), ('"', "string"), ("", "object"), ("url", "null")]
+    expected += [("long", "string")]
     assert_same_rows(
         drift.select("field", "json_type", "share", "expected"),
         [(*pair, 1 / 3, False) for pair in expected] + [("latency", "number", 1 / 3, True)],

@@ -47,7 +47,9 @@ def test_top_lists_do_not_sort_everything(logs, panel):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("report", [traffic.top_urls_per_minute, latency.slowest_requests_per_route])
+@pytest.mark.parametrize(
+    "report", [traffic.top_urls_per_minute, latency.slowest_requests_per_route]
+)
 def test_leaders_of_a_group_are_picked_before_the_shuffle(logs, report):
     steps = final_plan(report(logs)).splitlines()
     assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)

@@ -106,7 +106,8 @@ def test_a_table_refuses_to_be_opened_with_another_layout(spark, open_lake, tmp_
 def test_a_bucket_is_read_from_its_own_folder(spark, tmp_path, grain):
     misfiled = TOMORROW._replace(time_bucket=TODAY.time_bucket)
     table = stores.serving_table(spark, str(tmp_path), grain)
-    table.append(logs_of(spark, [TODAY, request(60), TOMORROW, misfiled, request(time_bucket="../")]))
+    malformed = request(time_bucket="../")
+    table.append(logs_of(spark, [TODAY, request(60), TOMORROW, misfiled, malformed]))
     minute = stores.read_bucket(table, TODAY.time_bucket)
     assert_same_rows(minute, [TODAY, misfiled])
     assert len({Path(file).parent for file in minute.inputFiles()}) == 1
