@@ -66,7 +66,7 @@ def import_csv(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of CSV files into the serving table."""
     quarantine = exports.line_quarantine_table(spark, args.quarantine)
     fields = exports.folder_fields(spark, args.exports)
-    exports.import_lines(fields, open_serving_table(spark, args), quarantine)
+    exports.import_lines(fields, open_serving_table(spark, args), quarantine, args.name)
 
 
 def export_csv(spark: SparkSession, args: Namespace) -> None:
@@ -127,6 +127,7 @@ def _deliver_report(report: Report, output: str | None) -> None:
 
 _OUTPUT = argument("--output", "a new folder for the result as Parquet; else its top is printed")
 _EXPORTS = required("--exports", "the folder of CSV files")
+_NAME = argument("--name", "names this import, so that running it again stores nothing twice")
 _PARQUET_TABLE = [required("--table", "the serving table's path"), shared.GRAIN]
 _RETENTION = [
     required("--keep-from", "the oldest date to keep", type=date.fromisoformat),
@@ -139,7 +140,7 @@ COMMANDS = {
     history: [_EXPORTS, shared.SINCE, _OUTPUT],
     reprocess: [*shared.ARCHIVE_RANGE, _OUTPUT],
     publish: [*shared.SERVING_TABLE, *shared.TOPIC],
-    import_csv: [_EXPORTS, *shared.SERVING_TABLE, shared.QUARANTINE],
+    import_csv: [_EXPORTS, *shared.SERVING_TABLE, shared.QUARANTINE, _NAME],
     export_csv: [*shared.SERVING_TABLE, _EXPORTS],
     backfill: [shared.LAKE, *shared.ARCHIVE_RANGE],
     restore_referers: [shared.LAKE, *shared.ARCHIVE_RANGE],

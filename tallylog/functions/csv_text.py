@@ -17,9 +17,10 @@ def has_unclosed_quote(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def most_fields(line: Column) -> Column:
-    """An upper bound on the number of fields."""
-    return F.regexp_count(line, F.lit(",")) + 1
+def header_names(header: Column) -> Column:
+    """The names in a header line, however many, without the quotes around them."""
+    fields = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.transform(fields, lambda field: F.regexp_replace(field, r'\A"(.*)"\z', "$1"))
 
 
 def split_fields(line: Column, width: int) -> Column:

@@ -1,6 +1,7 @@
 """Models of clients: telling bots from people, and finding kinds of client."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,7 @@ from tallylog.functions.urls import url_path
 from tallylog.models.linear import fit_classifier, numeric
 from tallylog.operators.filters import having
 from tallylog.scratch import materialize
+from tallylog.session import side_by_side
 
 _ASSET = r"\.(?:css|js|png|svg|jpe?g|gif|ico|webp|woff2?)\z"
 
@@ -109,6 +111,6 @@ def host_clusters(logs: DataFrame, k: int = 5, starts: int = 3) -> DataFrame:
     points = materialize(hosts.groupBy("requests", "urls", "error_rate").count())
     points = points.withColumn("features", point)
     learner = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-3)
-    models = (learner.setSeed(seed).fit(points) for seed in range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    fits = [partial(learner.fit, points, {learner.seed: seed}) for seed in range(starts)]
+    best = min(side_by_side(logs.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return best.transform(hosts.withColumn("features", point)).drop("features")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.functions.csv_text import has_unclosed_quote, most_fields, split_fields
+from tallylog.functions.csv_text import has_unclosed_quote, header_names, split_fields
 from tallylog.functions.numbers import coerce_numeric, parse_int
 from tallylog.functions.times import minute_bucket, parse_time
 from tallylog.operators.fences import compute_once
@@ -35,15 +35,16 @@ def pick_fields(lines: DataFrame, headers: DataFrame, keys: Sequence[str]) -> Da
 
     Absent columns, missing fields and empty fields give null, and surplus fields are ignored.
     """
-    headers = materialize(headers)
-    width = headers.agg(F.max(most_fields(F.col("header")))).first()[0] or 1
+    header = F.col("header")
     places = F.struct(
-        *[(F.array_position("header", name) - 1).cast("int").alias(name) for name in _READ_COLUMNS]
+        *[(F.array_position(header, name) - 1).cast("int").alias(name) for name in _READ_COLUMNS]
     )
-    located = headers.withColumn("header", split_fields(F.col("header"), width))
-    header = F.col("header")
+    named = headers.withColumn("header", header_names(header))
+    located = materialize(named.withColumn("header", places))
+    last_place = F.max(F.greatest(*[header[name] for name in _READ_COLUMNS]))
+    width = located.agg(last_place + 1).first()[0] or 1
     return (
-        join_lookup(lines, located.withColumn("header", places), keys, "left")
+        join_lookup(lines, located, keys, "left")
         .withColumn("_fields", split_fields(F.col("line"), width))
         .withColumns({name: F.get("_fields", header[name]) for name in _READ_COLUMNS})
         .withColumn("has_time_column", (header["time"] >= 0).eqNullSafe(True))

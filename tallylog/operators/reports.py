@@ -50,7 +50,8 @@ TOTALS_SCHEMA = (
 
 def live_report(logs: DataFrame, as_of: datetime | None = None) -> Report:
     """The `LIVE_PANELS` for the whole calendar minute of ``as_of``, by default the present one."""
-    minute = filter_bucket(logs, current_bucket(as_of)).select(*LOG_COLUMNS)
+    # The source is read once, so that all panels show the same requests while more are arriving.
+    minute = materialize(filter_bucket(logs, current_bucket(as_of)).select(*LOG_COLUMNS))
     totals = materialize(panel_totals(minute))
     requests = minute.count()
     panels = {

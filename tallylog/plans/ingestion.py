@@ -27,19 +27,13 @@ from tallylog.streaming.replay import Replay
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after ingesting the topic: one typed row per accepted message."""
-    replay = Replay(log_messages(spark, data_dir))
-    table = stores.serving_table(spark, replay.path("table"))
-    quarantine = ingest.quarantine_table(spark, replay.path("quarantine"))
-    replay.run(partial(ingest.ingest, table=table, quarantine=quarantine), [defaults.RESTART])
+    table, _ = _ingest_recording(spark, data_dir)
     return table.read().select(*LOG_COLUMNS)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after ingesting the topic: each refused message with the reason."""
-    replay = Replay(log_messages(spark, data_dir))
-    table = stores.serving_table(spark, replay.path("table"))
-    quarantine = ingest.quarantine_table(spark, replay.path("quarantine"))
-    replay.run(partial(ingest.ingest, table=table, quarantine=quarantine), [defaults.RESTART])
+    _, quarantine = _ingest_recording(spark, data_dir)
     return quarantine.read().drop("log_date")
 
 
@@ -71,13 +65,8 @@ def ingest_resume_from_latest(
 
 def ingest_to_table_and_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute, the totals of a serving table and of a lake that one stream has fed."""
-    replay = Replay(log_messages(spark, data_dir))
-    table = stores.serving_table(spark, replay.path("table"))
-    lake = stores.lake_table(spark, replay.path("lake"))
-    quarantine = ingest.quarantine_table(spark, replay.path("quarantine"))
-    job = partial(ingest.ingest, table=table, lake=lake, quarantine=quarantine)
-    replay.run(job, [defaults.RESTART])
-
+    lake = stores.lake_table(spark, scratch_path(spark, "lake"))
+    table, _ = _ingest_recording(spark, data_dir, lake)
     served = table.read().select(*LOG_COLUMNS, utc_date().alias("log_date"))
     both = served.withColumn("target", F.lit("table")).unionByName(
         lake.read().withColumn("target", F.lit("lake"))
@@ -169,7 +158,26 @@ def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("log_date")
 
 
+def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed requests of the exports, read as a folder of CSV files."""
+    folder = scratch_path(spark, "exports")
+    exports.unpack_exports(export_lines(spark, data_dir), folder)
+    return exports.read_csv(spark, folder)
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests exported as CSV files and read back."""
     folder = scratch_path(spark, "export")
     return exports.export_csv(spread(access_logs(spark, data_dir)), folder).read()
+
+
+def _ingest_recording(
+    spark: SparkSession, data_dir: str, lake: FileTable | None = None
+) -> tuple[FileTable, FileTable]:
+    """The serving table and the quarantine after a replay through the ingestion job."""
+    replay = Replay(log_messages(spark, data_dir))
+    table = stores.serving_table(spark, replay.path("table"))
+    quarantine = ingest.quarantine_table(spark, replay.path("quarantine"))
+    job = partial(ingest.ingest, table=table, lake=lake, quarantine=quarantine)
+    replay.run(job, [defaults.RESTART])
+    return table, quarantine

@@ -1,4 +1,4 @@
-"""Streaming figures and alerts: each plan is a job's table after a replay of ``log_messages``."""
+"""Streaming figures and alerts, as a job's table holds them after a replay of ``log_messages``."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -18,6 +18,11 @@ from tallylog.streaming import alerts, retries, sessions, windows
 from tallylog.streaming.replay import Replay
 
 
+def minute_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream's requests and mean latency per minute, computed in batch for stored history."""
+    return windows.minute_windows(access_logs(spark, data_dir))
+
+
 def stream_minute_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and mean latency per minute and method, with nothing dropped for lateness."""
     return _replayed(spark, data_dir, windows.track_minute_windows, windows.minute_window_table)

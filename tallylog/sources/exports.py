@@ -12,7 +12,7 @@ from tallylog.operators.parsing import accepted, rejected
 from tallylog.operators.ranking import index_in_task
 from tallylog.operators.reports import Report, history_report
 from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA
-from tallylog.sources.tables import FileTable, Table
+from tallylog.sources.tables import Batch, FileTable, Table
 
 # Standard quoting, and nothing trimmed, so that any text survives the round trip.
 _CSV_OPTIONS = {
@@ -60,53 +60,51 @@ def history_of_exports(spark: SparkSession, folder: str, since: datetime | None
 
 def line_quarantine_table(spark: SparkSession, path: str) -> FileTable:
     """The refused lines of `folder_fields`, with their text and the reason."""
-    return FileTable(spark, path, "file string, line_no bigint, line string, reason string")
+    return FileTable(spark, path, "file string, line string, reason string")
 
 
-def import_lines(fields: DataFrame, table: Table, quarantine: Table) -> None:
-    """Type `folder_fields` or `export_fields`, storing good lines and quarantining the others."""
+def import_lines(
+    fields: DataFrame, table: Table, quarantine: Table, name: str | None = None
+) -> None:
+    """Type `folder_fields` or `export_fields`, storing good lines and quarantining the others.
+
+    An import with a ``name`` is stored only once, however often it is run.
+    """
+    batch = Batch(f"import {name}", 0) if name else None
     parsed = parse_fields(fields)
     text = F.when(F.col("reason").isNotNull(), F.col("line"))
     parsed = parsed.withColumn("line", text).persist()
     try:
-        quarantine.append(rejected(parsed))
-        table.append(accepted(parsed))
+        quarantine.append(rejected(parsed), batch)
+        table.append(accepted(parsed), batch)
     finally:
         parsed.unpersist()
 
 
 def folder_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """`pick_fields` for a folder of CSV files, with each line's ``file`` and ``line_no``.
+    """`pick_fields` for a folder of CSV files, with each line's ``file`` and without headers.
 
-    Large files are still read in parallel blocks. A first pass counts the lines of each block and
-    takes the header from a file's first block.
+    Large files are still read in parallel blocks, after a first pass has found each file's header.
     """
     present = [f"{folder}/{name}" for name in csv_table(spark, folder).version().folders]
+    line = F.col("value")
     text = spark.read.text(present or folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        index_in_task().alias("index"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    blocks = text.groupBy("file", "block").agg(
-        F.count("*").alias("lines"),
-        F.min("index").alias("first_index"),
-        F.min_by("line", "index").alias("first_line"),
-    )
-    so_far = Window.partitionBy("file").orderBy("block")
-    lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    starts = blocks.select(
-        "file",
-        "block",
-        (lines_before + 1 - F.col("first_index")).alias("shift"),
-        F.first("first_line").over(so_far).alias("header"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
-    return (
-        pick_fields(text, starts, ["file", "block"])
-        .withColumn("line_no", F.col("index") + F.col("shift"))
-        .where(F.col("line_no") > 1)
-        .drop("block", "index", "shift")
+    # A header is of use only if it names the time, so no other line's text needs to be shuffled.
+    candidate = F.when(F.col("line").contains("time"), F.col("line")).alias("line")
+    headers = (
+        text.select("file", "block", candidate, index_in_task().alias("index"))
+        .groupBy("file", "block", "line")
+        .agg(F.min("index").alias("index"))
+        .groupBy("file")
+        .agg(F.min_by("line", F.struct("block", "index")).alias("header"))
+        .withColumn("header_line", F.col("header"))
     )
+    fields = pick_fields(text.drop("block"), headers, ["file"])
+    return fields.where(~F.col("line").eqNullSafe(F.col("header_line"))).drop("header_line")
 
 
 def unpack_exports(export_lines: DataFrame, folder: str) -> None:

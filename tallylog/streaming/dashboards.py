@@ -24,10 +24,11 @@ from tallylog.operators.reports import (
     panel_totals,
 )
 from tallylog.scratch import scratch_scope
+from tallylog.session import side_by_side
 from tallylog.sources.stores import live_report_of
 from tallylog.sources.tables import Batch, FileTable, Table
 from tallylog.streaming.ingest import parse_for_storage, store_batch
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, side_by_side
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
 
 
 def live_panel_tables(spark: SparkSession, folder: str) -> dict[str, FileTable]:

@@ -16,10 +16,11 @@ from tallylog.operators.parsing import (
 )
 from tallylog.operators.ranking import latest_by_key
 from tallylog.schema import ARRIVAL_ORDER, LOG_COLUMNS, MESSAGE_SCHEMA
+from tallylog.session import side_by_side
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import Batch, FileTable, Table, by_date
 from tallylog.sources.topics import Topic
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, side_by_side
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
 
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
 

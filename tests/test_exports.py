@@ -75,13 +75,15 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         b'2025-01-23 21:00:02,"cut off\r\n'
         b"time,url,latency\r\n"
         b"2025-01-23 21:00:03\r\n"
+        b"some time,/\r\n"
     )
     (folder / "b.csv").write_text('node,"latency",time\nx,1e10,2025-01-23T21:00:04Z,surplus\n')
-    (folder / "c.csv").write_text("Time\n2025-01-23T21:00:05Z\n")
+    (folder / "c.csv").write_text("Time\ntime\n2025-01-23T21:00:05Z\n")
     table = serving_table(spark, str(tmp_path / "table"))
     quarantine = exports.line_quarantine_table(spark, str(tmp_path / "quarantine"))
 
-    exports.import_lines(exports.folder_fields(spark, str(folder)), table, quarantine)
+    for _ in range(2):
+        exports.import_lines(exports.folder_fields(spark, str(folder)), table, quarantine, "first")
 
     assert_same_rows(
         table.read().select("time", "url", "latency"),
@@ -90,18 +92,22 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert_same_rows(
         [(Path(row.file).name, *row[1:]) for row in quarantine.read().collect()],
         [
-            ("a.csv", 3, '2025-01-23 21:00:02,"cut off', "unclosed_quote"),
-            ("a.csv", 4, "time,url,latency", "bad_time"),
-            ("c.csv", 2, "2025-01-23T21:00:05Z", "no_time_column"),
+            ("a.csv", '2025-01-23 21:00:02,"cut off', "unclosed_quote"),
+            ("a.csv", "some time,/", "bad_time"),
+            ("c.csv", "Time", "no_time_column"),
+            ("c.csv", "time", "no_time_column"),
+            ("c.csv", "2025-01-23T21:00:05Z", "no_time_column"),
         ],
     )
 
 
-def test_a_file_read_in_many_blocks_keeps_its_header_and_line_numbers(spark, configure, tmp_path):
-    lines = [f"{number},2025-01-23T21:00:00" for number in range(2, 500)]
-    (tmp_path / "large.csv").write_text("\n".join(["latency,time", *lines]))
+def test_a_file_keeps_its_header_however_it_is_split_into_blocks(spark, configure, tmp_path):
+    lines = [f"{number},2025-01-23T21:00:00,/timetable" for number in range(500)]
+    (tmp_path / "large.csv").write_text("\n".join(["latency,time,url", *lines]))
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
-
     fields = exports.folder_fields(spark, str(tmp_path))
 
-    assert_same_rows(fields.select("line_no", "latency"), [(n, str(n)) for n in range(2, 500)])
+    # Blocks change between the two passes when a cluster gains or loses executors.
+    configure({"spark.sql.files.maxPartitionBytes": "1700"})
+
+    assert_same_rows(fields.select("latency"), [(str(number),) for number in range(500)])
