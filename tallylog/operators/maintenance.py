@@ -88,7 +88,7 @@ def expire_and_compact(
     Returns each date's rows before and after, and the bytes and data files that remain.
     """
     before = materialize(lake.read().groupBy("log_date").agg(F.count("*").alias("rows_before")))
-    days = set(lake.version().partitions())
+    days = set(lake.partitions())
     expired = {day for day in days - {NULL_PARTITION} if day < keep_from.isoformat()}
     wanted = days if compact is None else days & {day.isoformat() for day in compact}
     lake.drop(expired)
@@ -120,7 +120,7 @@ def minute_summary_table(spark: SparkSession, path: str) -> FileTable:
 def merge_load(summary: FileTable, messages: DataFrame, load_name: str) -> None:
     """Add one load of messages to the summary. A name that was merged before is skipped."""
     load = Batch(f"load {load_name}", 0)
-    if summary.version().holds(load):
+    if summary.holds(load):
         return
     totals = materialize(
         having(parse_requests(messages), "method")

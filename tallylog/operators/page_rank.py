@@ -1,5 +1,7 @@
 """PageRank as a loop of joins, with a bound on the error of every single score."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     nodes = materialize(_nodes(edges))
     links = materialize(_links(edges, nodes, damping))
     state = nodes.select("id", "shards", F.lit(0.0).alias("total"), F.lit([1.0]).alias("pending"))
-    stored = state
+    stored, hand_on = state, _step(links)
     while True:
         for _ in range(_STEPS_PER_PASS):
-            state = _hand_on(state, links)
+            state = hand_on(state)
         previous, stored = stored, materialize(state)
         release(previous)
         state, most_pending = _skip_ahead(stored)
@@ -74,20 +76,21 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return links.unionByName(loops, allowMissingColumns=True)
 
 
-def _hand_on(state: DataFrame, links: DataFrame) -> DataFrame:
+def _step(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """One step. ``pending`` lists a node's pending visits now and after the last few steps."""
-    senders = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    receiver = [F.col("target_id").alias("id"), F.col("target_shards").alias("shards")]
     is_loop = F.col("part").isNull()
+    total = F.sum(F.when(is_loop, F.col("total") + _pending(0))).alias("total")
     received = F.zeroifnull(F.sum(F.col("part") * _pending(0)))
     earlier = [F.sum(F.when(is_loop, _pending(age))) for age in range(_STEPS_TO_EXTRAPOLATE)]
-    return (
-        senders.join(links, ["id", "shard"])
-        .groupBy(F.col("target_id").alias("id"), F.col("target_shards").alias("shards"))
-        .agg(
-            F.sum(F.when(is_loop, F.col("total") + _pending(0))).alias("total"),
-            F.array(received, *earlier).alias("pending"),
-        )
-    )
+    pending = F.array(received, *earlier).alias("pending")
+
+    def hand_on(state: DataFrame) -> DataFrame:
+        sent = state.withColumn("shard", shard).join(links, ["id", "shard"])
+        return sent.groupBy(*receiver).agg(total, pending)
+
+    return hand_on
 
 
 def _skip_ahead(state: DataFrame) -> tuple[DataFrame, float]:

@@ -41,10 +41,10 @@ class KeyedTable:
 
     def holds(self, batch: Batch) -> bool:
         """Whether this batch was already upserted."""
-        return self._changes.version().holds(batch)
+        return self._changes.holds(batch)
 
     def partitions(self) -> list[str]:
-        return sorted(self._changes.version().partitions())
+        return self._changes.partitions()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The present row of every key, of all partitions or of some."""

@@ -96,5 +96,5 @@ def live_report_of(table: Table | KeyedTable, as_of: datetime | None = None) ->
 
 def read_dates(lake: FileTable, start: date = date.min, end: date = date.max) -> DataFrame:
     """The requests of a `lake_table` from ``start`` to ``end``, both included."""
-    days = lake.version().partitions()
+    days = lake.partitions()
     return lake.read([day for day in days if start.isoformat() <= day <= end.isoformat()])

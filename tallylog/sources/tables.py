@@ -47,6 +47,8 @@ class Table(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def holds(self, batch: Batch) -> bool: ...
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None: ...
 
 
@@ -122,6 +124,14 @@ class FileTable:
             raise ValueError(f"{self.path} is divided by {divided_by.pop() or 'nothing'}")
         return version
 
+    def holds(self, batch: Batch | None) -> bool:
+        """Whether this batch was already written."""
+        return self.version().holds(batch)
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows, as text."""
+        return sorted(self.version().partitions())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or of some, with the partition column."""
         return self._load(self.version().folders_of(partitions))
@@ -135,7 +145,7 @@ class FileTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the table already holds ``batch``."""
-        if not self.version().holds(batch):
+        if not self.holds(batch):
             self._commit(self._write(rows), [], batch)
 
     def replace(self, rows: DataFrame) -> None:
@@ -277,6 +287,9 @@ class ConnectorTable:
         rows = self.spark.read.format(self.source).options(**self.options).load()
         return self._converted(rows, "timestamp", from_instant)
 
+    def holds(self, batch: Batch) -> bool:
+        return False
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         writer = self._converted(rows, "timestamp_ntz", to_instant).write
         writer.format(self.source).options(**self.options).mode("append").save()

@@ -12,10 +12,10 @@ from tallylog.operators.ordered import greatest_before, running
 from tallylog.operators.parsing import parse_requests
 from tallylog.operators.ranking import top_per_group
 from tallylog.schema import ARRIVAL_ORDER, MESSAGE_ID, MESSAGE_ID_SCHEMA
-from tallylog.scratch import materialize, scratch_scope
+from tallylog.scratch import materialize
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import Batch, FileTable, Table, by_date
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, upsert_to
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, upsert_to, with_cached_rows
 
 
 def error_alert_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -115,15 +115,15 @@ def alert_denied_streaks(
         ["host"],
     )
 
+    @with_cached_rows
     def advance(attempts: DataFrame, batch: Batch) -> None:
         if open_streaks.holds(batch):
             return
-        with scratch_scope():
-            streaks = materialize(_streaks(attempts, open_streaks.read(), length))
-            # Alerts go first: should the job stop here, the replay still finds the old streaks.
-            table.append(having(streaks, "alert").select("host", "first_time", "alert.*"), batch)
-            latest = top_per_group(streaks, ["host"], [F.desc("opened_by")], 1)
-            open_streaks.upsert(latest, batch, F.col("refusals") == 0)
+        streaks = materialize(_streaks(attempts, open_streaks.read(), length))
+        # Alerts go first: should the job stop after them, the replay still finds the old streaks.
+        table.append(having(streaks, "alert").select("host", "first_time", "alert.*"), batch)
+        latest = top_per_group(streaks, ["host"], [F.desc("opened_by")], 1)
+        open_streaks.upsert(latest, batch, F.col("refusals") == 0)
 
     signin = (F.col("method") == "POST") & (F.col("url") == signin_url)
     attempts = (

@@ -28,7 +28,7 @@ from tallylog.session import side_by_side
 from tallylog.sources.stores import live_report_of
 from tallylog.sources.tables import Batch, FileTable, Table
 from tallylog.streaming.ingest import parse_for_storage, store_batch
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, with_cached_rows
 
 
 def live_panel_tables(spark: SparkSession, folder: str) -> dict[str, FileTable]:
@@ -85,6 +85,7 @@ def live_refresh(
     """
     panels = live_panel_tables(messages.sparkSession, panel_folder)
 
+    @with_cached_rows
     def store_and_refresh(parsed: DataFrame, batch: Batch) -> None:
         store_batch(parsed, batch, [table], quarantine)
         refresh_live_panels(table, panels, as_of)
@@ -109,12 +110,12 @@ def track_history_panels(
     totals = FileTable(spark, f"{panel_folder}/totals", TOTALS_SCHEMA)
     by_url = F.col("counted_by") == "url"
 
+    @with_cached_rows
     def refresh(changed: DataFrame, _: Batch) -> None:
         present = latest_by_key(totals.read().unionByName(changed), TOTALS_KEYS, ["count"])
         leaders = having(present.where(by_url), "url").orderBy(*most_frequent_first("url"))
         totals.replace(present.where(~by_url).unionByName(leaders.limit(HISTORY_TOP_URLS)))
-        with scratch_scope():
-            replace_panels(panels, history_from_totals(totals.read()))
+        replace_panels(panels, history_from_totals(totals.read()))
 
     requests = parse_requests(messages)
     kept = filter_since(requests, since) if since else requests

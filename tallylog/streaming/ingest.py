@@ -20,7 +20,7 @@ from tallylog.session import side_by_side
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import Batch, FileTable, Table, by_date
 from tallylog.sources.topics import Topic
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
+from tallylog.streaming.runner import DEFAULT_TRIGGER, append_to, each_batch, with_cached_rows
 
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
 
@@ -44,7 +44,7 @@ def ingest(
     The job keeps no state and shuffles nothing. Late and repeated messages are stored like others.
     """
     store = partial(store_batch, targets=[table, lake] if lake else [table], quarantine=quarantine)
-    return each_batch(parse_for_storage(messages), store, checkpoint, trigger)
+    return each_batch(parse_for_storage(messages), with_cached_rows(store), checkpoint, trigger)
 
 
 def parse_for_storage(messages: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def ingest_without_resends(
         .groupBy(*LOG_COLUMNS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
-    return each_batch(seen.where("is_new"), table.append, checkpoint, trigger, "update")
+    return append_to(seen.where("is_new"), table, checkpoint, trigger, "update")
 
 
 def publish(

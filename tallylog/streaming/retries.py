@@ -11,10 +11,10 @@ from tallylog.operators.joins import join_lookup
 from tallylog.operators.ordered import least_after, running
 from tallylog.operators.parsing import parse_requests
 from tallylog.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA
-from tallylog.scratch import materialize, scratch_scope
+from tallylog.scratch import materialize
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import Batch, FileTable, by_date
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, with_cached_rows
 
 _CALL = ["host", "method", "url"]
 _CALL_SCHEMA = "host string, method string, url string, time timestamp_ntz"
@@ -45,6 +45,7 @@ def track_retry_outcomes(
     schema = f"{_CALL_SCHEMA}, worked boolean"
     calls = FileTable(messages.sparkSession, f"{checkpoint}/calls", schema, by_date("time"))
 
+    @with_cached_rows
     def match(requests: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
             return
@@ -52,11 +53,10 @@ def track_retry_outcomes(
         calls.compact(_MAX_CALL_FOLDERS)
         days = _days_within_reach(requests, within)
         failed = requests.where("failed").select(*MESSAGE_ID, *_CALL, "time")
-        with scratch_scope():
-            reopened = _in_slots_of(table.read(days), requests, within, -1)
-            failures = materialize(reopened.unionByName(failed, allowMissingColumns=True))
-            retries = _next_calls(_in_slots_of(calls.read(days), failures, within, +1), within)
-            table.upsert(_changed_outcomes(failures, retries), batch)
+        reopened = _in_slots_of(table.read(days), requests, within, -1)
+        failures = materialize(reopened.unionByName(failed, allowMissingColumns=True))
+        retries = _next_calls(_in_slots_of(calls.read(days), failures, within, +1), within)
+        table.upsert(_changed_outcomes(failures, retries), batch)
 
     requests = having(parse_requests(messages), *_CALL).select(
         *MESSAGE_ID, *_CALL, "time", is_server_error().alias("failed"), is_success().alias("worked")

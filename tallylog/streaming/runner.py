@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylog.files import Files
+from tallylog.scratch import scratch_scope
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import Batch, Table
 
+Handler = Callable[[DataFrame, Batch], None]
+
 DEFAULT_TRIGGER = "10 seconds"
 
 # A trigger that works off what the source holds now and then stops, for backfills and replays.
 AVAILABLE_NOW = "available-now"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStreamWriter:
     """A writer whose ``trigger`` is an interval such as ``"10 seconds"``, or `AVAILABLE_NOW`."""
@@ -27,15 +32,18 @@ def stream_writer(stream: DataFrame, checkpoint: str, trigger: str) -> DataStrea
 
 def each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
+    handle: Handler,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with the cached rows of each micro-batch and the batch's lasting name.
+    """Call ``handle`` with the rows of each micro-batch and the batch's lasting name.
 
     After a failure Spark replays the last batch under the same name, by which tables recognize it.
+    Spark saves a stream's state only while its rows are computed, so the handler of a stateful
+    stream must compute all of them, even in a replay.
     """
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
 
     @cache
     def query_id() -> str:
@@ -44,22 +52,49 @@ def each_batch(
         return json.loads(metadata)["id"]
 
     def process(rows: DataFrame, number: int) -> None:
-        rows.persist()
+        # Spark turns adaptive execution off in a stateful stream's private session. The handler
+        # runs batch queries, which need it to write few files.
+        settings = rows.sparkSession.conf
+        for_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, adaptive)
         try:
-            # State is saved only if the whole batch is computed, even when every table skips it.
-            rows.write.format("noop").mode("append").save()
             handle(rows, Batch(query_id(), number))
         finally:
-            rows.unpersist()
+            settings.set(_ADAPTIVE, for_stream)
 
     return stream_writer(stream, checkpoint, trigger).outputMode(mode).foreachBatch(process).start()
 
 
+def with_cached_rows(handle: Handler) -> Handler:
+    """Compute a batch once for a handler that reads it often, and tidy up after the handler."""
+
+    def cached(rows: DataFrame, batch: Batch) -> None:
+        try:
+            _compute(rows.persist())
+            with scratch_scope():
+                handle(rows, batch)
+        finally:
+            rows.unpersist()
+
+    return cached
+
+
 def append_to(
-    stream: DataFrame, table: Table, checkpoint: str, trigger: str = DEFAULT_TRIGGER
+    stream: DataFrame,
+    table: Table,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Append every row of a stream to a table."""
-    return each_batch(stream, table.append, checkpoint, trigger)
+    """Append every row that a stream emits to a table."""
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        if table.holds(batch):
+            _compute(rows)
+        else:
+            table.append(rows.hint("rebalance"), batch)
+
+    return each_batch(stream, append, checkpoint, trigger, mode)
 
 
 def upsert_to(
@@ -72,6 +107,13 @@ def upsert_to(
     """Keep a table equal to a streaming aggregate, writing only the rows that a batch changed."""
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(rows, batch, delete_where)
+        if table.holds(batch):
+            _compute(rows)
+        else:
+            table.upsert(rows, batch, delete_where)
 
     return each_batch(stream, upsert, checkpoint, trigger, "update")
+
+
+def _compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()

@@ -10,7 +10,7 @@ from tallylog.operators.parsing import parse_requests
 from tallylog.operators.visitors import IDLE_LIMIT, number_sessions
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import Batch, by_date
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, with_cached_rows
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -35,6 +35,7 @@ def track_sessions(
     table itself serves as the state.
     """
 
+    @with_cached_rows
     def merge(requests: DataFrame, batch: Batch) -> None:
         reach = (F.min("time") - duration(idle)).cast("date").cast("string")
         first_day = requests.agg(reach).first()[0]

@@ -167,6 +167,12 @@ def test_closed_minutes_are_emitted_once_and_their_state_is_released(feed):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_small_batch_of_a_stateful_job_becomes_one_file(feed):
+    job, table = set_up(feed, "minute_windows")
+    feed.run(job, [request(60 * minute) for minute in range(50)])
+    assert (table.read().count(), len(table.read().inputFiles())) == (50, 1)
+
+
 def test_an_alert_is_withdrawn_when_late_requests_lower_its_rate(feed):
     job, table = set_up(feed, "error_alerts")
     feed.run(job, [request(0, response="500")] * 3 + [request(0)] * 27)
