@@ -101,6 +101,7 @@ def _parse_object(text: Column, schema: str) -> Column:
         f"items array<{schema}>, complete boolean, broken string",
         _STRICT_JSON,
     )
+    # Filtering a one-item array looks at the envelope several times, but parses it only once.
     intact = F.filter(
         F.array(envelope),
         lambda parsed: parsed.complete & parsed.broken.isNull() & (F.size(parsed["items"]) == 1),

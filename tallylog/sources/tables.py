@@ -197,7 +197,7 @@ class FileTable:
                 self._written.remove(name)
 
     def unused_folders(self) -> list[str]:
-        """Data folders outside the present version, which may be deleted while no job runs.
+        """Data folders outside the present version, which may be deleted while no job writes.
 
         The library never deletes what an earlier run wrote; it only reports it here.
         """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylog.functions.numbers import is_server_error, is_success
-from tallylog.functions.times import MINUTE, duration, period_number
+from tallylog.functions.times import HOUR, MINUTE, duration, from_micros, period_number
 from tallylog.operators.filters import having
 from tallylog.operators.joins import join_lookup
 from tallylog.operators.ordered import least_after, running
@@ -42,20 +42,22 @@ def track_retry_outcomes(
     lateness is too great, the moments of all calls are kept, by date, in the checkpoint folder. A
     batch revisits only the failures that one of its requests could be the retry of.
     """
-    schema = f"{_CALL_SCHEMA}, worked boolean"
+    schema = f"{_CALL_SCHEMA}, worked boolean, hour bigint"
     calls = FileTable(messages.sparkSession, f"{checkpoint}/calls", schema, by_date("time"))
 
     @with_cached_rows
     def match(requests: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
             return
-        calls.append(requests, batch)
+        # Parquet can skip row groups by an integer, but not by a time without a zone.
+        calls.append(requests.withColumn("hour", period_number(F.col("time"), HOUR)), batch)
         calls.compact(_MAX_CALL_FOLDERS)
-        days = _days_within_reach(requests, within)
+        days, hours = _within_reach(requests, within)
+        nearby = calls.read(days).where(F.col("hour").isin(hours))
         failed = requests.where("failed").select(*MESSAGE_ID, *_CALL, "time")
         reopened = _in_slots_of(table.read(days), requests, within, -1)
         failures = materialize(reopened.unionByName(failed, allowMissingColumns=True))
-        retries = _next_calls(_in_slots_of(calls.read(days), failures, within, +1), within)
+        retries = _next_calls(_in_slots_of(nearby, failures, within, +1), within)
         table.upsert(_changed_outcomes(failures, retries), batch)
 
     requests = having(parse_requests(messages), *_CALL).select(
@@ -64,11 +66,13 @@ def track_retry_outcomes(
     return each_batch(requests, match, checkpoint, trigger)
 
 
-def _days_within_reach(requests: DataFrame, within: int) -> list[str]:
-    first, last = ((F.col("time") + duration(shift)).cast("date") for shift in (-within, within))
-    reaches = requests.select(first.alias("first"), last.alias("last")).distinct()
-    days = reaches.select(F.explode(F.sequence("first", "last")).alias("day"))
-    return [row[0] for row in days.select(F.col("day").cast("string")).collect()]
+def _within_reach(requests: DataFrame, within: int) -> tuple[set[str], list[int]]:
+    """The dates and the hour numbers that lie no further than ``within`` from any request."""
+    ends = [period_number(F.col("time") + duration(shift), HOUR) for shift in (-within, within)]
+    hours = requests.select(F.explode(F.sequence(*ends)).alias("hour")).distinct()
+    day = from_micros(F.col("hour") * HOUR).cast("date").cast("string")
+    reached = hours.withColumn("day", day).collect()
+    return {row.day for row in reached}, [row.hour for row in reached]
 
 
 def _in_slots_of(rows: DataFrame, others: DataFrame, length: int, step: int) -> DataFrame:
