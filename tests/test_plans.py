@@ -1,43 +1,86 @@
 """Every plan against the SQL that states its result, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallylog.cli.batch import PLANS
+from tallylog.operators import skew
 from tallylog.plans.definitions import defined_plans, sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.odd_data import write_dataset, write_odd_dataset
 
 WITHOUT_SQL = sorted(set(PLANS) - set(defined_plans()))
 
 
-@pytest.fixture(scope="module")
-def odd_data(spark, tmp_path_factory):
-    return write_odd_dataset(spark, tmp_path_factory.mktemp("odd"))
+def run_selected_plans(request, spark, data_dir):
+    """The future columns and rows of each plan that the selected tests of a class ask for.
+
+    Several run at a time, because on tables this small one plan leaves most cores idle.
+    """
+
+    def run(name):
+        result = PLANS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def assert_as_stated(results, data_dir, name):
+    columns, rows = results[name].result()
+    stated_columns, stated_rows = run_sql(data_dir, sql_for(name))
+    assert columns == stated_columns
+    assert_same_rows(rows, stated_rows)
+
 
+class TestOnOrdinaryTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, small_data):
+        return run_selected_plans(request, spark, small_data)
 
-@pytest.fixture(scope="module")
-def no_data(spark, tmp_path_factory):
-    return write_dataset(spark, tmp_path_factory.mktemp("empty"), {})
+    @pytest.mark.parametrize("name", defined_plans())
+    def test_plan_matches_its_sql(self, results, small_data, name):
+        assert_as_stated(results, small_data, name)
 
 
-@pytest.mark.parametrize("name", defined_plans())
-def test_plan_matches_its_sql(spark, small_data, name):
-    assert_matches_sql(PLANS[name](spark, small_data), small_data, sql_for(name))
+class TestOnOddRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def odd_data(spark, tmp_path_factory):
+        return write_odd_dataset(spark, tmp_path_factory.mktemp("odd"))
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, odd_data):
+        # With no broadcasts and with every row probed, keys are split as they are in large tables.
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "PROBE_FRACTION", 1.0)
+            return run_selected_plans(request, session, odd_data)
 
-@pytest.mark.parametrize("name", defined_plans())
-def test_plan_matches_its_sql_on_odd_rows(spark, odd_data, many_chunks, configure, name):
-    # Without broadcasts, the joins take the path that they take on large tables.
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_matches_sql(PLANS[name](spark, odd_data), odd_data, sql_for(name))
+    @pytest.mark.parametrize("name", defined_plans())
+    def test_plan_matches_its_sql(self, results, odd_data, name):
+        assert_as_stated(results, odd_data, name)
 
+    @pytest.mark.parametrize("name", WITHOUT_SQL)
+    def test_plan_without_sql_gives_rows(self, results, name):
+        _, rows = results[name].result()
+        assert rows
 
-@pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_plan_without_sql_copes_with_odd_rows(spark, odd_data, name):
-    assert PLANS[name](spark, odd_data).collect()
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, tmp_path_factory):
+        no_data = write_dataset(spark, tmp_path_factory.mktemp("empty"), {})
+        return run_selected_plans(request, spark, no_data)
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_gives_no_rows_for_empty_tables(spark, no_data, name):
-    hours_of_a_day = 24 if name == "traffic_forecast" else 0
-    assert len(PLANS[name](spark, no_data).collect()) == hours_of_a_day
+    @pytest.mark.parametrize("name", PLANS)
+    def test_plan_gives_no_rows(self, results, name):
+        _, rows = results[name].result()
+        assert len(rows) == (24 if name == "traffic_forecast" else 0)
