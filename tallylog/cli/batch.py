@@ -129,10 +129,7 @@ _OUTPUT = argument("--output", "a new folder for the result as Parquet; else its
 _EXPORTS = required("--exports", "the folder of CSV files")
 _NAME = argument("--name", "names this import, so that running it again stores nothing twice")
 _PARQUET_TABLE = [required("--table", "the serving table's path"), shared.GRAIN]
-_RETENTION = [
-    required("--keep-from", "the oldest date to keep", type=date.fromisoformat),
-    argument("--compact", "compact only these dates", type=date.fromisoformat, nargs="*"),
-]
+_KEEP_FROM = required("--keep-from", "the oldest date to keep", type=date.fromisoformat)
 _PLAN = argument("plan", f"one of {', '.join(PLANS)}", choices=list(PLANS), metavar="plan")
 
 COMMANDS = {
@@ -146,6 +143,6 @@ COMMANDS = {
     restore_referers: [shared.LAKE, *shared.ARCHIVE_RANGE],
     repair_buckets: _PARQUET_TABLE,
     compact: _PARQUET_TABLE,
-    expire: [shared.LAKE, *_RETENTION, _OUTPUT],
+    expire: [shared.LAKE, _KEEP_FROM, _OUTPUT],
     run: [_PLAN, argument("dataset", "the folder of Parquet tables"), _OUTPUT],
 }

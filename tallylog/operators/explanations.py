@@ -45,7 +45,7 @@ def explain_incidents(
     The symptoms are ``server_errors`` and ``slow_requests``. A slice fixes any of the `DIMENSIONS`,
     with null for any value. Its excess is how often the symptom was ``observed`` in it, less how
     often that is ``expected`` of the same routes outside of incidents. The ticket's own URL prefix
-    isn't used, so a finding can confirm or correct it.
+    is only shown, so a finding can confirm or correct it.
 
     Slices are picked one at a time, each from the requests that the earlier ones left. A finding
     must hold ``min_share`` of the incident's excess and stand ``min_z_score`` standard deviations
@@ -70,9 +70,10 @@ def explain_incidents(
         cells = _outside(cells, best)
 
     found = reduce(DataFrame.unionByName, findings).withColumn("slice", _description())
+    finding = ["symptom", "position", "slice", *DIMENSIONS, *_FIGURES, "excess_share", "z_score"]
     return (
         incidents.join(found, "incident_id", "left")
-        .select(*_CASE, "position", "slice", *DIMENSIONS, *_FIGURES, "excess_share", "z_score")
+        .select("incident_id", F.col("url_prefix").alias("ticket_prefix"), *finding)
         .fillna({"symptom": "none", "position": 1})
     )
 

@@ -4,7 +4,6 @@ Each touches only the partitions that need it, takes effect whole or not at all,
 nothing when it is run again. A table that has the audit columns named below gets them filled in.
 """
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,20 +78,17 @@ def repair_time_buckets(table: FileTable) -> None:
     table.rewrite(table.partitions_of(table.read().where(wrong)), repair)
 
 
-def expire_and_compact(
-    lake: FileTable, keep_from: date, compact: Collection[date] | None = None
-) -> DataFrame:
+def expire_and_compact(lake: FileTable, keep_from: date) -> DataFrame:
     """Drop a lake's dates before ``keep_from``, and rewrite the others without repeated rows.
 
-    ``compact`` narrows the rewrite to some dates, such as those written since the last run.
-    Returns each date's rows before and after, and the bytes and data files that remain.
+    A date that got no rows since it was last compacted is left as it is. Returns each date's rows
+    before and after, and the bytes and data files that remain.
     """
     before = materialize(lake.read().groupBy("log_date").agg(F.count("*").alias("rows_before")))
     days = set(lake.partitions())
     expired = {day for day in days - {NULL_PARTITION} if day < keep_from.isoformat()}
-    wanted = days if compact is None else days & {day.isoformat() for day in compact}
     lake.drop(expired)
-    lake.rewrite(wanted - expired, lambda rows: rows.distinct())
+    lake.rewrite(days - expired, lambda rows: rows.distinct(), label="distinct")
 
     after = (
         lake.read()

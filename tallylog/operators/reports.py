@@ -108,7 +108,9 @@ def stack_panels(report: Mapping[str, DataFrame], columns: list[str]) -> DataFra
 
 
 def _counting_panels(totals: DataFrame, urls: int) -> Report:
-    size = totals.where(F.col("counted_by") != "url").count()
+    pairs, verbs, statuses = totals.agg(
+        F.count("method"), F.count_distinct("method"), F.count("response")
+    ).first()
     minutes = having(_counted_by(totals, "minute"), "method")
     methods = minutes.groupBy("method").agg(F.sum("count").alias("count"))
     url_counts = having(_counted_by(totals, "url"), "url")
@@ -117,11 +119,11 @@ def _counting_panels(totals: DataFrame, urls: int) -> Report:
         "requests_per_minute": with_position(
             having(minutes, "time_minute").select("time_minute", "method", "count"),
             ["time_minute", "method"],
-            size,
+            pairs,
         ),
-        "method_counts": with_position(methods, most_frequent_first("method"), size),
+        "method_counts": with_position(methods, most_frequent_first("method"), verbs),
         "top_urls": top(url_counts, most_frequent_first("url"), urls),
-        "error_distribution": rank_errors(responses, size),
+        "error_distribution": rank_errors(responses, statuses),
     }
 
 

@@ -157,15 +157,20 @@ class FileTable:
         partitions: Collection[str],
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        label: str = "",
     ) -> None:
         """Replace the rows of some partitions by ``change(rows)``, in files of an even size.
 
-        Rows that another job appends in the meantime are kept.
+        Rows that another job appends in the meantime are kept. With a ``label``, partitions are
+        skipped that haven't changed since they were last rewritten under it.
         """
         version = self.version()
-        if partitions and not version.holds(batch):
-            old = version.folders_of(partitions)
-            self._commit(self._write(self.balance(change(self._load(old)))), old, batch)
+        folders, suffix = version.partitions(), f"-{label}" if label else ""
+        done = {value for value in folders if all(f.endswith(suffix) for f in folders[value])}
+        due = set(partitions) - done if label else set(partitions)
+        if due and not version.holds(batch):
+            old = version.folders_of(due)
+            self._commit(self._write(self.balance(change(self._load(old))), suffix), old, batch)
 
     def compact(
         self, max_folders: int = 1, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -222,9 +227,9 @@ class FileTable:
             return self.spark.range(0).select(no_rows).limit(0)
         return reader.schema(schema).load([f"{self.path}/{folder}" for folder in folders])
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, suffix: str = "") -> list[str]:
         """Write rows to new folders that no version lists yet, and return their names."""
-        change = f"change-{uuid4().hex}"
+        change = f"change-{uuid4().hex}{suffix}"
         rows = rows.select(*column_names(self.schema))
         if not self.layout:
             rows.write.save(f"{self.path}/{change}", self._format, **self._options)

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows
 from tests.rows import at, logs_of, messages_of, request
 
 DAY = 86_400
+LONG_AGO = date(2025, 1, 1)
 BYSTANDER = request(-3 * DAY)
 
 
@@ -71,7 +72,7 @@ def test_an_interrupted_compaction_can_be_repeated(spark, tmp_path, monkeypatch)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(FileTable, "_commit", lose_connection)
-        maintenance.expire_and_compact(lake, date(2025, 1, 1))
+        maintenance.expire_and_compact(lake, LONG_AGO)
     report = maintenance.expire_and_compact(lake, date(2025, 1, 23))
     lake.vacuum(grace_seconds=0)
 
@@ -87,6 +88,16 @@ def test_an_interrupted_compaction_can_be_repeated(spark, tmp_path, monkeypatch)
     assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
+def test_only_dates_with_new_rows_are_compacted_again(spark, tmp_path):
+    lake = stores.lake_table(spark, str(tmp_path))
+    lake.append(logs_of(spark, [BYSTANDER, BYSTANDER, request(0)]))
+    maintenance.expire_and_compact(lake, LONG_AGO)
+    lake.append(logs_of(spark, [request(0), request(1)]))
+    assert_corrected_once(
+        lake, lambda: maintenance.expire_and_compact(lake, LONG_AGO), [request(0), request(1)]
+    )
+
+
 def test_loads_count_once_and_late_rows_update_their_minute(spark, tmp_path):
     summary = maintenance.minute_summary_table(spark, str(tmp_path))
     loads = {
