@@ -20,6 +20,8 @@ _CSV_OPTIONS = {
     "header": "true",
     "lineSep": "\n",
     "multiLine": "true",
+    # A file with line breaks inside fields can't be split among readers, so none may be large.
+    "maxRecordsPerFile": "500000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'",

@@ -3,27 +3,16 @@
 import random
 from itertools import pairwise
 
-import numpy as np
 import pytest
 
 from tallylog.operators import graphs, page_rank
 from tallylog.operators.graphs import connected_components, find_roots, shortest_paths
 from tallylog.operators.navigation import page_importance
 from tests.compare import assert_same_rows
+from tests.page_rank import solved_page_rank
 from tests.rows import frame, logs_of, request
 
 
-def solved_page_rank(edges):
-    nodes = sorted({node for edge in edges for node in edge[:2]})
-    moves = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in edges:
-        moves[nodes.index(target), nodes.index(source)] = weight
-    moves[:, moves.sum(axis=0) == 0] = 1
-    moves /= moves.sum(axis=0)
-    jumps = np.full(len(nodes), 0.15 / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, jumps)))
-
-
 def test_page_rank_with_a_sharded_hub_a_trap_a_long_chain_and_dead_ends(spark, monkeypatch):
     monkeypatch.setattr(page_rank, "_EDGES_PER_SHARD", 5)
     rng = random.Random(6)
