@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallylog.scratch import materialize, release
 
-_MAX_ITERATIONS = 40
+_MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
 
 

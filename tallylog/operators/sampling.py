@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylog.functions.numbers import floor_div
@@ -17,6 +17,7 @@ SAMPLE_SCHEMA = f"{LOG_SCHEMA}, weight double"
 
 _STRATUM = ["log_date", "response"]
 _BAND_BITS = 14
+_FINEST = 10**9
 
 
 def stratified_sample(logs: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
@@ -26,24 +27,24 @@ def stratified_sample(logs: DataFrame, fraction: float = 0.01, seed: int = 0) ->
     and the seed, not on their order: each row gets a ticket by hashing, and a stratum's lowest
     tickets win. Tickets are first counted in bands, so only the winning bands are sorted.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be above 0 and at most 1")
-    ratio = Fraction(str(fraction)).limit_denominator(10**9)
-
+    if not 1 / _FINEST <= fraction <= 1:
+        raise ValueError("fraction must be from a billionth to 1")
     tickets = _with_tickets(having(logs, "time"), seed).withColumns(
         {"log_date": utc_date(), "band": F.shiftright("ticket", 64 - _BAND_BITS)}
     )
     stratum = Window.partitionBy(*_STRATUM)
-    size = F.sum("count").over(stratum)
-    quota = -floor_div(-size.cast("decimal(20, 0)") * ratio.numerator, ratio.denominator)
+    size, quota = F.col("size"), F.col("quota")
     bands = (
         tickets.groupBy(*_STRATUM, "band")
         .count()
+        .withColumn("below", F.sum("count").over(stratum.orderBy("band")) - F.col("count"))
+        .withColumn("size", F.sum("count").over(stratum))
+        .withColumn("quota", _exact_ceiling(size, fraction))
         .select(
             *_STRATUM,
             "band",
             (size / quota).alias("weight"),
-            (quota - F.sum("count").over(stratum.orderBy("band")) + F.col("count")).alias("places"),
+            (quota - F.col("below")).alias("places"),
         )
     )
     in_band = Window.partitionBy(*_STRATUM, "band").orderBy("ticket", *LOG_COLUMNS)
@@ -55,6 +56,12 @@ def stratified_sample(logs: DataFrame, fraction: float = 0.01, seed: int = 0) ->
     )
 
 
+def _exact_ceiling(size: Column, fraction: float) -> Column:
+    """ceil(size * fraction) in integers, since in floating point 100 * 0.07 is above 7."""
+    part, whole = Fraction(str(fraction)).limit_denominator(_FINEST).as_integer_ratio()
+    return floor_div(size, whole) * part - floor_div(-(size % whole) * part, whole)
+
+
 def _with_tickets(logs: DataFrame, seed: int) -> DataFrame:
     """Add a 64-bit ``ticket``. Equal rows are numbered first, so that each is drawn by itself."""
     # The hash passes over nulls, so it is also told which columns are null.
