@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_LONG_LINE = 2048
 
 
 def has_unclosed_quote(line: Column) -> Column:
@@ -26,5 +27,11 @@ def header_names(header: Column) -> Column:
 def split_fields(line: Column, width: int) -> Column:
     """An array of the first ``width`` fields, with null for those that are empty or missing."""
     names = [f"field_{place}" for place in range(width)]
-    fields = F.from_csv(line, ", ".join(f"{name} string" for name in names), QUOTING)
+    # The parser fails the job on too many fields, so a long line first sheds its surplus ones.
+    wanted = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+", 0)
+    fields = F.from_csv(
+        F.when(F.octet_length(line) < _LONG_LINE, line).otherwise(wanted),
+        ", ".join(f"{name} string" for name in names),
+        {**QUOTING, "maxColumns": str(max(width, _LONG_LINE) + 1)},
+    )
     return F.array(*[fields[name] for name in names])
