@@ -29,9 +29,14 @@ def split_fields(line: Column, width: int) -> Column:
     names = [f"field_{place}" for place in range(width)]
     # The parser fails the job on too many fields, so a long line first sheds its surplus ones.
     wanted = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+", 0)
+    trimmed = F.when(F.octet_length(line) < _LONG_LINE, line).otherwise(wanted)
+    # from_csv takes U+FFFF for a line end and hands the rest to the next row. A line feed, which
+    # is ordinary to it and which no line holds, stands in for that character meanwhile.
+    line_end, stand_in = F.lit("\uffff"), F.lit("\n")
     fields = F.from_csv(
-        F.when(F.octet_length(line) < _LONG_LINE, line).otherwise(wanted),
+        F.replace(trimmed, line_end, stand_in),
         ", ".join(f"{name} string" for name in names),
         {**QUOTING, "maxColumns": str(max(width, _LONG_LINE) + 1)},
     )
-    return F.array(*[fields[name] for name in names])
+    restored = F.when(line.contains(line_end), line_end).otherwise(stand_in)
+    return F.array(*[F.replace(fields[name], stand_in, restored) for name in names])

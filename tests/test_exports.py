@@ -12,7 +12,7 @@ from tallylog.sources.stores import serving_table
 from tests.compare import assert_same_rows
 from tests.rows import Request, at, frame, logs_of, request
 
-AWKWARD = ['"', '""', ",", "\\", " ", "\t", "#", "a", "é", "🐌", "'", "null", "\0"]
+AWKWARD = ['"', '""', ",", "\\", " ", "\t", "#", "a", "é", "🐌", "'", "null", "\0", "\uffff"]
 
 
 def awkward_text(rng, pieces):
@@ -66,6 +66,16 @@ def test_fields_are_split_like_the_standard_library_does(spark):
     assert_same_rows(fields.select("url", "host", "method"), expected)
 
 
+def test_no_garbled_line_fails_the_job_or_affects_another(spark):
+    rng = random.Random(3)
+    pieces = [*AWKWARD, '"', '"', ",", "\r"]
+    garbled = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(10_000)]
+    texts = ["latency,url,host", *[f"{number},{rest}" for number, rest in enumerate(garbled, 2)]]
+    lines = [(1, number, text) for number, text in enumerate(texts, 1)]
+    fields = export_fields(frame(spark, lines, TABLE_SCHEMAS["export_lines"]))
+    assert_same_rows(fields.select("line_no", "latency"), [(n, str(n)) for _, n, _ in lines[1:]])
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()

@@ -1,6 +1,7 @@
 """The wire format. All payloads here are made up, and many are corrupted on purpose."""
 
 import json
+import random
 from datetime import datetime
 
 from hypothesis import given, settings
@@ -77,6 +78,32 @@ def test_a_bad_field_nulls_only_itself(spark):
         assert (row[column], row.time, row.host) == (expected, START, "h"), member
 
 
+def test_damaged_payloads_are_judged_like_the_standard_library_does(spark):
+    rng = random.Random(12)
+    whole = f'{{{TIME}, "url": "/\\u00e9é", "x": [1.5e3, {{"y": null}}], "latency": 10}}'.encode()
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\ \n\t\0-+.e01u/\'\xc3\xff'] + [b""] * 5
+
+    def damaged():
+        value = whole
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(value) + 1)
+            value = value[:place] + rng.choice(pieces) + value[place + rng.randrange(3) :]
+        return value
+
+    def is_object(value):
+        try:
+            return isinstance(json.loads(value.decode()), dict)
+        except ValueError:
+            return False
+
+    values = [damaged() for _ in range(20_000)]
+    for value, row in zip(values, parse_each(spark, values), strict=True):
+        assert (row.reason != "not_json_object") == is_object(value), value
+    drift = payload_schema_drift(messages_of(spark, values)).collect()
+    objects = {row.log_date: round(row.messages / row.share) for row in drift}
+    assert sum(objects.values()) == sum(map(is_object, values))
+
+
 def test_encoding_spells_messages_as_producers_do(spark):
     requests = [request(0), request(0.25, url='/"é"\n'), Request(*[None] * 10)]
     for row, sent in zip(encode_requests(logs_of(spark, requests)).collect(), requests):
