@@ -103,7 +103,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def expire(spark: SparkSession, args: Namespace) -> None:
     """Drop the lake's old dates, compact the others, and print the folders now out of use."""
     lake = stores.lake_table(spark, args.lake)
-    _deliver(maintenance.expire_and_compact(lake, args.keep_from, args.compact), args.output)
+    _deliver(maintenance.expire_and_compact(lake, args.keep_from), args.output)
     print(*lake.unused_folders(), sep="\n")
 
 
