@@ -58,12 +58,15 @@ def release(rows: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release on exit all that was materialized inside, so that a long stream leaves no trail."""
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release on exit all that was materialized inside, so that a long job leaves no trail.
+
+    A result that is to outlive the scope must be removed from the list that this gives.
+    """
     made: list[DataFrame] = []
     token = _in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _in_scope.reset(token)
         for rows in made:
