@@ -6,12 +6,14 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallylog.operators.skew import busy_values, even_cuts, key_hash
 from tallylog.scratch import materialize, stored_bytes
 
-# The largest lookup that is broadcast, in bytes of Parquet.
-BROADCAST_BYTES = 10 * 2**20
+# The largest lookup that is broadcast: its rows, and its bytes once they are decoded.
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 * 2**20
 
 
 def join_lookup(
@@ -29,7 +31,7 @@ def join_lookup(
     """
     lookup = as_lookup(lookup)
     forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if not forbidden and stored_bytes(lookup) <= BROADCAST_BYTES:
+    if not forbidden and _fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how, also)
 
     salts = _salts_per_key(rows, keys)
@@ -62,6 +64,25 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Parquet can shrink rows a thousandfold, so small files are decoded and measured too."""
+    if stored_bytes(lookup) > BROADCAST_BYTES:
+        return False
+    size = sum(_decoded_bytes(lookup[at], field.dataType) for at, field in enumerate(lookup.schema))
+    rows, total = lookup.agg(F.count("*"), F.sum(size)).first()
+    return rows <= BROADCAST_ROWS and (total or 0) <= BROADCAST_BYTES
+
+
+def _decoded_bytes(value: Column, data_type: DataType) -> Column:
+    """What a value takes in Spark's row format: a word, and whatever doesn't fit in that."""
+    if isinstance(data_type, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if isinstance(data_type, ArrayType | MapType | StructType):
+        # Each nested value takes at least three characters as text, and at most two words.
+        return 8 + 6 * F.zeroifnull(F.octet_length(value.cast("string"))).cast("bigint")
+    return F.lit(8).cast("bigint")
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     busy = busy_values(even_cuts(rows, key_hash(keys))[0])
     tiers = [
