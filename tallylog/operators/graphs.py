@@ -4,73 +4,45 @@ Each runs until it has converged, with no cap on the number of passes. Every pas
 shared scratch folder, which keeps plans short and lets the loop survive a lost executor.
 """
 
-from collections import defaultdict
 from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallylog.operators.joins import splittable
 from tallylog.scratch import materialize, release, scratch_path
 
-_PATH_SCHEMA = "node string, depth int, via string"
-_LEVELS_BETWEEN_PRUNING = 16
-
-# No more than this many edges are ever followed within one task.
-TAIL_EDGES = 1_000_000
-
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """``(node, depth, via)`` for ``start`` and all it reaches over ``(source, target)`` edges.
 
-    ``via`` is the least node one level up that has an edge to this one. Each level is one join, so
-    pass materialized edges. A site is a few wide levels and then long thin trails, such as paged
-    lists. So edges to reached nodes are dropped from time to time, and once at most `TAIL_EDGES`
-    remain, they are followed to their end without a Spark job for each step.
+    ``via`` is the least node one level up that has an edge to this one. The edges into a level are
+    dropped once it is reached. So a step reads only the level before it and the edges still
+    of use, which on the long thin trails of a site, such as paged lists, are few.
     """
     spark = edges.sparkSession
     levels = scratch_path(spark, "levels")
-    reader = spark.read.schema(_PATH_SCHEMA).option("recursiveFileLookup", True)
+    reader = spark.read.schema("node string, depth int, via string")
     level = spark.range(1).select(F.lit(start).alias("node"))
+    unused = edges.select("source", "target")
     for depth in count():
-        level.withColumn("depth", F.lit(depth)).write.parquet(f"{levels}/{depth}")
-        reached = reader.parquet(levels)
-        frontier = reader.parquet(f"{levels}/{depth}").selectExpr("node AS source", "depth")
-        if frontier.isEmpty():
-            return reached
-        if depth and depth % _LEVELS_BETWEEN_PRUNING == 0:
-            edges = materialize(edges.join(reached, F.col("target") == F.col("node"), "left_anti"))
-            if edges.count() <= TAIL_EDGES:
-                return reached.unionByName(_follow_tail(edges.join(frontier, "source", "left")))
+        written = Observation()
+        level = level.withColumn("depth", F.lit(depth))
+        counted = level.observe(written, F.count("*").alias("nodes"))
+        counted.write.parquet(f"{levels}/{depth}")
+        if not written.get["nodes"]:
+            return reader.parquet(levels, recursiveFileLookup=True)
+        reached = reader.parquet(f"{levels}/{depth}")
+        onward = unused.join(reached, F.col("target") == F.col("node"), "left_anti")
+        previous, unused = unused, materialize(onward)
+        release(previous)
         level = (
-            edges.join(frontier, "source", "left_semi")
+            unused.join(reached, F.col("source") == F.col("node"), "left_semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.min("source").alias("via"))
-            .join(reached, "node", "left_anti")
         )
 
 
-def _follow_tail(edges: DataFrame) -> DataFrame:
-    """Search on along edges to unreached nodes; those that leave the frontier have a ``depth``."""
-
-    def search(tail: pd.DataFrame) -> pd.DataFrame:
-        targets = defaultdict(list)
-        for source, target in zip(tail["source"], tail["target"]):
-            targets[source].append(target)
-        frontier, depth, found = set(tail["source"][tail["depth"].notna()]), tail["depth"].max(), {}
-        while frontier:
-            sources, frontier, depth = sorted(frontier), set(), int(depth) + 1
-            for source in sources:
-                for target in targets[source]:
-                    if target not in found:
-                        found[target] = (target, depth, source)
-                        frontier.add(target)
-        return pd.DataFrame(found.values(), columns=["node", "depth", "via"])
-
-    return edges.groupBy().applyInPandas(search, _PATH_SCHEMA)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` from undirected ``(source, target)`` edges.
 

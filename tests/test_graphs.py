@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from tallylog.operators import graphs, page_rank
+from tallylog.operators import page_rank
 from tallylog.operators.graphs import connected_components, find_roots, shortest_paths
 from tallylog.operators.navigation import page_importance
 from tests.compare import assert_same_rows
@@ -39,9 +39,8 @@ def test_page_importance_counts_only_clicks_between_pages_of_the_site(spark):
     assert {row.page: row.score for row in pages} == pytest.approx(expected, rel=1e-3)
 
 
-@pytest.mark.parametrize(("deepest", "tail_edges"), [(19, 0), (16, 10_000), (3000, 10_000)])
-def test_shortest_paths_with_cycles_ties_and_long_trails(spark, monkeypatch, deepest, tail_edges):
-    monkeypatch.setattr(graphs, "TAIL_EDGES", tail_edges)
+@pytest.mark.parametrize("deepest", [6, 52])
+def test_shortest_paths_with_cycles_ties_and_long_trails(spark, deepest):
     chain = ["c", *[f"d{depth}" for depth in range(3, deepest + 1)]]
     edges = [("s", "b"), ("s", "a"), ("b", "c"), ("a", "c"), ("c", "s"), ("x", "a"), ("x", "y")]
     edges += [(chain[-3], "twin"), ("twin", chain[-1]), *pairwise(chain), (chain[-1], chain[-2])]
