@@ -23,8 +23,7 @@ def requests_per_minute(logs: DataFrame) -> DataFrame:
 
 def method_counts(logs: DataFrame) -> DataFrame:
     """``(method, count, position)``, the most used method first."""
-    counts = materialize(_count_by(logs, "method"))
-    return with_position(counts, most_frequent_first("method"), counts.count())
+    return with_position(_count_by(logs, "method"), most_frequent_first("method"))
 
 
 def url_counts(logs: DataFrame) -> DataFrame:
@@ -40,14 +39,13 @@ def top_urls(logs: DataFrame, k: int = 10) -> DataFrame:
 def error_distribution(logs: DataFrame) -> DataFrame:
     """``(response, count, share, position)``; the share is of all errors, not of all requests."""
     # Counting first leaves only a few distinct texts to read as numbers.
-    counts = materialize(_count_by(logs, "response"))
-    return rank_errors(counts, counts.count())
+    return rank_errors(materialize(_count_by(logs, "response")))
 
 
-def rank_errors(response_counts: DataFrame, at_most: int | None = None) -> DataFrame:
+def rank_errors(response_counts: DataFrame) -> DataFrame:
     """`error_distribution` from stored ``(response, count)`` rows."""
     errors = with_share(filter_errors(response_counts), "count")
-    return with_position(errors, most_frequent_first("response"), at_most)
+    return with_position(errors, most_frequent_first("response"))
 
 
 def latency_per_minute(logs: DataFrame) -> DataFrame:
@@ -62,9 +60,9 @@ def latency_points(logs: DataFrame) -> DataFrame:
     return logs.select("time", "latency")
 
 
-def newest_first(logs: DataFrame, at_most: int | None = None) -> DataFrame:
+def newest_first(logs: DataFrame) -> DataFrame:
     """Every request with its ``position`` in `newest_first_order`, for paging."""
-    ranked = with_position(logs.select(*LOG_COLUMNS), newest_first_order(), at_most)
+    ranked = with_position(logs.select(*LOG_COLUMNS), newest_first_order())
     return ranked.select("position", *LOG_COLUMNS)
 
 

@@ -9,20 +9,13 @@ from tallylog.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Up to this many rows are numbered faster by one task than by a distributed sort.
-ONE_TASK_ROWS = 10_000
 
-
-def with_position(rows: DataFrame, order: Order, at_most: int | None = None) -> DataFrame:
+def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``position``: 1, 2, 3 and so on in the given order, over any number of rows.
 
     The rows are sorted into ranges and numbered within each; the sizes of the earlier ranges then
-    give the offset. A caller that has counted its rows can pass ``at_most`` to skip that for a
-    small result.
+    give the offset.
     """
-    if at_most is not None and at_most <= ONE_TASK_ROWS:
-        return top(rows, order, at_most)
-
     # With the task of origin as the last key, a large set of equal rows can span several ranges.
     marked = rows.withColumn("_origin", F.spark_partition_id())
     ranges = marked.repartitionByRange(*order, "_origin")

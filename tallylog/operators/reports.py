@@ -3,11 +3,11 @@
 The counting panels of a report share a single pass over the requests, `panel_totals`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import MINUTE, current_bucket, floor_minute
@@ -17,6 +17,7 @@ from tallylog.operators.ranking import top, with_position
 from tallylog.operators.series import fill_periods
 from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA, column_names
 from tallylog.scratch import materialize
+from tallylog.session import side_by_side
 
 Report = dict[str, DataFrame]
 
@@ -53,13 +54,12 @@ def live_report(logs: DataFrame, as_of: datetime | None = None) -> Report:
     # The source is read once, so that all panels show the same requests while more are arriving.
     minute = materialize(filter_bucket(logs, current_bucket(as_of)).select(*LOG_COLUMNS))
     totals = materialize(panel_totals(minute))
-    requests = minute.count()
     panels = {
-        "latency_points": newest_first(minute, requests),
-        "recent_logs": recent_logs(minute),
+        "latency_points": partial(newest_first, minute),
+        "recent_logs": partial(recent_logs, minute),
         **_counting_panels(totals, LIVE_TOP_URLS),
     }
-    return _typed(panels, LIVE_PANELS)
+    return _build(logs.sparkSession, panels, LIVE_PANELS)
 
 
 def history_report(logs: DataFrame, since: datetime | None = None) -> Report:
@@ -70,14 +70,11 @@ def history_report(logs: DataFrame, since: datetime | None = None) -> Report:
 
 def history_from_totals(totals: DataFrame) -> Report:
     """The `HISTORY_PANELS` from stored `panel_totals`."""
-    mean = F.try_divide(F.sum("latency_sum"), F.sum("latency_count")).alias("avg_latency")
-    means = having(_counted_by(totals, "minute"), "time_minute").groupBy("time_minute").agg(mean)
-    elapsed = F.col("time_minute") - means.agg(F.min("time_minute")).scalar()
-    latency = fill_periods(means, "time_minute", MINUTE).withColumn(
-        "position", elapsed.cast("interval minute").cast("bigint") + 1
-    )
-    panels = {"latency_per_minute": latency, **_counting_panels(totals, HISTORY_TOP_URLS)}
-    return _typed(panels, HISTORY_PANELS)
+    panels = {
+        "latency_per_minute": partial(_latency_panel, totals),
+        **_counting_panels(totals, HISTORY_TOP_URLS),
+    }
+    return _build(totals.sparkSession, panels, HISTORY_PANELS)
 
 
 def panel_totals(logs: DataFrame) -> DataFrame:
@@ -107,23 +104,26 @@ def stack_panels(report: Mapping[str, DataFrame], columns: list[str]) -> DataFra
     return stacked.select(*columns)
 
 
-def _counting_panels(totals: DataFrame, urls: int) -> Report:
-    pairs, verbs, statuses = totals.agg(
-        F.count("method"), F.count_distinct("method"), F.count("response")
-    ).first()
+def _latency_panel(totals: DataFrame) -> DataFrame:
+    mean = F.try_divide(F.sum("latency_sum"), F.sum("latency_count")).alias("avg_latency")
+    means = having(_counted_by(totals, "minute"), "time_minute").groupBy("time_minute").agg(mean)
+    elapsed = F.col("time_minute") - means.agg(F.min("time_minute")).scalar()
+    return fill_periods(means, "time_minute", MINUTE).withColumn(
+        "position", elapsed.cast("interval minute").cast("bigint") + 1
+    )
+
+
+def _counting_panels(totals: DataFrame, urls: int) -> dict[str, Callable[[], DataFrame]]:
     minutes = having(_counted_by(totals, "minute"), "method")
+    pairs = having(minutes, "time_minute").select("time_minute", "method", "count")
     methods = minutes.groupBy("method").agg(F.sum("count").alias("count"))
     url_counts = having(_counted_by(totals, "url"), "url")
     responses = having(_counted_by(totals, "response"), "response").select("response", "count")
     return {
-        "requests_per_minute": with_position(
-            having(minutes, "time_minute").select("time_minute", "method", "count"),
-            ["time_minute", "method"],
-            pairs,
-        ),
-        "method_counts": with_position(methods, most_frequent_first("method"), verbs),
-        "top_urls": top(url_counts, most_frequent_first("url"), urls),
-        "error_distribution": rank_errors(responses, statuses),
+        "requests_per_minute": partial(with_position, pairs, ["time_minute", "method"]),
+        "method_counts": partial(with_position, methods, most_frequent_first("method")),
+        "top_urls": partial(top, url_counts, most_frequent_first("url"), urls),
+        "error_distribution": partial(rank_errors, responses),
     }
 
 
@@ -131,5 +131,9 @@ def _counted_by(totals: DataFrame, key: str) -> DataFrame:
     return totals.where(F.col("counted_by") == key)
 
 
-def _typed(panels: Report, schemas: Mapping[str, str]) -> Report:
-    return {name: panels[name].select(*column_names(schema)) for name, schema in schemas.items()}
+def _build(
+    spark: SparkSession, panels: Mapping[str, Callable[[], DataFrame]], schemas: Mapping[str, str]
+) -> Report:
+    """Numbering a panel's rows takes a job, so all panels are built at the same time."""
+    built = dict(zip(panels, side_by_side(spark, list(panels.values()))))
+    return {name: built[name].select(*column_names(schema)) for name, schema in schemas.items()}

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tallylog.operators import ranking
 from tallylog.operators.reports import HISTORY_PANELS, LIVE_PANELS, history_report, live_report
 from tests.rows import at, logs_of, request
 
@@ -18,9 +17,8 @@ REQUESTS = [
 ]
 
 
-@pytest.fixture(params=[10_000, -1], ids=["ranked_in_one_task", "ranked_in_ranges"])
-def logs(spark, monkeypatch, request):
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", request.param)
+@pytest.fixture
+def logs(spark):
     return logs_of(spark, REQUESTS)
 
 
