@@ -12,7 +12,7 @@ from tallylog.functions.clients import device_kind, is_blank
 from tallylog.functions.numbers import is_error, status
 from tallylog.functions.times import SECOND, micros_between, time_literal
 from tallylog.functions.urls import url_path
-from tallylog.models.linear import fit_classifier, numeric
+from tallylog.models.linear import MAX_ITERATIONS, fit_classifier, numeric, warn_if_cut_short
 from tallylog.operators.filters import having
 from tallylog.scratch import materialize
 from tallylog.session import side_by_side
@@ -110,7 +110,10 @@ def host_clusters(logs: DataFrame, k: int = 5, starts: int = 3) -> DataFrame:
     # Most hosts share their three numbers with many others, so distinct points are weighted.
     points = materialize(hosts.groupBy("requests", "urls", "error_rate").count())
     points = points.withColumn("features", point)
-    learner = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-3)
+    learner = KMeans(
+        k=k, weightCol="count", predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=1e-3
+    )
     fits = [partial(learner.fit, points, {learner.seed: seed}) for seed in range(starts)]
     best = min(side_by_side(logs.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    warn_if_cut_short(best.summary.numIter)
     return best.transform(hosts.withColumn("features", point)).drop("features")

@@ -1,5 +1,6 @@
 """Ridge-penalized linear and logistic regression that also cope with too little to learn from."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,22 @@ from pyspark.sql import functions as F
 
 from tallylog.scratch import materialize, release
 
-_MAX_ITERATIONS = 25
+# A fit ends when it stops improving. This limit only guards against one that never does.
+MAX_ITERATIONS = 1000
+
 _TOLERANCE = 1e-4
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit was ended by `MAX_ITERATIONS`. Its model can be used, but isn't the best one."""
+
+
+def warn_if_cut_short(iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        message = f"no convergence in {iterations} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
+
+
 @dataclass(frozen=True)
 class Scorer:
     """A fitted model with its feature encoder, or just a constant if nothing could be learned."""
@@ -79,9 +92,11 @@ def _fit(
             regParam=prior_rows / rows,
             # Unscaled, the indicator of a rare value is held back more than that of a common one.
             standardization=not isinstance(encoder, FeatureHasher),
-            maxIter=_MAX_ITERATIONS,
+            maxIter=MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
-        return Scorer(encoder, estimator.fit(encoder.transform(examples)), without_examples)
+        model = estimator.fit(encoder.transform(examples))
+        warn_if_cut_short(model.summary.totalIterations)
+        return Scorer(encoder, model, without_examples)
     finally:
         release(examples)

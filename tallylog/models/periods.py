@@ -29,10 +29,10 @@ _SLOT_FEATURES = ["failing", "worst_section", "slowness", "was_failing", "was_sl
 _PRIOR_REQUESTS = 8
 
 
-def traffic_forecast(logs: DataFrame, day: date, lookback_days: int = 28) -> DataFrame:
+def traffic_forecast(logs: DataFrame, day: date) -> DataFrame:
     """The actual and the forecast requests for each hour of ``day``.
 
-    The forecast is the median of the same hour on the days before, empty hours counting 0. A
+    The forecast is the median of the same hour on all days before, empty hours counting 0. A
     median follows the daily rhythm and ignores a single outage or rush.
     """
     midnight = time_literal(datetime.combine(day, time.min))
@@ -46,9 +46,8 @@ def traffic_forecast(logs: DataFrame, day: date, lookback_days: int = 28) -> Dat
         )
     )
     start = hours.agg(F.min("hour").alias("start")).where(F.col("start") < 0)
-    first = F.greatest("start", F.lit(-24 * lookback_days))
     profile = (
-        explode_range(start, first, F.lit(-1), "hour")
+        explode_range(start, F.col("start"), F.lit(-1), "hour")
         .join(hours, "hour", "left")
         .groupBy(F.pmod("hour", F.lit(24)).alias("hour"))
         .agg(F.median(F.zeroifnull("requests")).alias("forecast"))

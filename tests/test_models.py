@@ -1,5 +1,6 @@
 """Accuracy on held-out data, and that held-out data doesn't leak into training."""
 
+import warnings
 from datetime import date
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import time_literal
-from tallylog.models import hosts, periods, requests
+from tallylog.models import hosts, linear, periods, requests
 from tallylog.plans import defaults
 from tallylog.sources import dataset
 from tests.rows import at, frame, logs_of, request
@@ -127,6 +128,23 @@ def test_the_forecast_counts_empty_hours_and_ignores_the_day_itself(spark):
     assert [row[1:] for row in hours] == [(0, 0.0)] * 21 + [(50, 4.0)] + [(0, 0.0)] * 2
 
 
+def test_the_forecast_uses_history_of_any_age(spark):
+    logs = logs_of(spark, [request(-day * 86_400) for day in range(30, 70) for _ in range(3)])
+    hours = periods.traffic_forecast(logs, date(2025, 1, 24)).where("forecast > 0")
+    assert [(row.time_hour.hour, row.forecast) for row in hours.collect()] == [(21, 3.0)]
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, monkeypatch):
+    examples = spark.range(200).selectExpr(
+        "id AS x", "id % 7 AS y", "id + 9 * (id % 7) + 30 * (id % 3) > 150 AS label", "1 AS weight"
+    )
+    with warnings.catch_warnings(action="error", category=linear.ConvergenceWarning):
+        linear.fit_classifier(examples, linear.numeric(["x", "y"]), prior_rows=1)
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    with pytest.warns(linear.ConvergenceWarning):
+        linear.fit_classifier(examples, linear.numeric(["x", "y"]), prior_rows=1)
+
+
 def test_incident_detector(spark, logs, medium_data):
     tickets, test_from = dataset.incident_labels(spark, medium_data), defaults.INCIDENT_TEST_FROM
     scored = periods.incident_detector(logs, tickets, test_from).toPandas()
