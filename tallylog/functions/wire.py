@@ -1,5 +1,7 @@
 """The wire format: one flat UTF-8 JSON object per message."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,19 @@ _STRICT_JSON = {
 }
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+# The JSON reader respells fractions and exponents, and refuses very long numbers. Members with such
+# a value are put in quotes beforehand, which keeps their text and makes them no integer. The search
+# goes on from its last match, past strings, short integers and flat arrays and objects.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}])*+[\]}}]'
+_PASSED = rf'(?:\A\s*+\{{|{_STRING}|-?\d{{1,18}}+(?![\d.eE])|{_FLAT}|[^"\d\-\[{{])*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_NEXT_INEXACT_NUMBER = rf"(?s)\G({_PASSED})({_NUMBER})(?=\s*+[,}}])"
+_MAY_BE_INEXACT = r'"\s*+:\s*+-?(?:\d{19}|\d++[.eE])'
+
+# No producer can know this, so no payload can imitate the envelope that it is parsed in.
+_SEAL = secrets.token_hex(8)
+
 
 def decode_payload(value: Column) -> Column:
     """Payload bytes as text, or null if they aren't UTF-8."""
@@ -38,9 +53,13 @@ def decode_payload(value: Column) -> Column:
 
 def parse_record(text: Column) -> Column:
     """A `RECORD_SCHEMA` struct, or null unless the text is exactly one JSON object."""
-    # The second parse is reached only by refused text, and rescues it if its latency was at fault.
-    as_text = _parse_object(text, f"struct<{_TEXT_FIELDS}, latency: string>")
-    return F.coalesce(_parse_object(text, RECORD_SCHEMA), as_text.cast(RECORD_SCHEMA))
+
+    def parse(exact: Column) -> Column:
+        return F.coalesce(_parse_object(exact, RECORD_SCHEMA), _parse_around_latency(exact))
+
+    quoted = F.regexp_replace(text, _NEXT_INEXACT_NUMBER, '$1"$2"')
+    exact = F.when(text.rlike(_MAY_BE_INEXACT), quoted).otherwise(text)
+    return F.transform(F.array(exact), parse)[0]
 
 
 def unquoted_int(value: Column) -> Column:
@@ -93,17 +112,27 @@ def _json_type(first_character: Column) -> Column:
     )
 
 
+def _parse_around_latency(text: Column) -> Column:
+    """`parse_record` for refused text, in case only its latency was no valid variant."""
+    record = _parse_object(text, f"struct<{_TEXT_FIELDS}, latency: string>")
+    marked = F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1'), "slatency string")
+    latency = F.try_parse_json(marked["slatency"])
+    return F.transform(F.array(record), lambda parsed: parsed.withField("latency", latency))[0]
+
+
 def _parse_object(text: Column, schema: str) -> Column:
-    # from_json stops after the first value and ignores what follows. Inside an envelope, anything
-    # after the object is a syntax error or a second item.
+    # from_json stops after the first value and ignores what follows. Between two sealed items of an
+    # array, anything but one object is a syntax error, or adds an item, or parts the seals.
+    seal = f'{{"host":"{_SEAL}"}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}')),
-        f"items array<{schema}>, complete boolean, broken string",
+        F.concat(F.lit(f'{{"items":[{seal},'), text, F.lit(f",{seal}]}}")),
+        f"items array<{schema}>, broken string",
         _STRICT_JSON,
     )
+
+    def is_intact(parsed: Column) -> Column:
+        first, last = (F.get(parsed["items"], at)["host"] == _SEAL for at in (0, 2))
+        return parsed.broken.isNull() & (F.size(parsed["items"]) == 3) & first & last
+
     # Filtering a one-item array looks at the envelope several times, but parses it only once.
-    intact = F.filter(
-        F.array(envelope),
-        lambda parsed: parsed.complete & parsed.broken.isNull() & (F.size(parsed["items"]) == 1),
-    )
-    return F.get(F.get(intact, 0)["items"], 0)
+    return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)["items"], 1)

@@ -35,6 +35,9 @@ def test_reasons_for_refusal(spark):
     not_objects += [f"{{{TIME},}}", f'{{{TIME}, "x": NaN}}', f"{{{TIME}, 'x': 1}}"]
     not_objects += [f'{{"url": "a\\q, {TIME}}}', f'{{{TIME}, "url": "a\tb"}}']
     not_objects += [b"\x1f\x8b\x08\xff", f'{{{TIME}, "url": "é"}}'.encode("latin-1")]
+    not_objects += [f'{valid}],"x":[1', f'{valid}],"complete":true}} junk', f"{valid},{{}}]}}"]
+    not_objects += [f'{valid}],"items":[{{}},{valid}']
+    not_objects += [f'{{{TIME}, "x": 01.5}}', f"{{{TIME}, 1e3: 2}}"]
     timeless = ["{}", '{"time": null}', valid.title(), f'{{"x": {valid}}}']
     cases = {
         **dict.fromkeys([valid, f" {valid}\n", f'{{"time": 1, {TIME}}}']),
@@ -63,6 +66,14 @@ def test_a_bad_field_nulls_only_itself(spark):
         ('"latency": {"ms": 3, "ms": 4}', "latency", None),
         ('"latency": 3, "latency": "slow"', "latency", None),
         ('"latency": "slow", "latency": 3', "latency", 3),
+        ('"latency": {"a": 1, "a": 2}, "latency": 7', "latency", 7),
+        ('"latency": {"a": 1, "a": 2}, "latency": "7"', "latency", None),
+        (f'"bytes": {"9" * 1200}', "bytes", None),
+        (f'"x": [1.5], "other": {"9" * 1200}, "latency": 3', "latency", 3),
+        ('"response": 1e3', "response", "1e3"),
+        ('"x": 2.50, "response": -1E+999 ', "response", "-1E+999"),
+        ('"url": 0.12345678901234567890123', "url", "0.12345678901234567890123"),
+        ('"url": "a\\": 1e3, b", "x": 1e3', "url", 'a": 1e3, b'),
         ('"response": 404', "response", "404"),
         ('"response": 500.0', "response", "500.0"),
         ('"url": ["/", true]', "url", '["/",true]'),
