@@ -11,7 +11,7 @@ from tallylog.functions.clients import NONE, agent_family, client_network
 from tallylog.functions.numbers import is_server_error
 from tallylog.functions.urls import route, section
 from tallylog.operators.incidents import during_incidents
-from tallylog.operators.joins import join_lookup
+from tallylog.operators.joins import as_lookup, join_lookup
 from tallylog.operators.ranking import top_per_group
 from tallylog.scratch import materialize
 
@@ -52,14 +52,12 @@ def explain_incidents(
     above normal. An incident without any, such as a false alarm, gets the symptom ``none``.
     """
     cells = materialize(_symptom_cells(logs, incidents))
-    totals = cells.groupBy(*_CASE).agg(F.sum(_excess()).alias("incident_excess"))
+    totals = as_lookup(cells.groupBy(*_CASE).agg(F.sum(_excess()).alias("incident_excess")))
     share = _excess() / F.greatest("incident_excess", _excess())
     findings = []
     for position in range(1, max_findings + 1):
         notable = (
-            _score_slices(cells)
-            .where(F.col("z_score") >= min_z_score)
-            .join(totals, _CASE)
+            join_lookup(_score_slices(cells).where(F.col("z_score") >= min_z_score), totals, _CASE)
             .withColumn("excess_share", share)
             .where(F.col("excess_share") >= min_share)
         )
@@ -170,7 +168,7 @@ def _outside(cells: DataFrame, slices: DataFrame) -> DataFrame:
     """The cells that lie outside the slice picked for their case; none where no slice was."""
     picked = slices.select(*_CASE, F.struct(*DIMENSIONS).alias("picked"))
     agrees = (F.coalesce(F.col("picked")[name] == F.col(name), F.lit(True)) for name in DIMENSIONS)
-    return cells.join(picked, _CASE).where(~reduce(and_, agrees)).drop("picked")
+    return join_lookup(cells, picked, _CASE).where(~reduce(and_, agrees)).drop("picked")
 
 
 def _description() -> Column:
