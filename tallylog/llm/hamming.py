@@ -1,7 +1,7 @@
 """A self-join of 64-bit fingerprints by Hamming distance, within one task, on a binary trie.
 
 Sorted fingerprints are a trie already: a node is a run that shares its leading bits, and its two
-children are the parts of the run with a 0 and with a 1 next. Pairs of nodes go down together. A pair
+children are the parts of the run with a 0 and a 1 next. Pairs of nodes go down together. A pair
 that takes different branches pays one error, and is dropped once it is over the budget.
 """
 
@@ -31,7 +31,7 @@ def close_pairs(
         return [(starts, middles), (middles, ends)]
 
     ends = np.append(group_starts[1:], len(fingerprints))
-    # Each column is a pair of nodes: the run of the one, the run of the other, and the errors so far.
+    # Each column is a pair of nodes: the run of the one, that of the other, and the errors so far.
     stack = [(0, np.stack([group_starts, ends, group_starts, ends, np.zeros_like(ends)]))]
     while stack:
         depth, pairs = stack.pop()
@@ -51,7 +51,9 @@ def close_pairs(
             stack.append((depth + 1, pairs[:, first : first + _PAIRS_AT_ONCE]))
 
 
-def linked_roots(fingerprints: np.ndarray, group_starts: np.ndarray, max_distance: int) -> np.ndarray:
+def linked_roots(
+    fingerprints: np.ndarray, group_starts: np.ndarray, max_distance: int
+) -> np.ndarray:
     """For each position, the first one that a chain of `close_pairs` leads to."""
     roots = np.arange(len(fingerprints))
     for some, others in close_pairs(fingerprints, group_starts, max_distance):

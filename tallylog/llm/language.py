@@ -47,7 +47,7 @@ class LanguageNetwork:
         return names[pooled.argmax(axis=0)], pooled.max(axis=0) / pooled.sum(axis=0).clip(min=1e-9)
 
     def spans(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """``(text, start, end, language)`` of the runs of bytes with the same likeliest language."""
+        """``(text, start, end, language)`` of the runs of bytes with one likeliest language."""
         offsets = arrays.offsets_of(arrays.byte_lengths(texts))
         best = np.zeros(offsets[-1], np.int16)
         for _, positions, probabilities in self._label_positions(texts):
@@ -60,7 +60,7 @@ class LanguageNetwork:
     def loss(
         self, data: np.ndarray, steps: neural.Lockstep, languages: np.ndarray
     ) -> tuple[float, neural.Weights]:
-        """The mean cross-entropy per byte of spans with these language numbers, and its gradients."""
+        """The cross-entropy per byte of spans with these language numbers, and its gradients."""
         weights = self.weights
         states, backward = neural.bidirectional_gru(weights, weights["bytes"], data, steps, True)
         errors = self._probabilities(states)

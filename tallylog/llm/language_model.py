@@ -40,7 +40,7 @@ class Lexicon:
     shortlist: int
 
     def symbols(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The symbols of texts of ``lengths`` words at these places, each text closed by the end."""
+        """The symbols of texts of ``lengths`` words at these places, each closed by the end."""
         symbols = np.where(places < self.shortlist, places + _FIRST_WORD, _RARE)
         return np.insert(symbols, np.cumsum(lengths), END).astype(np.intp)
 
@@ -61,7 +61,7 @@ class LanguageModel:
     network: WordNetwork | None = None
 
     def symbol_counts(self) -> np.ndarray:
-        """Each symbol's add-one count. The rare symbol has what is left, one unseen word included."""
+        """Each symbol's add-one count. The rare symbol has the rest, one unseen word included."""
         shortlisted = self.lexicon.counts[: self.lexicon.shortlist] + 1
         rare = max(self.tokens + self.types - self.texts - shortlisted.sum(), 1)
         return np.concatenate([[self.texts + 1, rare], shortlisted])
@@ -78,7 +78,7 @@ def fit(
 ) -> LanguageModel:
     """Count the words of all ``docs``, and train the network once on every token of them.
 
-    The documents are divided by hash into ``mixes`` shares, and the tasks' copies are averaged after
+    Documents are divided by hash into ``mixes`` shares, and the tasks' copies are averaged after
     each. The weights therefore depend slightly on how the rows are split into tasks. Tasks get the
     counts of at most ``lexicon_words`` words; `score` joins all others, so results don't depend on
     that while it exceeds the shortlist. Null texts are empty, and repeated rows count again.

@@ -61,7 +61,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     # A source's cut is at its last key that begins within the budget.
     started = _lay_out(docs, recipe).where(F.col("before") <= F.col("rest"))
-    last = F.max(F.struct(F.col("key").alias("cut"), (F.col("rest") - F.col("before")).alias("left")))
+    left = (F.col("rest") - F.col("before")).alias("left")
+    last = F.max(F.struct(F.col("key").alias("cut"), left))
     cuts = started.groupBy("source", "epochs").agg(last.alias("last"))
     cuts = as_lookup(cuts.select("source", "epochs", "last.*"))
     keyed = docs.where(F.col("text").rlike(f"[^{_SPACE}]"))
@@ -100,7 +101,8 @@ def _lay_out(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def _budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's ``target``, also as whole ``epochs`` and a ``rest`` of words."""
     sources = _weighted(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
-    sources = materialize(sources.withColumn("cap", F.col("source_size") * float(recipe.max_epochs)))
+    cap = F.col("source_size") * float(recipe.max_epochs)
+    sources = materialize(sources.withColumn("cap", cap))
     total = recipe.scale * (sources.agg(F.sum("source_size")).first()[0] or 0)
     target = F.least("cap", F.col("weight") * _words_per_weight(sources, total))
     budget, size = F.floor(F.col("target") + 0.5), F.greatest("source_size", F.lit(1))
@@ -116,7 +118,8 @@ def _weighted(sources: DataFrame, recipe: Recipe) -> DataFrame:
         return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
     counted = sources.withColumn("one", F.lit(1))
     numbered = with_sums_before(counted, [F.asc_nulls_last("source")], {"number": "one"})
-    weight = F.lit([float(value) for value in recipe.weights])[F.col("number") % len(recipe.weights)]
+    cycle = [float(value) for value in recipe.weights]
+    weight = F.lit(cycle)[F.col("number") % len(cycle)]
     return numbered.select(*sources.columns, weight.alias("weight"))
 
 
@@ -124,7 +127,7 @@ def _words_per_weight(sources: DataFrame, total: float) -> float:
     """The rate at which weights buy words, so that the capped targets add up to ``total``.
 
     Sources reach their caps in order of cap per weight. Supposing that those before any one source
-    are capped gives a rate for the others; no such rate is too high, and the right one is among them.
+    are capped gives a rate for the others. None of these rates is too high, and one is right.
     """
     wanted = sources.where(F.col("weight") > 0).withColumn("fill", F.col("cap") / F.col("weight"))
     all_caps = wanted.agg(F.sum("cap")).first()[0] or 0.0

@@ -12,15 +12,15 @@ from itertools import count
 
 import numpy as np
 
-# Distances come from squared norms, which leaves them this uncertain, as a share of the data's size.
+# Distances come from squared norms, which leaves them uncertain by this share of the data's size.
 _RELATIVE_ERROR = 1e-6
-# Queries whose bounds for a page differ by less than this share of the tree's radius visit together.
+# Queries visit a page together if their bounds differ by less than this share of the tree's radius.
 _VISIT_SLACK = 0.1
 
 
 @dataclass(frozen=True)
 class Page:
-    """The numbers of a page's points, and for each its stored distances. Leaves have no children."""
+    """The numbers of a page's points, and their stored distances. Leaves have no children."""
 
     entries: np.ndarray
     parent_distances: np.ndarray
@@ -44,7 +44,7 @@ class MTree:
         """Yield arrays of ``(query, point)`` numbers, with each point within its query's ``reach``.
 
         Pages are visited best first, by the least distance that a point in them could have. The
-        caller may lower ``reach`` in place after each yield, as it finds nearer points. A few points
+        caller may lower ``reach`` in place after each yield, as it finds nearer ones. A few points
         just beyond reach may come too.
         """
         size = max(np.linalg.norm(vectors, axis=1).max() for vectors in (queries, self._points))
@@ -53,7 +53,8 @@ class MTree:
 
         def enqueue(page: Page, asking: np.ndarray, to_parent: np.ndarray, bounds: np.ndarray):
             if len(asking):
-                heapq.heappush(queue, (bounds.min(), next(tickets), page, asking, to_parent, bounds))
+                visit = (page, asking, to_parent, bounds)
+                heapq.heappush(queue, (bounds.min(), next(tickets), *visit))
 
         to_first = distances(queries, self._points[:1])[:, 0]
         enqueue(self.root, np.arange(len(queries)), to_first, np.zeros(len(queries)))

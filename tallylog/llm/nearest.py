@@ -81,7 +81,8 @@ def search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
         reach = np.full(len(asked), np.inf)
         for queries, points in tree.search(np.column_stack([asked, np.zeros(len(asked))]), reach):
             others = np.flatnonzero(query_ids[queries] != ids[points])
-            for part in np.array_split(others, 1 + others.size * len(matrix.T) // _PRODUCTS_AT_ONCE):
+            parts = 1 + len(others) * matrix.shape[1] // _PRODUCTS_AT_ONCE
+            for part in np.array_split(others, parts):
                 query, point = queries[part], points[part]
                 best.offer(query, ids[point], np.vecdot(asked[query], stored[point]))
             full = best.scores[:, -1] > _NO_SCORE

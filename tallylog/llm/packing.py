@@ -29,7 +29,9 @@ Pattern = tuple[int, ...]
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: int
+) -> DataFrame:
     """``(doc_id, start, length, ids, doc_tokens)``: each text's ids and ``end_id``, in pieces.
 
     A document is cut after every ``max_tokens`` ids and nowhere else. ``ids`` holds little-endian
@@ -153,4 +155,5 @@ def _slots(patterns: Mapping[Pattern, int]) -> pa.Table:
             slots.append((length, first_rank, ranks[length], copies, sequence, offset))
             offset += copies * length
         sequence += count
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
+    columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
+    return pa.table(list(columns), _SLOT_COLUMNS)

@@ -11,7 +11,10 @@ from tallylog.session import shuffle_partitions
 
 
 def with_sums_before(
-    rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    sums: Mapping[str, str],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each ``name: column`` of ``sums``, that column's total over all earlier rows.
 

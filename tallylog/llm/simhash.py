@@ -70,7 +70,9 @@ def near_duplicates(
     return components(prints, max_distance, trie_rows)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """One row, unchanged, of each group of `near_duplicates`: that with the least id.
 
     Of rows that repeat, one stays. A null id stays only if its group has no other.
@@ -116,7 +118,7 @@ def _with_root(prints: DataFrame, max_distance: int, trie_rows: int) -> DataFram
 
 
 def _tries(distinct: DataFrame, max_distance: int, trie_rows: int) -> DataFrame:
-    """Each fingerprint in every trie that it belongs to. A trie's ``bits`` agree under its ``mask``."""
+    """Each fingerprint in all of its tries. A trie's members agree in ``bits`` under ``mask``."""
     pending, masks, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], None
     while True:
         finer = [F.lit(item) for mask in masks for item in (mask, _finer_masks(mask, max_distance))]
@@ -146,7 +148,8 @@ def _join_tries(batches: Batches, max_distance: int) -> Batches:
     for fingerprints, starts in _whole_tries(batches):
         roots = linked_roots(fingerprints.view(np.uint64), starts, max_distance)
         linked = roots != np.arange(len(roots))
-        yield pa.record_batch({"source": fingerprints[linked], "target": fingerprints[roots[linked]]})
+        edges = [fingerprints[linked], fingerprints[roots[linked]]]
+        yield pa.record_batch(edges, ["source", "target"])
 
 
 def _whole_tries(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:

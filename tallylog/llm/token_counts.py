@@ -34,13 +34,14 @@ class Vocabulary:
 
     @classmethod
     def of(cls, pieces: Mapping[str, float]) -> "Vocabulary":
-        """From pieces and their log probabilities. Any byte that they lack is a token of its own."""
+        """From pieces and their log probabilities. Any byte that they lack is a token itself."""
         fallback = min(pieces.values(), default=0) - _FALLBACK_PENALTY
         scores = {bytes([byte]): fallback for byte in range(256)}
         scores |= {piece.encode(): score for piece, score in pieces.items() if piece}
         prefixes = {piece[:size] for piece in scores for size in range(len(piece) + 1)}
         # In this order the edges, numbered by state and byte, come out sorted.
-        states = {prefix: at for at, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
+        ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
+        states = {prefix: number for number, prefix in enumerate(ordered)}
         return cls(
             np.array([256 * states[prefix[:-1]] + prefix[-1] for prefix in states if prefix]),
             np.array([scores.get(prefix, -np.inf) for prefix in states]),
@@ -83,7 +84,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         parts, sizes = pretokens(texts)
         distinct, places = arrays.distinct(parts)
         counts, scores = segment(distinct, shared.value)
-        return [arrays.run_sums(counts[places], sizes), sizes, arrays.run_sums(scores[places], sizes)]
+        n_tokens, log_prob = (arrays.run_sums(each[places], sizes) for each in (counts, scores))
+        return [n_tokens, sizes, log_prob]
 
     return annotate(docs, count, "n_tokens bigint, n_pretokens bigint, log_prob double")
 
@@ -108,7 +110,7 @@ def segment(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nda
     """The token count and the log probability of each word's best segmentation.
 
     Each node keeps a run of open pieces: for every suffix of its prefix that a piece begins with,
-    the state in the vocabulary, and the score and count of the best path to where the suffix starts.
+    the state in the vocabulary, and the score and count of the best path to the suffix's start.
     """
     word_counts, word_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
     run_lengths = np.ones(1, np.int64)

@@ -290,7 +290,7 @@ def _initial_vectors(
     """The features worth a vector, and their vectors, from their counts of clean and toxic texts.
 
     A label covers hundreds of words, too many to find the guilty ones from a random start. So one
-    component starts as the log-count ratio of Wang and Manning, 2012, less twice its standard error.
+    component starts as the log-count ratio of Wang and Manning, 2012, less two standard errors.
     """
     total = texts_with.sum(axis=0)
     known = np.argsort(-total, kind="stable")[: min(np.sum(total >= MIN_TEXTS), MAX_FEATURES)]

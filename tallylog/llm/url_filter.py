@@ -43,13 +43,13 @@ def url_path(url: Column) -> Column:
 
 
 def judge(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, its deciding ``rule`` and the ``verdict``.
 
     A rule fits its host and all subdomains, where the path starts with its own. The longest rule
     wins; of equally long ones, that with the longer host, and then the one that blocks. Without a
     fitting rule, ``rule`` is null and the verdict is ``default``. A URL that is null or lacks
     ``://`` has an empty host and path. Rules with a null host or verdict are ignored, and a null
-    path fits any. Every row of ``pages`` comes back once; the new columns replace any of their names.
+    path fits any. Every row of ``pages`` comes back once; new columns replace any of their names.
     """
     url = F.col("url")
     # The tail lets a large host, or a repeated URL, span several ranges inside the host's interval.

@@ -54,7 +54,8 @@ class WordNetwork:
         for window in arrays.portions(steps.sizes, _TOKENS_AT_ONCE):
             positions = steps.positions[bounds[window.start] : bounds[window.stop]]
             sizes, vectors = steps.sizes[window], self.weights["inputs"]
-            states, _ = neural.gru(self.weights, "gru", vectors, symbols[positions - 1], sizes, state)
+            inputs = symbols[positions - 1]
+            states, _ = neural.gru(self.weights, "gru", vectors, inputs, sizes, state)
             logs[positions], _ = self._predict(states, symbols[positions])
             state = states[-sizes[-1] :]
         return arrays.run_sums(logs, lengths)
@@ -72,7 +73,8 @@ class WordNetwork:
         for first in range(0, length, WINDOW_STEPS):
             sizes = steps.sizes[first : first + WINDOW_STEPS]
             positions = steps.positions[bounds[first] : bounds[first + len(sizes)]]
-            _, gradients, state = self.loss(symbols[positions - 1], symbols[positions], sizes, state)
+            inputs, targets = symbols[positions - 1], symbols[positions]
+            _, gradients, state = self.loss(inputs, targets, sizes, state)
             optimizer.step(gradients, rate)
 
     def loss(
@@ -92,7 +94,7 @@ class WordNetwork:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradients: neural.Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log probability; with ``gradients``, those of their negative sum as well."""
+        """Each target's log probability; with ``gradients``, also those of their negative sum."""
         sizes = np.diff(self.class_starts)
         classes = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)[targets]
         order = np.argsort(classes, kind="stable")
@@ -118,9 +120,11 @@ class WordNetwork:
 
         choose("classes", slice(None), slice(None), classes.astype(np.intp))
         runs = arrays.offsets_of(np.bincount(classes, minlength=len(sizes))).tolist()
-        for (first, end), (start, stop) in zip(pairwise(self.class_starts.tolist()), pairwise(runs)):
+        members = pairwise(self.class_starts.tolist())
+        for (first, end), (start, stop) in zip(members, pairwise(runs)):
             if end - first > 1 and stop > start:
-                choose("members", slice(first, end), slice(start, stop), targets[start:stop] - first)
+                rows = slice(start, stop)
+                choose("members", slice(first, end), rows, targets[rows] - first)
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
