@@ -37,7 +37,8 @@ def join_lookup(
     salts = _salts_per_key(rows, keys)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how, also).drop("_salt")
+    # Left to itself, Spark would judge the lookup by its compressed size.
+    return join_null_safe(salted, copies.hint("merge"), [*keys, "_salt"], how, also).drop("_salt")
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
