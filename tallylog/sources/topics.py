@@ -94,16 +94,16 @@ class FolderTopic:
             raise ValueError(f"starting must be latest or earliest, not {starting!r}")
         files, marker = Files(self.spark, checkpoint), f"{checkpoint}/backlog.json"
         if not files.exists(marker):
-            files.publish_text(marker, json.dumps(self._end() if starting == "latest" else None))
+            backlog = Files(self.spark, self.path).names(self.path) if starting == "latest" else []
+            files.publish_text(marker, json.dumps(backlog))
 
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
-        stream = reader.parquet(self.path)
+        # Spark would pass over files that are a week older than the newest it has seen.
+        options = {"maxFileAge": "36500d", **self.options}
+        stream = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(self.path)
         if backlog := json.loads(files.read_text(marker)):
             # Conditions on file metadata skip whole files, so the backlog is never opened.
-            written = F.col("_metadata.file_modification_time")
-            end = F.timestamp_micros(F.lit(backlog["written"]))
-            stream = stream.where(written >= end)
-            stream = stream.where(~F.col("_metadata.file_name").isin(backlog["names"]))
+            name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+            stream = stream.where(~name.isin(backlog))
         return stream
 
     def send(self, payloads: DataFrame) -> None:
@@ -123,12 +123,3 @@ class FolderTopic:
         """Add recorded messages, keeping their partitions, offsets and arrival times."""
         writer = messages.select(*MESSAGE_COLUMNS).write.mode("append")
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.path)
-
-    def _end(self) -> dict | None:
-        """When the newest files were written, and their names; None for an empty topic."""
-        listing = self.spark.read.format("binaryFile").load(self.path)
-        moments = listing.groupBy(F.unix_micros("modificationTime").alias("written")).agg(
-            F.collect_list("_metadata.file_name").alias("names")
-        )
-        newest = moments.orderBy(F.desc("written")).first()
-        return newest.asDict() if newest else None

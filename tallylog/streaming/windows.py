@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylog.functions.times import MINUTE, from_instant, period_start, to_instant
+from tallylog.functions.times import DAY, MINUTE, duration, from_instant, period_start, to_instant
 from tallylog.operators.estimates import PERCENTILE_ACCURACY, distinct_sketch
 from tallylog.operators.filters import having
 from tallylog.operators.parsing import parse_requests
@@ -14,6 +14,9 @@ from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import FileTable, Table, by_date
 from tallylog.streaming.runner import DEFAULT_TRIGGER, append_to, upsert_to
 
+# Spark's watermark starts at 1970 and drops all before it. This moves even the year 1 past that.
+_WATERMARK_SHIFT = 720_000 * DAY
+
 
 def minute_windows(
     logs: DataFrame, by: Sequence[str] = (), lateness: str | None = None
@@ -22,15 +25,16 @@ def minute_windows(
 
     Without ``lateness`` nothing is dropped, and state grows by a row per minute and group. With
     it, such as ``"1 minute"``, a minute closes once a request that much past its end was seen;
-    its state is released and its later rows are dropped, as are all rows from before 1970.
+    its state is released and its later rows are dropped.
     """
-    events = having(logs, "time", *by).withColumn("instant", to_instant(F.col("time")))
+    shift = duration(_WATERMARK_SHIFT)
+    events = having(logs, "time", *by).withColumn("instant", to_instant(F.col("time") + shift))
     if lateness:
         events = events.withWatermark("instant", lateness)
     windows = events.groupBy(F.window("instant", "1 minute"), *by).agg(
         F.count("*").alias("count"), F.avg("latency").alias("avg_latency")
     )
-    minute = from_instant(F.col("window.start")).alias("time_minute")
+    minute = (from_instant(F.col("window.start")) - shift).alias("time_minute")
     return windows.select(minute, *by, "count", "avg_latency")
 
 
