@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylog.sources import stores
-from tallylog.sources.tables import Table
+from tallylog.sources.tables import GRAINS, Table
 from tallylog.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from tallylog.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 
@@ -49,7 +49,7 @@ STREAM = [
     argument("--trigger", f"the batch interval, or {AVAILABLE_NOW}", default=DEFAULT_TRIGGER),
     argument("--starting", "a new job's start", choices=["latest", "earliest"], default="latest"),
 ]
-GRAIN = argument("--grain", "the table's folders", choices=["day", "hour", "minute"], default="day")
+GRAIN = argument("--grain", "a new table's folders", choices=list(GRAINS), default="minute")
 SERVING_TABLE = [
     required("--table", f"the serving table: a path, or {_CASSANDRA_PREFIX}KEYSPACE.TABLE"),
     GRAIN,
@@ -80,4 +80,4 @@ def open_serving_table(spark: SparkSession, args: Namespace) -> Table:
     if args.table.startswith(_CASSANDRA_PREFIX):
         keyspace, table = args.table.removeprefix(_CASSANDRA_PREFIX).split(".")
         return stores.cassandra_table(spark, keyspace, table, dict(args.table_option))
-    return stores.serving_table(spark, args.table, args.grain, options=dict(args.table_option))
+    return stores.open_serving_table(spark, args.table, args.grain, dict(args.table_option))

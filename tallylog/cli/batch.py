@@ -1,14 +1,14 @@
 """Commands that run once and end."""
 
 import inspect
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylog.cli import arguments as shared
 from tallylog.cli.arguments import argument, open_serving_table, open_topic, required
-from tallylog.operators import maintenance
+from tallylog.operators import erasure, maintenance
 from tallylog.operators.reports import Report
 from tallylog.plans import (
     clients,
@@ -48,8 +48,9 @@ def live(spark: SparkSession, args: Namespace) -> None:
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
-    """Compute the five history panels from a folder of CSV exports."""
-    _deliver_report(exports.history_of_exports(spark, args.exports, args.since), args.output)
+    """Compute the five history panels from the lake, or from a folder of CSV exports."""
+    history_of = stores.history_of_lake if args.lake else exports.history_of_exports
+    _deliver_report(history_of(spark, args.lake or args.exports, args.since), args.output)
 
 
 def reprocess(spark: SparkSession, args: Namespace) -> None:
@@ -70,10 +71,8 @@ def import_csv(spark: SparkSession, args: Namespace) -> None:
 
 
 def export_csv(spark: SparkSession, args: Namespace) -> None:
-    """Export the serving table as CSV files, and print the folder that holds them."""
-    export = exports.export_csv(open_serving_table(spark, args).read(), args.exports)
-    for folder in export.version().folders:
-        print(f"{export.path}/{folder}")
+    """Export the serving table as CSV files, in place of the previous export."""
+    exports.export_csv(open_serving_table(spark, args).read(), args.exports)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -90,13 +89,13 @@ def restore_referers(spark: SparkSession, args: Namespace) -> None:
 
 def repair_buckets(spark: SparkSession, args: Namespace) -> None:
     """Move the rows of a Parquet serving table to the minute bucket of their UTC time."""
-    maintenance.repair_time_buckets(stores.serving_table(spark, args.table, args.grain))
+    maintenance.repair_time_buckets(stores.open_serving_table(spark, args.table))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a Parquet serving table, and print the folders now out of use."""
-    table = stores.serving_table(spark, args.table, args.grain)
-    table.compact()
+    table = stores.open_serving_table(spark, args.table)
+    maintenance.compact(table)
     print(*table.unused_folders(), sep="\n")
 
 
@@ -107,6 +106,22 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     print(*lake.unused_folders(), sep="\n")
 
 
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase clients from the lake or serving table and the archive; print the folders to delete."""
+    open_table = stores.lake_table if args.lake else stores.open_serving_table
+    table = open_table(spark, args.lake or args.table)
+    raw = archive.archive_table(spark, args.archive)
+    hosts = spark.read.text(args.hosts).toDF("host").where("host <> ''")
+    erasure.erase_clients(table, raw, hosts)
+    print(*table.unused_folders(), *raw.unused_folders(), sep="\n")
+
+
+def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Move quarantined messages that lack only a time into the serving table, at their arrival."""
+    quarantine = ingest.quarantine_table(spark, args.quarantine)
+    ingest.replay_quarantine(quarantine, open_serving_table(spark, args))
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made plans on a dataset folder."""
     _deliver(PLANS[args.plan](spark, args.dataset), args.output)
@@ -125,16 +140,30 @@ def _deliver_report(report: Report, output: str | None) -> None:
         _deliver(rows.orderBy("position"), output and f"{output}/{name}")
 
 
+def _history_source(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lake", help="the typed lake")
+    source.add_argument("--exports", help="the folder of CSV files")
+
+
+def _request_store(parser: ArgumentParser) -> None:
+    store = parser.add_mutually_exclusive_group(required=True)
+    store.add_argument("--lake", help="the typed lake")
+    store.add_argument("--table", help="the serving table's path")
+
+
+_ARCHIVE = required("--archive", "the raw archive")
+_HOSTS = required("--hosts", "a text file with one client address on each line")
 _OUTPUT = argument("--output", "a new folder for the result as Parquet; else its top is printed")
 _EXPORTS = required("--exports", "the folder of CSV files")
 _NAME = argument("--name", "names this import, so that running it again stores nothing twice")
-_PARQUET_TABLE = [required("--table", "the serving table's path"), shared.GRAIN]
+_PARQUET_TABLE = [required("--table", "the serving table's path")]
 _KEEP_FROM = required("--keep-from", "the oldest date to keep", type=date.fromisoformat)
 _PLAN = argument("plan", f"one of {', '.join(PLANS)}", choices=list(PLANS), metavar="plan")
 
 COMMANDS = {
     live: [*shared.SERVING_TABLE, shared.AS_OF, _OUTPUT],
-    history: [_EXPORTS, shared.SINCE, _OUTPUT],
+    history: [_history_source, shared.SINCE, _OUTPUT],
     reprocess: [*shared.ARCHIVE_RANGE, _OUTPUT],
     publish: [*shared.SERVING_TABLE, *shared.TOPIC],
     import_csv: [_EXPORTS, *shared.SERVING_TABLE, shared.QUARANTINE, _NAME],
@@ -144,5 +173,7 @@ COMMANDS = {
     repair_buckets: _PARQUET_TABLE,
     compact: _PARQUET_TABLE,
     expire: [shared.LAKE, _KEEP_FROM, _OUTPUT],
+    erase: [_request_store, _ARCHIVE, _HOSTS],
+    replay_quarantine: [*shared.SERVING_TABLE, shared.QUARANTINE],
     run: [_PLAN, argument("dataset", "the folder of Parquet tables"), _OUTPUT],
 }

@@ -54,7 +54,7 @@ def archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def live_refresh(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Ingest the topic and refresh the six live panel tables after each batch."""
+    """Ingest the topic and refresh the six live panel tables at every trigger."""
     return dashboards.live_refresh(
         subscribe(spark, args),
         open_serving_table(spark, args),

@@ -1,5 +1,7 @@
 """Small file operations on any Hadoop file system (``hdfs://``, ``s3a://``, local paths)."""
 
+import re
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,18 +11,24 @@ class Files:
     """The file system that ``location`` lies on."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted entries of a folder, without hidden ones; none if it doesn't exist."""
-        if not self.exists(folder):
+    def names(self, folder: str, depth: int = 1) -> list[str]:
+        """The sorted paths that lie ``depth`` levels below a folder, without hidden ones."""
+        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/[^_.]*" * depth
+        found = self._fs.globStatus(self._path(pattern))
+        if not found:
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # One text for all, since each call into the JVM takes longer than listing an entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme = text.partition("/")[0]
+        return sorted("/".join(path.split("/")[-depth:]) for path in text.split(f",{scheme}/"))
 
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files in a folder."""
@@ -33,6 +41,18 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes:
+        """A file's bytes before the first line feed, unpacked if need be, without reading on."""
+        location = self._path(path)
+        codec, stream = self._codecs.getCodec(location), self._fs.open(location)
+        try:
+            stream, line = codec.createInputStream(stream) if codec else stream, b""
+            while b"\n" not in line and (more := stream.readNBytes(1024)):
+                line += more
+            return line.partition(b"\n")[0]
+        finally:
+            stream.close()
+
     def publish_text(self, path: str, text: str) -> None:
         self.publish_bytes(path, text.encode())
 
@@ -72,3 +92,8 @@ class Files:
             raise FileExistsError(folder)
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._fs.getConf())

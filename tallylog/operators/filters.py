@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.functions.numbers import is_error, status
-from tallylog.functions.times import time_literal
+from tallylog.functions.times import as_utc, time_literal
 from tallylog.schema import LOG_COLUMNS
 
 
@@ -16,7 +16,13 @@ def filter_bucket(logs: DataFrame, bucket: str) -> DataFrame:
 
 
 def filter_since(logs: DataFrame, cutoff: datetime) -> DataFrame:
-    """The requests at or after ``cutoff``."""
+    """The requests at or after ``cutoff``.
+
+    A lake's ``log_date``, the date of ``time``, lets Spark skip the folders of earlier dates.
+    """
+    # Where messages have a log_date it is that of their arrival, which says nothing about the time.
+    if "log_date" in logs.columns and "msg_offset" not in logs.columns:
+        logs = logs.where(F.col("log_date") >= as_utc(cutoff).date())
     return logs.where(F.col("time") >= time_literal(cutoff))
 
 

@@ -4,6 +4,7 @@ Each touches only the partitions that need it, takes effect whole or not at all,
 nothing when it is run again. A table that has the audit columns named below gets them filled in.
 """
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,12 @@ def repair_time_buckets(table: FileTable) -> None:
     table.rewrite(table.partitions_of(table.read().where(wrong)), repair)
 
 
+def compact(table: FileTable) -> None:
+    """Merge the small files of each partition that several writes have added to."""
+    scattered = [value for value, folders in table.folders().items() if len(folders) > 1]
+    table.rewrite(scattered, lambda rows: rows)
+
+
 def expire_and_compact(lake: FileTable, keep_from: date) -> DataFrame:
     """Drop a lake's dates before ``keep_from``, and rewrite the others without repeated rows.
 
@@ -85,10 +92,12 @@ def expire_and_compact(lake: FileTable, keep_from: date) -> DataFrame:
     before and after, and the bytes and data files that remain.
     """
     before = materialize(lake.read().groupBy("log_date").agg(F.count("*").alias("rows_before")))
-    days = set(lake.partitions())
-    expired = {day for day in days - {NULL_PARTITION} if day < keep_from.isoformat()}
-    lake.drop(expired)
-    lake.rewrite(days - expired, lambda rows: rows.distinct(), label="distinct")
+    days, compaction = lake.folders(), Batch("compaction", time.time_ns())
+    expired = {day for day in days.keys() - {NULL_PARTITION} if day < keep_from.isoformat()}
+    compacted = {day for day in days if all(compaction.mark in folder for folder in days[day])}
+    filled = {str(row.log_date) for row in before.select("log_date").collect()}
+    lake.rewrite(expired & filled, lambda rows: rows.limit(0))
+    lake.rewrite(days.keys() - expired - compacted, lambda rows: rows.distinct(), compaction)
 
     after = (
         lake.read()

@@ -66,6 +66,14 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     return accepted(parse_messages(messages)).drop("value")
 
 
+def requests_at_arrival(messages: DataFrame) -> DataFrame:
+    """Add the request columns to messages that hold a JSON object, with arrival as the time."""
+    time = F.col("arrived_at")
+    fields = flatten_record(F.col("_record")) | {"time": time, "time_bucket": minute_bucket(time)}
+    parsed = messages.withColumn("_record", parse_record(decode_payload(F.col("value"))))
+    return parsed.withColumns(fields).drop("_record")
+
+
 def encode_requests(logs: DataFrame) -> DataFrame:
     """One payload, ``value``, for each request: the inverse of `parse_requests`."""
     return logs.select(encode_record(F.struct(*LOG_COLUMNS)).alias("value"))

@@ -1,11 +1,13 @@
 """The live and history dashboards, whole and panel by panel."""
 
-from datetime import datetime
-from functools import partial
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallylog.functions.times import current_bucket
+from tallylog.functions.times import current_bucket, time_literal
 from tallylog.operators import filters, panels, reports
 from tallylog.operators.sampling import SAMPLE_SCHEMA, stratified_sample
 from tallylog.plans import defaults
@@ -13,7 +15,7 @@ from tallylog.schema import LOG_COLUMNS
 from tallylog.scratch import materialize, scratch_path
 from tallylog.sources import exports
 from tallylog.sources.dataset import access_logs, export_lines, log_messages
-from tallylog.sources.stores import serving_table
+from tallylog.sources.stores import history_of_lake, lake_table, serving_table
 from tallylog.streaming import dashboards
 from tallylog.streaming.ingest import quarantine_table
 from tallylog.streaming.replay import Replay
@@ -41,18 +43,46 @@ def live_report(spark: SparkSession, data_dir: str, as_of: datetime = defaults.A
 def live_refresh(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The six stored live panels after the whole topic went through ingestion and refresh."""
     replay = Replay(log_messages(spark, data_dir))
-    job = partial(
-        dashboards.live_refresh,
-        table=serving_table(spark, replay.path("table")),
-        quarantine=quarantine_table(spark, replay.path("quarantine")),
-        panel_folder=replay.path("panels"),
-        as_of=as_of,
-    )
-    replay.run(job, [defaults.RESTART])
+    replay.run(partial(_live_job(spark, replay), as_of=as_of), [defaults.RESTART])
     stored = dashboards.read_panels(dashboards.live_panel_tables(spark, replay.path("panels")))
     return reports.stack_panels(stored, ["bucket", *LIVE_COLUMNS])
 
 
+def live_clock_refresh(
+    spark: SparkSession, data_dir: str, ticks: Mapping[datetime, bool] = defaults.CLOCK_TICKS
+) -> DataFrame:
+    """The stored live panels, and the minute's ``total``, after each tick of a clock.
+
+    ``ticks`` says of each whether the topic has delivered all up to it; by the last, it has all.
+    """
+    replay = Replay(log_messages(spark, data_dir))
+    job = _live_job(spark, replay)
+    tables = dashboards.live_panel_tables(spark, replay.path("panels"))
+    seen, delivered_to = [], None
+    for tick, delivers in ticks.items():
+        if delivers:
+            end = None if tick == max(ticks) else tick + timedelta(microseconds=1)
+            replay.arrive(delivered_to, end)
+            delivered_to = end
+        replay.catch_up(partial(job, clock=lambda now=tick: now))
+        stored = dashboards.read_panels(tables)
+        total = stored["latency_points"].agg(F.count("*").alias("count"))
+        labels = {"bucket": F.lit(current_bucket(tick)), "position": F.lit(1)}
+        stored["total"] = total.withColumns(labels)
+        stacked = reports.stack_panels(stored, ["bucket", *LIVE_COLUMNS])
+        seen.append(materialize(stacked.select(time_literal(tick).alias("refreshed_at"), "*")))
+    return reduce(DataFrame.unionByName, seen)
+
+
+def lake_history_report(
+    spark: SparkSession, data_dir: str, since: datetime = defaults.CUTOFF
+) -> DataFrame:
+    """The five history panels from ``since`` on, straight from the stored requests as a lake."""
+    path = scratch_path(spark, "lake")
+    lake_table(spark, path).append(filters.having(access_logs(spark, data_dir), "time"))
+    return reports.stack_panels(history_of_lake(spark, path, since), HISTORY_COLUMNS)
+
+
 def history_report(
     spark: SparkSession, data_dir: str, since: datetime = defaults.CUTOFF
 ) -> DataFrame:
@@ -152,3 +182,12 @@ def errors_since_cutoff(
 ) -> DataFrame:
     """The failed requests from ``since`` on, with their status as a number."""
     return filters.errors_since(access_logs(spark, data_dir), since)
+
+
+def _live_job(spark: SparkSession, replay: Replay) -> partial:
+    return partial(
+        dashboards.live_refresh,
+        table=serving_table(spark, replay.path("table"), defaults.BULK_GRAIN),
+        quarantine=quarantine_table(spark, replay.path("quarantine")),
+        panel_folder=replay.path("panels"),
+    )

@@ -27,3 +27,17 @@ FORECAST_DATE = date(2025, 1, 24)
 # Labels from these moments on are held out of training.
 INCIDENT_TEST_FROM = datetime(2025, 1, 23, 0, 0)
 BOT_TEST_FROM = datetime(2025, 1, 27, 0, 0)
+
+# Plans load days of traffic at once, so their tables get coarse folders and files of a useful size.
+# A job on a live stream uses each table's own, finer default.
+BULK_GRAIN = "day"
+
+# The ticks of a replayed live dashboard's clock, and whether the topic has delivered by then or is
+# having an outage.
+CLOCK_TICKS = {
+    datetime(2025, 1, 23, 21, 0, 40): True,
+    datetime(2025, 1, 23, 21, 0, 50): False,
+    datetime(2025, 1, 23, 21, 1, 0): False,
+    datetime(2025, 1, 23, 21, 1, 10): True,
+    datetime(2025, 1, 25, 6, 0, 0): True,
+}

@@ -15,7 +15,7 @@ from tallylog.functions.times import current_bucket, utc_date
 from tallylog.functions.wire import TEXT_KEYS, decode_payload, parse_record, unquoted_int
 from tallylog.operators.csv_lines import export_fields
 from tallylog.plans import defaults
-from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA, MESSAGE_ID_SCHEMA, column_names
+from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA, MESSAGE_ID, MESSAGE_ID_SCHEMA, column_names
 from tallylog.scratch import scratch_path
 from tallylog.sources import archive, exports, stores
 from tallylog.sources.dataset import TABLE_SCHEMAS, access_logs, export_lines, log_messages, spread
@@ -34,7 +34,18 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after ingesting the topic: each refused message with the reason."""
     _, quarantine = _ingest_recording(spark, data_dir)
-    return quarantine.read().drop("log_date")
+    return quarantine.read().drop("log_date", "recovery")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each message is after those without a usable time were recovered from quarantine."""
+    schema = f"{MESSAGE_ID_SCHEMA}, reason string, {LOG_SCHEMA}"
+    table, quarantine = _ingest_recording(spark, data_dir, schema=schema)
+    ingest.replay_quarantine(quarantine, table)
+    state = F.when(F.col("reason").isNull(), "ingested").otherwise("recovered")
+    left = quarantine.read().withColumn("state", F.lit("quarantined"))
+    both = table.read().withColumn("state", state).unionByName(left, allowMissingColumns=True)
+    return both.select(*MESSAGE_ID, "state", "reason", *LOG_COLUMNS)
 
 
 def ingest_resume_from_latest(
@@ -46,7 +57,7 @@ def ingest_resume_from_latest(
     """What a job stores that skips the backlog, is stopped, and catches up; by message and run."""
     replay = Replay(log_messages(spark, data_dir))
     schema = f"{MESSAGE_ID_SCHEMA}, run int, {LOG_SCHEMA}"
-    table = stores.serving_table(spark, replay.path("table"), schema=schema)
+    table = stores.serving_table(spark, replay.path("table"), defaults.BULK_GRAIN, schema)
     quarantine = ingest.quarantine_table(spark, replay.path("quarantine"))
 
     def start(run: int, messages: DataFrame, checkpoint: str, trigger: str) -> StreamingQuery:
@@ -84,7 +95,7 @@ def serving_table_upsert(
 ) -> DataFrame:
     """A keyed serving table after the whole topic: the last write for each key."""
     replay = Replay(log_messages(spark, data_dir))
-    table = stores.keyed_serving_table(spark, replay.path("table"), keys)
+    table = stores.keyed_serving_table(spark, replay.path("table"), keys, defaults.BULK_GRAIN)
     replay.run(partial(ingest.upsert_requests, table=table), [defaults.RESTART])
     return table.read().select(*LOG_COLUMNS)
 
@@ -92,7 +103,7 @@ def serving_table_upsert(
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after ingesting the topic with each distinct request stored once."""
     replay = Replay(log_messages(spark, data_dir))
-    table = stores.serving_table(spark, replay.path("table"))
+    table = stores.serving_table(spark, replay.path("table"), defaults.BULK_GRAIN)
     replay.run(partial(ingest.ingest_without_resends, table=table), [defaults.RESTART])
     return table.read().select(*LOG_COLUMNS)
 
@@ -129,9 +140,9 @@ def read_lake(
 
 
 def read_table(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
-    """One minute bucket, read from only its own folder of a serving table."""
-    table = stores.serving_table(spark, scratch_path(spark, "table"))
-    table.append(access_logs(spark, data_dir))
+    """One minute bucket, read from only its own folder of a serving table that is kept by hour."""
+    table = stores.serving_table(spark, scratch_path(spark, "table"), "hour")
+    table.append(table.balance(access_logs(spark, data_dir)))
     return stores.read_bucket(table, current_bucket(as_of))
 
 
@@ -168,15 +179,16 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored requests exported as CSV files and read back."""
     folder = scratch_path(spark, "export")
-    return exports.export_csv(spread(access_logs(spark, data_dir)), folder).read()
+    exports.export_csv(spread(access_logs(spark, data_dir)), folder)
+    return exports.read_csv(spark, folder)
 
 
 def _ingest_recording(
-    spark: SparkSession, data_dir: str, lake: FileTable | None = None
+    spark: SparkSession, data_dir: str, lake: FileTable | None = None, schema: str = LOG_SCHEMA
 ) -> tuple[FileTable, FileTable]:
     """The serving table and the quarantine after a replay through the ingestion job."""
     replay = Replay(log_messages(spark, data_dir))
-    table = stores.serving_table(spark, replay.path("table"))
+    table = stores.serving_table(spark, replay.path("table"), defaults.BULK_GRAIN, schema)
     quarantine = ingest.quarantine_table(spark, replay.path("quarantine"))
     job = partial(ingest.ingest, table=table, lake=lake, quarantine=quarantine)
     replay.run(job, [defaults.RESTART])

@@ -12,7 +12,6 @@ from tallylog.operators.latency import latency_thresholds
 from tallylog.plans import defaults
 from tallylog.scratch import materialize
 from tallylog.sources.dataset import access_logs, log_messages
-from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import FileTable
 from tallylog.streaming import alerts, retries, sessions, windows
 from tallylog.streaming.replay import Replay
@@ -59,20 +58,21 @@ def stream_slow_requests(
 
 def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client visits, open ones included, joined wherever a late request bridged two."""
-    return _replayed(spark, data_dir, sessions.track_sessions, sessions.session_table)
+    open_table = partial(sessions.session_table, grain=defaults.BULK_GRAIN)
+    return _replayed(spark, data_dir, sessions.track_sessions, open_table)
 
 
 def stream_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server error with the client's retry within a minute, and whether that worked."""
-    outcomes = _replayed(spark, data_dir, retries.track_retry_outcomes, retries.retry_outcome_table)
-    return outcomes.drop("method")
+    open_table = partial(retries.retry_outcome_table, grain=defaults.BULK_GRAIN)
+    return _replayed(spark, data_dir, retries.track_retry_outcomes, open_table).drop("method")
 
 
 def _replayed(
     spark: SparkSession,
     data_dir: str,
     job: Callable[..., StreamingQuery],
-    open_table: Callable[[SparkSession, str], FileTable | KeyedTable],
+    open_table: Callable[[SparkSession, str], FileTable],
 ) -> DataFrame:
     replay = Replay(log_messages(spark, data_dir))
     table = open_table(spark, replay.path("table"))

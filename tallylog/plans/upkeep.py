@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylog.operators import maintenance, quality
+from tallylog.operators import erasure, maintenance, quality
 from tallylog.operators.filters import having
 from tallylog.plans import defaults
-from tallylog.schema import LOG_SCHEMA, column_names
+from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA, MESSAGE_COLUMNS, column_names
 from tallylog.scratch import scratch_path
-from tallylog.sources.archive import archive_batch, archived_dates, read_archive
-from tallylog.sources.dataset import access_logs, log_messages
+from tallylog.sources.archive import archive_batch, archive_table, archived_dates, read_archive
+from tallylog.sources.dataset import access_logs, host_labels, log_messages
 from tallylog.sources.stores import lake_table, serving_table
 
 
@@ -34,7 +34,7 @@ def restore_lost_referers(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after moving rows to their right minute bucket, marked ``repaired``."""
     schema = f"{LOG_SCHEMA}, old_bucket string, repaired boolean"
-    table = serving_table(spark, scratch_path(spark, "table"), schema=schema)
+    table = serving_table(spark, scratch_path(spark, "table"), defaults.BULK_GRAIN, schema)
     untouched = {"old_bucket": F.col("time_bucket"), "repaired": F.lit(False)}
     table.append(access_logs(spark, data_dir).withColumns(untouched))
     maintenance.repair_time_buckets(table)
@@ -48,10 +48,23 @@ def lake_expire_and_compact(
     lake = lake_table(spark, scratch_path(spark, "lake"))
     lake.append(having(access_logs(spark, data_dir), "time"))
     report = maintenance.expire_and_compact(lake, keep_from)
-    lake.vacuum(grace_seconds=0)
+    lake.delete_replaced()
     return report
 
 
+def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of the request table and the raw archive after erasing every reviewed host."""
+    table = lake_table(spark, scratch_path(spark, "table"))
+    archive = archive_table(spark, scratch_path(spark, "raw-lake"))
+    table.append(access_logs(spark, data_dir))
+    archive.append(log_messages(spark, data_dir))
+    hosts = host_labels(spark, data_dir).where(~F.col("host").isin("-", ""))
+    erasure.erase_clients(table, archive, hosts)
+    requests = table.read().select(F.lit("table").alias("store"), *LOG_COLUMNS)
+    messages = archive.read().select(F.lit("archive").alias("store"), *MESSAGE_COLUMNS)
+    return requests.unionByName(messages, allowMissingColumns=True)
+
+
 def minute_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute summary after one load per arrival date, the last of them submitted twice."""
     lake = scratch_path(spark, "raw-lake")

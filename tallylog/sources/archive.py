@@ -3,54 +3,48 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylog.files import Files
-from tallylog.functions.times import utc_date
 from tallylog.operators.parsing import parse_requests
-from tallylog.schema import LOG_COLUMNS, MESSAGE_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
-from tallylog.streaming.runner import DEFAULT_TRIGGER, stream_writer
+from tallylog.schema import LOG_COLUMNS, MESSAGE_ID, MESSAGE_SCHEMA
+from tallylog.sources.stores import read_dates
+from tallylog.sources.tables import FileTable, by_date
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch
+
+
+def archive_table(spark: SparkSession, path: str) -> FileTable:
+    return FileTable(spark, path, MESSAGE_SCHEMA, by_date("arrived_at"))
 
 
 def archive_stream(
     messages: DataFrame, path: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Archive a stream of messages, valid or not. Spark's file sink stores each exactly once."""
-    writer = stream_writer(_dated(messages), checkpoint, trigger)
-    return writer.format("parquet").partitionBy("log_date").start(path)
+    """Archive a stream of messages, valid or not, each exactly once."""
+    archive = archive_table(messages.sparkSession, path)
+    return each_batch(messages, archive.append, checkpoint, trigger)
 
 
 def archive_batch(messages: DataFrame, path: str) -> None:
-    """Start a new archive from recorded messages."""
-    _dated(messages).write.partitionBy("log_date").parquet(path)
+    """Add recorded messages to an archive."""
+    archive_table(messages.sparkSession, path).append(messages)
 
 
 def archived_dates(spark: SparkSession, path: str) -> list[date]:
     """The arrival dates that the archive has a folder for, in order."""
-    return [date.fromisoformat(name.partition("=")[2]) for name in Files(spark, path).names(path)]
+    return [date.fromisoformat(day) for day in archive_table(spark, path).partitions()]
 
 
 def read_archive(
-    spark: SparkSession, path: str, start: date | None = None, end: date | None = None
+    spark: SparkSession, path: str, start: date = date.min, end: date = date.max
 ) -> DataFrame:
     """The messages that arrived from ``start`` to ``end``, both included.
 
-    Only the files of those dates are read.
+    Only the folders of those dates are listed and read.
     """
-    messages = spark.read.schema(f"{MESSAGE_SCHEMA}, log_date date").parquet(path)
-    if start:
-        messages = messages.where(F.col("log_date") >= start)
-    if end:
-        messages = messages.where(F.col("log_date") <= end)
-    return messages
+    return read_dates(archive_table(spark, path), start, end)
 
 
 def reprocess_archive(spark: SparkSession, path: str, start: date, end: date) -> DataFrame:
     """Type a range of arrival dates in batch, giving the rows that streaming ingestion gives."""
     requests = parse_requests(read_archive(spark, path, start, end))
     return requests.select(*MESSAGE_ID, "log_date", *LOG_COLUMNS)
-
-
-def _dated(messages: DataFrame) -> DataFrame:
-    return messages.select(*MESSAGE_COLUMNS, utc_date("arrived_at").alias("log_date"))

@@ -1,17 +1,22 @@
 """CSV exports: writing our own, and reading files that come with headers of their own."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallylog.files import Files
 from tallylog.functions.csv_text import QUOTING
 from tallylog.operators.csv_lines import headers_and_bodies, parse_fields, pick_fields
 from tallylog.operators.joins import join_lookup
 from tallylog.operators.parsing import accepted, rejected
-from tallylog.operators.ranking import index_in_task
 from tallylog.operators.reports import Report, history_report
-from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA
+from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA, column_names
 from tallylog.sources.tables import Batch, FileTable, Table
 
 # Standard quoting, and nothing trimmed, so that any text survives the round trip.
@@ -27,32 +32,43 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'",
 }
 
+# The name of a file that `export_csv` wrote.
+_OWN_FILE = re.compile(r"export-[0-9a-f]{32}-\d+\.csv")
 
-def csv_table(spark: SparkSession, folder: str, schema: str = LOG_SCHEMA) -> FileTable:
-    """The export in ``folder``. Reading gives back what was written, with empty text as null."""
-    return FileTable(spark, folder, schema, file_format="csv", options=_CSV_OPTIONS)
+_OPEN_FILES = 32
 
 
-def export_csv(logs: DataFrame, folder: str, schema: str = LOG_SCHEMA) -> FileTable:
-    """Write the requests that have a time as UTF-8 CSV files, each with a header.
+def export_csv(logs: DataFrame, folder: str, schema: str = LOG_SCHEMA) -> None:
+    """Write the requests that have a time as UTF-8 CSV files, each with a header, into ``folder``.
 
-    The files replace the previous export in ``folder`` once they are all complete.
+    Once all are complete they take the place of the previous export, whose files are kept in
+    ``_replaced/`` under names that no CSV reader picks up. Other files in the folder stay.
     """
-    export = csv_table(logs.sparkSession, folder, schema)
-    export.replace(logs.where(F.col("time").isNotNull()))
-    return export
+    files, name = Files(logs.sparkSession, folder), f"export-{uuid4().hex}"
+    draft = f"{folder}/_{name}"
+    timed = logs.where(F.col("time").isNotNull()).select(*column_names(schema))
+    timed.write.options(**_CSV_OPTIONS).csv(draft)
+    for old in filter(_OWN_FILE.fullmatch, files.names(folder)):
+        files.move(f"{folder}/{old}", f"{folder}/_replaced/{old}.old")
+    for number, part in enumerate(files.names(draft)):
+        files.move(f"{draft}/{part}", f"{folder}/{name}-{number:05d}.csv")
+    files.remove(draft)
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The requests in a folder of CSV files, with each file's columns picked by header name.
+    """The requests in all CSV files of a folder, with each file's columns picked by header name.
 
     Files from elsewhere are read line by line, so that one unclosed quote can't swallow the lines
-    after it. The output of `export_csv` is known to be well-formed and may hold line breaks.
+    after it. Those of `export_csv` are known to be well-formed and may hold line breaks.
     """
-    export = csv_table(spark, folder)
-    if export.version().folders:
-        return export.read()
-    return accepted(parse_fields(folder_fields(spark, folder))).select(*LOG_COLUMNS)
+    paths = [unquote(path) for path in _lines(spark, folder).inputFiles()]
+    own = {path for path in paths if _OWN_FILE.fullmatch(path.rpartition("/")[2])}
+    exported = spark.read.options(**_CSV_OPTIONS).csv(sorted(own), LOG_SCHEMA)
+    if len(own) == len(paths):
+        return exported
+    fields = folder_fields(spark, sorted(set(paths) - own) if own else folder)
+    others = accepted(parse_fields(fields)).select(*LOG_COLUMNS)
+    return others.unionByName(exported) if own else others
 
 
 def history_of_exports(spark: SparkSession, folder: str, since: datetime | None = None) -> Report:
@@ -83,30 +99,17 @@ def import_lines(
         parsed.unpersist()
 
 
-def folder_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """`pick_fields` for a folder of CSV files, with each line's ``file`` and without headers.
+def folder_fields(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """`pick_fields` for a folder or list of CSV files, with each line's ``file`` and no headers.
 
-    Large files are still read in parallel blocks, after a first pass has found each file's header.
+    Large files are read in parallel blocks, after just the first line of each was fetched.
     """
-    present = [f"{folder}/{name}" for name in csv_table(spark, folder).version().folders]
-    line = F.col("value")
-    text = spark.read.text(present or folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
-    # A header is of use only if it names the time, so no other line's text needs to be shuffled.
-    candidate = F.when(F.col("line").contains("time"), F.col("line")).alias("line")
-    headers = (
-        text.select("file", "block", candidate, index_in_task().alias("index"))
-        .groupBy("file", "block", "line")
-        .agg(F.min("index").alias("index"))
-        .groupBy("file")
-        .agg(F.min_by("line", F.struct("block", "index")).alias("header"))
-        .withColumn("header_line", F.col("header"))
-    )
-    fields = pick_fields(text.drop("block"), headers, ["file"])
-    return fields.where(~F.col("line").eqNullSafe(F.col("header_line"))).drop("header_line")
+    lines = _lines(spark, folder)
+    headers = _headers(lines).withColumn("header_line", F.col("header"))
+    fields = pick_fields(lines, headers, ["file"])
+    # A header without a time column stays, so that it is quarantined with the lines that it spoils.
+    is_header = F.col("has_time_column") & F.col("line").eqNullSafe(F.col("header_line"))
+    return fields.where(~is_header).drop("header_line")
 
 
 def unpack_exports(export_lines: DataFrame, folder: str) -> None:
@@ -122,3 +125,26 @@ def unpack_exports(export_lines: DataFrame, folder: str) -> None:
     ordered = body.withColumn("text", text).sortWithinPartitions("export_id", "share", "line_no")
     writer = ordered.select("export_id", "share", "text").write.partitionBy("export_id", "share")
     writer.text(folder, lineSep="\r\n")
+
+
+def _lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    line = F.col("value")
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        _one_spelling(F.col("_metadata.file_path")).alias("file"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """``(file, header)``. No Spark scan can stop after a line, so files are opened where listed."""
+    spark, uris = lines.sparkSession, lines.inputFiles()
+    paths = [unquote(uri) for uri in uris]
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        found = pool.map(Files(spark, paths[0]).first_line, paths) if paths else []
+    texts = [line.decode("utf-8-sig", "replace").removesuffix("\r") for line in found]
+    table = pa.table({"file": pa.array(uris, pa.string()), "header": pa.array(texts, pa.string())})
+    return spark.createDataFrame(table).withColumn("file", _one_spelling(F.col("file")))
+
+
+def _one_spelling(uri: Column) -> Column:
+    return F.replace(uri, F.lit(":///"), F.lit(":/"))

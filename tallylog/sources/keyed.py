@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from tallylog.operators.ranking import latest_by_key
 from tallylog.schema import column_names
+from tallylog.scratch import materialize, scratch_scope
 from tallylog.sources.tables import Batch, FileTable, Layout
 
 
-class KeyedTable:
-    """Upserts are appended as changes, and reading keeps the last change of each key.
+class KeyedTable(FileTable):
+    """An upsert merges its rows into the partitions that they belong in, and leaves the others.
 
-    An upsert so costs as much as its own rows, however many old partitions late data touches. A
-    partition is compacted once it has more than ``max_changes`` changes, which keeps reads short.
-
-    Of two rows with one key, the one that is greater in ``order_by`` wins, and otherwise the one
-    written later. The keys must determine a row's partition.
+    So the files always hold the present rows, and the layout should be fine enough for a batch to
+    touch little. The keys must determine a row's partition. Of two rows with one key, the one that
+    is greater in ``order_by`` wins, and otherwise the one written later.
     """
 
     def __init__(
@@ -28,27 +27,18 @@ class KeyedTable:
         keys: Sequence[str],
         layout: Layout | None = None,
         order_by: Sequence[str] = (),
-        max_changes: int = 24,
     ):
+        super().__init__(spark, path, schema, layout or by_hash(keys))
         self.keys = list(keys)
-        self.layout = layout
-        self._columns = column_names(schema)
-        self._order_by = [*order_by, "_change"]
-        self._max_changes = max_changes
-        self._changes = FileTable(
-            spark, path, f"{schema}, _change bigint, _deleted boolean", layout
-        )
-
-    def holds(self, batch: Batch) -> bool:
-        """Whether this batch was already upserted."""
-        return self._changes.holds(batch)
-
-    def partitions(self) -> list[str]:
-        return self._changes.partitions()
+        self._order_by = list(order_by)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The present row of every key, of all partitions or of some."""
-        return self._present(self._changes.read(partitions)).select(*self._columns)
+        return super().read(partitions).drop(self.layout.column)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """The same as `upsert`, so that no key can come to have two rows."""
+        self.upsert(rows, batch)
 
     def upsert(
         self, rows: DataFrame, batch: Batch | None = None, delete_where: Column | None = None
@@ -57,11 +47,22 @@ class KeyedTable:
 
         A batch that the table already holds changes nothing.
         """
-        number = F.lit(self._changes.version().number + 1).cast("bigint")
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        changes = rows.withColumns({"_change": number, "_deleted": deleted})
-        self._changes.append(self._changes.balance(changes), batch)
-        self._changes.compact(self._max_changes, self._present)
+        if self.holds(batch):
+            return
+        stays = F.lit(True) if delete_where is None else ~delete_where.eqNullSafe(True)
+        columns = column_names(self.schema)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            old = stored.select(*columns, F.lit(True).alias("_stays"), F.lit(0).alias("_turn"))
+            both = old.unionByName(changes.withColumn("_turn", F.lit(1)))
+            return latest_by_key(both, self.keys, [*self._order_by, "_turn"]).where("_stays")
+
+        with scratch_scope():
+            changes = materialize(rows.select(*columns, stays.alias("_stays")))
+            self.rewrite(self.partitions_of(changes), merge, batch)
+
 
-    def _present(self, changes: DataFrame) -> DataFrame:
-        return latest_by_key(changes, self.keys, self._order_by).where(~F.col("_deleted"))
+def by_hash(keys: Sequence[str], shards: int = 32) -> Layout:
+    """A fixed number of folders, for keys that have no time in them."""
+    shard = F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")
+    return Layout(f"shard_of_{shards}", "int", shard, keys[0])

@@ -6,37 +6,42 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylog.functions.times import current_bucket
+from tallylog.functions.times import as_utc, current_bucket
 from tallylog.operators.filters import filter_bucket
-from tallylog.operators.reports import Report, live_report
+from tallylog.operators.reports import Report, history_report, live_report
 from tallylog.schema import ARRIVAL_ORDER, LOG_COLUMNS, LOG_SCHEMA, MESSAGE_ID_SCHEMA
 from tallylog.sources.keyed import KeyedTable
-from tallylog.sources.tables import ConnectorTable, FileTable, Layout, Table, by_date
+from tallylog.sources.tables import (
+    GRAINS,
+    ConnectorTable,
+    FileTable,
+    Layout,
+    Table,
+    by_date,
+    stored_definition,
+)
 
 CASSANDRA = "org.apache.spark.sql.cassandra"
 
-# How much of a minute bucket, yyyy-MM-dd-HH-mm, names the folder at each grain.
-_PREFIX_LENGTHS = {"bucket_day": 10, "bucket_hour": 13, "bucket_minute": 16}
 
+def by_bucket(grain: str) -> Layout:
+    """One folder for each ``minute``, ``hour`` or ``day`` of the stored minute bucket.
 
-def by_bucket(grain: str = "day") -> Layout:
-    """One folder for each ``day``, ``hour`` or ``minute`` of the stored minute bucket.
-
-    Reading a minute opens every file of its folder, so busy sites want a finer grain.
+    Reading a minute opens every file of its folder, so a table that a stream feeds wants minutes.
+    The coarser grains give larger files to one that is loaded in bulk.
     """
-    column = f"bucket_{grain}"
-    if column not in _PREFIX_LENGTHS:
+    if grain not in GRAINS:
         raise ValueError(f"grain must be day, hour or minute, not {grain!r}")
     bucket = F.col("time_bucket")
-    prefix = F.substring(bucket, 1, _PREFIX_LENGTHS[column])
+    prefix = F.substring(bucket, 1, GRAINS[grain])
     well_formed = bucket.rlike(r"\A\d{4}(?:-\d\d){4}\z")
-    return Layout(column, "string", F.when(well_formed, prefix), "time_bucket")
+    return Layout(f"bucket_{grain}", "string", F.when(well_formed, prefix), "time_bucket")
 
 
 def serving_table(
     spark: SparkSession,
     path: str,
-    grain: str = "day",
+    grain: str = "minute",
     schema: str = LOG_SCHEMA,
     options: Mapping[str, str] | None = None,
 ) -> FileTable:
@@ -48,7 +53,7 @@ def keyed_serving_table(
     spark: SparkSession,
     path: str,
     keys: Sequence[str] = ("time_bucket", "time"),
-    grain: str = "day",
+    grain: str = "minute",
 ) -> KeyedTable:
     """A serving table that keeps, for each key, the request whose message arrived last."""
     schema = f"{LOG_SCHEMA}, arrived_at timestamp_ntz, {MESSAGE_ID_SCHEMA}"
@@ -56,6 +61,22 @@ def keyed_serving_table(
     return KeyedTable(spark, path, schema, keys, layout, order_by=ARRIVAL_ORDER)
 
 
+def open_serving_table(
+    spark: SparkSession, path: str, grain: str = "minute", options: Mapping[str, str] | None = None
+) -> FileTable:
+    """The serving table at ``path`` with the columns, keys and grain that it was made with.
+
+    If there is none yet, it is a plain one of ``grain``.
+    """
+    stored = stored_definition(spark, path)
+    if not stored:
+        return serving_table(spark, path, grain, options=options)
+    grain = _grain_of(stored["divided_by"]) or grain
+    if stored["keys"]:
+        return keyed_serving_table(spark, path, stored["keys"], grain)
+    return serving_table(spark, path, grain, stored["schema"], options)
+
+
 def cassandra_table(
     spark: SparkSession, keyspace: str, table: str, options: Mapping[str, str] | None = None
 ) -> ConnectorTable:
@@ -78,17 +99,15 @@ def lake_table(
     return FileTable(spark, path, schema, by_date("time"), options=options)
 
 
-def read_bucket(table: Table | KeyedTable, bucket: str) -> DataFrame:
+def read_bucket(table: Table, bucket: str) -> DataFrame:
     """All requests stored under one minute bucket, without listing the table's other folders."""
     layout = getattr(table, "layout", None)
-    if layout and layout.column in _PREFIX_LENGTHS:
-        rows = table.read([bucket[: _PREFIX_LENGTHS[layout.column]]])
-    else:
-        rows = table.read()
+    grain = layout and _grain_of(layout.column)
+    rows = table.read([bucket[: GRAINS[grain]]]) if grain else table.read()
     return filter_bucket(rows, bucket).select(*LOG_COLUMNS)
 
 
-def live_report_of(table: Table | KeyedTable, as_of: datetime | None = None) -> Report:
+def live_report_of(table: Table, as_of: datetime | None = None) -> Report:
     """The live dashboard's panels from a serving table, by default for the present minute."""
     moment = as_of or datetime.now(UTC)
     return live_report(read_bucket(table, current_bucket(moment)), moment)
@@ -98,3 +117,13 @@ def read_dates(lake: FileTable, start: date = date.min, end: date = date.max) ->
     """The requests of a `lake_table` from ``start`` to ``end``, both included."""
     days = lake.partitions()
     return lake.read([day for day in days if start.isoformat() <= day <= end.isoformat()])
+
+
+def history_of_lake(spark: SparkSession, path: str, since: datetime | None = None) -> Report:
+    """The history dashboard's panels from a `lake_table`. Dates before ``since`` aren't opened."""
+    first_date = as_utc(since).date() if since else date.min
+    return history_report(read_dates(lake_table(spark, path), first_date), since)
+
+
+def _grain_of(column: str | None) -> str | None:
+    return next((grain for grain in GRAINS if column == f"bucket_{grain}"), None)

@@ -2,8 +2,11 @@
 
 import json
 import time
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import deque
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
+from hashlib import sha256
 from typing import NamedTuple, Protocol
 from uuid import uuid4
 
@@ -11,22 +14,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.files import Files
-from tallylog.functions.times import from_instant, to_instant, utc_date
+from tallylog.functions.times import from_instant, minute_bucket, to_instant, utc_date
 from tallylog.schema import column_names
 
 # Spark's folder name for rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How much of a minute bucket, yyyy-MM-dd-HH-mm, names the folder at each grain.
+GRAINS = {"day": 10, "hour": 13, "minute": 16}
+
 # How long replaced files stay, so that queries which started before the change can finish.
-READER_GRACE_SECONDS = 30 * 60
+READER_GRACE_SECONDS = 10 * 60
 
 
 class Batch(NamedTuple):
-    """Names a write so that a table can recognize it. A writer's numbers only ever go up."""
+    """Names a write, so that a table can recognize it when it comes again."""
 
     writer: str
     number: int
 
+    @property
+    def mark(self) -> str:
+        """What the folder names of all of this writer's batches hold."""
+        return sha256(self.writer.encode()).hexdigest()[:16]
+
+    def __str__(self) -> str:
+        return f"{self.mark}-{self.number}"
+
 
 class Layout(NamedTuple):
     """How a table is divided into folders, and by what the rows within a file are sorted."""
@@ -42,6 +56,12 @@ def by_date(time_column: str) -> Layout:
     return Layout("log_date", "date", utc_date(time_column), time_column)
 
 
+def by_time(time_column: str, grain: str) -> Layout:
+    """One folder for each ``day``, ``hour`` or ``minute`` of a time column."""
+    period = F.substring(minute_bucket(F.col(time_column)), 1, GRAINS[grain])
+    return Layout(f"log_{grain}", "string", period, time_column)
+
+
 class Table(Protocol):
     """What a job needs of the place where it appends its rows."""
 
@@ -52,89 +72,59 @@ class Table(Protocol):
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None: ...
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job replaced the same files first. Nothing was changed; run again."""
-
-
-@dataclass
-class Version:
-    """The data folders that make up a `FileTable`, and the last batch of each writer."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
-
-    def partitions(self) -> dict[str, list[str]]:
-        """The folders of each partition value. An undivided table has the one value ``""``."""
-        grouped: dict[str, list[str]] = {}
-        for folder in self.folders:
-            value = folder.rpartition("/")[0].partition("=")[2]
-            grouped.setdefault(value, []).append(folder)
-        return grouped
-
-    def folders_of(self, partitions: Collection[str] | None) -> list[str]:
-        if partitions is None:
-            return self.folders
-        grouped = self.partitions()
-        return [folder for value in sorted(set(partitions)) for folder in grouped.get(value, [])]
+def stored_definition(spark: SparkSession, path: str) -> dict | None:
+    """The ``schema``, ``divided_by`` and ``keys`` that the table at ``path`` was made with."""
+    files, definition = Files(spark, path), f"{path}/_table.json"
+    return json.loads(files.read_text(definition)) if files.exists(definition) else None
 
 
 class FileTable:
-    """Files under one path whose every change takes effect whole or not at all.
+    """A partitioned Parquet table whose every write takes effect whole, and only once.
 
     Spark's overwrite mode deletes before it writes, and its append mode writes a replayed batch
-    twice. Here each change goes to new folders, ``<column>=<value>/<change id>/``, and then one
-    small file in ``_versions/`` lists the folders that count. Read the table through `read`: a
-    plain scan of the path would also see replaced and unfinished folders.
+    twice. So each write is one more level of partitions, ``<column>=<value>/write=<name>/``, and
+    counts once its marker in ``_commits/`` exists. An append's marker is empty; a rewrite's names
+    the folders that it replaces. A plain scan of the path would also see those, so use `read`.
 
-    Written rows must have the columns of ``schema``; their other columns are left out.
+    Any number of jobs may append, beside one that rewrites. Written rows must have the columns of
+    ``schema``; their other columns are left out.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
         layout: Layout | None = None,
-        file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.layout = layout
-        self._format = file_format
         self._options = dict(options or {})
         self._files = Files(spark, path)
-        self._written: set[str] = set()
-        self._unused_since: dict[str, float] = {}
-
-    def version(self) -> Version:
-        """The present state of the table; an empty one if nothing was written yet."""
-        names = self._files.names(f"{self.path}/_versions")
-        if not names:
-            return Version()
-        version = Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{names[-1]}")))
-        # With another layout, reading by partition would silently find nothing.
-        divided_by = {folder.rpartition("=")[0] for folder in version.folders}
-        if divided_by - {self.layout.column if self.layout else ""}:
-            raise ValueError(f"{self.path} is divided by {divided_by.pop() or 'nothing'}")
-        return version
+        self._run = uuid4().hex[:12]
+        self._replaced_here: deque[tuple[float, str]] = deque()
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch was already written."""
-        return self.version().holds(batch)
+        return batch is not None and bool(self._files.names(f"{self.path}/_commits/{batch}"))
 
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as text."""
-        return sorted(self.version().partitions())
+    def folders(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
+        """The folders that count, by partition value. An undivided table has only ``""``."""
+        grouped: dict[str, list[str]] = {}
+        for folder in self._committed(partitions)[0]:
+            grouped.setdefault(folder.rpartition("/")[0].partition("=")[2], []).append(folder)
+        return grouped
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, of all partitions or of some, with the partition column."""
-        return self._load(self.version().folders_of(partitions))
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have a folder, as text."""
+        if not self.layout:
+            return [""]
+        return [name.partition("=")[2] for name in self._files.names(self.path) if "=" in name]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in."""
@@ -143,46 +133,42 @@ class FileTable:
         value = F.coalesce(self.layout.value.cast("string"), F.lit(NULL_PARTITION))
         return sorted(row[0] for row in rows.select(value).distinct().collect())
 
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The present rows, with the partition column. Other partitions aren't even listed."""
+        return self._load(self._committed(partitions)[0])
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the table already holds ``batch``."""
         if not self.holds(batch):
-            self._commit(self._write(rows), [], batch)
+            self._commit(self._write(rows, batch, "add"), [])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(self._write(rows), None, None)
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Put ``rows`` in the place of some partitions, or of the whole table."""
+        self.rewrite(partitions, lambda _: rows)
 
     def rewrite(
         self,
-        partitions: Collection[str],
+        partitions: Collection[str] | None,
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
-        label: str = "",
     ) -> None:
         """Replace the rows of some partitions by ``change(rows)``, in files of an even size.
 
-        Rows that another job appends in the meantime are kept. With a ``label``, partitions are
-        skipped that haven't changed since they were last rewritten under it.
+        Rows that another job appends in the meantime are kept.
         """
-        version = self.version()
-        folders, suffix = version.partitions(), f"-{label}" if label else ""
-        done = {value for value in folders if all(f.endswith(suffix) for f in folders[value])}
-        due = set(partitions) - done if label else set(partitions)
-        if due and not version.holds(batch):
-            old = version.folders_of(due)
-            self._commit(self._write(self.balance(change(self._load(old))), suffix), old, batch)
-
-    def compact(
-        self, max_folders: int = 1, change: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
-        """`rewrite` the partitions that appends have left with more than ``max_folders``."""
-        folders = self.version().partitions()
-        self.rewrite([value for value in folders if len(folders[value]) > max_folders], change)
-
-    def drop(self, partitions: Collection[str]) -> None:
-        """Take partitions out of the table. See `vacuum` and `unused_folders` for their files."""
-        if old := self.version().folders_of(partitions):
-            self._commit([], old, None)
+        if (partitions is not None and not partitions) or self.holds(batch):
+            return
+        live, replaced = self._committed(partitions)
+        write = self._write(self.balance(change(self._load(live))), batch, "new")
+        if not set(live) <= set(self._committed(partitions)[0]):
+            raise RuntimeError(f"another job has rewritten {self.path}; nothing was changed")
+        # Readers find a marker by its folders, so even a partition that is emptied gets one.
+        for partition in {old.rpartition("write=")[0] for old in live}:
+            self._files.make_folder(f"{self.path}/{partition}write={write}")
+        # Folders replaced earlier are named again, as the ones that replaced them may go first.
+        self._commit(write, live + replaced)
+        self._replaced_here.extend((time.monotonic(), old) for old in live if self._run in old)
+        self.delete_replaced(READER_GRACE_SECONDS)
 
     def balance(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition becomes one file and a large one many."""
@@ -191,88 +177,83 @@ class FileTable:
         column = self.layout.column
         return rows.withColumn(column, self.layout.value).hint("rebalance", column)
 
-    def vacuum(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
-        """Delete what this object itself wrote and is out of use. Every change calls this."""
-        version, now = self.version(), time.monotonic()
-        unused = self._written - {*version.folders, _version_file(version)}
-        self._unused_since = {name: self._unused_since.get(name, now) for name in unused}
-        for name, since in self._unused_since.items():
-            if now - since >= grace_seconds:
-                self._files.remove(f"{self.path}/{name}")
-                self._written.remove(name)
+    def delete_replaced(self, grace_seconds: float = 0) -> None:
+        """Delete the folders that this very object wrote, and replaced at least so long ago."""
+        while self._replaced_here and time.monotonic() - self._replaced_here[0][0] >= grace_seconds:
+            self._files.remove(f"{self.path}/{self._replaced_here.popleft()[1]}")
 
     def unused_folders(self) -> list[str]:
-        """Data folders outside the present version, which may be deleted while no job writes.
-
-        The library never deletes what an earlier run wrote; it only reports it here.
-        """
-        folders = [f"_staging/{name}" for name in self._files.names(f"{self.path}/_staging")]
-        for top in self._files.names(self.path):
-            if "=" in top:
-                folders += [f"{top}/{name}" for name in self._files.names(f"{self.path}/{top}")]
-            else:
-                folders.append(top)
-        live = set(self.version().folders)
-        changes = (folder for folder in folders if folder.rpartition("/")[2].startswith("change-"))
-        return [f"{self.path}/{folder}" for folder in changes if folder not in live]
+        """Replaced and unfinished folders, which may be deleted while no job writes."""
+        unused = set(self._listed(None)) - set(self._committed(None)[0])
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _listed(self, partitions: Collection[str] | None) -> list[str]:
+        if partitions is None or (not self.layout and "" in partitions):
+            found = self._files.names(self.path, depth=2 if self.layout else 1)
+        else:
+            tops = [f"{self.layout.column}={value}" for value in sorted(set(partitions))]
+            found = [f"{top}/{n}" for top in tops for n in self._files.names(f"{self.path}/{top}")]
+        return [folder for folder in found if "write=" in folder]
+
+    def _committed(self, partitions: Collection[str] | None) -> tuple[list[str], list[str]]:
+        """The committed folders that still count, and those that were replaced."""
+        self._require_same("divided_by")
+        writes = {folder: folder.rpartition("write=")[2] for folder in self._listed(partitions)}
+        done = {write for write in set(writes.values()) if self._files.exists(self._marker(write))}
+        lists = (self._files.read_text(self._marker(w)) for w in done if w.endswith("new"))
+        replaced = {folder for text in lists for folder in text.splitlines()}
+        live = [f for f, write in writes.items() if write in done and f not in replaced]
+        return live, [folder for folder in writes if folder in replaced]
 
     def _load(self, folders: list[str]) -> DataFrame:
-        schema = self.schema
-        reader = self.spark.read.format(self._format).options(**self._options)
-        if self.layout:
-            schema += f", {self.layout.column} {self.layout.type}"
-            reader = reader.option("basePath", self.path)
+        schema = self.schema + (f", {self.layout.column} {self.layout.type}" if self.layout else "")
         if not folders:
             no_rows = F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))
             return self.spark.range(0).select(no_rows).limit(0)
-        return reader.schema(schema).load([f"{self.path}/{folder}" for folder in folders])
-
-    def _write(self, rows: DataFrame, suffix: str = "") -> list[str]:
-        """Write rows to new folders that no version lists yet, and return their names."""
-        change = f"change-{uuid4().hex}{suffix}"
-        rows = rows.select(*column_names(self.schema))
-        if not self.layout:
-            rows.write.save(f"{self.path}/{change}", self._format, **self._options)
-            self._written.add(change)
-            return [change]
-        column, staging = self.layout.column, f"{self.path}/_staging/{change}"
-        rows = rows.withColumn(column, self.layout.value)
-        rows.sortWithinPartitions(column, self.layout.sort_by).write.save(
-            staging, self._format, partitionBy=column, **self._options
-        )
-        folders = {name: f"{name}/{change}" for name in self._files.names(staging)}
-        for name, folder in folders.items():
-            self._files.move(f"{staging}/{name}", f"{self.path}/{folder}")
-            self._written.add(folder)
-        self._files.remove(staging)
-        return list(folders.values())
-
-    def _commit(self, added: list[str], removed: list[str] | None, batch: Batch | None) -> None:
-        """Publish the next version. ``removed`` is None to drop every earlier folder."""
-        while True:
-            current = self.version()
-            gone = set(current.folders if removed is None else removed)
-            if current.holds(batch):
-                return
-            if not gone.issubset(current.folders):
-                raise ConcurrentChangeError(self.path)
-            following = Version(
-                current.number + 1,
-                [folder for folder in current.folders if folder not in gone] + added,
-                current.batches | ({batch.writer: batch.number} if batch else {}),
-            )
-            try:
-                text = json.dumps(asdict(following))
-                self._files.publish_text(f"{self.path}/{_version_file(following)}", text)
-                break
-            except FileExistsError:
-                continue
-        self._written.add(_version_file(following))
-        self.vacuum()
-
-
-def _version_file(version: Version) -> str:
-    return f"_versions/{version.number:012d}.json"
+        reader = self.spark.read.options(**self._options).schema(f"{schema}, write string")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.load(paths, "parquet", basePath=self.path).drop("write")
+
+    def _write(self, rows: DataFrame, batch: Batch | None, kind: str) -> str:
+        """Write rows to their final folders, where they don't count yet, and name the write."""
+        if not self._require_same("schema", "divided_by", "keys"):
+            with suppress(FileExistsError):
+                self._files.publish_text(f"{self.path}/_table.json", json.dumps(self._definition()))
+        attempt = uuid4().int % 2**31
+        write = f"{batch or 'unnamed'}.{self._run}-{attempt:x}-{kind}"
+        rows, division = rows.select(*column_names(self.schema), F.lit(write).alias("write")), []
+        if self.layout:
+            division = [self.layout.column]
+            rows = rows.withColumn(self.layout.column, self.layout.value)
+            rows = rows.sortWithinPartitions(*division, "write", self.layout.sort_by)
+        # Jobs that write to one path at once must not share or clear each other's work in progress.
+        apart = {
+            "mapreduce.job.application.attempt.id": attempt,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        writer = rows.write.options(**self._options, **apart).partitionBy(*division, "write")
+        writer.save(self.path, "parquet", "append")
+        self._files.remove(f"{self.path}/_temporary/{attempt}")
+        return write
+
+    def _commit(self, write: str, replaced: list[str]) -> None:
+        self._files.publish_text(self._marker(write), "\n".join(replaced))
+
+    def _marker(self, write: str) -> str:
+        return f"{self.path}/_commits/{write.replace('.', '/')}"
+
+    def _definition(self) -> dict:
+        divided_by = self.layout and self.layout.column
+        return {"schema": self.schema, "divided_by": divided_by, "keys": list(self.keys)}
+
+    def _require_same(self, *aspects: str) -> bool:
+        """Whether the table exists. Opened as something else, it would lose rows or columns."""
+        stored, own = stored_definition(self.spark, self.path), self._definition()
+        for aspect in aspects if stored else ():
+            if stored[aspect] != own[aspect]:
+                raise ValueError(f"{self.path} has {aspect} {stored[aspect]}, not {own[aspect]}")
+        return stored is not None
 
 
 @dataclass(frozen=True)

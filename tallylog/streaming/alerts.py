@@ -13,7 +13,7 @@ from tallylog.operators.parsing import parse_requests
 from tallylog.operators.ranking import top_per_group
 from tallylog.schema import ARRIVAL_ORDER, MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tallylog.scratch import materialize
-from tallylog.sources.keyed import KeyedTable
+from tallylog.sources.keyed import KeyedTable, by_hash
 from tallylog.sources.tables import Batch, FileTable, Table, by_date
 from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, upsert_to, with_cached_rows
 
@@ -101,29 +101,36 @@ def alert_denied_streaks(
     trigger: str = DEFAULT_TRIGGER,
     length: int = 5,
     signin_url: str = "/account/signin",
+    shards: int = 32,
 ) -> StreamingQuery:
     """Append to a `denied_streak_table` when a host is refused ``length`` times in a row.
 
     In order of arrival, status 401 or 403 lengthens a host's streak and a success ends it. Open
-    streaks never expire; they are kept in a table inside the checkpoint folder. A per-key state
-    function would pull all attempts of one guesser through one task, where this spreads them.
+    streaks never expire; they are kept in the checkpoint folder, in ``shards`` by host. A batch
+    reads the shards of its own hosts and rewrites those that it changes. A per-key state function
+    would pull all attempts of one guesser through one task, where this spreads them.
     """
     open_streaks = KeyedTable(
         messages.sparkSession,
         f"{checkpoint}/open_streaks",
         "host string, refusals bigint, first_time timestamp_ntz",
         ["host"],
+        by_hash(["host"], shards),
     )
 
     @with_cached_rows
     def advance(attempts: DataFrame, batch: Batch) -> None:
         if open_streaks.holds(batch):
             return
-        streaks = materialize(_streaks(attempts, open_streaks.read(), length))
+        touched = open_streaks.partitions_of(attempts)
+        if not touched:
+            return
+        streaks = materialize(_streaks(attempts, open_streaks.read(touched), length))
         # Alerts go first: should the job stop after them, the replay still finds the old streaks.
         table.append(having(streaks, "alert").select("host", "first_time", "alert.*"), batch)
         latest = top_per_group(streaks, ["host"], [F.desc("opened_by")], 1)
-        open_streaks.upsert(latest, batch, F.col("refusals") == 0)
+        ended = F.col("refusals") == 0
+        open_streaks.upsert(latest.where(F.col("was_open") | ~ended), batch, ended)
 
     signin = (F.col("method") == "POST") & (F.col("url") == signin_url)
     attempts = (
@@ -138,7 +145,8 @@ def _streaks(attempts: DataFrame, open_streaks: DataFrame, length: int) -> DataF
     """The streaks of one batch, with the message that made each reach ``length`` as ``alert``.
 
     A streak is named by the success that it follows, ``opened_by``. One that follows none in this
-    batch continues the host's open streak. ``refusals`` is exact up to ``length``.
+    batch continues the host's open streak. ``refusals`` is exact up to ``length``, and ``was_open``
+    says whether the host had an open streak before the batch.
     """
     success = F.when(F.col("accepted"), F.struct(*ARRIVAL_ORDER))
     marked = running(attempts, ["host"], ARRIVAL_ORDER, opened_by=greatest_before(success))
@@ -152,13 +160,14 @@ def _streaks(attempts: DataFrame, open_streaks: DataFrame, length: int) -> DataF
     )
 
     earlier = open_streaks.join(attempts.select("host").distinct(), "host", "left_semi")
-    earlier = earlier.withColumn("continues", F.lit(True))
-    streaks = streaks.withColumn("continues", F.col("opened_by").isNull())
-    refused, before = F.col("refused"), F.zeroifnull("refusals")
-    return streaks.join(earlier, ["host", "continues"], "left").select(
+    continues, refused = F.col("opened_by").isNull(), F.col("refused")
+    before = F.zeroifnull(F.when(continues, F.col("refusals")))
+    first_time = F.coalesce(F.when(continues, F.col("first_time")), F.get(refused, 0)["time"])
+    return streaks.join(earlier, "host", "left").select(
         "host",
         "opened_by",
+        F.col("refusals").isNotNull().alias("was_open"),
         (before + F.size(refused)).alias("refusals"),
-        F.coalesce("first_time", F.get(refused, 0)["time"]).alias("first_time"),
+        first_time.alias("first_time"),
         F.get(refused, (length - 1 - before).cast("int")).alias("alert"),
     )

@@ -1,6 +1,6 @@
-"""Stored dashboard panels that are refreshed after every batch."""
+"""Stored dashboard panels that a stream keeps current."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylog.functions.times import current_bucket
+from tallylog.functions.times import current_bucket, time_literal
 from tallylog.operators.filters import filter_since, having
 from tallylog.operators.panels import most_frequent_first
 from tallylog.operators.parsing import parse_requests
@@ -23,12 +23,17 @@ from tallylog.operators.reports import (
     history_from_totals,
     panel_totals,
 )
-from tallylog.scratch import scratch_scope
+from tallylog.scratch import materialize, scratch_scope
 from tallylog.session import side_by_side
 from tallylog.sources.stores import live_report_of
-from tallylog.sources.tables import Batch, FileTable, Table
+from tallylog.sources.tables import NULL_PARTITION, Batch, FileTable, Table, by_date
 from tallylog.streaming.ingest import parse_for_storage, store_batch
-from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, with_cached_rows
+from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, with_cached_rows, with_heartbeat
+
+Clock = Callable[[], datetime]
+
+# The history panels that grow with the calendar.
+_MINUTE_PANELS = ["latency_per_minute", "requests_per_minute"]
 
 
 def live_panel_tables(spark: SparkSession, folder: str) -> dict[str, FileTable]:
@@ -40,9 +45,10 @@ def live_panel_tables(spark: SparkSession, folder: str) -> dict[str, FileTable]:
 
 
 def history_panel_tables(spark: SparkSession, folder: str) -> dict[str, FileTable]:
-    """One table per history panel."""
+    """One table per history panel. Those with rows for every minute are divided by date."""
+    layouts = dict.fromkeys(_MINUTE_PANELS, by_date("time_minute"))
     return {
-        name: FileTable(spark, f"{folder}/{name}", schema)
+        name: FileTable(spark, f"{folder}/{name}", schema, layouts.get(name))
         for name, schema in HISTORY_PANELS.items()
     }
 
@@ -54,7 +60,7 @@ def replace_panels(tables: Mapping[str, FileTable], report: Report) -> None:
 
 
 def read_panels(tables: Mapping[str, FileTable]) -> Report:
-    return {name: table.read() for name, table in tables.items()}
+    return {name: table.read().drop("log_date") for name, table in tables.items()}
 
 
 def refresh_live_panels(
@@ -78,19 +84,22 @@ def live_refresh(
     *,
     quarantine: Table,
     as_of: datetime | None = None,
+    clock: Clock = partial(datetime.now, UTC),
 ) -> StreamingQuery:
-    """From topic to dashboard: store each batch, then refresh the `live_panel_tables`.
+    """From topic to dashboard: store what has arrived, then refresh the `live_panel_tables`.
 
-    The panels show the minute of ``as_of``, by default the one in which the batch is processed.
+    That happens at every trigger, with or without messages, so an outage shows as an empty minute.
+    The panels show the minute that ``clock`` gives each time, or always that of ``as_of``.
     """
     panels = live_panel_tables(messages.sparkSession, panel_folder)
 
     @with_cached_rows
     def store_and_refresh(parsed: DataFrame, batch: Batch) -> None:
         store_batch(parsed, batch, [table], quarantine)
-        refresh_live_panels(table, panels, as_of)
+        refresh_live_panels(table, panels, as_of or clock())
 
-    return each_batch(parse_for_storage(messages), store_and_refresh, checkpoint, trigger)
+    parsed = parse_for_storage(with_heartbeat(messages))
+    return each_batch(parsed, store_and_refresh, checkpoint, trigger)
 
 
 def track_history_panels(
@@ -103,20 +112,56 @@ def track_history_panels(
     """Keep the `history_panel_tables` current from running totals, never rereading a message.
 
     The count of every URL lives in Spark's state store. Counts only grow, so the leaders are always
-    among the previous leaders and the URLs of this batch, and only leaders are stored.
+    among the previous leaders and the URLs of this batch, and only leaders are stored. Figures by
+    minute are rewritten from the earliest date that a batch changes.
     """
     spark = messages.sparkSession
     panels = history_panel_tables(spark, panel_folder)
-    totals = FileTable(spark, f"{panel_folder}/totals", TOTALS_SCHEMA)
+    totals = FileTable(spark, f"{panel_folder}/totals", TOTALS_SCHEMA, by_date("time_minute"))
     by_url = F.col("counted_by") == "url"
 
     @with_cached_rows
     def refresh(changed: DataFrame, _: Batch) -> None:
-        present = latest_by_key(totals.read().unionByName(changed), TOTALS_KEYS, ["count"])
-        leaders = having(present.where(by_url), "url").orderBy(*most_frequent_first("url"))
-        totals.replace(present.where(~by_url).unionByName(leaders.limit(HISTORY_TOP_URLS)))
-        replace_panels(panels, history_from_totals(totals.read()))
+        def merge(stored: DataFrame) -> DataFrame:
+            both = changed.unionByName(stored.drop("log_date"))
+            present = latest_by_key(both, TOTALS_KEYS, ["count"])
+            leaders = having(present.where(by_url), "url").orderBy(*most_frequent_first("url"))
+            return present.where(~by_url).unionByName(leaders.limit(HISTORY_TOP_URLS))
+
+        if touched := totals.partitions_of(changed):
+            totals.rewrite(touched, merge)
+            # Empty minutes are filled in from where the latency panel has ended so far.
+            latency = panels["latency_per_minute"]
+            filled = (day for day in reversed(latency.partitions()) if latency.folders([day]))
+            _refresh_history(panels, totals, min(touched[0], next(filled, touched[0])))
 
     requests = parse_requests(messages)
     kept = filter_since(requests, since) if since else requests
     return each_batch(panel_totals(kept), refresh, checkpoint, trigger, "update")
+
+
+def _refresh_history(panels: Mapping[str, FileTable], totals: FileTable, first_day: str) -> None:
+    """Rewrite the minute panels from ``first_day`` on, and the other panels whole."""
+    spark = totals.spark
+    days = set(totals.partitions()) - {NULL_PARTITION}
+    past = {day for day in days if day < first_day}
+    needed = totals.read([NULL_PARTITION, *days - past]).drop("log_date")
+    if past:
+        # Of the past, the panels need the count of each method, and that it reaches to midnight.
+        methods = totals.read(past).groupBy("counted_by", "method")
+        methods = methods.agg(F.sum("count").alias("count"))
+        start = time_literal(datetime.fromisoformat(first_day)).alias("time_minute")
+        midnight = spark.range(1).select(F.lit("minute").alias("counted_by"), start)
+        needed = materialize(needed.unionByName(methods, True).unionByName(midnight, True))
+    report = history_from_totals(needed)
+
+    def store(name: str) -> None:
+        table, rows, replaced = panels[name], report[name], None
+        if name in _MINUTE_PANELS:
+            kept = [day for day in table.partitions() if day < first_day]
+            last = table.read(kept[-1:]).agg(F.zeroifnull(F.max("position"))).scalar()
+            rows = rows.withColumn("position", F.col("position") + last)
+            replaced = {first_day, *table.partitions()} - set(kept)
+        table.replace(rows, replaced)
+
+    side_by_side(spark, [partial(store, name) for name in panels])

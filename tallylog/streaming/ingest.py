@@ -1,6 +1,7 @@
 """From the topic to the stores of typed requests, and back."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylog.functions.times import MILLISECOND, floor_time
 from tallylog.operators.parsing import (
-    accepted,
     encode_requests,
     parse_messages,
     parse_requests,
     rejected,
+    requests_at_arrival,
 )
-from tallylog.operators.ranking import latest_by_key
-from tallylog.schema import ARRIVAL_ORDER, LOG_COLUMNS, MESSAGE_SCHEMA
+from tallylog.schema import LOG_COLUMNS, MESSAGE_SCHEMA
 from tallylog.session import side_by_side
 from tallylog.sources.keyed import KeyedTable
 from tallylog.sources.tables import Batch, FileTable, Table, by_date
 from tallylog.sources.topics import Topic
 from tallylog.streaming.runner import DEFAULT_TRIGGER, append_to, each_batch, with_cached_rows
 
-QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string"
+QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, recovery string"
 
 
 def quarantine_table(spark: SparkSession, path: str) -> FileTable:
-    """Refused messages, byte for byte and with the reason, for inspection and replay."""
+    """Refused messages, byte for byte and with the reason, for inspection and replay.
+
+    ``recovery`` is null, except while `replay_quarantine` is moving the message.
+    """
     return FileTable(spark, path, QUARANTINE_SCHEMA, by_date("arrived_at"))
 
 
@@ -55,9 +58,30 @@ def parse_for_storage(messages: DataFrame) -> DataFrame:
 
 def store_batch(parsed: DataFrame, batch: Batch, targets: list[Table], quarantine: Table) -> None:
     """Write one batch everywhere. After a stop between the writes, a replay completes the rest."""
-    writes = [partial(target.append, accepted(parsed), batch) for target in targets]
-    writes.append(partial(quarantine.append, rejected(parsed), batch))
-    side_by_side(parsed.sparkSession, writes)
+    requests = parsed.where(F.col("reason").isNull())
+    writes = [partial(target.append, requests, batch) for target in targets]
+    refused = rejected(parsed).withColumn("recovery", F.lit(None).cast("string"))
+    side_by_side(parsed.sparkSession, [*writes, partial(quarantine.append, refused, batch)])
+
+
+def replay_quarantine(quarantine: FileTable, table: Table) -> None:
+    """Move the messages that lack only a usable time into ``table``, under their arrival time.
+
+    They are first marked in the quarantine with the name of a batch. So a run after a stop finds
+    the same messages under the same name, whatever was quarantined since, and stores none twice.
+    """
+    recovery = F.col("recovery")
+    due = F.col("reason").isin("missing_time", "bad_time") & recovery.isNull()
+    marked = F.when(due, uuid4().hex).otherwise(recovery)
+    quarantine.rewrite(
+        quarantine.partitions_of(quarantine.read().where(due)),
+        lambda rows: rows.withColumn("recovery", marked),
+    )
+    moving = quarantine.read().where(recovery.isNotNull())
+    for (name,) in moving.select(recovery).distinct().collect():
+        requests = requests_at_arrival(moving.where(recovery == name))
+        table.append(requests, Batch(f"recovery {name}", 0))
+    quarantine.rewrite(quarantine.partitions_of(moving), lambda rows: rows.where(recovery.isNull()))
 
 
 def upsert_requests(
@@ -69,11 +93,7 @@ def upsert_requests(
     it came.
     """
     requests = parse_requests(messages).withColumn("time", floor_time(F.col("time"), MILLISECOND))
-
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(latest_by_key(rows, table.keys, ARRIVAL_ORDER), batch)
-
-    return each_batch(requests, upsert, checkpoint, trigger)
+    return each_batch(requests, table.upsert, checkpoint, trigger)
 
 
 def ingest_without_resends(

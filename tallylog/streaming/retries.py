@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylog.functions.numbers import is_server_error, is_success
-from tallylog.functions.times import HOUR, MINUTE, duration, from_micros, period_number
+from tallylog.functions.times import MINUTE, duration, from_micros, period_number
 from tallylog.operators.filters import having
 from tallylog.operators.joins import join_lookup
 from tallylog.operators.ordered import least_after, running
@@ -13,20 +13,17 @@ from tallylog.operators.parsing import parse_requests
 from tallylog.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA
 from tallylog.scratch import materialize
 from tallylog.sources.keyed import KeyedTable
-from tallylog.sources.tables import Batch, FileTable, by_date
+from tallylog.sources.tables import Batch, FileTable, by_time
 from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, with_cached_rows
 
 _CALL = ["host", "method", "url"]
 _CALL_SCHEMA = "host string, method string, url string, time timestamp_ntz"
-_MAX_CALL_FOLDERS = 360
 
 
-def retry_outcome_table(spark: SparkSession, path: str) -> KeyedTable:
+def retry_outcome_table(spark: SparkSession, path: str, grain: str = "minute") -> KeyedTable:
     """One row per failed message, with ``no_retry``, ``recovered`` or ``failed_again``."""
     schema = f"{MESSAGE_ID_SCHEMA}, {_CALL_SCHEMA}, retry_at timestamp_ntz, outcome string"
-    # The message id alone is unique. With the other columns in the key, lookups by them run
-    # before the changes are merged.
-    return KeyedTable(spark, path, schema, [*MESSAGE_ID, *_CALL, "time"], by_date("time"))
+    return KeyedTable(spark, path, schema, MESSAGE_ID, by_time("time", grain))
 
 
 def track_retry_outcomes(
@@ -39,23 +36,22 @@ def track_retry_outcomes(
     """Keep a `retry_outcome_table` current, whichever of failure and retry arrives first.
 
     A retry is the next request with the same host, method and URL, at most ``within`` later. As no
-    lateness is too great, the moments of all calls are kept, by date, in the checkpoint folder. A
-    batch revisits only the failures that one of its requests could be the retry of.
+    lateness is too great, the moments of all calls are kept in the checkpoint folder, divided like
+    the table. A batch opens only the partitions within reach of its own requests, and revisits only
+    the failures that one of them could be the retry of.
     """
-    schema = f"{_CALL_SCHEMA}, worked boolean, hour bigint"
-    calls = FileTable(messages.sparkSession, f"{checkpoint}/calls", schema, by_date("time"))
+    schema = f"{_CALL_SCHEMA}, worked boolean"
+    calls = FileTable(messages.sparkSession, f"{checkpoint}/calls", schema, table.layout)
 
     @with_cached_rows
     def match(requests: DataFrame, batch: Batch) -> None:
         if table.holds(batch):
             return
-        # Parquet can skip row groups by an integer, but not by a time without a zone.
-        calls.append(requests.withColumn("hour", period_number(F.col("time"), HOUR)), batch)
-        calls.compact(_MAX_CALL_FOLDERS)
-        days, hours = _within_reach(requests, within)
-        nearby = calls.read(days).where(F.col("hour").isin(hours))
+        calls.append(requests, batch)
+        periods = table.partitions_of(_minutes_within_reach(requests, within))
+        nearby = calls.read(periods)
         failed = requests.where("failed").select(*MESSAGE_ID, *_CALL, "time")
-        reopened = _in_slots_of(table.read(days), requests, within, -1)
+        reopened = _in_slots_of(table.read(periods), requests, within, -1)
         failures = materialize(reopened.unionByName(failed, allowMissingColumns=True))
         retries = _next_calls(_in_slots_of(nearby, failures, within, +1), within)
         table.upsert(_changed_outcomes(failures, retries), batch)
@@ -66,13 +62,11 @@ def track_retry_outcomes(
     return each_batch(requests, match, checkpoint, trigger)
 
 
-def _within_reach(requests: DataFrame, within: int) -> tuple[set[str], list[int]]:
-    """The dates and the hour numbers that lie no further than ``within`` from any request."""
-    ends = [period_number(F.col("time") + duration(shift), HOUR) for shift in (-within, within)]
-    hours = requests.select(F.explode(F.sequence(*ends)).alias("hour")).distinct()
-    day = from_micros(F.col("hour") * HOUR).cast("date").cast("string")
-    reached = hours.withColumn("day", day).collect()
-    return {row.day for row in reached}, [row.hour for row in reached]
+def _minutes_within_reach(requests: DataFrame, within: int) -> DataFrame:
+    """As ``time``, the minutes that lie no further than ``within`` from a request."""
+    ends = [period_number(F.col("time") + duration(shift), MINUTE) for shift in (-within, within)]
+    minutes = requests.select(F.explode(F.sequence(*ends)).alias("minute"))
+    return minutes.select(from_micros(F.col("minute") * MINUTE).alias("time"))
 
 
 def _in_slots_of(rows: DataFrame, others: DataFrame, length: int, step: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylog.files import Files
@@ -65,6 +66,17 @@ def each_batch(
     return stream_writer(stream, checkpoint, trigger).outputMode(mode).foreachBatch(process).start()
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, in a stream that has a batch at every trigger, if need be an empty one.
+
+    Spark runs a batch only when a source has news, so this adds one that always has, without rows.
+    """
+    reader = stream.sparkSession.readStream.format("rate-micro-batch")
+    beats = reader.load(rowsPerBatch=1, numPartitions=1)
+    no_rows = beats.where(F.col("value") < 0).select()
+    return stream.unionByName(no_rows, allowMissingColumns=True)
+
+
 def with_cached_rows(handle: Handler) -> Handler:
     """Compute a batch once for a handler that reads it often, and tidy up after the handler."""
 

@@ -6,20 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallylog.functions.times import duration, period_start
 from tallylog.operators.filters import having
+from tallylog.operators.joins import join_lookup
 from tallylog.operators.parsing import parse_requests
 from tallylog.operators.visitors import IDLE_LIMIT, number_sessions
 from tallylog.sources.keyed import KeyedTable
-from tallylog.sources.tables import Batch, by_date
+from tallylog.sources.tables import Batch, by_time
 from tallylog.streaming.runner import DEFAULT_TRIGGER, each_batch, with_cached_rows
 
 
-def session_table(spark: SparkSession, path: str) -> KeyedTable:
+def session_table(spark: SparkSession, path: str, grain: str = "hour") -> KeyedTable:
     """Visits, filed under their end, so that a batch needn't read those that ended before it."""
     schema = (
         "host string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "requests bigint, total_bytes bigint"
     )
-    return KeyedTable(spark, path, schema, ["host", "ended_at"], by_date("ended_at"))
+    return KeyedTable(spark, path, schema, ["host", "ended_at"], by_time("ended_at", grain))
 
 
 def track_sessions(
@@ -37,9 +38,9 @@ def track_sessions(
 
     @with_cached_rows
     def merge(requests: DataFrame, batch: Batch) -> None:
-        reach = (F.min("time") - duration(idle)).cast("date").cast("string")
-        first_day = requests.agg(reach).first()[0]
-        if first_day is None or table.holds(batch):
+        earliest, latest = F.min("time") - duration(idle), F.max("time") + duration(idle)
+        first = requests.agg(earliest.alias("ended_at")).select(table.layout.value).first()[0]
+        if first is None or table.holds(batch):
             return
         spans = (
             requests.groupBy("host", period_start(idle).alias("slot"))
@@ -51,8 +52,10 @@ def track_sessions(
             )
             .drop("slot")
         )
-        stored = table.read([day for day in table.partitions() if day >= first_day])
-        stored = stored.join(requests.select("host").distinct(), "host", "left_semi")
+        reach = requests.groupBy("host").agg(earliest.alias("earliest"), latest.alias("latest"))
+        near = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
+        stored = table.read([period for period in table.partitions() if period >= first])
+        stored = join_lookup(stored, reach, ["host"], "left_semi", near)
         table.upsert(_revised_sessions(stored, spans, idle), batch, F.col("replaced"))
 
     requests = having(parse_requests(messages), "host").select("host", "time", "bytes")

@@ -4,7 +4,7 @@ import pytest
 
 from tallylog import cli
 from tallylog.schema import LOG_COLUMNS
-from tallylog.sources import stores
+from tallylog.sources import exports, stores
 from tallylog.streaming import sessions
 from tests.compare import assert_same_rows
 from tests.rows import Feed, request
@@ -24,8 +24,9 @@ def run(spark, tmp_path, monkeypatch):
 
 def test_from_topic_to_both_dashboards_and_back(spark, run, tmp_path):
     run(f"ingest {STREAM} --checkpoint @c --table @table --quarantine @bad --grain hour")
-    run("live --table @table --grain hour --as-of 2025-01-23T22:00:45+01:00 --output @live")
-    run("export-csv --table @table --grain hour --exports @csv")
+    run("replay-quarantine --table @table --quarantine @bad")
+    run("live --table @table --as-of 2025-01-23T22:00:45+01:00 --output @live")
+    run("export-csv --table @table --exports @csv")
     run("history --exports @csv --since 2025-01-23 --output @history")
     run("import-csv --exports @csv --table @copy --quarantine @bad-lines")
     run("repair-buckets --table @copy")
@@ -46,11 +47,35 @@ def test_from_archive_to_a_maintained_lake(spark, run, tmp_path, capsys):
     run(f"backfill --lake @lake {DATES}")
     run(f"restore-referers --lake @lake {DATES}")
     run("expire --lake @lake --keep-from 2025-01-23")
+    run("history --lake @lake --since 2025-01-23T21:00:02 --output @history")
 
     assert spark.read.parquet(f"{tmp_path}/typed").count() == 3
     lake = stores.lake_table(spark, f"{tmp_path}/lake")
     assert_same_rows(lake.read().select(*LOG_COLUMNS), REQUESTS[:2])
     assert "lake/log_date=2025-01-22/" in capsys.readouterr().out
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/history/top_urls"), [(1, "/a", 1)])
+
+    (tmp_path / "hosts.txt").write_text(f"{REQUESTS[0].host}\n")
+    run("erase --lake @lake --archive @archive --hosts @hosts.txt")
+    assert lake.read().isEmpty()
+    assert "archive/log_date=2025-01-23/" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("keys", ["time_bucket time", "host"])
+def test_every_command_sees_only_the_last_write_of_a_keyed_table(spark, run, tmp_path, keys):
+    feed = Feed(spark, tmp_path / "own")
+    upsert = f"upsert {STREAM} --topic-folder @own/topics --checkpoint @c --table @table"
+    upsert += f" --keys {keys}"
+    for url in ("/old", "/new"):
+        feed.send([request(1, url=url)])
+        run(upsert)
+
+    for step, command in enumerate(["compact", "repair-buckets", "compact"]):
+        run(f"live --table @table --as-of 2025-01-23T21:00:45 --output @live{step}")
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/live{step}/top_urls"), [(1, "/new", 1)])
+        run("export-csv --table @table --exports @csv")
+        assert_same_rows(exports.read_csv(spark, f"{tmp_path}/csv"), [request(1, url="/new")])
+        run(f"{command} --table @table")
 
 
 def test_monitor(spark, run, tmp_path):
@@ -69,7 +94,7 @@ def test_monitor(spark, run, tmp_path):
 )
 def test_other_streams_commit_to_their_tables(run, tmp_path, command):
     run(f"{command} {STREAM} --checkpoint @c")
-    assert list((tmp_path / "out").rglob("_versions/*.json"))
+    assert list((tmp_path / "out").rglob("_commits/*/*"))
 
 
 def test_running_a_plan_prints_its_result(run, small_data, capsys):

@@ -1,6 +1,7 @@
 """CSV files. All lines here are made up, and some are broken on purpose."""
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -47,10 +48,26 @@ def test_other_tools_can_read_an_export(spark, tmp_path):
 def test_a_rerun_replaces_the_export_and_spares_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     exports.export_csv(logs_of(spark, [request(1), request(2)]), str(tmp_path))
-    export = exports.export_csv(logs_of(spark, [request(3)]), str(tmp_path))
+    exports.export_csv(logs_of(spark, [request(3)]), str(tmp_path))
     assert_same_rows(exports.read_csv(spark, str(tmp_path)), [request(3)])
     assert (tmp_path / "notes.txt").exists()
-    assert len(export.unused_folders()) == 1
+    for found in (tmp_path.glob("*.csv"), tmp_path.rglob("*.csv")):
+        assert sum(len(file.read_text().splitlines()) - 1 for file in found) == 1
+
+
+def test_other_files_beside_an_export_are_read_too(spark, tmp_path):
+    folder = tmp_path / "a b%41"
+    exports.export_csv(logs_of(spark, [request(1, url="/two\nlines")]), str(folder))
+    (folder / "from elsewhere.csv").write_text("url,time\n/other,2025-01-23T21:00:02\n")
+    found = exports.read_csv(spark, str(folder)).select("time", "url")
+    assert_same_rows(found, [(at(1), "/two\nlines"), (at(2), "/other")])
+
+
+def test_finding_a_header_reads_only_the_start_of_its_file(spark, tmp_path):
+    # Made-up damage: a large compressed file without its end, which fails whoever reads that far.
+    whole = gzip.compress(b"time,url\n" + b"2025-01-23T21:00:00,/\n" * 5_000_000, 1)
+    (tmp_path / "large.csv.gz").write_bytes(whole[:-1000])
+    assert "url" in exports.folder_fields(spark, str(tmp_path)).columns
 
 
 def test_fields_are_split_like_the_standard_library_does(spark):

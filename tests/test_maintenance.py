@@ -1,33 +1,34 @@
 from datetime import date
+from functools import partial
 
 import pytest
 
-from tallylog.operators import maintenance
+from tallylog.operators import erasure, maintenance
 from tallylog.schema import LOG_COLUMNS
-from tallylog.sources import stores
+from tallylog.sources import archive, stores
 from tallylog.sources.tables import FileTable
 from tests.compare import assert_same_rows
-from tests.rows import at, logs_of, messages_of, request
+from tests.rows import at, logs_of, messages_of, payload, request
 
 DAY = 86_400
 LONG_AGO = date(2025, 1, 1)
 BYSTANDER = request(-3 * DAY)
 
 
-@pytest.fixture(params=[stores.lake_table, stores.serving_table])
+@pytest.fixture(params=[stores.lake_table, partial(stores.serving_table, grain="day")])
 def table(spark, tmp_path, request):
     return request.param(spark, str(tmp_path))
 
 
 def assert_corrected_once(table, correct, expected):
     """Both a run and a rerun give the expected rows, and neither rewrites an unaffected date."""
-    untouched = table.version().folders_of(["2025-01-20"])
+    untouched = table.folders(["2025-01-20"])
     correct()
-    folders = table.version().folders
+    folders = table.folders()
     correct()
     assert_same_rows(table.read().select(*LOG_COLUMNS), [BYSTANDER, *expected])
-    assert table.version().folders == folders
-    assert table.version().folders_of(["2025-01-20"]) == untouched
+    assert table.folders() == folders
+    assert table.folders(["2025-01-20"]) == untouched
 
 
 def test_backfill(spark, table):
@@ -74,7 +75,7 @@ def test_an_interrupted_compaction_can_be_repeated(spark, tmp_path, monkeypatch)
         patch.setattr(FileTable, "_commit", lose_connection)
         maintenance.expire_and_compact(lake, LONG_AGO)
     report = maintenance.expire_and_compact(lake, date(2025, 1, 23))
-    lake.vacuum(grace_seconds=0)
+    lake.delete_replaced()
 
     assert_same_rows(
         report,
@@ -85,7 +86,9 @@ def test_an_interrupted_compaction_can_be_repeated(spark, tmp_path, monkeypatch)
         ],
     )
     assert_same_rows(lake.read().select(*LOG_COLUMNS), kept)
-    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    unfinished = lake.unused_folders()
+    assert len(unfinished) == 3
+    assert len([f for f in tmp_path.rglob("*.parquet") if str(f.parent) not in unfinished]) == 2
 
 
 def test_only_dates_with_new_rows_are_compacted_again(spark, tmp_path):
@@ -110,3 +113,23 @@ def test_loads_count_once_and_late_rows_update_their_minute(spark, tmp_path):
         maintenance.read_minute_summary(summary),
         [(at(0), "GET", 4, 1, 30.0, 60, 2), (at(DAY), "GET", 1, 0, None, None, 1)],
     )
+
+
+def test_erased_clients_leave_no_row_in_either_store(spark, tmp_path):
+    table = stores.lake_table(spark, str(tmp_path / "table"))
+    raw = archive.archive_table(spark, str(tmp_path / "archive"))
+    others = [BYSTANDER, request(0, host=None), request(0, host="1.2.3.44")]
+    table.append(logs_of(spark, [*others, request(0, host="1.2.3.4"), request(None, host="é")]))
+    # Made-up payloads, some of them broken on purpose.
+    escaped, time = rb'"host": "\u0031.2.3.4"', b'"time": "2025-01-23T21:00:00"'
+    going = [b"{%b, %b}" % (escaped, time), b'\xff{"via": "1.2.3.4" cut', '"x"é"y"'.encode()]
+    staying = [None, b"", payload(others[2]), b"{%b}" % escaped]
+    staying += [b'1.2.3.4"', b'"1.2.3.4', b'"\xe9"']
+    raw.append(messages_of(spark, going + staying))
+
+    for hosts in (["1.2.3.4", "1.2.3.4", None], ["é", "1.2.3.4"], []):
+        erasure.erase_clients(table, raw, logs_of(spark, [request(host=host) for host in hosts]))
+
+    assert_same_rows(table.read().select(*LOG_COLUMNS), others)
+    assert_same_rows(raw.read().select("value"), [(value,) for value in staying])
+    assert table.unused_folders() == raw.unused_folders() == []

@@ -83,4 +83,4 @@ class TestOnEmptyTables:
     @pytest.mark.parametrize("name", PLANS)
     def test_plan_gives_no_rows(self, results, name):
         _, rows = results[name].result()
-        assert len(rows) == (24 if name == "traffic_forecast" else 0)
+        assert len(rows) == {"traffic_forecast": 24, "live_clock_refresh": 5}.get(name, 0)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallylog.operators import errors, filters, joins, latency, panels, parsing, quality, traffic
 from tallylog.operators.joins import join_lookup, splittable
 from tallylog.plans import defaults, ingestion
-from tallylog.sources import dataset
+from tallylog.scratch import stored_bytes
+from tallylog.sources import dataset, stores
 from tests.compare import assert_same_rows
 
 
@@ -37,8 +38,16 @@ def test_filters_and_column_choices_reach_the_scan(logs):
 
 
 def test_the_raw_archive_is_pruned_by_date(spark, small_data):
-    plan = final_plan(ingestion.query_raw_lake(spark, small_data))
-    assert "<= 2025-01-24" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    files = ingestion.query_raw_lake(spark, small_data).inputFiles()
+    assert {file.split("log_date=")[1][:10] for file in files} == {"2025-01-23", "2025-01-24"}
+
+
+def test_a_cutoff_prunes_the_lake(spark, logs, tmp_path):
+    lake = stores.lake_table(spark, str(tmp_path))
+    lake.append(logs)
+    failed = filters.errors_since(lake.read(), defaults.CUTOFF)
+    assert ">= 2025-01-23" in final_plan(failed).split("PartitionFilters: [")[1].split("]")[0]
+    assert_same_rows(failed, filters.errors_since(logs, defaults.CUTOFF).collect())
 
 
 @pytest.mark.parametrize("panel", [panels.top_urls, panels.recent_logs])
@@ -108,3 +117,12 @@ def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark, configure, m
     assert_same_rows(salted, broadcast.collect())
     largest_task = salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 30_000 / 9
+
+
+@pytest.mark.parametrize(("rows", "key"), [(600_000, "1"), (2_000, "array(repeat('x', 20000))")])
+def test_a_large_lookup_is_not_broadcast_however_well_it_compresses(spark, configure, rows, key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    lookup = joins.as_lookup(spark.range(rows).selectExpr("id DIV 100 AS id", f"{key} AS wide"))
+    assert stored_bytes(lookup) < 2**20
+    joined = join_lookup(spark.range(10**9), lookup, ["id"], "left")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -1,20 +1,24 @@
 """Streaming jobs across batches, restarts and crashes. Broken payloads are made up on purpose."""
 
+import os
 import random
+import time
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallylog.operators.reports import history_report
 from tallylog.schema import LOG_COLUMNS
 from tallylog.sources import archive, stores
 from tallylog.sources.tables import FileTable
 from tallylog.streaming import alerts, dashboards, ingest, retries, sessions, windows
 from tests.compare import assert_same_rows
 from tests.odd_data import odd_request
-from tests.rows import Feed, at, messages_of, request
+from tests.rows import Feed, at, logs_of, messages_of, request
 
 JOBS = {
     "upsert": (ingest.upsert_requests, stores.keyed_serving_table),
@@ -103,9 +107,22 @@ def test_the_backlog_is_skipped_on_the_first_start_only(feed):
     job, table, _ = set_up_ingestion(feed)
     feed.run(job, [request(1)], "latest")
     feed.run(job, [request(2)], "latest")
-    before = table.version()
+    before = sorted(Path(table.path).rglob("*"))
+    feed.run(job, starting="latest")
+    assert sorted(Path(table.path).rglob("*")) == before
+    assert_same_rows(table.read().select(*LOG_COLUMNS), [request(2)])
+
+
+def test_a_file_that_is_committed_late_is_no_part_of_the_backlog(feed):
+    job, table, _ = set_up_ingestion(feed)
+    feed.send([request(1)])
+    for number, file in enumerate(Path(feed.topic.path).glob("part-*")):
+        file.rename(file.with_name(f"a b+c%41 é{number}.parquet"))
+    feed.run(job, starting="latest")
+    feed.send([request(2)])
+    for file in Path(feed.topic.path).glob("part-*"):
+        os.utime(file, (1e9, 1e9))
     feed.run(job, starting="latest")
-    assert table.version() == before
     assert_same_rows(table.read().select(*LOG_COLUMNS), [request(2)])
 
 
@@ -167,6 +184,32 @@ def test_closed_minutes_are_emitted_once_and_their_state_is_released(feed):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_minutes_before_1970_are_closed_like_any_other(feed):
+    table = windows.closed_minute_table(feed.spark, feed.path("table"))
+    minutes = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 58)]
+    sent = [*(request(time=minute) for minute in minutes), request(0)]
+    feed.run(partial(windows.append_closed_minutes, table=table), sent)
+    assert_same_rows(table.read().select("time_minute", "count"), [(one, 1) for one in minutes])
+
+
+@pytest.mark.parametrize(
+    ("name", "most_touched"),
+    [("upsert", 1), ("sessions", 1), ("retries", 2), ("denied_streaks", 1)],
+)
+def test_a_small_batch_rewrites_little_of_a_large_state(feed, tmp_path, name, most_touched):
+    def attempts(number):
+        signin = {"host": f"h{number}", "method": "POST", "url": "/account/signin"}
+        failed = request(3600 * number, response="500", **signin)
+        return [failed, request(3600 * number + 1, response="401", **signin)]
+
+    job, _ = set_up(feed, name)
+    feed.run(job, [one for number in range(30) for one in attempts(number)])
+    before = set(tmp_path.rglob("write=*"))
+    feed.run(job, attempts(7))
+    written = set(tmp_path.rglob("write=*")) - before
+    assert len(before) >= 15 and 1 <= len(written) <= most_touched
+
+
 def test_a_small_batch_of_a_stateful_job_becomes_one_file(feed):
     job, table = set_up(feed, "minute_windows")
     feed.run(job, [request(60 * minute) for minute in range(50)])
@@ -233,6 +276,64 @@ def test_live_panels_cover_the_whole_minute_and_count_a_replay_once(feed):
     assert panels["error_distribution"].isEmpty()
 
 
+def test_live_panels_follow_the_clock_when_nothing_arrives(feed):
+    folder, now = feed.path("panels"), [at(45)]
+    job, _, _ = set_up_ingestion(
+        feed, dashboards.live_refresh, panel_folder=folder, clock=lambda: now[0]
+    )
+    panels = dashboards.live_panel_tables(feed.spark, folder)
+    feed.send([request(1, response="500")])
+    messages = feed.topic.subscribe(feed.checkpoint, "earliest")
+    query = job(messages, checkpoint=feed.checkpoint, trigger="100 milliseconds")
+    try:
+        for rows, deadline in [(1, time.monotonic() + 120), (0, time.monotonic() + 240)]:
+            while any(table.read().count() != rows for table in panels.values()):
+                assert query.isActive and time.monotonic() < deadline
+            now[0] = at(60)
+    finally:
+        query.stop()
+
+
+def test_recovery_from_the_quarantine_survives_a_stop_between_its_writes(feed, monkeypatch):
+    job, table, quarantine = set_up_ingestion(feed)
+    feed.run(job, [request(30), b'{"url": "/a"}', b'{"time": "noon", "latency": 5}', b"junk"])
+
+    def append_and_stop(rows, batch):
+        FileTable.append(table, rows, batch)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(table, "append", append_and_stop)
+        ingest.replay_quarantine(quarantine, table)
+    feed.run(job, [b'{"url": "/a"}'])
+    for _ in range(2):
+        ingest.replay_quarantine(quarantine, table)
+
+    assert_same_rows(
+        table.read().select("time", "url", "latency"),
+        [(at(30), "/", 10), (at(1), "/a", None), (at(2), None, 5), (at(4), "/a", None)],
+    )
+    assert_same_rows(quarantine.read().select("value", "recovery"), [(b"junk", None)])
+
+
+def test_history_panels_are_rewritten_from_the_earliest_changed_date(feed):
+    folder, day = feed.path("panels"), 86_400
+    job = partial(dashboards.track_history_panels, panel_folder=folder)
+    tables = dashboards.history_panel_tables(feed.spark, folder)
+    batches = [[0, day], [day + 60], [4 * day], [2 * day], [-day]]
+    sent, first_dates = [], []
+    for number, batch in enumerate(batches):
+        requests = [request(second, method=f"M{number % 2}") for second in batch]
+        feed.run(job, requests)
+        sent += requests
+        first_dates.append(tables["requests_per_minute"].folders(["2025-01-23"]))
+        if number >= 2:
+            stored = dashboards.read_panels(tables)
+            for name, panel in history_report(logs_of(feed.spark, sent)).items():
+                assert_same_rows(stored[name], panel.collect())
+    assert [folders == first_dates[0] for folders in first_dates] == [True] * 4 + [False]
+
+
 def test_a_url_that_never_led_a_batch_can_lead_the_history(feed):
     folder = feed.path("panels")
     job = partial(dashboards.track_history_panels, panel_folder=folder)

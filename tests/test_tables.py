@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -6,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallylog.files import Files
 from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA
+from tallylog.session import side_by_side
 from tallylog.sources import stores
-from tallylog.sources.keyed import KeyedTable
-from tallylog.sources.tables import Batch, ConcurrentChangeError, ConnectorTable
+from tallylog.sources.keyed import KeyedTable, by_hash
+from tallylog.sources.tables import Batch, ConnectorTable
 from tests.compare import assert_same_rows
 from tests.rows import frame, logs_of, request
 
@@ -77,20 +79,20 @@ def test_of_two_rewrites_of_the_same_files_the_second_fails(spark, open_lake):
         open_lake().rewrite(["2025-01-23"], lambda same: same)
         return rows
 
-    with pytest.raises(ConcurrentChangeError):
+    with pytest.raises(RuntimeError, match="another job"):
         open_lake().rewrite(["2025-01-23"], overtaken)
     assert_same_rows(rows_of(open_lake()), [TODAY])
 
 
-def test_vacuum_deletes_only_what_the_same_run_wrote(spark, open_lake):
+def test_only_what_the_same_run_wrote_is_deleted(spark, open_lake):
     open_lake().append(logs_of(spark, [TODAY]))
     lake = open_lake()
     lake.append(logs_of(spark, [TOMORROW]))
     running_query = rows_of(lake)
-    lake.drop(["2025-01-23", "2025-01-24"])
+    lake.replace(logs_of(spark, []))
     assert_same_rows(running_query, [TODAY, TOMORROW])
 
-    lake.vacuum(grace_seconds=0)
+    lake.delete_replaced()
 
     assert [Path(folder).parent.name for folder in lake.unused_folders()] == ["log_date=2025-01-23"]
     assert lake.read().isEmpty()
@@ -102,6 +104,46 @@ def test_a_table_refuses_to_be_opened_with_another_layout(spark, open_lake, tmp_
         stores.serving_table(spark, str(tmp_path)).read()
 
 
+def test_a_rewrite_that_would_lose_columns_is_refused(spark, open_lake, tmp_path):
+    wider = stores.lake_table(spark, str(tmp_path), f"{LOG_SCHEMA}, node int")
+    wider.append(logs_of(spark, [TODAY]).withColumn("node", F.lit(7)))
+    assert_same_rows(rows_of(open_lake()), [TODAY])
+    with pytest.raises(ValueError, match="node int"):
+        open_lake().rewrite(None, lambda rows: rows)
+
+
+def test_jobs_can_append_at_the_same_time(spark, open_lake):
+    requests = [request(second) for second in range(6)]
+    side_by_side(spark, [partial(open_lake().append, logs_of(spark, [one])) for one in requests])
+    assert_same_rows(rows_of(open_lake()), requests)
+
+
+def test_a_minute_costs_the_same_after_any_number_of_batches(spark, tmp_path, monkeypatch):
+    table = stores.serving_table(spark, str(tmp_path))
+    traffic = []
+
+    def counting(method):
+        def counted(*args, **settings):
+            result = method(*args, **settings)
+            traffic.append((method.__name__, len(result) if isinstance(result, list | str) else 0))
+            return result
+
+        return counted
+
+    def store_and_read(minute):
+        traffic.clear()
+        table.append(logs_of(spark, [request(60 * minute)]), Batch("job", minute))
+        (file,) = stores.read_bucket(table, request(60 * minute).time_bucket).inputFiles()
+        assert request(60 * minute).time_bucket in file
+        return list(traffic)
+
+    for name in ("names", "exists", "read_text", "move"):
+        monkeypatch.setattr(Files, name, counting(getattr(Files, name)))
+    costs = [store_and_read(minute) for minute in range(12)]
+    assert costs[-1] == costs[1]
+    assert {marker.stat().st_size for marker in tmp_path.glob("_commits/*/[!.]*")} == {0}
+
+
 @pytest.mark.parametrize("grain", ["day", "hour", "minute"])
 def test_a_bucket_is_read_from_its_own_folder(spark, tmp_path, grain):
     misfiled = TOMORROW._replace(time_bucket=TODAY.time_bucket)
@@ -113,12 +155,12 @@ def test_a_bucket_is_read_from_its_own_folder(spark, tmp_path, grain):
     assert len({Path(file).parent for file in minute.inputFiles()}) == 1
 
 
-def test_keyed_table_through_updates_deletes_and_compaction(spark, tmp_path):
+def test_keyed_table_through_updates_and_deletes(spark, tmp_path):
     schema = "key string, value int"
     expected = {}
     steps = [{"a": 1, "b": 1, None: 1}, {"a": 2, "b": 0}, {"c": 0}, {"b": 3, None: 4}, {"a": 0}]
     for number, step in enumerate(steps):
-        table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes=2)
+        table = KeyedTable(spark, str(tmp_path), schema, ["key"], by_hash(["key"], 2))
         table.upsert(frame(spark, step.items(), schema), Batch("job", number), F.col("value") == 0)
         expected = {key: value for key, value in (expected | step).items() if value}
         assert_same_rows(table.read(), expected.items())
