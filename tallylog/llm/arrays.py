@@ -72,6 +72,17 @@ def cut_before(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]
     return as_texts(utf8_bytes(texts), edges), np.diff(np.searchsorted(edges, offsets))
 
 
+def cut_long(parts: pa.Array, counts: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Cut the parts of texts further, between characters, about every ``size`` bytes."""
+    data, lengths = utf8_bytes(parts), byte_lengths(parts)
+    if lengths.max(initial=0) <= size:
+        return parts, counts
+    part, starts, _ = windows(lengths, size, size)
+    while (inside_character := data[starts] >> 6 == 0b10).any():
+        starts -= inside_character
+    return as_texts(data, np.append(starts, len(data))), run_sums(np.bincount(part), counts)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of characters other than ASCII white space, and how many each text has."""
     lists = pc.ascii_split_whitespace(texts)

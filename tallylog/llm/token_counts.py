@@ -96,14 +96,7 @@ def pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data = arrays.utf8_bytes(texts)
     cuts = data == ord(" ")
     cuts[1:] &= ~cuts[:-1]
-    lengths = arrays.byte_lengths(arrays.cut_before(texts, cuts)[0])
-    is_long = lengths > MAX_PRETOKEN_BYTES
-    for start, length in zip(arrays.offsets_of(lengths)[:-1][is_long], lengths[is_long]):
-        extra = np.arange(start + MAX_PRETOKEN_BYTES, start + length, MAX_PRETOKEN_BYTES)
-        while (inside_character := data[extra] >> 6 == 0b10).any():
-            extra -= inside_character
-        cuts[extra] = True
-    return arrays.cut_before(texts, cuts)
+    return arrays.cut_long(*arrays.cut_before(texts, cuts), MAX_PRETOKEN_BYTES)
 
 
 def segment(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:

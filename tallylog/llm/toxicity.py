@@ -25,6 +25,9 @@ WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 GRAM_BYTES = (3, 5, 8)
 
+# A longer run of letters, as in scripts without spaces, is read as several words.
+MAX_WORD_BYTES = 128
+
 # Words and n-grams get a vector if this many training texts hold them; the commonest come first.
 MIN_TEXTS = 3
 MAX_FEATURES = 2**18
@@ -219,7 +222,7 @@ def _read_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lower = pc.utf8_lower(texts)
     offsets = arrays.offsets_of(arrays.byte_lengths(lower))
     spaced = arrays.as_texts(_BLANK_OTHERS[arrays.utf8_bytes(lower)], offsets)
-    words, counts = arrays.split_words(spaced)
+    words, counts = arrays.cut_long(*arrays.split_words(spaced), MAX_WORD_BYTES)
     return *arrays.distinct(words), counts
 
 
