@@ -6,6 +6,7 @@ from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import sha256
 from typing import NamedTuple, Protocol
 from uuid import uuid4
@@ -106,6 +107,7 @@ class FileTable:
         self.layout = layout
         self._options = dict(options or {})
         self._files = Files(spark, path)
+        self._read_marker = lru_cache(256)(self._files.read_text)
         self._run = uuid4().hex[:12]
         self._replaced_here: deque[tuple[float, str]] = deque()
 
@@ -180,7 +182,11 @@ class FileTable:
     def delete_replaced(self, grace_seconds: float = 0) -> None:
         """Delete the folders that this very object wrote, and replaced at least so long ago."""
         while self._replaced_here and time.monotonic() - self._replaced_here[0][0] >= grace_seconds:
-            self._files.remove(f"{self.path}/{self._replaced_here.popleft()[1]}")
+            _, folder = self._replaced_here.popleft()
+            self._files.remove(f"{self.path}/{folder}")
+            # In an undivided table this was the write's only folder, and no batch is known by it.
+            if folder.startswith("write=unnamed"):
+                self._files.remove(self._marker(folder.removeprefix("write=")))
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished folders, which may be deleted while no job writes."""
@@ -200,7 +206,7 @@ class FileTable:
         self._require_same("divided_by")
         writes = {folder: folder.rpartition("write=")[2] for folder in self._listed(partitions)}
         done = {write for write in set(writes.values()) if self._files.exists(self._marker(write))}
-        lists = (self._files.read_text(self._marker(w)) for w in done if w.endswith("new"))
+        lists = (self._read_marker(self._marker(w)) for w in done if w.endswith("new"))
         replaced = {folder for text in lists for folder in text.splitlines()}
         live = [f for f, write in writes.items() if write in done and f not in replaced]
         return live, [folder for folder in writes if folder in replaced]
