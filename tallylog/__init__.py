@@ -6,6 +6,7 @@
 ``streaming``  Structured Streaming jobs that keep stored tables current
 ``models``     models that are trained and scored with Spark
 ``plans``      ready-made jobs that run end to end on a folder of Parquet tables
+``llm``        optional operators that prepare text corpora for language models
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
