@@ -39,6 +39,7 @@ def explain_incidents(
     max_findings: int = 3,
     min_share: float = 0.1,
     min_z_score: float = 3.0,
+    endpoint: Column | None = None,
 ) -> DataFrame:
     """The few slices of traffic that best account for each incident's excess, per ``symptom``.
 
@@ -50,8 +51,12 @@ def explain_incidents(
     Slices are picked one at a time, each from the requests that the earlier ones left. A finding
     must hold ``min_share`` of the incident's excess and stand ``min_z_score`` standard deviations
     above normal. An incident without any, such as a false alarm, gets the symptom ``none``.
+
+    Where paths hold names or tokens, nearly every route is new and has no normal of its own. Pass
+    a learned template as the ``endpoint`` there, or paths that are always slow will be blamed.
     """
-    cells = materialize(_symptom_cells(logs, incidents))
+    endpoint = route(F.col("url")) if endpoint is None else endpoint
+    cells = materialize(_symptom_cells(logs, incidents, endpoint))
     totals = as_lookup(cells.groupBy(*_CASE).agg(F.sum(_excess()).alias("incident_excess")))
     share = _excess() / F.greatest("incident_excess", _excess())
     findings = []
@@ -76,13 +81,13 @@ def explain_incidents(
     )
 
 
-def _symptom_cells(logs: DataFrame, incidents: DataFrame) -> DataFrame:
+def _symptom_cells(logs: DataFrame, incidents: DataFrame, endpoint: Column) -> DataFrame:
     """Observed and expected symptoms per incident and finest combination of the dimensions."""
     url, latency = F.col("url"), F.col("latency")
     requests = during_incidents(logs, incidents, "left").select(
         "incident_id",
         F.coalesce(section(url), F.lit(NONE)).alias("section"),
-        F.coalesce(route(url), F.lit(NONE)).alias("route"),
+        F.coalesce(endpoint, F.lit(NONE)).alias("route"),
         F.coalesce("method", F.lit(NONE)).alias("method"),
         client_network(F.col("host")).alias("network"),
         agent_family(F.col("useragent")).alias("software"),

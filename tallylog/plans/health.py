@@ -1,9 +1,11 @@
 """Errors, latency and incidents in the stored history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylog.operators import change_points, errors, estimates, explanations, incidents, latency
-from tallylog.sources.dataset import access_logs, incident_labels
+from tallylog.operators.templates import with_template
+from tallylog.sources.dataset import access_logs, api_incidents, api_logs, incident_labels
 
 
 def endpoint_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,10 @@ def error_spike_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few slices of traffic that account for each incident's excess errors and slowness."""
     logs, tickets = access_logs(spark, data_dir), incident_labels(spark, data_dir)
     return explanations.explain_incidents(logs, tickets)
+
+
+def api_incident_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slices that account for each incident of the API, whose endpoints are learned first."""
+    logs, tickets = with_template(api_logs(spark, data_dir)), api_incidents(spark, data_dir)
+    findings = explanations.explain_incidents(logs, tickets, endpoint=F.col("template"))
+    return findings.drop("ticket_prefix")

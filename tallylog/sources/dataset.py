@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
     "incident_labels": (
         "incident_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, url_prefix string"
     ),
+    "api_logs": LOG_SCHEMA,
+    "api_incidents": "incident_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz",
 }
 
 
@@ -40,6 +42,17 @@ def incident_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "incident_labels")
 
 
+def api_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, typed requests of a second service, an API."""
+    return _read(spark, data_dir, "api_logs")
+
+
+def api_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That API's outages and slowdowns. Its tickets name no URL prefix."""
+    tickets = _read(spark, data_dir, "api_incidents")
+    return tickets.withColumn("url_prefix", F.lit(None).cast("string"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to have as many splits.
 

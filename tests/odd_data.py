@@ -74,6 +74,8 @@ def write_odd_dataset(spark, folder: Path, seed: int = 7, size: int = 1500) -> s
             (6, datetime(2030, 1, 1), None, None),
         ],
     }
+    tables["api_logs"] = requests
+    tables["api_incidents"] = [ticket[:3] for ticket in tables["incident_labels"]]
     return write_dataset(spark, folder, tables)
 
 

@@ -83,3 +83,16 @@ def test_planted_causes_are_found_and_a_false_alarm_has_none(spark):
             (4, "server_errors", 1, "all traffic"),
         ],
     )
+
+
+def test_an_endpoint_that_is_always_slow_is_not_blamed(spark):
+    rng = random.Random(12)
+    requests = []
+    for second in range(2 * 3600):
+        name = "".join(rng.choices("ghijklmn", k=8))
+        url, level = (f"/reports/{name}", 8) if second % 20 == 0 else ("/search", 4)
+        requests.append(request(second, url=url, latency=int(rng.lognormvariate(level, 0.4))))
+    logs = with_template(logs_of(spark, requests))
+    tickets = frame(spark, [(1, at(3600), None, None)], TABLE_SCHEMAS["incident_labels"])
+    findings = explain_incidents(logs, tickets, endpoint=logs["template"])
+    assert_same_rows(findings.select("symptom"), [("none",)])
