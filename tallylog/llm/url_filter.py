@@ -3,7 +3,8 @@
 With its labels reversed, ``blog.example.net`` is ``net.example.blog.``, so a host and all its
 subdomains form one interval of keys, and any two such intervals are nested or apart. Rules and URLs
 are sorted together and swept once, with a stack of the rules' hosts whose intervals are still open.
-Neither side is broadcast, so a list may have any number of hosts.
+Neither side is broadcast, so a list may have any number of hosts; a task holds only the paths of
+those that are open.
 """
 
 import string
