@@ -25,10 +25,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         chosen = F.broadcast(_even_draw(present, max_rows))
         found = materialize(texts.join(chosen, "doc_id").select("label", "text"))
         sample = found.where(F.col("text") != "").distinct()
-        order = [F.octet_length("text"), "text", "label"]
-        sizes = sample.select(order[0].alias("size")).orderBy("size").limit(max_rows).toArrow()
-        fitting = int(np.sum(np.cumsum(sizes["size"].to_numpy()) <= max_bytes))
-        return sample.orderBy(*order).limit(fitting).toArrow()
+        size = F.octet_length("text")
+        sizes = sample.select(size.alias("size")).orderBy("size").limit(max_rows).toArrow()["size"]
+        fitting = sizes.to_numpy()[np.cumsum(sizes.to_numpy()) <= max_bytes]
+        short = sample.where(size <= int(fitting.max(initial=0)))
+        return short.orderBy(size, "text", "label").limit(len(fitting)).toArrow()
 
 
 def _even_draw(labels: DataFrame, max_rows: int) -> DataFrame:
