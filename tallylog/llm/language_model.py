@@ -39,6 +39,11 @@ class Lexicon:
     counts: np.ndarray
     shortlist: int
 
+    def head(self) -> "Lexicon":
+        """Only the shortlist, which is all that training needs."""
+        listed = np.arange(self.shortlist)
+        return Lexicon(self.words.take(listed), self.counts[listed], self.shortlist)
+
     def symbols(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The symbols of texts of ``lengths`` words at these places, each closed by the end."""
         symbols = np.where(places < self.shortlist, places + _FIRST_WORD, _RARE)
@@ -92,10 +97,9 @@ def fit(
     model = LanguageModel(counts, *(total or 0 for total in totals), lexicon)
 
     network = WordNetwork.from_counts(model.symbol_counts(), classes, units, seed)
-    symbols_only = Lexicon(lexicon.words.take(np.arange(lexicon.shortlist)), [], lexicon.shortlist)
     for number, rate in enumerate(np.geomspace(0.03, 0.01, mixes).tolist()):
         share = docs.where(F.pmod(F.xxhash64("text"), F.lit(mixes)) == number)
-        network = _train_and_mix(share.select(plain_text()), symbols_only, network, rate)
+        network = _train_and_mix(share.select(plain_text()), lexicon.head(), network, rate)
     return replace(model, network=network)
 
 
