@@ -49,7 +49,9 @@ def with_sums_before(
 
 def range_ends(rows: DataFrame, key: Column) -> list:
     """The greatest key of each of about equally full ranges, one per shuffle task, in order."""
-    ranges = rows.select(key.alias("key")).dropna().repartitionByRange("key")
+    # Without a count, Spark would merge the ranges by the size of the keys, not of whole rows.
+    count = shuffle_partitions(rows.sparkSession)
+    ranges = rows.select(key.alias("key")).dropna().repartitionByRange(count, "key")
     ends = ranges.groupBy(F.spark_partition_id()).agg(F.max("key").alias("key"))
     return sorted({row.key for row in ends.collect()})
 
