@@ -95,8 +95,10 @@ def components(prints: DataFrame, max_distance: int = 2, trie_rows: int = TRIE_R
     """
     prints = materialize(prints.select("doc_id", "fingerprint"))
     rooted = materialize(_with_root(prints, max_distance, trie_rows))
-    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return join_lookup(rooted, names, ["root"]).drop("root")
+    groups = rooted.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    # Most documents are alone in their group, and name it without a lookup.
+    named = join_lookup(rooted, groups.where(F.col("rows") > 1).drop("rows"), ["root"], "left")
+    return named.select(*prints.columns, F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def links(prints: DataFrame, max_distance: int, trie_rows: int) -> DataFrame:
