@@ -15,9 +15,10 @@ def tokens_of(text):
 
 def unigram_scores(training, rows):
     counts = Counter(token for text in training for token in tokens_of(text))
+    mass = counts.total() + len(counts) + 1
     for doc_id, text in rows:
         found = [counts[token] for token in tokens_of(text)]
-        score = sum(log10((count + 1) / (counts.total() + len(counts) + 1)) for count in found)
+        score = sum(log10((count + 1) / mass) for count in found)
         yield doc_id, len(found), sum(map(bool, found)), score
 
 
