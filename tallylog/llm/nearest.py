@@ -9,7 +9,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallylog.llm import arrays
@@ -55,9 +55,10 @@ def top_k(
     busy_cores = ceil(spark.sparkContext.defaultParallelism / blocks)
     shards = max(ceil(vectors.count() / shard_rows), busy_cores)
 
-    def cells(rows: DataFrame, shard: Column, block: Column):
-        placed = rows.select("*", shard.alias("shard"), block.alias("block"))
-        return placed.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+    def cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        copies = rows.select("*", shard.alias("shard"), block.alias("block"))
+        placed = copies.withColumn("cell", F.col("shard") * blocks + F.col("block"))
+        return placed.repartitionById(shards * blocks, "cell").groupBy("cell")
 
     stored = cells(vectors, _one_of(shards), _each_of(blocks))
     asked = cells(queries, _each_of(shards), _one_of(blocks))
