@@ -12,6 +12,7 @@
 ``packing``         fixed-length training sequences
 ``plans``           each of them as a ready-made job on a folder of Parquet tables
 
-Documents are DataFrames with a ``text`` column and, where a result names them, a ``doc_id``. The
-rest of tallylog does not depend on this package.
+Documents are DataFrames with a ``text`` column and, where a result names them, a ``doc_id``. Every
+operator reads texts of any length to their end, and gives an empty, typed result for an empty
+table. The rest of tallylog does not depend on this package.
 """

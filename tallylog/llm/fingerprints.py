@@ -38,7 +38,10 @@ def fingerprint(text: Column) -> Column:
 
 
 def with_fingerprint(docs: DataFrame) -> DataFrame:
-    """Add each row's `fingerprint` of ``text``, replacing a column of that name."""
+    """Add each row's `fingerprint` of ``text``, replacing a column of that name.
+
+    Rows are neither merged nor dropped: repeats and nulls pass through, as does an empty table.
+    """
     return docs.withColumn("fingerprint", fingerprint(F.col("text")))
 
 

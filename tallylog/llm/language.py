@@ -135,7 +135,8 @@ def identify(docs: DataFrame, network: LanguageNetwork) -> DataFrame:
     """Add ``lang_pred`` and its probability ``lang_score``, replacing columns of these names.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
-    learned. Ties go to the first language by code point. Each row is judged alone, repeats too.
+    learned. Ties go to the first language by code point. Each row is judged alone, repeats too,
+    and all of a long text counts. An empty table stays empty.
     """
     return annotate(docs, network.predict, "lang_pred string, lang_score double")
 

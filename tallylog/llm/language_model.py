@@ -109,6 +109,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text and ``base_score`` that of the
     add-one unigram model. ``n_known`` counts the tokens that training saw. A null or empty text is
     one end token. Repeated rows and null ids each get their own result; other columns are ignored.
+    A long text is read in one run of states, and an empty table gives no rows.
     """
     # Bounded by the lexicon_words, shortlist and units of `fit`.
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.network))

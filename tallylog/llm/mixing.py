@@ -45,7 +45,8 @@ def plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     A word is a run of characters other than ASCII white space; null and empty texts have none.
     ``taken`` counts repeats, and sums to the source's ``target`` to the nearest word. A null source
     is a source, and a repeated row is another document. Reruns give the same plan, however the rows
-    are split, since only identical rows tie. Other columns are ignored.
+    are split, since only identical rows tie. Other columns are ignored. A text longer than its
+    source's budget is taken in part, and an empty table gives no rows.
     """
     in_last_epoch = _words_within(F.col("rest") - F.col("before"))
     taken = (F.col("epochs") * F.col("size") + in_last_epoch).alias("taken")

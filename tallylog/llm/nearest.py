@@ -41,7 +41,8 @@ def top_k(
     Both inputs have ``vec_id`` and a ``vector`` of integers whose products fit in 64 bits; other
     columns are ignored. No query matches its own id, and ties go to the smaller id. With fewer
     than ``k`` candidates, a query gets them all. Rows with a null id, vector or component take no
-    part, a repeated id counts once with its greatest vector, and short vectors end in zeros.
+    part, a repeated id counts once with its greatest vector, and short vectors end in zeros. If
+    either input is empty, so is the result.
 
     A task takes about ``shard_rows`` vectors and ``block_rows`` queries, however many there are of
     either, and hands on only its own best ``k`` for each query.

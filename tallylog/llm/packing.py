@@ -37,6 +37,7 @@ def cut_into_pieces(
     A document is cut after every ``max_tokens`` ids and nowhere else. ``ids`` holds little-endian
     unsigned 32-bit numbers. A null or empty text is the end id alone, and a repeated row gives its
     pieces again. The tokenizer file is read here and sent along, so executors needn't have it.
+    Other columns are ignored, a null id stays null, and an empty table gives no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 

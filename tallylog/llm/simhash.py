@@ -64,7 +64,8 @@ def near_duplicates(
 ) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row; see `components` for the groups.
 
-    Null, empty and blank texts have the fingerprint 0 and link like any other.
+    Null, empty and blank texts have the fingerprint 0 and link like any other. Every shingle of a
+    long text votes, and a tied bit is 0. Other columns are ignored; an empty table gives no rows.
     """
     prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text")
     return components(prints, max_distance, trie_rows)

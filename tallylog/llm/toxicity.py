@@ -204,7 +204,8 @@ def train(
 def score(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, replacing a column of that name.
 
-    A null text or one without words scores 0. Each row is judged alone, repeats too.
+    A null text or one without words scores 0. Each row is judged alone, repeats too, and a long
+    text in all of its windows. An empty table stays empty.
     """
     # The size of a network is bounded by MAX_FEATURES and by its training sample.
     shared = docs.sparkSession.sparkContext.broadcast(network)

@@ -51,6 +51,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame
     fitting rule, ``rule`` is null and the verdict is ``default``. A URL that is null or lacks
     ``://`` has an empty host and path. Rules with a null host or verdict are ignored, and a null
     path fits any. Every row of ``pages`` comes back once; new columns replace any of their names.
+    URLs may be of any length, and either table may be empty.
     """
     url = F.col("url")
     # The tail lets a large host, or a repeated URL, span several ranges inside the host's interval.
