@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return rows with the columns of the documents. `run` writes every stage's result as Parquet
 to the shared scratch folder, so a lost executor never costs more than a task of the present stage.
+
+In every stage, texts of any length are read whole and an empty table gives an empty one. Further
+columns, whatever their names, pass through unchanged until packing leaves them out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +15,45 @@ from tallylog.scratch import materialize, release, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out what a classifier, trained on the dataset's labels, finds toxic."""
+    """Leave out what a classifier, trained on the dataset's labels, finds toxic.
+
+    Null and empty texts stay. Each row is judged by its text alone, so repeats share a verdict.
+    """
     return toxicity.keep_clean(docs, plans.toxicity_network(docs, dataset.labels(spark, sf_dir)))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out texts without letters, and those in which no learned language has a majority."""
+    """Leave out texts without letters, and those in which no learned language has a majority.
+
+    Null and empty texts go. A null ``lang`` or id only keeps a row from being learned from, and
+    repeated rows share a verdict.
+    """
     return language.keep_identified(docs, plans.language_network(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A repeated row stays once. Null and empty texts are copies of each other, and a null id stays
+    only if its group has no other.
+    """
     return simhash.drop_near_duplicates(docs, plans.SHINGLE_WORDS, plans.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out the sources until each has its share of the words."""
+    """Repeat and thin out the sources until each has its share of the words.
+
+    A document that is taken twice comes twice, under its own id, and one in each source may be cut
+    short. Texts without words go. A null source is a source, and a repeated row another document.
+    """
     return mixing.mix(docs, plans.MIX_RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and give every piece its place in a sequence."""
+    """Tokenize the mix and give every piece its place in a sequence.
+
+    A repeated row is packed again, a null text is one end token, and a null id stays null.
+    """
     return plans.sequence_layout(docs)
 
 
