@@ -165,8 +165,8 @@ class FileTable:
         if not set(live) <= set(self._committed(partitions)[0]):
             raise RuntimeError(f"another job has rewritten {self.path}; nothing was changed")
         # Readers find a marker by its folders, so even a partition that is emptied gets one.
-        for partition in {old.rpartition("write=")[0] for old in live}:
-            self._files.make_folder(f"{self.path}/{partition}write={write}")
+        for folder in {_beside(old, write) for old in live}:
+            self._files.make_folder(f"{self.path}/{folder}")
         # Folders replaced earlier are named again, as the ones that replaced them may go first.
         self._commit(write, live + replaced)
         self._replaced_here.extend((time.monotonic(), old) for old in live if self._run in old)
@@ -206,8 +206,14 @@ class FileTable:
         self._require_same("divided_by")
         writes = {folder: folder.rpartition("write=")[2] for folder in self._listed(partitions)}
         done = {write for write in set(writes.values()) if self._files.exists(self._marker(write))}
-        lists = (self._read_marker(self._marker(w)) for w in done if w.endswith("new"))
-        replaced = {folder for text in lists for folder in text.splitlines()}
+        # A rewrite that ended during the listing counts only where its own folder was listed.
+        replaced = {
+            old
+            for write in done
+            if write.endswith("new")
+            for old in self._read_marker(self._marker(write)).splitlines()
+            if _beside(old, write) in writes
+        }
         live = [f for f, write in writes.items() if write in done and f not in replaced]
         return live, [folder for folder in writes if folder in replaced]
 
@@ -262,6 +268,11 @@ class FileTable:
         return stored is not None
 
 
+def _beside(folder: str, write: str) -> str:
+    """The folder that ``write`` has in the same partition."""
+    return f"{folder.rpartition('write=')[0]}write={write}"
+
+
 @dataclass(frozen=True)
 class ConnectorTable:
     """A table in an external store, reached through the store's Spark connector.

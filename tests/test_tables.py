@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylog.files import Files
 from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA
 from tallylog.session import side_by_side
-from tallylog.sources import stores
+from tallylog.sources import stores, tables
 from tallylog.sources.keyed import KeyedTable, by_hash
 from tallylog.sources.tables import Batch, ConnectorTable
 from tests.compare import assert_same_rows
@@ -72,6 +72,30 @@ def test_rows_appended_during_a_rewrite_are_kept(spark, open_lake):
     assert_same_rows(rows_of(open_lake()), [TODAY, request(1)])
 
 
+def test_a_reader_that_overlaps_a_rewrite_misses_no_rows(spark, open_lake, monkeypatch):
+    open_lake().append(logs_of(spark, [TODAY, TOMORROW]))
+    names, pending = Files.names, [partial(open_lake().rewrite, None, lambda rows: rows)]
+
+    def list_then_rewrite(*args, **settings):
+        found = names(*args, **settings)
+        while pending:
+            pending.pop()()
+        return found
+
+    monkeypatch.setattr(Files, "names", list_then_rewrite)
+    both_days = open_lake().read(["2025-01-23", "2025-01-24"])
+    assert_same_rows(both_days.select(*LOG_COLUMNS), [TODAY, TOMORROW])
+
+
+def test_a_table_that_is_replaced_over_and_over_leaves_no_trail(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
+    table = tables.FileTable(spark, str(tmp_path), "id bigint")
+    for size in (1, 0, 3, 2):
+        table.replace(spark.range(size))
+        assert table.read().count() == size
+    assert len([*tmp_path.glob("write=*"), *tmp_path.glob("_commits/*/[!.]*")]) == 2
+
+
 def test_of_two_rewrites_of_the_same_files_the_second_fails(spark, open_lake):
     open_lake().append(logs_of(spark, [TODAY]))
 
