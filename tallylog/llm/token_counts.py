@@ -76,8 +76,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A text gets a leading space and is cut into pre-tokens before each run of spaces. Of equally
     likely segmentations, the one with fewer tokens counts. Null and empty texts give zeros. Each
-    row is counted alone, repeats too, and the new columns replace any of their names. A long text is
-    counted to its end, and an empty table stays empty.
+    row is counted alone, repeats too, and the new columns replace any of their names. A long text
+    is counted to its end, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
