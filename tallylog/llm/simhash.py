@@ -78,10 +78,12 @@ def drop_near_duplicates(
 
     Of rows that repeat, one stays. A null id stays only if its group has no other.
     """
-    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).alias("identity")
+    # With one flat key, the window and the join below share a single shuffle of the texts.
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("identity")
     prints = with_fingerprint(docs.select("doc_id", identity, "text"), shingle_words).drop("text")
     groups = _with_root(materialize(prints), max_distance, TRIE_ROWS).groupBy("root")
-    keepers = groups.agg(F.min("identity").alias("identity"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity"))
+    keepers = groups.agg(first["identity"].alias("identity"))
     rows = docs.select(identity, F.struct("*").alias("doc"))
     once = top_per_group(rows, ["identity"], ["identity"], 1)
     return once.join(keepers, "identity", "left_semi").select("doc.*")
