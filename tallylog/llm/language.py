@@ -8,6 +8,7 @@ read to their end in windows, which lets a task step through thousands of them a
 import string
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.llm import arrays, neural
-from tallylog.llm.samples import labelled_sample
+from tallylog.llm.samples import fit_on_sample
 from tallylog.llm.tasks import Batches, annotate, keep_where, map_batches, plain_text, text_portions
 
 UNDETERMINED = "und"
@@ -100,8 +101,8 @@ def fit(
     start = F.pmod(F.hash("text"), room) + 1
     excerpts = docs.select("doc_id", F.substring("text", start, _EXCERPT_CHARS).alias("text"))
     labels = docs.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(excerpts, labels, sample_rows, 4 * _EXCERPT_CHARS * sample_rows)
-    return train(sample["text"].combine_chunks(), sample["label"].to_pylist(), units, updates, seed)
+    learn = partial(train, units=units, updates=updates, seed=seed)
+    return fit_on_sample(learn, excerpts, labels, sample_rows, 4 * _EXCERPT_CHARS * sample_rows)
 
 
 def train(

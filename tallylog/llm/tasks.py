@@ -62,6 +62,12 @@ def text_portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES)
     for batch in batches:
         for portion in portions(byte_lengths(batch["text"]), limit):
             yield batch[portion]
+    return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Arrow keeps what it has freed for reuse, which would count against a worker for good."""
+    pa.default_memory_pool().release_unused()
 
 
 def supply_executors(spark: SparkSession) -> None:
@@ -91,6 +97,7 @@ def _from_text(
             columns = zip(compute(texts[portion]), struct, strict=True)
             typed = [pa.array(values, field.type) for values, field in columns]
             parts.append(pa.StructArray.from_arrays(typed, fields=list(struct)))
+        return_free_memory()
         return pa.concat_arrays(parts)
 
     return from_text(plain_text())

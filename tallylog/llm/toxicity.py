@@ -9,6 +9,7 @@ text, and a document is as toxic as its worst window, so clean text around an in
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.llm import arrays, neural
-from tallylog.llm.samples import labelled_sample
+from tallylog.llm.samples import fit_on_sample
 from tallylog.llm.tasks import annotate, keep_where
 
 WINDOW_WORDS = 32
@@ -171,16 +172,15 @@ def fit(
     Without examples of both kinds, all texts count as the one kind seen, or else as clean.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-    sample = labelled_sample(docs, marks, sample_rows, sample_bytes)
-    toxic = np.array(sample["label"].to_pylist(), bool)
-    return train(sample["text"].combine_chunks(), toxic, units, updates, seed)
+    learn = partial(train, units=units, updates=updates, seed=seed)
+    return fit_on_sample(learn, docs, marks, sample_rows, sample_bytes)
 
 
 def train(
-    texts: pa.Array, toxic: np.ndarray, units: int, updates: int, seed: int
+    texts: pa.Array, labels: list[bool], units: int, updates: int, seed: int
 ) -> ToxicityNetwork:
     """Fit a network to texts with boolean labels."""
-    rng = np.random.default_rng(seed)
+    rng, toxic = np.random.default_rng(seed), np.array(labels, bool)
     kept = _varied_texts(texts, toxic)
     (words, symbols, counts), toxic = _read_words(texts.take(kept)), toxic[kept]
     network = _initial_network(rng, words, symbols, counts, toxic, units)

@@ -83,10 +83,10 @@ def test_nothing_to_learn_from(spark):
 def test_a_sample_is_bounded_even_and_independent_of_partitions(spark):
     label = F.when(F.col("id") % 10 == 0, "rare").otherwise("common").alias("label")
     docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"), label)
-    sample = labelled_sample(docs, docs, max_rows=200, max_bytes=10_000)
+    sample = labelled_sample(docs, docs, max_rows=200, max_bytes=10_000).toArrow()
     assert 150 <= len(sample) <= 200
     assert 70 <= sample["label"].to_pylist().count("rare") <= 130
-    smaller = labelled_sample(docs.repartition(3), docs.repartition(5), max_rows=200, max_bytes=100)
+    smaller = labelled_sample(docs.repartition(3), docs.repartition(5), 200, 100).toArrow()
     assert 97 < sum(map(len, smaller["text"].to_pylist())) <= 100
     assert smaller == sample[: len(smaller)]
 
