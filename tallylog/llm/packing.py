@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallylog.llm import arrays
 from tallylog.llm.encoding import shared_encoder
 from tallylog.llm.ranges import with_sums_before
-from tallylog.llm.tasks import PORTION_BYTES, Batches, map_batches, plain_text, text_portions
+from tallylog.llm.tasks import Batches, map_batches, plain_text, text_portions
 from tallylog.scratch import materialize
 
 ID_BYTES = 4
@@ -42,7 +42,7 @@ def cut_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Batches) -> Batches:
-        for batch in text_portions(batches, 2 * PORTION_BYTES):
+        for batch in text_portions(batches):
             ids, counts = shared_encoder(definition.value).encode(batch["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
             doc, starts, lengths = arrays.windows(counts, max_tokens, max_tokens)
