@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
 Each word enters the network as two vectors: one for the word as a whole, and one pooled from its
-character n-grams, which carries over to inflections and misspellings that training never saw.
+character n-grams and prefixes, which carries over to inflections and misspellings that are new.
 Attention pools the states of a window of words into one score. Overlapping windows cover the whole
 text, and a document is as toxic as its worst window, so clean text around an insult can't hide it.
 """
@@ -24,7 +24,11 @@ from tallylog.llm.tasks import annotate, keep_where
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
-GRAM_BYTES = (3, 5, 8)
+
+# An n-gram starts at every byte of a word. A stem may be of any length, so at the space before the
+# word there are n-grams of further sizes. None can exceed 8 bytes, as each is packed in an integer.
+GRAM_BYTES = 5
+PREFIX_BYTES = (4, 6, 7, 8)
 
 # A longer run of letters, as in scripts without spaces, is read as several words.
 MAX_WORD_BYTES = 128
@@ -37,8 +41,10 @@ _VECTOR_SIZE = 8
 _WORDS_AT_ONCE = 2**14
 _BYTES_AT_ONCE = 2**19
 _TEXTS_PER_UPDATE = 32
-_TOXIC_SHARE = 0.3
+_TOXIC_SHARE = 0.15
+_WORD_DROPOUT = 0.15
 _VECTOR_PACE = 0.4
+_EVIDENCE_SCALE = 1.5
 _IN_WORD = arrays.byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _BLANK_OTHERS = np.where(_IN_WORD, np.arange(256), ord(" ")).astype(np.uint8)
 
@@ -80,6 +86,11 @@ class ToxicityNetwork:
         known_words = arrays.places_in(words, self.words)
         return Spellings(known_words, arrays.places_in(grams, self.grams), counts)
 
+    def mask(self, spellings: Spellings, rng: np.random.Generator) -> Spellings:
+        """Make some words unknown, so that training learns to judge by the characters alone too."""
+        hidden = rng.random(len(spellings.words)) < _WORD_DROPOUT
+        return spellings._replace(words=np.where(hidden, len(self.words), spellings.words))
+
     def loss(
         self, spellings: Spellings, symbols: np.ndarray, counts: np.ndarray, toxic: np.ndarray
     ) -> tuple[float, neural.Weights]:
@@ -196,7 +207,8 @@ def train(
     for rate in np.linspace(0.03, 0.002, updates).tolist():
         drawn = rng.choice(len(toxic), _TEXTS_PER_UPDATE, p=chances)
         batch = symbols[arrays.span_indices(offsets[drawn], counts[drawn])]
-        _, gradients = network.loss(spellings, batch, counts[drawn], toxic[drawn])
+        masked = network.mask(spellings, rng)
+        _, gradients = network.loss(masked, batch, counts[drawn], toxic[drawn])
         optimizer.step(gradients, rate)
     return network
 
@@ -236,9 +248,12 @@ def _character_grams(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     positions = arrays.span_indices(starts[:-1], lengths)
     padded[positions + 1] = arrays.utf8_bytes(words)
     padded[starts[:-1]] = padded[starts[:-1] + lengths + 1] = ord(" ")
-    next_eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)[positions]
-    grams = next_eight[:, None] & np.array([256**size - 1 for size in GRAM_BYTES], np.uint64)
-    return pa.array(grams.ravel()), lengths * len(GRAM_BYTES)
+    next_eight = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    grams = next_eight[positions] & np.uint64(256**GRAM_BYTES - 1)
+    masks = np.array([256**size - 1 for size in PREFIX_BYTES], np.uint64)
+    prefixes = next_eight[starts[:-1], None] & masks
+    places = np.repeat(arrays.offsets_of(lengths)[:-1], len(masks))
+    return pa.array(np.insert(grams, places, prefixes.ravel())), lengths + len(masks)
 
 
 def _varied_texts(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
@@ -270,36 +285,47 @@ def _initial_network(
     grams, gram_numbers = arrays.distinct(all_grams)
     gram_starts = arrays.offsets_of(gram_counts)
     with_word, with_gram = np.zeros((2, len(words)), int), np.zeros((2, len(grams)), int)
+    gram_uses = np.zeros_like(with_gram)
     for label, text in zip(toxic.astype(int), np.split(symbols, np.cumsum(counts))):
-        # An index that repeats is raised once, so these count texts and not occurrences.
-        with_word[label][text] += 1
-        spelled = arrays.span_indices(gram_starts[text], gram_counts[text])
-        with_gram[label][gram_numbers[spelled]] += 1
-    known_words, word_vectors = _initial_vectors(rng, with_word, toxic)
-    known_grams, gram_vectors = _initial_vectors(rng, with_gram, toxic)
+        used = np.unique(text)
+        spelled = gram_numbers[arrays.span_indices(gram_starts[used], gram_counts[used])]
+        with_word[label][used] += 1
+        # An index that repeats is raised once by +=, and each time by add.at.
+        with_gram[label][spelled] += 1
+        np.add.at(gram_uses[label], spelled, 1)
+    odds = with_word[1].sum() / max(with_word[0].sum(), 1)
+    known_words, word_vectors = _initial_vectors(rng, with_word, with_word, odds)
+    known_grams, gram_vectors = _initial_vectors(rng, with_gram, gram_uses, odds)
+    layers = neural.bidirectional_weights(rng, 2 * _VECTOR_SIZE, units)
+    # Evidence must raise a score from the start, or a harmless window is taken for the worst one
+    # and learned by heart. So the readout points the way that evidence moves the candidate states.
+    entering = np.hstack([layers["ahead.input"][2], layers["behind.input"][2]])
+    readout = entering[0] + entering[_VECTOR_SIZE]
     weights = {
         "words": word_vectors,
         "grams": np.ascontiguousarray(gram_vectors.T),
-        **neural.bidirectional_weights(rng, 2 * _VECTOR_SIZE, units),
-        "attention": neural.random_weights(rng, 0.1, 2 * units),
-        "output": neural.random_weights(rng, 0.1, 2 * units),
+        **layers,
+        "attention": readout,
+        "output": readout.copy(),
         "bias": np.zeros(1, np.float32),
     }
     return ToxicityNetwork(words.take(known_words), grams.take(known_grams), weights)
 
 
 def _initial_vectors(
-    rng: np.random.Generator, texts_with: np.ndarray, toxic: np.ndarray
+    rng: np.random.Generator, texts_with: np.ndarray, uses: np.ndarray, odds: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features worth a vector, and their vectors, from their counts of clean and toxic texts.
+    """The features worth a vector, and their vectors, from counts in clean and in toxic texts.
 
     A label covers hundreds of words, too many to find the guilty ones from a random start. So one
-    component starts as the log-count ratio of Wang and Manning, 2012, less two standard errors.
+    component starts as a log-count ratio (Wang and Manning, 2012) less its standard error: the
+    ``uses`` in toxic texts against those to be expected, given the ``odds`` that a word is in one.
+    Each distinct word of a text is a use, so that several forms of one stem all count for it.
     """
     total = texts_with.sum(axis=0)
     known = np.argsort(-total, kind="stable")[: min(np.sum(total >= MIN_TEXTS), MAX_FEATURES)]
-    in_clean, in_toxic = texts_with[:, known] + 1
-    ratio = np.log(in_toxic / (np.sum(toxic) + 1)) - np.log(in_clean / (np.sum(~toxic) + 1))
+    in_clean, in_toxic = uses[:, known] + 1
+    evidence = np.log(in_toxic / (in_clean * odds + 1)) - (texts_with[1, known] + 0.5) ** -0.5
     vectors = neural.random_weights(rng, 0.01, len(known) + 1, _VECTOR_SIZE)
-    vectors[:-1, 0] += np.maximum(ratio - 2 * np.sqrt(1 / in_toxic + 1 / in_clean), 0)
+    vectors[:-1, 0] += _EVIDENCE_SCALE * np.maximum(evidence, 0)
     return known, vectors

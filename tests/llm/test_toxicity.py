@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from tallylog.llm import toxicity
@@ -33,6 +34,23 @@ def test_unseen_texts_and_unseen_endings(spark, network):
     assert max(scores_of(spark, network, clean)) < 0.5 <= min(scores_of(spark, network, insulting))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_stem_of_everyday_syllables_is_learned_from_a_few_texts(seed):
+    rng = random.Random(3)
+
+    def text(insulting, endings="aeiou"):
+        # Every five letters of the made-up stem also occur in harmless words.
+        harmless = f"{prose(rng, 'aa', 60)} kalodi salodu{rng.choice(endings)} "
+        insults = [f"kalodu{ending}" for ending in rng.sample(endings, 2 * insulting)]
+        return harmless + " ".join([*insults, prose(rng, "aa", 20)])
+
+    labels = [number < 6 for number in range(200)]
+    network = toxicity.train(pa.array([text(label) for label in labels]), labels, 16, 60, seed)
+    unseen = [number % 2 == 0 for number in range(40)]
+    scores = network.predict(pa.array([text(label, "yqx") for label in unseen]))
+    assert (scores >= 0.5).tolist() == unseen
+
+
 def test_an_insult_is_found_wherever_it_stands_in_a_long_text(spark, network):
     words = prose(random.Random(2), "bb", 20_000).split()
     places = [0, toxicity.STRIDE_WORDS, toxicity.WINDOW_WORDS - 1, 12_345, len(words)]
