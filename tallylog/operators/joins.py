@@ -70,7 +70,9 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     if stored_bytes(lookup) > BROADCAST_BYTES:
         return False
     size = sum(_decoded_bytes(lookup[at], field.dataType) for at, field in enumerate(lookup.schema))
-    rows, total = lookup.agg(F.count("*"), F.sum(size)).first()
+    # One row too many settles the question, so a single task can answer it without a shuffle.
+    sizes = lookup.select(size.alias("size")).coalesce(1).limit(BROADCAST_ROWS + 1)
+    rows, total = sizes.agg(F.count("*"), F.sum("size")).first()
     return rows <= BROADCAST_ROWS and (total or 0) <= BROADCAST_BYTES
 
 
