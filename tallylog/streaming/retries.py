@@ -49,11 +49,12 @@ def track_retry_outcomes(
             return
         calls.append(requests, batch)
         periods = table.partitions_of(_minutes_within_reach(requests, within))
-        nearby = calls.read(periods)
         failed = requests.where("failed").select(*MESSAGE_ID, *_CALL, "time")
         reopened = _in_slots_of(table.read(periods), requests, within, -1)
         failures = materialize(reopened.unionByName(failed, allowMissingColumns=True))
-        retries = _next_calls(_in_slots_of(nearby, failures, within, +1), within)
+        if failures.isEmpty():
+            return
+        retries = _next_calls(_in_slots_of(calls.read(periods), failures, within, +1), within)
         table.upsert(_changed_outcomes(failures, retries), batch)
 
     requests = having(parse_requests(messages), *_CALL).select(
