@@ -2,7 +2,8 @@
 
 A plain ``Window.partitionBy(key)`` sorts all rows of a key in one task. Here the rows of a busy
 key are cut into consecutive chunks of time. The window runs within each chunk, and one summary row
-per chunk carries the result across, so the answer is exact wherever the cuts fall.
+per chunk carries the result across, so the answer is exact wherever the cuts fall. More rows get
+more chunks and more tasks, so a task's memory doesn't grow with the input.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.times import micros, utc_date
 from tallylog.operators.fences import shared
-from tallylog.operators.skew import busy_values, even_cuts, key_hash
+from tallylog.operators.skew import busy_values, even_cuts, group_evenly, key_hash, place, tasks_for
 
 CHUNK = "_chunk"
 
@@ -60,14 +61,19 @@ def running(
     With ``merge_ties``, rows that are equal in keys and order first become one row with those
     aggregates. They must leave the scans' results unchanged, as a sum does for a running total.
 
-    Keys and time must not be null. The rows are read three times, so they should be cheap to get.
+    Keys and time must not be null. The rows are read several times, so they should be cheap to get.
     """
-    chunked, crowded = _cut(rows, keys, order[0])
-    merged = chunked
+    tasks = tasks_for(rows)
+    chunked, crowded = _cut(rows, keys, order[0], tasks)
+    chunk_keys = [*keys, CHUNK]
+    merged = place(chunked, chunk_keys, tasks)
     if merge_ties is not None:
+        tie, aggregates = [*chunk_keys, *order], [F.count("*").alias("_tied"), *merge_ties]
         # One shuffle can serve both the merge and the window, but then ties travel unmerged.
-        placed = chunked if crowded else chunked.repartition(*keys, CHUNK)
-        merged = placed.groupBy(*keys, CHUNK, *order).agg(F.count("*").alias("_tied"), *merge_ties)
+        if crowded:
+            merged = place(group_evenly(chunked, tie, aggregates, tasks), chunk_keys, tasks)
+        else:
+            merged = merged.groupBy(*tie).agg(*aggregates)
     return _scan(merged.drop("_tied"), chunked, keys, order, scans)
 
 
@@ -79,13 +85,15 @@ def running_along_series(series: DataFrame, time: str, **scans: Scan) -> DataFra
 
 def with_chunks(rows: DataFrame, keys: Sequence[str], time: str = "time") -> DataFrame:
     """Add `CHUNK`, which rises with time within a key, for work that `running` can't express."""
-    return _cut(rows, keys, time)[0]
+    tasks = tasks_for(rows)
+    chunked, crowded = _cut(rows, keys, time, tasks)
+    return chunked if crowded else place(chunked, [*keys, CHUNK], tasks)
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, bool]:
+def _cut(rows: DataFrame, keys: Sequence[str], time: str, tasks: int) -> tuple[DataFrame, bool]:
     """The rows with `CHUNK`, and whether some single instant is as large as a chunk should be."""
     moment = micros(F.col(time))
-    hashes, cuts = even_cuts(rows, key_hash(keys), moment)
+    hashes, cuts = even_cuts(rows, key_hash(keys), moment, tasks=tasks)
     busy = sorted(busy_values(hashes))
     if not busy:
         return rows.withColumn(CHUNK, F.lit(_WHOLE)), False

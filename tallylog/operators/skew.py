@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task.
+"""Sizing tasks by the rows, and finding the keys that are too large for one task.
 
 As for Spark's own range partitioning, a small random part of the rows is looked at. What is found
 only decides where rows are processed, never which rows are or what comes out.
@@ -6,6 +6,7 @@ only decides where rows are processed, never which rows are or what comes out.
 
 from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from tallylog.session import shuffle_partitions
 
 PROBE_FRACTION = 0.02
 
+# About how many rows one task sorts or groups, however many there are in all.
+ROWS_PER_TASK = 250_000
+
 _PARTS_PER_TASK = 4
 _MAX_PARTS = 16_384
 
@@ -23,9 +27,43 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.hash(*keys) if keys else F.lit(0)
 
 
-def even_cuts(rows: DataFrame, *values: Column) -> list[list[float]]:
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks the rows need: one, or else at least one for every core."""
+    needed = ceil(rows.sample(PROBE_FRACTION, seed=0).count() / PROBE_FRACTION / ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
+def place(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle by the keys over `tasks_for` tasks. Only a small input is left to the session.
+
+    Adaptive execution goes by compressed bytes and never adds tasks to a sort or an aggregate.
+    """
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
+
+
+def group_evenly(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], tasks: int
+) -> DataFrame:
+    """Aggregate by keys of which most have only a row or two, while a few may have very many.
+
+    Merging before the shuffle would hold a whole input split in memory and save next to nothing,
+    so only the busy keys are merged there.
+    """
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    if tasks == 1:
+        return merged(rows)
+    busy = sorted(busy_values(even_cuts(rows, key_hash(keys), tasks=tasks)[0]))
+    is_busy = key_hash(keys).isin(busy)
+    ordinary = place(rows.where(~is_busy), keys, tasks)
+    return merged(ordinary).unionByName(merged(rows.where(is_busy)))
+
+
+def even_cuts(rows: DataFrame, *values: Column, tasks: int = 1) -> list[list[float]]:
     """For each value, quantiles that cut the rows into even parts, a few for every shuffle task."""
-    parts = min(_PARTS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
+    parts = min(_PARTS_PER_TASK * max(tasks, shuffle_partitions(rows.sparkSession)), _MAX_PARTS)
     names = [f"value_{number}" for number in range(len(values))]
     probe = rows.sample(PROBE_FRACTION, seed=0).select(*values).toDF(*names)
     return probe.approxQuantile(names, [cut / parts for cut in range(parts + 1)], 0.25 / parts)
