@@ -50,3 +50,9 @@ def test_peak_concurrency_takes_tasks_by_its_rows(spark, small_tasks):
     peaks = load.peak_concurrency(steady_logs(spark))
     assert widest_shuffle(peaks) >= 2 * ROWS / ROWS_PER_TASK
     assert_same_rows(peaks, [(at(n), 60, 1, at(n)) for n in range(0, ROWS, 60)])
+
+
+def test_host_rate_peaks_takes_tasks_by_its_rows(spark, small_tasks):
+    peaks = load.host_rate_peaks(steady_logs(spark))
+    assert widest_shuffle(peaks) >= 2 * ROWS / ROWS_PER_TASK
+    assert_same_rows(peaks, [(request().host, ROWS, 60, at(59), ROWS - 20)])
