@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
-from tallylog.operators import load, ordered, skew
+from tallylog.operators import errors, load, ordered, skew
 from tallylog.schema import LOG_COLUMNS
 from tests.compare import assert_same_rows
 from tests.rows import START, at, logs_of, request
@@ -56,3 +56,12 @@ def test_host_rate_peaks_takes_tasks_by_its_rows(spark, small_tasks):
     peaks = load.host_rate_peaks(steady_logs(spark))
     assert widest_shuffle(peaks) >= 2 * ROWS / ROWS_PER_TASK
     assert_same_rows(peaks, [(request().host, ROWS, 60, at(59), ROWS - 20)])
+
+
+def test_error_recovery_takes_tasks_by_its_rows(spark, small_tasks):
+    response = F.when(F.col("id").isin(0, ROWS - 1), "200").otherwise("500")
+    found = errors.error_recovery(steady_logs(spark, response=response))
+    assert widest_shuffle(found) >= ROWS / ROWS_PER_TASK
+    last = ROWS - 1
+    expected = [("/", at(n), 1, at(0), at(last), (last - n) * 10**6) for n in range(1, last)]
+    assert_same_rows(found, expected)
