@@ -10,6 +10,7 @@ from tallylog.functions.times import utc_date
 from tallylog.operators.filters import having
 from tallylog.operators.joins import join_lookup
 from tallylog.operators.series import explode_range
+from tallylog.operators.skew import group_evenly, tasks_for
 from tallylog.schema import LOG_COLUMNS, LOG_SCHEMA
 from tallylog.scratch import materialize
 
@@ -67,7 +68,8 @@ def _with_tickets(logs: DataFrame, seed: int) -> DataFrame:
     # The hash passes over nulls, so it is also told which columns are null.
     nulls = [F.col(name).isNull() for name in LOG_COLUMNS]
     content = F.xxhash64(F.lit(seed), *LOG_COLUMNS, *nulls)
-    counted = materialize(logs.groupBy(*LOG_COLUMNS).count().withColumn("content", content))
+    distinct = group_evenly(logs, LOG_COLUMNS, [F.count("*").alias("count")], tasks_for(logs))
+    counted = materialize(distinct.withColumn("content", content))
     first_copies = counted.withColumn("copy", F.lit(1).cast("bigint"))
     further_copies = explode_range(counted, F.lit(2).cast("bigint"), F.col("count"), "copy")
     ticket = F.xxhash64("content", "copy").alias("ticket")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
-from tallylog.operators import errors, load, ordered, skew
+from tallylog.operators import errors, load, ordered, sampling, skew
 from tallylog.schema import LOG_COLUMNS
 from tests.compare import assert_same_rows
 from tests.rows import START, at, logs_of, request
@@ -58,6 +58,18 @@ def test_host_rate_peaks_takes_tasks_by_its_rows(spark, small_tasks):
     assert_same_rows(peaks, [(request().host, ROWS, 60, at(59), ROWS - 20)])
 
 
+def watch(monkeypatch, owner, name, measure):
+    """A list that gets ``measure`` of the arguments whenever the named function is called."""
+    original, seen = getattr(owner, name), []
+
+    def watched(*arguments):
+        seen.append(measure(*arguments))
+        return original(*arguments)
+
+    monkeypatch.setattr(owner, name, watched)
+    return seen
+
+
 def test_error_recovery_takes_tasks_by_its_rows(spark, small_tasks):
     response = F.when(F.col("id").isin(0, ROWS - 1), "200").otherwise("500")
     found = errors.error_recovery(steady_logs(spark, response=response))
@@ -65,3 +77,14 @@ def test_error_recovery_takes_tasks_by_its_rows(spark, small_tasks):
     last = ROWS - 1
     expected = [("/", at(n), 1, at(0), at(last), (last - n) * 10**6) for n in range(1, last)]
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("copies", [0, ROWS // 3])
+def test_a_sample_counts_equal_rows_in_small_tasks(spark, monkeypatch, small_tasks, copies):
+    logs = steady_logs(spark, second=F.greatest("id", F.lit(copies)))
+    sizes = watch(monkeypatch, sampling, "materialize", fullest_task)
+    sample = sampling.stratified_sample(logs, 0.1).collect()
+    assert len(sample) == ROWS / 10
+    assert max(sizes) <= 2 * ROWS_PER_TASK
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS)
+    assert_same_rows(sampling.stratified_sample(logs, 0.1), sample)
