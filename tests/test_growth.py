@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
-from tallylog.operators import errors, load, ordered, sampling, skew
+from tallylog.operators import errors, load, navigation, ordered, sampling, skew
 from tallylog.schema import LOG_COLUMNS
 from tests.compare import assert_same_rows
 from tests.rows import START, at, logs_of, request
@@ -88,3 +88,11 @@ def test_a_sample_counts_equal_rows_in_small_tasks(spark, monkeypatch, small_tas
     assert max(sizes) <= 2 * ROWS_PER_TASK
     monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS)
     assert_same_rows(sampling.stratified_sample(logs, 0.1), sample)
+
+
+def test_route_transitions_takes_tasks_by_its_rows(spark, small_tasks):
+    url = F.when(F.col("id") % 2 == 0, "/a").otherwise("/b")
+    found = navigation.route_transitions(steady_logs(spark, url=url))
+    assert widest_shuffle(found) >= ROWS / ROWS_PER_TASK
+    half = ROWS // 2
+    assert_same_rows(found, [("/a", "/b", half, 1.0, 1.0), ("/b", "/a", half - 1, 1.0, 1.0)])
