@@ -1,15 +1,21 @@
 """Taking clients out of the stores, as a deletion request demands."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.operators.filters import having
 from tallylog.operators.joins import as_lookup, join_lookup
 from tallylog.operators.parsing import parse_messages
-from tallylog.schema import MESSAGE_ID
 from tallylog.scratch import scratch_scope
 from tallylog.sources.tables import FileTable
 
+# Where a stored row lies: in which file, in which block of its rows, and where in that block.
+_BLOCK = ["_file", "_block"]
+_PLACE = [*_BLOCK, "_bit"]
+_BLOCK_BITS = 12
+
 
 def erase_clients(table: FileTable, archive: FileTable, hosts: DataFrame) -> None:
     """Remove the requests and the raw messages of every ``host`` in ``hosts``, compared exactly.
@@ -21,32 +27,64 @@ def erase_clients(table: FileTable, archive: FileTable, hosts: DataFrame) -> Non
     """
     with scratch_scope():
         listed = as_lookup(having(hosts, "host").select("host").distinct())
-        found = join_lookup(table.read(), listed, ["host"], "left_semi")
-        table.rewrite(
-            table.partitions_of(found),
-            lambda rows: join_lookup(rows, listed, ["host"], "left_anti"),
-        )
-        named = as_lookup(_messages_naming(archive.read(), listed))
-        archive.rewrite(
-            archive.partitions_of(named),
-            lambda rows: join_lookup(rows, named, [*MESSAGE_ID, "arrived_at"], "left_anti"),
-        )
+        _remove(table, lambda rows: join_lookup(rows, listed, ["host"], "left_semi"))
+        _remove(archive, lambda messages: _messages_naming(messages, listed))
     table.delete_replaced()
     archive.delete_replaced()
 
 
+def _remove(store: FileTable, find: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite a store without the rows whose `_PLACE` is among those that ``find`` returns.
+
+    The search needs only a few columns. Its outcome is kept as one bit for each stored row, which
+    can be broadcast long after a list of keys can't, so the whole rows needn't be shuffled.
+    """
+    if not store.folders():
+        return
+    stored = store.read()
+    path, index = F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index")
+    block = F.shiftright(index, _BLOCK_BITS).alias("_block")
+    bit = (index % 2**_BLOCK_BITS).alias("_bit")
+    paths = stored.select(path).distinct()
+    files = F.broadcast(as_lookup(paths.withColumn("_file", F.monotonically_increasing_id())))
+
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.select("*", path, block, bit).join(files, "_path", "left")
+
+    found = find(located(stored)).select(*_PLACE).repartition(*_BLOCK)
+    bitmap = F.substring(F.bitmap_construct_agg("_bit"), 1, 2**_BLOCK_BITS // 8)
+    marks = as_lookup(found.groupBy(*_BLOCK).agg(bitmap.alias("_marks")))
+
+    def unmarked(rows: DataFrame) -> DataFrame:
+        byte = F.substr("_marks", F.shiftright("_bit", 3).cast("int") + 1, F.lit(1))
+        mark = F.getbit(F.ascii(_bytewise(byte)), (F.col("_bit") % 8).cast("int"))
+        return join_lookup(located(rows), marks, _BLOCK, "left").where(F.zeroifnull(mark) == 0)
+
+    marked_files = F.broadcast(marks.select("_file").distinct())
+    touched = store.partitions_of(located(stored).join(marked_files, "_file", "left_semi"))
+    store.rewrite(touched, unmarked, balance=False)
+
+
 def _messages_naming(messages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The `_PLACE` of each message that names one of the hosts, once for every mention."""
     wanted = as_lookup(hosts.select(_bytewise(F.col("host")).alias("name")))
     shortest, longest = wanted.agg(F.min(F.length("name")), F.max(F.length("name"))).first()
-    quoted = F.regexp_extract_all(_bytewise(F.col("value")), F.lit('"([^"]*+)(?=")'))
+    quoted = F.regexp_extract_all(_bytewise(F.col("value")), F.lit(_quoted_pattern(wanted)))
     stored_under = F.when(F.col("reason").isNull(), _bytewise(F.col("host")))
     names = F.filter(
-        F.array_append(quoted, stored_under), lambda name: F.length(name).between(shortest, longest)
+        F.array_union(quoted, F.array(stored_under)),
+        lambda name: F.length(name).between(shortest, longest),
     )
-    mentions = parse_messages(messages).select(
-        *MESSAGE_ID, "arrived_at", F.explode(names).alias("name")
-    )
-    return join_lookup(mentions, wanted, ["name"], "left_semi").drop("name").distinct()
+    mentions = parse_messages(messages).select(*_PLACE, F.explode(names).alias("name"))
+    return join_lookup(mentions, wanted, ["name"], "left_semi")
+
+
+def _quoted_pattern(wanted: DataFrame) -> str:
+    """Matches the text between neighbouring quotes, unless it has a byte that no ``name`` has."""
+    letters = wanted.select(F.explode(F.split("name", "")).alias("letter")).distinct().collect()
+    allowed = {row.letter for row in letters} - {'"'}
+    others = "".join(rf"\x{byte:02x}" for byte in range(256) if chr(byte) not in allowed)
+    return f'"([^{others}]*+)(?=")'
 
 
 def _bytewise(value: Column) -> Column:

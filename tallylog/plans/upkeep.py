@@ -18,7 +18,7 @@ from tallylog.sources.stores import lake_table, serving_table
 def backfill_missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after merging in the requests that only the topic held, marked ``inserted``."""
     table = lake_table(spark, scratch_path(spark, "table"), f"{LOG_SCHEMA}, inserted boolean")
-    table.append(access_logs(spark, data_dir).withColumn("inserted", F.lit(False)))
+    table.append_bulk(access_logs(spark, data_dir).withColumn("inserted", F.lit(False)))
     maintenance.backfill_missing_requests(table, log_messages(spark, data_dir))
     return table.read().drop("log_date")
 
@@ -26,7 +26,7 @@ def backfill_missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_lost_referers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after filling in lost referers from the topic, marked ``restored``."""
     table = lake_table(spark, scratch_path(spark, "table"), f"{LOG_SCHEMA}, restored boolean")
-    table.append(access_logs(spark, data_dir).withColumn("restored", F.lit(False)))
+    table.append_bulk(access_logs(spark, data_dir).withColumn("restored", F.lit(False)))
     maintenance.restore_lost_referers(table, log_messages(spark, data_dir))
     return table.read().drop("log_date")
 
@@ -36,7 +36,7 @@ def repair_time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = f"{LOG_SCHEMA}, old_bucket string, repaired boolean"
     table = serving_table(spark, scratch_path(spark, "table"), defaults.BULK_GRAIN, schema)
     untouched = {"old_bucket": F.col("time_bucket"), "repaired": F.lit(False)}
-    table.append(access_logs(spark, data_dir).withColumns(untouched))
+    table.append_bulk(access_logs(spark, data_dir).withColumns(untouched))
     maintenance.repair_time_buckets(table)
     return table.read().select(*column_names(schema))
 
@@ -46,7 +46,7 @@ def lake_expire_and_compact(
 ) -> DataFrame:
     """What expiring old dates and compacting the others does to each date of a lake."""
     lake = lake_table(spark, scratch_path(spark, "lake"))
-    lake.append(having(access_logs(spark, data_dir), "time"))
+    lake.append_bulk(having(access_logs(spark, data_dir), "time"))
     report = maintenance.expire_and_compact(lake, keep_from)
     lake.delete_replaced()
     return report
@@ -56,8 +56,8 @@ def erase_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of the request table and the raw archive after erasing every reviewed host."""
     table = lake_table(spark, scratch_path(spark, "table"))
     archive = archive_table(spark, scratch_path(spark, "raw-lake"))
-    table.append(access_logs(spark, data_dir))
-    archive.append(log_messages(spark, data_dir))
+    table.append_bulk(access_logs(spark, data_dir))
+    archive.append_bulk(log_messages(spark, data_dir))
     hosts = host_labels(spark, data_dir).where(~F.col("host").isin("-", ""))
     erasure.erase_clients(table, archive, hosts)
     requests = table.read().select(F.lit("table").alias("store"), *LOG_COLUMNS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallylog.files import Files
 from tallylog.functions.times import from_instant, minute_bucket, to_instant, utc_date
+from tallylog.operators.skew import tasks_for
 from tallylog.schema import column_names
 
 # Spark's folder name for rows whose partition value is null.
@@ -144,6 +145,18 @@ class FileTable:
         if not self.holds(batch):
             self._commit(self._write(rows, batch, "add"), [])
 
+    def append_bulk(self, rows: DataFrame) -> None:
+        """`append` for a load of any size. It is read three times, so it should be cheap to get.
+
+        A writing task sorts all rows that it holds, so a large load is first cut into even ranges.
+        """
+        if self.layout and (tasks := tasks_for(rows)) > 1:
+            # The last two keys let a crowded moment, and even equal rows, span several ranges.
+            order = [self.layout.sort_by, F.hash(*column_names(self.schema)), "_origin"]
+            marked = rows.withColumn("_origin", F.spark_partition_id())
+            rows = marked.repartitionByRange(tasks, *order).drop("_origin")
+        self.append(rows)
+
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put ``rows`` in the place of some partitions, or of the whole table."""
         self.rewrite(partitions, lambda _: rows)
@@ -153,15 +166,18 @@ class FileTable:
         partitions: Collection[str] | None,
         change: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
+        balance: bool = True,
     ) -> None:
         """Replace the rows of some partitions by ``change(rows)``, in files of an even size.
 
-        Rows that another job appends in the meantime are kept.
+        Rows that another job appends in the meantime are kept. A change that only drops rows can
+        do without ``balance``, which saves shuffling them.
         """
         if (partitions is not None and not partitions) or self.holds(batch):
             return
         live, replaced = self._committed(partitions)
-        write = self._write(self.balance(change(self._load(live))), batch, "new")
+        changed = change(self._load(live))
+        write = self._write(self.balance(changed) if balance else changed, batch, "new")
         if not set(live) <= set(self._committed(partitions)[0]):
             raise RuntimeError(f"another job has rewritten {self.path}; nothing was changed")
         # Readers find a marker by its folders, so even a partition that is emptied gets one.

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
-from tallylog.operators import errors, load, navigation, ordered, sampling, skew
+from tallylog.operators import erasure, errors, joins, load, navigation, ordered, sampling, skew
 from tallylog.schema import LOG_COLUMNS
+from tallylog.sources import archive, stores
+from tallylog.sources.tables import FileTable
 from tests.compare import assert_same_rows
-from tests.rows import START, at, logs_of, request
+from tests.rows import START, at, frame, logs_of, messages_of, payload, request
 
 ROWS = 3000
 ROWS_PER_TASK = 200
@@ -58,6 +60,14 @@ def test_host_rate_peaks_takes_tasks_by_its_rows(spark, small_tasks):
     assert_same_rows(peaks, [(request().host, ROWS, 60, at(59), ROWS - 20)])
 
 
+def shuffled_columns(rows):
+    """The column names of each shuffle in the plan."""
+    tools = rows.sparkSession._jvm.PythonSQLUtils
+    plan = tools.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def watch(monkeypatch, owner, name, measure):
     """A list that gets ``measure`` of the arguments whenever the named function is called."""
     original, seen = getattr(owner, name), []
@@ -96,3 +106,24 @@ def test_route_transitions_takes_tasks_by_its_rows(spark, small_tasks):
     assert widest_shuffle(found) >= ROWS / ROWS_PER_TASK
     half = ROWS // 2
     assert_same_rows(found, [("/a", "/b", half, 1.0, 1.0), ("/b", "/a", half - 1, 1.0, 1.0)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 0])
+def test_erasing_a_long_list_of_hosts(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    table = stores.lake_table(spark, str(tmp_path / "table"))
+    raw = archive.archive_table(spark, str(tmp_path / "archive"))
+    requests = [request(2 * n, host=f"10.0.0.{n % 41}") for n in range(9000)]
+    table.append(logs_of(spark, requests).coalesce(1))
+    raw.append(messages_of(spark, requests[:100]).coalesce(2))
+    listed = {f"10.0.0.{n}" for n in range(0, 41, 2)}
+
+    writes = watch(monkeypatch, FileTable, "_write", lambda _, rows, *__: shuffled_columns(rows))
+    erasure.erase_clients(table, raw, frame(spark, zip(listed), "host string"))
+
+    # Whole rows are shuffled only if not even the marks can be broadcast.
+    assert [bool(shuffles) for shuffles in writes] == [not broadcast_rows] * 2
+    kept = [row for row in requests if row.host not in listed]
+    assert_same_rows(table.read().select(*LOG_COLUMNS), kept)
+    sent = [(payload(row),) for row in requests[:100] if row.host not in listed]
+    assert_same_rows(raw.read().select("value"), sent)
