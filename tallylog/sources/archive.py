@@ -26,7 +26,7 @@ def archive_stream(
 
 def archive_batch(messages: DataFrame, path: str) -> None:
     """Add recorded messages to an archive."""
-    archive_table(messages.sparkSession, path).append(messages)
+    archive_table(messages.sparkSession, path).append_bulk(messages)
 
 
 def archived_dates(spark: SparkSession, path: str) -> list[date]:

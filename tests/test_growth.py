@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
 from tallylog.operators import erasure, errors, joins, load, navigation, ordered, sampling, skew
+from tallylog.plans import upkeep
 from tallylog.schema import LOG_COLUMNS
 from tallylog.sources import archive, stores
 from tallylog.sources.tables import FileTable
@@ -108,6 +109,29 @@ def test_route_transitions_takes_tasks_by_its_rows(spark, small_tasks):
     assert_same_rows(found, [("/a", "/b", half, 1.0, 1.0), ("/b", "/a", half - 1, 1.0, 1.0)])
 
 
+@pytest.fixture
+def data_dir(spark, tmp_path):
+    """A dataset in which a third of the requests share one moment."""
+    second = F.greatest("id", F.lit(ROWS // 3))
+    logs = steady_logs(spark, second=second, bytes=F.col("id").cast("int"))
+    logs.write.parquet(f"{tmp_path}/access_logs.parquet")
+    sent = messages_of(spark, [request(ROWS - 1), request(ROWS)])
+    sent.write.parquet(f"{tmp_path}/log_messages.parquet")
+    return str(tmp_path)
+
+
+@pytest.fixture
+def sorted_at_once(monkeypatch, small_tasks):
+    """For each write to a table, the most rows that one of its tasks gets."""
+    return watch(monkeypatch, FileTable, "_write", lambda _, rows, *__: fullest_task(rows))
+
+
+def test_a_backfill_stores_its_table_in_small_tasks(spark, data_dir, sorted_at_once):
+    merged = upkeep.backfill_missing_requests(spark, data_dir)
+    assert max(sorted_at_once) <= 2 * ROWS_PER_TASK
+    assert_same_rows(merged.groupBy("inserted").count(), [(False, ROWS), (True, 1)])
+
+
 @pytest.mark.parametrize("broadcast_rows", [10, 0])
 def test_erasing_a_long_list_of_hosts(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
