@@ -79,7 +79,7 @@ def lake_history_report(
 ) -> DataFrame:
     """The five history panels from ``since`` on, straight from the stored requests as a lake."""
     path = scratch_path(spark, "lake")
-    lake_table(spark, path).append(filters.having(access_logs(spark, data_dir), "time"))
+    lake_table(spark, path).append_bulk(filters.having(access_logs(spark, data_dir), "time"))
     return reports.stack_panels(history_of_lake(spark, path, since), HISTORY_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
 from tallylog.operators import erasure, errors, joins, load, navigation, ordered, sampling, skew
-from tallylog.plans import upkeep
+from tallylog.plans import dashboards, upkeep
 from tallylog.schema import LOG_COLUMNS
 from tallylog.sources import archive, stores
 from tallylog.sources.tables import FileTable
@@ -151,3 +151,10 @@ def test_erasing_a_long_list_of_hosts(spark, tmp_path, monkeypatch, broadcast_ro
     assert_same_rows(table.read().select(*LOG_COLUMNS), kept)
     sent = [(payload(row),) for row in requests[:100] if row.host not in listed]
     assert_same_rows(raw.read().select("value"), sent)
+
+
+def test_the_history_of_a_lake_stores_it_in_small_tasks(spark, data_dir, sorted_at_once):
+    panels = dashboards.lake_history_report(spark, data_dir)
+    assert max(sorted_at_once) <= 2 * ROWS_PER_TASK
+    methods = panels.where(F.col("panel") == "method_counts").select("method", "count")
+    assert_same_rows(methods, [("GET", ROWS)])
