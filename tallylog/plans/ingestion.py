@@ -135,7 +135,7 @@ def read_lake(
 ) -> DataFrame:
     """A range of request dates, read from only their own folders of a typed lake."""
     lake = stores.lake_table(spark, scratch_path(spark, "lake"))
-    lake.append(access_logs(spark, data_dir))
+    lake.append_bulk(access_logs(spark, data_dir))
     return stores.read_dates(lake, start, end)
 
 

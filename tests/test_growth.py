@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
 from tallylog.operators import erasure, errors, joins, load, navigation, ordered, sampling, skew
-from tallylog.plans import dashboards, upkeep
+from tallylog.plans import dashboards, ingestion, upkeep
 from tallylog.schema import LOG_COLUMNS
 from tallylog.sources import archive, stores
 from tallylog.sources.tables import FileTable
@@ -158,3 +158,9 @@ def test_the_history_of_a_lake_stores_it_in_small_tasks(spark, data_dir, sorted_
     assert max(sorted_at_once) <= 2 * ROWS_PER_TASK
     methods = panels.where(F.col("panel") == "method_counts").select("method", "count")
     assert_same_rows(methods, [("GET", ROWS)])
+
+
+def test_a_lake_that_is_read_by_date_is_stored_in_small_tasks(spark, data_dir, sorted_at_once):
+    found = ingestion.read_lake(spark, data_dir)
+    assert max(sorted_at_once) <= 2 * ROWS_PER_TASK
+    assert_same_rows(found.select("bytes"), zip(range(ROWS)))
