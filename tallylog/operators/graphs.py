@@ -6,7 +6,7 @@ shared scratch folder, which keeps plans short and lets the loop survive a lost
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.operators.joins import splittable
@@ -26,13 +26,11 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     level = spark.range(1).select(F.lit(start).alias("node"))
     unused = edges.select("source", "target")
     for depth in count():
-        written = Observation()
-        level = level.withColumn("depth", F.lit(depth))
-        counted = level.observe(written, F.count("*").alias("nodes"))
-        counted.write.parquet(f"{levels}/{depth}")
-        if not written.get["nodes"]:
-            return reader.parquet(levels, recursiveFileLookup=True)
+        level.withColumn("depth", F.lit(depth)).write.parquet(f"{levels}/{depth}")
         reached = reader.parquet(f"{levels}/{depth}")
+        # After an Observation, Spark 4.1 can't send a fitted classifier to this session's tasks.
+        if reached.isEmpty():
+            return reader.parquet(levels, recursiveFileLookup=True)
         onward = unused.join(reached, F.col("target") == F.col("node"), "left_anti")
         previous, unused = unused, materialize(onward)
         release(previous)
