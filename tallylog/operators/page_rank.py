@@ -1,17 +1,23 @@
 """PageRank as a loop of joins, with a bound on the error of every single score."""
 
-from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylog.operators.filters import having
+from tallylog.operators.skew import place, tasks_for
 from tallylog.scratch import materialize, release
+from tallylog.session import shuffle_partitions
 
 _EDGES_PER_SHARD = 50_000
 _STEPS_PER_PASS = 7
 _STEPS_TO_EXTRAPOLATE = 3
 
+# Every shard of a node holds a copy of the node's figures.
+_SHARD_KEY = ["id", "shard"]
+
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``(node, score)`` from distinct ``(source, target, weight)`` edges.
@@ -25,18 +31,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     nodes = materialize(_nodes(edges))
     links = materialize(_links(edges, nodes, damping))
-    state = nodes.select("id", "shards", F.lit(0.0).alias("total"), F.lit([1.0]).alias("pending"))
-    stored, hand_on = state, _step(links)
+    tasks = tasks_for(links)
+    if tasks > 1:
+        # A join would raise a smaller number for itself alone, and then couldn't share its shuffle.
+        tasks = max(tasks, shuffle_partitions(edges.sparkSession))
+    start = [F.lit(0.0).alias("total"), F.lit([1.0]).alias("pending")]
+    stored = state = nodes.select("id", _each_shard(), *start)
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = hand_on(state)
-        previous, stored = stored, materialize(state)
+        previous, stored = stored, materialize(_one_pass(state, links, tasks))
         release(previous)
         state, most_pending = _skip_ahead(stored)
         if most_pending <= tolerance / (2 + tolerance):
             release(links)
-            score = F.col("total") / state.agg(F.sum("total")).scalar()
-            return nodes.join(state, "id").select("node", score.alias("score"))
+            totals = _one_per_node(state)
+            score = F.col("total") / totals.agg(F.sum("total")).scalar()
+            return nodes.join(totals, "id").select("node", score.alias("score"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -57,11 +66,10 @@ def _nodes(edges: DataFrame) -> DataFrame:
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The edges with the ``part`` of their source's pending visits that each carries.
 
-    The edges of a hub are dealt into shards, so that the join of a step has no hot key. A further
-    link from each node to itself, without a part, takes the node's own figures to the next step.
+    The edges of a hub are dealt into shards, so that the join of a step has no hot key.
     """
     target = [F.col("id").alias("target_id"), F.col("shards").alias("target_shards")]
-    links = (
+    return (
         edges.join(nodes.select(F.col("node").alias("target"), *target), "target")
         .join(nodes.withColumnRenamed("node", "source"), "source")
         .select(
@@ -72,25 +80,46 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
             (damping * F.col("weight") / F.col("out_weight")).alias("part"),
         )
     )
-    loops = nodes.select("id", F.lit(0).alias("shard"), *target)
-    return links.unionByName(loops, allowMissingColumns=True)
 
 
-def _step(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """One step. ``pending`` lists a node's pending visits now and after the last few steps."""
-    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    receiver = [F.col("target_id").alias("id"), F.col("target_shards").alias("shards")]
-    is_loop = F.col("part").isNull()
-    total = F.sum(F.when(is_loop, F.col("total") + _pending(0))).alias("total")
-    received = F.zeroifnull(F.sum(F.col("part") * _pending(0)))
-    earlier = [F.sum(F.when(is_loop, _pending(age))) for age in range(_STEPS_TO_EXTRAPOLATE)]
-    pending = F.array(received, *earlier).alias("pending")
+def _one_pass(state: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """The state some steps later. ``pending`` lists the pending visits now and a few steps back.
+
+    Only one number per node travels in a step. What it received lies beside its links, where both
+    the next step and the summing up at the end read it without a further shuffle.
+    """
+    visits, age = F.col("visits"), F.col("age")
+    so_far = state.select(*_SHARD_KEY, (F.col("total") + _pending(0)).alias("visits"))
+    sent = state.select(*_SHARD_KEY, _pending(0).alias("visits"))
+    history = [place(so_far, _SHARD_KEY, tasks)]
+    placed_links = place(links, _SHARD_KEY, tasks)
+    for _ in range(_STEPS_PER_PASS):
+        sent = place(_hand_on(sent, placed_links), _SHARD_KEY, tasks)
+        history.append(sent)
+    aged = [rows.withColumn("age", F.lit(ago)) for ago, rows in enumerate(reversed(history))]
+    recent = [F.sum(F.when(age == ago, visits)) for ago in range(_STEPS_TO_EXTRAPOLATE + 1)]
+    total = F.sum(F.when(age > 0, visits)).alias("total")
+    pending = F.array(*map(F.zeroifnull, recent)).alias("pending")
+    return reduce(DataFrame.union, aged).groupBy(*_SHARD_KEY).agg(total, pending)
+
+
+def _hand_on(sent: DataFrame, links: DataFrame) -> DataFrame:
+    """One step: the ``visits`` that each node receives, once for each of its shards."""
+    # The next join would add this filter for itself alone, and then couldn't share the shuffle.
+    return (
+        sent.join(having(links, "target_id").hint("merge"), _SHARD_KEY)
+        .groupBy(F.col("target_id").alias("id"), F.col("target_shards").alias("shards"))
+        .agg(F.sum(F.col("part") * F.col("visits")).alias("visits"))
+        .select("id", _each_shard(), "visits")
+    )
+
+
+def _each_shard() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
 
-    def hand_on(state: DataFrame) -> DataFrame:
-        sent = state.withColumn("shard", shard).join(links, ["id", "shard"])
-        return sent.groupBy(*receiver).agg(total, pending)
 
-    return hand_on
+def _one_per_node(state: DataFrame) -> DataFrame:
+    return state.where(F.col("shard") == 0)
 
 
 def _skip_ahead(state: DataFrame) -> tuple[DataFrame, float]:
@@ -100,16 +129,17 @@ def _skip_ahead(state: DataFrame) -> tuple[DataFrame, float]:
     multiples that leave the least pending are found by least squares, and are used only if they
     do better than not extrapolating. That about halves the number of steps.
     """
+    nodes = _one_per_node(state)
     ages = range(1, _STEPS_TO_EXTRAPOLATE + 1)
     falls = [_pending(age) - _pending(age - 1) for age in ages]
     products = [F.array(*[F.sum(a * b) for b in [*falls, _pending(0)]]) for a in falls]
-    equations = np.nan_to_num(np.array(state.agg(*products).first(), dtype=float))
+    equations = np.nan_to_num(np.array(nodes.agg(*products).first(), dtype=float))
     multiples = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0].tolist()
 
     ahead = _pending(0) - sum(multiple * fall for multiple, fall in zip(multiples, falls))
     gain = sum(multiple * _pending(age) for multiple, age in zip(multiples, ages))
     choices = [(F.col("total"), _pending(0)), (F.col("total") + gain, ahead)]
-    plain, skipped = state.agg(*[_remainder(pending) for _, pending in choices]).first()
+    plain, skipped = nodes.agg(*[_remainder(pending) for _, pending in choices]).first()
     total, pending = choices[skipped.overall < plain.overall]
     chosen = state.withColumns({"total": total, "pending": F.array(pending)})
     return chosen, min(plain, skipped, key=lambda remainder: remainder.overall).greatest

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import from_micros, micros, time_literal
-from tallylog.operators import erasure, errors, joins, load, navigation, ordered, sampling, skew
+from tallylog.operators import (
+    erasure,
+    errors,
+    joins,
+    load,
+    navigation,
+    ordered,
+    page_rank,
+    sampling,
+    skew,
+)
 from tallylog.plans import dashboards, ingestion, upkeep
 from tallylog.schema import LOG_COLUMNS
 from tallylog.sources import archive, stores
@@ -81,6 +91,22 @@ def watch(monkeypatch, owner, name, measure):
     return seen
 
 
+def test_page_rank_steps_send_one_number_for_each_node(spark, monkeypatch):
+    def shuffles_of_pass(rows):
+        if "pending" not in rows.columns:
+            return None
+        rows.collect()
+        return {tuple(columns) for columns in shuffled_columns(rows) if "part" not in columns}
+
+    seen = watch(monkeypatch, page_rank, "materialize", shuffles_of_pass)
+    edges = [(n, (n + 1) % 4, 1) for n in range(4)]
+    ring = frame(spark, edges, "source int, target int, weight int")
+    scores = dict(page_rank.page_rank(ring).collect())
+    assert scores == pytest.approx(dict.fromkeys(range(4), 0.25))
+    start, sent = ("id", "shard"), ("id", "shard", "visits")
+    assert seen[-1] == {start, sent, ("target_id", "target_shards", "sum")}
+
+
 def test_error_recovery_takes_tasks_by_its_rows(spark, small_tasks):
     response = F.when(F.col("id").isin(0, ROWS - 1), "200").otherwise("500")
     found = errors.error_recovery(steady_logs(spark, response=response))
