@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.times import MILLISECOND, MINUTE, duration, floor_minute, period_start
 from tallylog.operators.filters import having
-from tallylog.operators.ordered import Scan, greatest_before, running, total_so_far
+from tallylog.operators.ordered import Scan, greatest_before, running_over_spans, total_so_far
 
 
 def peak_concurrency(logs: DataFrame) -> DataFrame:
@@ -64,15 +64,8 @@ def host_rate_peaks(logs: DataFrame, limit: int = 20, window: int = MINUTE) -> D
 
 def _levels(requests: DataFrame, keys: Sequence[str], length: Column, **scans: Scan) -> DataFrame:
     """Each moment at which a request starts or stops counting, with the ``level`` from then on."""
-    ends = F.posexplode(F.array("time", F.col("time") + length)).alias("is_end", "time")
-    steps = requests.select(*keys, ends).select(
-        *keys,
-        "time",
-        (1 - F.col("is_end")).alias("arrivals"),
-        (1 - 2 * F.col("is_end")).alias("net"),
-    )
-    sums = [F.sum("arrivals").alias("arrivals"), F.sum("net").alias("net")]
-    return running(steps, keys, ["time"], sums, level=total_so_far(F.col("net")), **scans)
+    start, level = F.col("time"), total_so_far(F.col("net"))
+    return running_over_spans(requests, keys, start, start + length, level=level, **scans)
 
 
 def _first_peak() -> list[Column]:

@@ -34,6 +34,34 @@ class Scan(NamedTuple):
     looks_ahead: bool = False
 
 
+class _Cuts(NamedTuple):
+    """The hashes of the busy keys, and the times at which their rows are cut."""
+
+    keys: Sequence[str]
+    busy: list[int]
+    times: list[float]
+
+    @property
+    def crowded(self) -> bool:
+        """Whether some single instant of a busy key may be as large as a chunk should be."""
+        return bool(self.busy and busy_values(self.times))
+
+    def add_chunk(self, rows: DataFrame, time: str, name: str = CHUNK) -> DataFrame:
+        """Add the number of the chunk in which ``time`` lies."""
+        if not self.busy:
+            return rows.withColumn(name, F.lit(_WHOLE))
+        bucketed = _with_bucket(rows, micros(F.col(time)), self.times)
+        chunk = F.when(key_hash(self.keys).isin(self.busy), F.col("_bucket")).otherwise(_WHOLE)
+        return bucketed.select(*rows.columns, chunk.alias(name))
+
+    def place(self, chunked: DataFrame, tasks: int) -> DataFrame:
+        """Bring each chunk into one of ``tasks`` tasks, where later steps can work on it."""
+        # Spark drops a constant from groupings and windows but not from a shuffle. They would no
+        # longer match, and all rows would be shuffled again, into the session's number of tasks.
+        uncut = self.keys and not self.busy
+        return place(chunked, self.keys if uncut else [*self.keys, CHUNK], tasks)
+
+
 def total_so_far(value: Column) -> Scan:
     """The sum over this row and all earlier ones."""
     return Scan(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), value, includes_own_row=True)
@@ -64,19 +92,41 @@ def running(
     Keys and time must not be null. The rows are read several times, so they should be cheap to get.
     """
     tasks = tasks_for(rows)
-    chunked, crowded = _cut(rows, keys, order[0], tasks)
-    chunk_keys = [*keys, CHUNK]
-    merged = place(chunked, chunk_keys, tasks)
+    cuts = _find_cuts(rows, keys, order[0], tasks)
+    chunked = cuts.add_chunk(rows, order[0])
+    merged = cuts.place(chunked, tasks)
     if merge_ties is not None:
-        tie, aggregates = [*chunk_keys, *order], [F.count("*").alias("_tied"), *merge_ties]
+        tie, aggregates = [*keys, CHUNK, *order], [F.count("*").alias("_tied"), *merge_ties]
         # One shuffle can serve both the merge and the window, but then ties travel unmerged.
-        if crowded:
-            merged = place(group_evenly(chunked, tie, aggregates, tasks), chunk_keys, tasks)
+        if cuts.crowded:
+            merged = cuts.place(group_evenly(chunked, tie, aggregates, tasks), tasks)
         else:
             merged = merged.groupBy(*tie).agg(*aggregates)
     return _scan(merged.drop("_tied"), chunked, keys, order, scans)
 
 
+def running_over_spans(
+    rows: DataFrame, keys: Sequence[str], start: Column, end: Column, **scans: Scan
+) -> DataFrame:
+    """Like `running`, with one row for each ``time`` at which spans of a key start or end.
+
+    Scans can use ``arrivals``, the spans that start then, and ``net``, those less the ending ones.
+    """
+    spans = rows.select(*keys, start.alias("_start"), end.alias("_end"))
+    steps = _steps(spans, keys)
+    tasks = tasks_for(steps)
+    cuts = _find_cuts(steps, keys, "time", tasks)
+    chunked = cuts.add_chunk(steps, "time")
+    tie, sums = [*keys, CHUNK, "time"], [F.sum(name).alias(name) for name in ("arrivals", "net")]
+    if cuts.crowded:
+        merged = cuts.place(group_evenly(chunked, tie, sums, tasks), tasks)
+    else:
+        # A wide shuffle buffers all that an input split sends, so spans become steps only after it.
+        placed = cuts.place(_spans_by_chunk(spans, cuts), tasks)
+        merged = _steps(placed, [*keys, CHUNK]).groupBy(*tie).agg(*sums)
+    return _scan(merged, chunked, keys, ["time"], scans)
+
+
 def running_along_series(series: DataFrame, time: str, **scans: Scan) -> DataFrame:
     """Like `running`, for one aggregated series of about a row per minute, a day at a time."""
     chunked = shared(series).withColumn(CHUNK, F.unix_date(utc_date(time)))
@@ -86,21 +136,45 @@ def running_along_series(series: DataFrame, time: str, **scans: Scan) -> DataFra
 def with_chunks(rows: DataFrame, keys: Sequence[str], time: str = "time") -> DataFrame:
     """Add `CHUNK`, which rises with time within a key, for work that `running` can't express."""
     tasks = tasks_for(rows)
-    chunked, crowded = _cut(rows, keys, time, tasks)
-    return chunked if crowded else place(chunked, [*keys, CHUNK], tasks)
-
-
-def _cut(rows: DataFrame, keys: Sequence[str], time: str, tasks: int) -> tuple[DataFrame, bool]:
-    """The rows with `CHUNK`, and whether some single instant is as large as a chunk should be."""
-    moment = micros(F.col(time))
-    hashes, cuts = even_cuts(rows, key_hash(keys), moment, tasks=tasks)
-    busy = sorted(busy_values(hashes))
-    if not busy:
-        return rows.withColumn(CHUNK, F.lit(_WHOLE)), False
-    buckets = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol="_at", outputCol="_cut")
-    chunk = F.when(key_hash(keys).isin(busy), F.col("_cut").cast("int")).otherwise(_WHOLE)
-    bucketed = buckets.transform(rows.withColumn("_at", moment))
-    return bucketed.select(*rows.columns, chunk.alias(CHUNK)), bool(busy_values(cuts))
+    cuts = _find_cuts(rows, keys, time, tasks)
+    chunked = cuts.add_chunk(rows, time)
+    return chunked if cuts.crowded else cuts.place(chunked, tasks)
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], time: str, tasks: int) -> _Cuts:
+    hashes, times = even_cuts(rows, key_hash(keys), micros(F.col(time)), tasks=tasks)
+    return _Cuts(keys, sorted(busy_values(hashes)), times)
+
+
+def _with_bucket(rows: DataFrame, value: Column, bounds: Sequence[float]) -> DataFrame:
+    """Set ``_bucket`` to the number of distinct bounds that the value has reached."""
+    splits = [-inf, *sorted(set(bounds)), inf]
+    buckets = Bucketizer(splits=splits, inputCol="_at", outputCol="_cut")
+    bucketed = buckets.transform(rows.withColumn("_at", value))
+    return bucketed.withColumn("_bucket", F.col("_cut").cast("int")).drop("_at", "_cut")
+
+
+def _spans_by_chunk(spans: DataFrame, cuts: _Cuts) -> DataFrame:
+    """The spans with `CHUNK`. One that crosses a cut becomes two rows, each with one end null."""
+    ends = cuts.add_chunk(cuts.add_chunk(spans, "_start", "_first"), "_end", "_last")
+    first, last = F.col("_first"), F.col("_last")
+    chunks = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+    return ends.withColumn(CHUNK, F.explode(chunks)).select(
+        *cuts.keys,
+        CHUNK,
+        F.when(F.col(CHUNK) == first, F.col("_start")).alias("_start"),
+        F.when(F.col(CHUNK) == last, F.col("_end")).alias("_end"),
+    )
+
+
+def _steps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ends = spans.select(*keys, F.posexplode(F.array("_start", "_end")).alias("is_end", "time"))
+    return ends.where(F.col("time").isNotNull()).select(
+        *keys,
+        "time",
+        (1 - F.col("is_end")).alias("arrivals"),
+        (1 - 2 * F.col("is_end")).alias("net"),
+    )
 
 
 def _scan(

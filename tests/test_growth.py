@@ -1,6 +1,7 @@
 """More rows get more tasks instead of larger ones, and shuffles carry only what they must."""
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,47 @@ def shuffled_columns(rows):
     return [re.findall(r"(\w+)#", columns) for columns in inputs]
 
 
+def shuffles_with(column, rows):
+    return sum(column in columns for columns in shuffled_columns(rows))
+
+
+def rows_shuffled(rows):
+    """Run the query, and give the number of rows that each of its stages sent to a shuffle."""
+    context, group = rows.sparkSession.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return [store.lastStageAttempt(n).shuffleWriteRecords() for job in jobs for n in job.stageIds]
+
+
+def quiet_key(prefix):
+    """A key that changes with every third request, so that none is busy."""
+    return F.concat(F.lit(prefix), F.expr("id DIV 3").cast("string"))
+
+
+def test_rates_of_quiet_hosts_stay_in_their_small_tasks(spark, small_tasks):
+    peaks = load.host_rate_peaks(steady_logs(spark, host=quiet_key("h")), limit=2)
+    assert shuffles_with("host", peaks) == 1
+    assert widest_shuffle(peaks) >= 2 * ROWS / ROWS_PER_TASK
+    assert_same_rows(peaks, [(f"h{n // 3}", 3, 3, at(n), 1) for n in range(2, ROWS, 3)])
+
+
+def test_chunks_of_quiet_keys_stay_in_their_small_tasks(spark, small_tasks):
+    logs = steady_logs(spark, host=quiet_key("h")).select("host", "time")
+    assert fullest_task(ordered.with_chunks(logs, ["host"]).distinct()) <= 2 * ROWS_PER_TASK
+
+
+def test_a_request_is_shuffled_once_unless_its_window_crosses_a_cut(spark, small_tasks):
+    peaks = load.host_rate_peaks(steady_logs(spark), limit=1, window=2 * 10**6)
+    assert ROWS <= max(rows_shuffled(peaks)) < 1.2 * ROWS
+    assert_same_rows(peaks, [(request().host, ROWS, 2, at(1), ROWS - 1)])
+
+
 def watch(monkeypatch, owner, name, measure):
     """A list that gets ``measure`` of the arguments whenever the named function is called."""
     original, seen = getattr(owner, name), []
