@@ -35,23 +35,38 @@ class Scan(NamedTuple):
 
 
 class _Cuts(NamedTuple):
-    """The hashes of the busy keys, and the times at which their rows are cut."""
+    """The hashes of the busy keys, and the times that cut their rows into slots.
+
+    Each slot is a chunk, unless ``first_slots`` says at which of them a new chunk begins.
+    """
 
     keys: Sequence[str]
     busy: list[int]
     times: list[float]
+    first_slots: Sequence[float] = ()
+
+    @property
+    def is_busy(self) -> Column:
+        """Whether a row's key is one of those that are cut."""
+        return key_hash(self.keys).isin(self.busy)
 
     @property
     def crowded(self) -> bool:
         """Whether some single instant of a busy key may be as large as a chunk should be."""
         return bool(self.busy and busy_values(self.times))
 
+    def slot(self, period: Column) -> Column:
+        """One number for a key and a period between two cuts, rising with time within the key."""
+        return key_hash(self.keys).cast("bigint") * (len(self.times) + 1) + period
+
     def add_chunk(self, rows: DataFrame, time: str, name: str = CHUNK) -> DataFrame:
         """Add the number of the chunk in which ``time`` lies."""
         if not self.busy:
             return rows.withColumn(name, F.lit(_WHOLE))
         bucketed = _with_bucket(rows, micros(F.col(time)), self.times)
-        chunk = F.when(key_hash(self.keys).isin(self.busy), F.col("_bucket")).otherwise(_WHOLE)
+        if self.first_slots:
+            bucketed = _with_bucket(bucketed, self.slot(F.col("_bucket")), self.first_slots)
+        chunk = F.when(self.is_busy, F.col("_bucket")).otherwise(_WHOLE)
         return bucketed.select(*rows.columns, chunk.alias(name))
 
     def place(self, chunked: DataFrame, tasks: int) -> DataFrame:
@@ -143,7 +158,13 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], time: str = "time") -> Dat
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], time: str, tasks: int) -> _Cuts:
     hashes, times = even_cuts(rows, key_hash(keys), micros(F.col(time)), tasks=tasks)
-    return _Cuts(keys, sorted(busy_values(hashes)), times)
+    cuts = _Cuts(keys, sorted(busy_values(hashes)), times)
+    if tasks == 1 or len(cuts.busy) <= 1:
+        return cuts
+    # More rows bring both more busy keys and more cuts. With neighbouring slots joined into even
+    # chunks, the summaries grow as the sum of the two instead of their product.
+    slots = cuts.add_chunk(rows.where(cuts.is_busy), time)
+    return cuts._replace(first_slots=even_cuts(slots, cuts.slot(F.col(CHUNK)), tasks=tasks)[0])
 
 
 def _with_bucket(rows: DataFrame, value: Column, bounds: Sequence[float]) -> DataFrame:

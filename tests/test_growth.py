@@ -158,6 +158,31 @@ def test_error_recovery_takes_tasks_by_its_rows(spark, small_tasks):
     assert_same_rows(found, expected)
 
 
+def test_recoveries_of_quiet_urls_stay_in_their_small_tasks(spark, small_tasks):
+    response = F.when(F.col("id") % 3 == 1, "500").otherwise("200")
+    found = errors.error_recovery(steady_logs(spark, url=quiet_key("/p"), response=response))
+    assert shuffles_with("url", found) == 1
+    assert widest_shuffle(found) >= ROWS / ROWS_PER_TASK
+    expected = [(f"/p{n // 3}", at(n), 1, at(n - 1), at(n + 1), 10**6) for n in range(1, ROWS, 3)]
+    assert_same_rows(found, expected)
+
+
+def test_many_busy_urls_need_only_a_few_chunks_each(spark, small_tasks):
+    urls, last = 20, ROWS - 20
+    url = F.concat(F.lit("/p"), (F.col("id") % urls).cast("string"))
+    response = F.when(F.col("id").between(urls, last - 1), "500").otherwise("200")
+    logs = steady_logs(spark, url=url, response=response)
+    chunks = ordered.with_chunks(logs, ["url"]).groupBy("url", ordered.CHUNK).count().collect()
+    assert 2 * urls <= len(chunks) <= 5 * urls
+    assert max(chunk["count"] for chunk in chunks) <= ROWS_PER_TASK / 2
+    expected = [
+        (f"/p{n % urls}", at(n), 1, at(n % urls), at(healed), (healed - n) * 10**6)
+        for n in range(urls, last)
+        for healed in [last + n % urls]
+    ]
+    assert_same_rows(errors.error_recovery(logs), expected)
+
+
 @pytest.mark.parametrize("copies", [0, ROWS // 3])
 def test_a_sample_counts_equal_rows_in_small_tasks(spark, monkeypatch, small_tasks, copies):
     logs = steady_logs(spark, second=F.greatest("id", F.lit(copies)))
