@@ -202,6 +202,16 @@ def test_route_transitions_takes_tasks_by_its_rows(spark, small_tasks):
     assert_same_rows(found, [("/a", "/b", half, 1.0, 1.0), ("/b", "/a", half - 1, 1.0, 1.0)])
 
 
+def test_transitions_of_quiet_hosts_stay_in_their_small_tasks(spark, small_tasks):
+    url = F.when(F.col("id") % 3 == 1, "/b").otherwise("/a")
+    found = navigation.route_transitions(steady_logs(spark, host=quiet_key("h"), url=url))
+    # The plan reads the pairs twice, so the one shuffle of the requests is listed twice.
+    assert shuffles_with("host", found) == 2
+    assert widest_shuffle(found) >= ROWS / ROWS_PER_TASK
+    hosts = ROWS // 3
+    assert_same_rows(found, [("/a", "/b", hosts, 1.0, 1.0), ("/b", "/a", hosts, 1.0, 1.0)])
+
+
 @pytest.fixture
 def data_dir(spark, tmp_path):
     """A dataset in which a third of the requests share one moment."""
