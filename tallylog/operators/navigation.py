@@ -1,36 +1,38 @@
 """How clients move through the site."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import duration, seconds
 from tallylog.functions.urls import route, url_path
-from tallylog.operators.fences import shared
+from tallylog.operators.fences import compute_once, shared
 from tallylog.operators.filters import having
 from tallylog.operators.graphs import find_roots, shortest_paths
-from tallylog.operators.joins import splittable
-from tallylog.operators.ordered import greatest_before, running
+from tallylog.operators.ordered import TASK, greatest_before, running
 from tallylog.operators.page_rank import page_rank
+from tallylog.operators.skew import place, tasks_for
 from tallylog.operators.visitors import IDLE_LIMIT
 from tallylog.scratch import materialize
 
+# One route may lead to very many others, so its pairs are dealt over shards by where they lead.
+_SHARD_KEY = ["from_route", "shard"]
+
 
 def route_transitions(logs: DataFrame, idle: int = IDLE_LIMIT) -> DataFrame:
     """How often each route directly follows another within a visit, and after how long."""
     requests = having(logs, "host", "time", "url").select("host", "time", "url")
+    tasks = tasks_for(requests)
     previous = greatest_before(F.struct("time", "url"))
-    steps = running(requests, ["host"], ["time", "url"], merge_ties=[], previous=previous).select(
+    steps = running(
+        requests, ["host"], ["time", "url"], merge_ties=[], numbered_tasks=tasks, previous=previous
+    ).select(
+        TASK,
         route(F.col("previous.url")).alias("from_route"),
         route(F.col("url")).alias("to_route"),
         (F.col("time") - F.col("previous.time")).alias("gap"),
     )
-    pairs = shared(
-        steps.where(F.col("gap") <= duration(idle))
-        .groupBy("from_route", "to_route")
-        .agg(F.count("*").alias("transitions"), F.avg(seconds(F.col("gap"))).alias("gap"))
-    )
-    leaving = pairs.groupBy("from_route").agg(F.sum("transitions").alias("leaving"))
-    return pairs.join(splittable(leaving), "from_route").select(
+    pairs = _count_pairs(steps.where(F.col("gap") <= duration(idle)), tasks)
+    return pairs.join(_count_leaving(pairs, tasks).hint("merge"), _SHARD_KEY).select(
         "from_route",
         "to_route",
         "transitions",
@@ -109,6 +111,34 @@ def entry_source_attribution(logs: DataFrame, site: str, idle: int = IDLE_LIMIT)
     )
 
 
+def _count_pairs(steps: DataFrame, tasks: int) -> DataFrame:
+    """The ``transitions`` and mean ``gap`` of each pair of routes, placed by `_SHARD_KEY`.
+
+    Where paths hold names or tokens, there are nearly as many pairs as requests. A plain aggregate
+    would gather them in the session's number of tasks, however many they are.
+    """
+    subtotals = steps.groupBy(TASK, "from_route", "to_route").agg(
+        F.count("*").alias("steps"), F.sum(seconds(F.col("gap"))).alias("seconds")
+    )
+    # Unlike a remainder, a mask can't be null, so a join on it adds no filter below the shuffle.
+    # With that and the fences, all readers of the pairs share one shuffle and keep its placement.
+    shard = F.hash("to_route").bitwiseAND(2 ** (4 * tasks).bit_length() - 1)
+    pairs = (
+        place(shared(subtotals).withColumn("shard", shard), _SHARD_KEY, tasks)
+        .groupBy(*_SHARD_KEY, "to_route")
+        .agg(F.sum("steps").alias("transitions"), (F.sum("seconds") / F.sum("steps")).alias("gap"))
+    )
+    return compute_once(pairs, "to_route", "transitions", "gap")
+
+
+def _count_leaving(pairs: DataFrame, tasks: int) -> DataFrame:
+    """For each shard of the pairs, and placed like it, all transitions ``leaving`` its route."""
+    shards = pairs.groupBy(*_SHARD_KEY).agg(F.sum("transitions").alias("subtotal"))
+    leaving = F.sum("subtotal").over(Window.partitionBy("from_route")).alias("leaving")
+    totals = place(shards, ["from_route"], tasks).select(*_SHARD_KEY, leaving)
+    return place(totals, _SHARD_KEY, tasks)
+
+
 def _parent_views(views: DataFrame, site: str, idle: int) -> DataFrame:
     """``(node, time, parent)``: an as-of join of the views with themselves, on host and page."""
     source = F.col("source")

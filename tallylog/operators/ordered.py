@@ -19,6 +19,7 @@ from tallylog.operators.fences import shared
 from tallylog.operators.skew import busy_values, even_cuts, group_evenly, key_hash, place, tasks_for
 
 CHUNK = "_chunk"
+TASK = "_task"
 
 # The chunk number of a key that stays in one piece.
 _WHOLE = -(2**31)
@@ -44,6 +45,7 @@ class _Cuts(NamedTuple):
     busy: list[int]
     times: list[float]
     first_slots: Sequence[float] = ()
+    numbers_tasks: bool = False
 
     @property
     def is_busy(self) -> Column:
@@ -71,6 +73,9 @@ class _Cuts(NamedTuple):
 
     def place(self, chunked: DataFrame, tasks: int) -> DataFrame:
         """Bring each chunk into one of ``tasks`` tasks, where later steps can work on it."""
+        if self.numbers_tasks:
+            task = F.pmod(key_hash([*self.keys, CHUNK]), F.lit(tasks))
+            return chunked.withColumn(TASK, task).repartitionById(tasks, TASK)
         # Spark drops a constant from groupings and windows but not from a shuffle. They would no
         # longer match, and all rows would be shuffled again, into the session's number of tasks.
         uncut = self.keys and not self.busy
@@ -97,6 +102,7 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     merge_ties: Sequence[Column] | None = None,
+    numbered_tasks: int | None = None,
     **scans: Scan,
 ) -> DataFrame:
     """Add one column for each scan along the rows of each key. ``order`` begins with a time.
@@ -104,10 +110,14 @@ def running(
     With ``merge_ties``, rows that are equal in keys and order first become one row with those
     aggregates. They must leave the scans' results unchanged, as a sum does for a running total.
 
+    With ``numbered_tasks``, the rows go to that many tasks and keep the number of theirs as `TASK`.
+    An aggregate that also groups by it gives each task's subtotals without a shuffle.
+
     Keys and time must not be null. The rows are read several times, so they should be cheap to get.
     """
-    tasks = tasks_for(rows)
-    cuts = _find_cuts(rows, keys, order[0], tasks)
+    tasks = numbered_tasks or tasks_for(rows)
+    placed_by = [TASK] if numbered_tasks else []
+    cuts = _find_cuts(rows, keys, order[0], tasks)._replace(numbers_tasks=bool(numbered_tasks))
     chunked = cuts.add_chunk(rows, order[0])
     merged = cuts.place(chunked, tasks)
     if merge_ties is not None:
@@ -116,8 +126,8 @@ def running(
         if cuts.crowded:
             merged = cuts.place(group_evenly(chunked, tie, aggregates, tasks), tasks)
         else:
-            merged = merged.groupBy(*tie).agg(*aggregates)
-    return _scan(merged.drop("_tied"), chunked, keys, order, scans)
+            merged = merged.groupBy(*tie, *placed_by).agg(*aggregates)
+    return _scan(merged.drop("_tied"), chunked, keys, order, scans, placed_by)
 
 
 def running_over_spans(
@@ -204,18 +214,24 @@ def _scan(
     keys: Sequence[str],
     order: Sequence[str],
     scans: dict[str, Scan],
+    placed_by: Sequence[str] = (),
 ) -> DataFrame:
     chunk_keys = [*keys, CHUNK]
     totals, far, near, results = [], [], {}, []
     for name, scan in scans.items():
         other_chunks = _frame(keys, [CHUNK], scan._replace(includes_own_row=False))
+        own_chunk = _frame([*chunk_keys, *placed_by], order, scan)
         totals.append(scan.aggregate(scan.value).alias(name))
         far.append(scan.aggregate(F.col(name)).over(other_chunks).alias(f"_far_{name}"))
-        near[f"_near_{name}"] = scan.aggregate(scan.value).over(_frame(chunk_keys, order, scan))
+        near[f"_near_{name}"] = scan.aggregate(scan.value).over(own_chunk)
         results.append(scan.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name))
 
     summaries = unmerged.where(F.col(CHUNK) != _WHOLE).groupBy(*chunk_keys).agg(*totals)
-    joined = rows.withColumns(near).join(summaries.select(*chunk_keys, *far), chunk_keys, "left")
+    carried = summaries.select(*chunk_keys, *far)
+    if placed_by:
+        # There is only a row for each chunk, and any other join would shuffle all rows again.
+        carried = F.broadcast(carried)
+    joined = rows.withColumns(near).join(carried, chunk_keys, "left")
     return joined.select(*rows.drop(CHUNK).columns, *results)
 
 

@@ -212,6 +212,32 @@ def test_transitions_of_quiet_hosts_stay_in_their_small_tasks(spark, small_tasks
     assert_same_rows(found, [("/a", "/b", hosts, 1.0, 1.0), ("/b", "/a", hosts, 1.0, 1.0)])
 
 
+def narrowest_shuffle_by(column, rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    widths = re.findall(rf"Exchange hashpartitioning\({column}#.*, (\d+)\), [A-Z]", plan)
+    return min(map(int, widths))
+
+
+@pytest.mark.parametrize("copies", [0, ROWS // 3])
+def test_the_pairs_of_many_routes_stay_in_small_tasks(spark, configure, small_tasks, copies):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    second = F.greatest("id", F.lit(copies))
+    url = F.when(second % 2 == 0, "/").otherwise(F.concat(F.lit("/p"), second.cast("string")))
+    found = navigation.route_transitions(steady_logs(spark, second=second, url=url))
+    assert fullest_task(found) <= 2 * ROWS_PER_TASK
+    assert narrowest_shuffle_by("from_route", found) >= ROWS / ROWS_PER_TASK
+    pages = [f"/p{n}" for n in range(copies + 1, ROWS, 2)]
+    outward = [("/", page, 1, 1 / len(pages), 1.0) for page in pages]
+    assert_same_rows(found, outward + [(page, "/", 1, 1.0, 1.0) for page in pages[:-1]])
+
+
+def test_a_frequent_transition_is_counted_once_and_before_its_shuffle(spark, small_tasks):
+    found = navigation.route_transitions(steady_logs(spark, host=quiet_key("h")))
+    tasks = ROWS // ROWS_PER_TASK
+    assert sorted(filter(None, rows_shuffled(found))) == [1, 1, tasks, ROWS]
+    assert_same_rows(found, [("/", "/", 2 * ROWS // 3, 1.0, 1.0)])
+
+
 @pytest.fixture
 def data_dir(spark, tmp_path):
     """A dataset in which a third of the requests share one moment."""
